@@ -1,0 +1,104 @@
+"""The NumPy work inside one tile. This module runs on executors and imports nothing of ours."""
+
+import numpy as np
+import pandas as pd
+
+# Below this share of its sum of squares, a variance has lost too many digits to cancellation.
+_WELL_CONDITIONED = 1e-4
+
+
+def correlations(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
+    """The Pearson correlation of each pair of series in a tile, over the days that both have."""
+    values = _calendar_matrix(tile)
+    left, right = _sides(tile)
+    known = (~np.isnan(values)).astype(float)
+    centred = np.where(known > 0, values - np.nanmedian(values, axis=1, keepdims=True), 0.0)
+
+    shared = known[left] @ known[right].T
+    i, j = _pairs(tile, shared >= min_days)
+    n = shared[i, j]
+
+    def paired_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a[left] @ b[right].T)[i, j]
+
+    sum_x, sum_y = paired_sum(centred, known), paired_sum(known, centred)
+    squares_x, squares_y = paired_sum(centred**2, known), paired_sum(known, centred**2)
+    spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
+    with np.errstate(divide="ignore", invalid="ignore"):
+        result = (paired_sum(centred, centred) - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
+    doubtful = (spread_x < _WELL_CONDITIONED * squares_x) | (spread_y < _WELL_CONDITIONED * squares_y)
+    for pair in np.flatnonzero(doubtful):
+        result[pair] = _two_pass_correlation(values[left[i[pair]]], values[right[j[pair]]])
+
+    tickers = tile["ticker"].to_numpy()
+    return pd.DataFrame(
+        {
+            "one": tickers[left[i]],
+            "other": tickers[right[j]],
+            "shared_days": n.astype(np.int64),
+            "correlation": np.clip(result, -1.0, 1.0),
+        }
+    )
+
+
+def strong_links(tile: pd.DataFrame, min_days: int, threshold: float) -> pd.DataFrame:
+    """Per ticker with correlations of at least ``threshold`` in a tile: how many, and a ``peer``.
+
+    Tickers that the tile connects share their peer, so a dense cluster leaves the task as one row
+    per ticker instead of one per pair.
+    """
+    pairs = correlations(tile, min_days)
+    pairs = pairs[pairs["correlation"] >= threshold]
+    ends, tickers = pd.factorize(np.concatenate([pairs["one"], pairs["other"]]))
+    far_ends = np.roll(ends, len(pairs))
+    peer = np.arange(len(tickers))
+    while (peer[ends] != peer[far_ends]).any():
+        np.minimum.at(peer, peer[ends], peer[far_ends])
+        peer = peer[peer]
+    links = np.bincount(ends, minlength=len(tickers))
+    return pd.DataFrame({"ticker": tickers, "peer": tickers[peer], "links": links})
+
+
+def shared_baskets(tile: pd.DataFrame) -> pd.DataFrame:
+    """For each pair of tickers in a tile, the number of its accounts that hold both."""
+    holdings = tile.explode("tickers", ignore_index=True)
+    accounts, account_ids = pd.factorize(holdings["account_id"])
+    columns, tickers = pd.factorize(holdings["tickers"])
+    holds = np.zeros((len(tickers), len(account_ids)), dtype=np.float32)
+    holds[columns, accounts] = 1
+
+    left, right = _sides(holdings.drop_duplicates("tickers"))
+    both = holds[left] @ holds[right].T
+    i, j = _pairs(tile, both > 0)
+    return pd.DataFrame(
+        {"one": tickers[left[i]], "other": tickers[right[j]], "both": both[i, j].astype(np.int64)}
+    )
+
+
+def _sides(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the rows of each of the tile's two blocks, which may be the same one."""
+    block = tile["block"]
+    return np.flatnonzero(block == tile["low_block"]), np.flatnonzero(block == tile["high_block"])
+
+
+def _pairs(tile: pd.DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The wanted cells. A block against itself has each pair twice, so half of it is enough."""
+    on_diagonal = tile["low_block"].iat[0] == tile["high_block"].iat[0]
+    return np.nonzero(np.triu(wanted, 1) if on_diagonal else wanted)
+
+
+def _calendar_matrix(tile: pd.DataFrame) -> np.ndarray:
+    """One row per series and one column per day, with NaN where a series has no return."""
+    days, columns = np.unique(np.concatenate(tile["days"].to_list()), return_inverse=True)
+    rows = np.repeat(np.arange(len(tile)), tile["days"].map(len))
+    matrix = np.full((len(tile), len(days)), np.nan)
+    matrix[rows, columns] = np.concatenate(tile["returns"].to_list())
+    return matrix
+
+
+def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> float:
+    shared = ~np.isnan(x) & ~np.isnan(y)
+    x, y = x[shared], y[shared]
+    if np.ptp(x) == 0 or np.ptp(y) == 0:
+        return np.nan
+    return np.corrcoef(x - x[0], y - y[0])[0, 1]
