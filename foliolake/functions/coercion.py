@@ -18,11 +18,15 @@ _TIME = rf"{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
+def finite(number: Column) -> Column:
+    """The number, or null if it is too large for a double."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def to_double(text: ColumnOrName) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding spaces."""
     text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(_matches(text, f" *{_DECIMAL} *") & (F.abs(number) < math.inf), number)
+    return F.when(_matches(text, f" *{_DECIMAL} *"), finite(text.try_cast("double")))
 
 
 def to_date(text: ColumnOrName) -> Column:

@@ -9,9 +9,10 @@ a text cannot forge the seal because it would have to contain its own hash.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foliolake.functions.coercion import finite
 from foliolake.functions.columns import ColumnOrName, as_column, let
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # JSON's name for each kind of value, by the start of Spark's name for it. The rest are numbers.
 _JSON_TYPES = {
@@ -23,19 +24,29 @@ _JSON_TYPES = {
 }
 
 
+def parse_exactly(text: ColumnOrName, data_type: str) -> Column:
+    """``text`` as ``data_type``, or null unless it is one JSON value and every field fits."""
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(
+        wrapped,
+        f"value {data_type}, seal bigint, error string",
+        _STRICT_JSON | {"columnNameOfCorruptRecord": "error"},
+    )
+    return let(parsed, lambda p: F.when(p["error"].isNull() & (p["seal"] == seal), p["value"]))
+
+
 def parse_value(text: ColumnOrName) -> Column:
     """The variant that ``text`` holds, or SQL null unless it is exactly one JSON value."""
-    return _parse_sealed(as_column(text), "variant")
+    return parse_exactly(text, "variant")
 
 
 def parse_object(text: ColumnOrName, struct_type: str) -> Column:
     """``text`` read as ``struct_type``, or null unless it is exactly one JSON object.
 
-    A field that does not fit its declared type is null and leaves the others alone. Only texts
-    with such a field, and broken ones, take the slower way through a variant.
+    A field that does not fit its declared type is null and leaves the others alone.
     """
-    text = as_column(text)
-    return F.coalesce(_parse_sealed(text, struct_type), parse_value(text).try_cast(struct_type))
+    return parse_value(text).try_cast(struct_type)
 
 
 def member(value: ColumnOrName, path: str, data_type: str = "variant") -> Column:
@@ -63,15 +74,4 @@ def json_type(value: ColumnOrName) -> Column:
 
 def json_number(value: ColumnOrName) -> Column:
     """A JSON number as a double; null for anything else, quoted numbers included."""
-    return F.when(json_type(value) == "number", as_column(value).try_cast("double"))
-
-
-def _parse_sealed(text: Column, data_type: str) -> Column:
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(
-        wrapped,
-        f"value {data_type}, seal bigint, error string",
-        STRICT_JSON | {"columnNameOfCorruptRecord": "error"},
-    )
-    return let(parsed, lambda p: F.when(p["error"].isNull() & (p["seal"] == seal), p["value"]))
+    return F.when(json_type(value) == "number", finite(as_column(value).try_cast("double")))

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from foliolake.days import ONE_DAY, DayRange, day_span
 from foliolake.jobs import dimensions
-from foliolake.jobs.gold import FACT_TABLE
 from foliolake.operators import account_windows
 from foliolake.operators.account_windows import GOLD
 from foliolake.operators.calendar import days_of
-from foliolake.sources.lake import Lake
+from foliolake.sources.lake import FACT_TABLE, Lake
 from foliolake.sources.scratch import materialize
 from foliolake.sources.tables import account_bucket
 
@@ -75,4 +74,4 @@ def _merge_facts(lake: Lake, facts: DataFrame, mapping: DataFrame, today: date)
     if days:
         dimensions.cover(lake, mapping, facts, days_of(lake.spark, days))
         lake.facts.merge(facts, ["account_id"])
-        lake.register(FACT_TABLE, lake.facts, days)
+        lake.register(FACT_TABLE, days)

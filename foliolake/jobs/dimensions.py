@@ -4,16 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from foliolake.concurrency import run_together
 from foliolake.operators.assets import reconcile, rejected_entries
 from foliolake.operators.calendar import calendar_rows
-from foliolake.sources.lake import Lake
+from foliolake.sources.lake import ASSET_TABLE, CALENDAR_TABLE, Lake
 from foliolake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-ASSET_TABLE = "dim_asset"
-CALENDAR_TABLE = "dim_date"
-
 
 def refresh_assets(lake: Lake, mapping: DataFrame, held: DataFrame | None = None) -> int:
     """Overwrite the asset dimension from the mapping; return how many tickers have no entry.
@@ -24,19 +22,7 @@ def refresh_assets(lake: Lake, mapping: DataFrame, held: DataFrame | None = None
 
     The new rows are computed in full first, so an unreadable mapping changes nothing.
     """
-    stored = lake.dim_asset.read()
-    tickers = (stored if stored.inputFiles() else lake.facts.read()).select("ticker")
-    if held is not None:
-        tickers = tickers.union(held.select("ticker"))
-    assets = materialize(reconcile(mapping, tickers))
-
-    lake.dim_asset.overwrite(assets)
-    lake.register(ASSET_TABLE, lake.dim_asset)
-    lake.rejected_entries.overwrite(rejected_entries(mapping))
-    unmapped = assets.where("symbol IS NULL").count()
-    if unmapped:
-        logger.warning("%d tickers have no entry in the asset mapping", unmapped)
-    return unmapped
+    return _store_assets(lake, mapping, _reconciled_assets(lake, mapping, held))
 
 
 def extend_calendar(lake: Lake, days: DataFrame) -> None:
@@ -52,11 +38,36 @@ def import_calendar(lake: Lake, rows: DataFrame) -> None:
     missing = rows.join(lake.dim_date.read(), "date_id", "left_anti")
     if not lake.dim_date.exists() or not missing.isEmpty():
         lake.dim_date.append(missing)
-    lake.register(CALENDAR_TABLE, lake.dim_date)
+    lake.register(CALENDAR_TABLE)
 
 
 def cover(lake: Lake, mapping: DataFrame, held: DataFrame, days: DataFrame) -> int:
     """Prepare both dimensions for facts of those tickers and days; return the unmapped count."""
-    unmapped = refresh_assets(lake, mapping, held)
-    extend_calendar(lake, days)
+    assets = _reconciled_assets(lake, mapping, held)
+    unmapped, _ = run_together(
+        lake.spark,
+        lambda: _store_assets(lake, mapping, assets),
+        lambda: extend_calendar(lake, days),
+    )
+    return unmapped
+
+
+def _reconciled_assets(lake: Lake, mapping: DataFrame, held: DataFrame | None) -> DataFrame:
+    stored = lake.dim_asset.read()
+    tickers = (stored if stored.inputFiles() else lake.facts.read()).select("ticker")
+    if held is not None:
+        tickers = tickers.union(held.select("ticker"))
+    return materialize(reconcile(mapping, tickers))
+
+
+def _store_assets(lake: Lake, mapping: DataFrame, assets: DataFrame) -> int:
+    unmapped, *_ = run_together(
+        lake.spark,
+        assets.where("symbol IS NULL").count,
+        lambda: lake.dim_asset.overwrite(assets),
+        lambda: lake.rejected_entries.overwrite(rejected_entries(mapping)),
+    )
+    lake.register(ASSET_TABLE)
+    if unmapped:
+        logger.warning("%d tickers have no entry in the asset mapping", unmapped)
     return unmapped

@@ -13,12 +13,10 @@ from foliolake.jobs import dimensions
 from foliolake.jobs.runs import Run, StepListener, ignore_step
 from foliolake.operators.calendar import days_of
 from foliolake.operators.facts import facts_for_days, position_facts
-from foliolake.sources.lake import Lake
+from foliolake.sources.lake import FACT_TABLE, Lake
 
 logger = logging.getLogger(__name__)
 
-FACT_TABLE = "fact_positions"
-
 
 @dataclass(frozen=True)
 class GoldReport:
@@ -88,4 +86,4 @@ def restate_days(lake: Lake, mapping: DataFrame, changed: Set[date], today: date
 def _replace_facts(lake: Lake, facts: DataFrame, days: Container[date], today: date) -> None:
     load = {"request_id": F.lit(None).cast("bigint"), "loaded_on": F.lit(today)}
     lake.facts.overwrite(facts.withColumns(load))
-    lake.register(FACT_TABLE, lake.facts, days)
+    lake.register(FACT_TABLE, days)

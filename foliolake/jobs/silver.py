@@ -8,17 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.concurrency import run_together
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs.runs import Run, StepListener, ignore_step
 from foliolake.operators.dedup import distinct_snapshots
 from foliolake.operators.flatten import flatten, rejected_lines, silver_rows, unloadable_lines
-from foliolake.sources.lake import Lake
+from foliolake.operators.lines import position_lines
+from foliolake.sources.lake import SILVER_TABLE, Lake
 from foliolake.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-SILVER_TABLE = "silver_positions"
+_LINE = ("file_id", "line_no")
 
 
 @dataclass(frozen=True)
@@ -76,15 +78,38 @@ def reload_days(
             rows=sum(day.rows for day in counts),
             quarantined=sum(day.rejects for day in counts),
         )
-        if report.quarantined:
-            lake.quarantine.overwrite(rejected_lines(flattened))
-        lake.quarantine.overwrite_with_nothing(d.ingested_date for d in counts if not d.rejects)
-        if report.rows:
-            lake.silver.overwrite(silver_rows(flattened).withColumn("loaded_on", F.lit(today)))
-            lake.register(SILVER_TABLE, lake.silver, report.days)
+
+        def write_quarantine() -> None:
+            if report.quarantined:
+                lake.quarantine.overwrite(rejected_lines(flattened))
+            lake.quarantine.overwrite_with_nothing(d.ingested_date for d in counts if not d.rejects)
+
+        def write_silver() -> None:
+            if report.rows:
+                lake.silver.overwrite(silver_rows(flattened).withColumn("loaded_on", F.lit(today)))
+                lake.register(SILVER_TABLE, report.days)
+
+        run_together(lake.spark, write_silver, write_quarantine)
     return report
 
 
+def add_files(lake: Lake, files: DataFrame, today: date) -> set[date]:
+    """Append the lines of some landed files, without reloading their days; return those days.
+
+    Lines that silver or the quarantine already has are skipped, so a repeat adds nothing.
+    """
+    with cached(flatten(position_lines(files))) as flattened:
+        rows = silver_rows(flattened).withColumn("loaded_on", F.lit(today))
+        days, _ = run_together(
+            lake.spark,
+            lambda: lake.silver.insert_missing(rows, _LINE),
+            lambda: lake.quarantine.insert_missing(rejected_lines(flattened), _LINE),
+        )
+    if days:
+        lake.register(SILVER_TABLE, days)
+    return days
+
+
 def import_history(lake: Lake, snapshots: DataFrame) -> None:
     """Adopt snapshots that were flattened elsewhere. They replace their days and have no lineage."""
     lineage = {
@@ -93,12 +118,12 @@ def import_history(lake: Lake, snapshots: DataFrame) -> None:
         if name not in snapshots.columns
     }
     lake.silver.overwrite(snapshots.withColumns(lineage))
-    lake.register(SILVER_TABLE, lake.silver, lake.silver.partitions())
+    lake.register(SILVER_TABLE, lake.silver.partitions())
 
 
 def quarantine_files(lake: Lake, files: DataFrame) -> None:
     """Quarantine every position line of ``files`` that silver cannot load, stray folders too."""
-    lake.quarantine.insert_missing(unloadable_lines(files), ["file_id", "line_no"])
+    lake.quarantine.insert_missing(unloadable_lines(files), _LINE)
 
 
 def deduplicate(lake: Lake, snapshots: DataFrame) -> None:

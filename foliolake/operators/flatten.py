@@ -1,43 +1,46 @@
 """Bronze position lines to flat, typed silver rows. Nothing here shuffles."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.functions.coercion import coerce
+from foliolake.functions.coercion import coerce, finite, to_double
 from foliolake.functions.columns import computed_once
-from foliolake.functions.json_text import parse_object, parse_value
+from foliolake.functions.json_text import parse_exactly, parse_object, parse_value
 from foliolake.functions.paths import POSITIONS, folder_day
 from foliolake.operators.distribution import use_all_cores
 from foliolake.operators.lines import is_blank, is_record, split_lines
-from foliolake.schemas import POSITION_FIELDS, REJECTED_LINE, SNAPSHOT
+from foliolake.schemas import POSITION_FIELDS, REJECTED_LINE, SNAPSHOT, ddl
 
 
 def flatten(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: its silver columns, or the ``reason`` why it has none.
 
-    Loadable and rejected lines come from one parse; ``silver_rows`` and ``rejected_lines`` part
-    them. Leaves are read as text and typed afterwards, so a quoted number is kept and a bad field
-    costs only itself. The day is always the folder's: the date inside records has drifted.
+    Loadable and rejected lines come from one pass; ``silver_rows`` and ``rejected_lines`` part
+    them. Nearly every line fits the declared schema and is parsed once. The few that do not are
+    read again with text leaves and typed field by field, so that a quoted number is kept and a bad
+    field costs only itself. The day is always the folder's: the date inside records has drifted.
     """
-    position = parse_object("line", _text_struct(POSITION_FIELDS.values()))
-    rejected = F.col("position").isNull()
+    declared = {
+        path: "double" if SNAPSHOT[name] == "double" else "string"
+        for name, path in POSITION_FIELDS.items()
+    }
+    as_text = parse_object("line", _struct_type(dict.fromkeys(declared, "string")))
+    is_rejected = F.expr("clean IS NULL AND dirty IS NULL")
     return (
         lines.where(~is_blank(F.col("line")))
-        .withColumn("position", computed_once(position))
+        .withColumn("clean", computed_once(parse_exactly("line", _struct_type(declared))))
+        .withColumn("dirty", computed_once(F.when(F.isnull("clean"), as_text)))
         .select(
             "file_id",
             "line_no",
             "account_id",
-            *(
-                coerce(f"position.{field}", SNAPSHOT[name]).alias(name)
-                for name, field in POSITION_FIELDS.items()
-            ),
+            *map(_silver_column, POSITION_FIELDS),
             "ingested_date",
-            F.when(rejected, _why_no_record()).alias("reason"),
-            F.when(rejected, F.col("file_path")).alias("file_path"),
-            F.when(rejected, _without_line_end()).alias("line"),
+            F.when(is_rejected, _why_no_record()).alias("reason"),
+            F.when(is_rejected, F.col("file_path")).alias("file_path"),
+            F.when(is_rejected, _without_line_end()).alias("line"),
         )
     )
 
@@ -81,11 +84,20 @@ def _without_line_end() -> Column:
     return F.regexp_replace("line", r"\r\z", "")
 
 
-def _text_struct(paths: Iterable[str]) -> str:
-    """The nested struct type that has a text leaf at each dotted path."""
-    children: dict[str, list[str]] = {}
-    for path in paths:
-        name, _, rest = path.partition(".")
-        children.setdefault(name, []).extend([rest] if rest else [])
-    fields = (f"{name}: {_text_struct(rest) if rest else 'string'}" for name, rest in children.items())
-    return f"struct<{', '.join(fields)}>"
+def _silver_column(name: str) -> Column:
+    clean, dirty = (F.col(f"{record}.{POSITION_FIELDS[name]}") for record in ("clean", "dirty"))
+    if SNAPSHOT[name] == "double":
+        return F.coalesce(finite(clean), to_double(dirty)).alias(name)
+    return coerce(F.coalesce(clean, dirty), SNAPSHOT[name]).alias(name)
+
+
+def _struct_type(leaves: Mapping[str, str]) -> str:
+    """The nested struct type that has a leaf of the given type at each dotted path."""
+    fields = {path: data_type for path, data_type in leaves.items() if "." not in path}
+    nested: dict[str, dict[str, str]] = {}
+    for path, data_type in leaves.items():
+        parent, _, rest = path.partition(".")
+        if rest:
+            nested.setdefault(parent, {})[rest] = data_type
+    fields |= {parent: _struct_type(children) for parent, children in nested.items()}
+    return f"struct<{ddl(fields)}>"

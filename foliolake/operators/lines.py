@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.columns import computed_once
-from foliolake.functions.json_text import members, parse_object, parse_value
+from foliolake.functions.json_text import parse_exactly, parse_value
 from foliolake.functions.paths import DEAD_LETTERS, POSITIONS, folder_day
 from foliolake.operators.distribution import use_all_cores
 
+_WHITE_SPACE = " \t\r"
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds at most spaces, tabs and carriage returns."""
-    return F.btrim(line, F.lit(" \t\r")) == ""
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
 
 
 def is_record(line: Column) -> Column:
     """Whether a line is exactly one JSON object. Its fields are checked but not built."""
-    return parse_object(line, "struct<_: string>").isNotNull()
+    return parse_exactly(line, "struct<_: string>").isNotNull()
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -54,5 +56,8 @@ def dead_letter_files(files: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame) -> DataFrame:
     """The lines that are exactly one JSON object, with that object as the variant ``record``."""
-    parsed = lines.withColumn("record", computed_once(parse_value("line")))
-    return parsed.where(members("record").isNotNull())
+    return (
+        lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)).startswith("{"))
+        .withColumn("record", computed_once(parse_value("line")))
+        .where("record IS NOT NULL")
+    )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.days import distinct_days
-from foliolake.functions.dates import utc_day
-from foliolake.functions.paths import POSITIONS, folder_day
+from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import silver
 from foliolake.jobs.dead_letters import replay_dead_letters
 from foliolake.jobs.ingest import import_dead_letters, import_files
-from foliolake.plans.staging import folder_days, history_of, lake_with_positions
+from foliolake.plans.staging import folder_days, history_of, lake_with_positions, landed_on_time
 from foliolake.reports import silver_quality
 from foliolake.schemas import SNAPSHOT
 from foliolake.sources.inputs import Inputs
@@ -46,13 +45,12 @@ def bronze_to_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     days = history_of(folder_days(inputs))
     today = days.end
-    is_on_time = utc_day("landed_at") <= folder_day("file_path", POSITIONS)
 
-    import_files(lake, inputs.files.where(is_on_time), [POSITIONS])
+    import_files(lake, inputs.files.where(landed_on_time()), [POSITIONS])
     silver.load_silver(lake, today, start=days.start)
     lake.silver_watermark.write(today - timedelta(days=3))
 
-    import_files(lake, inputs.files.where(~is_on_time), [POSITIONS])
+    import_files(lake, inputs.files.where(~landed_on_time()), [POSITIONS])
     silver.load_silver(lake, today, start=today - timedelta(days=5), end=today - timedelta(days=2))
     silver.load_silver(lake, today, start=today)
     silver.load_silver(lake, today, start=today - timedelta(days=1), end=today - timedelta(days=6))

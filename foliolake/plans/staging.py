@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from foliolake.days import ONE_DAY, DayRange, day_span, utc_today
-from foliolake.functions.paths import POSITIONS
+from foliolake.functions.dates import utc_day
+from foliolake.functions.paths import POSITIONS, folder_day
 from foliolake.jobs.ingest import import_files
 from foliolake.operators.lines import dataset_files
 from foliolake.sources.inputs import Inputs
@@ -26,6 +27,11 @@ def folder_days(inputs: Inputs) -> DataFrame:
     return dataset_files(inputs.files, POSITIONS).select("ingested_date")
 
 
+def landed_on_time() -> Column:
+    """Whether a positions file landed by the end of its own folder day."""
+    return utc_day("landed_at") <= folder_day("file_path", POSITIONS)
+
+
 def history_of(rows: DataFrame) -> DayRange:
     """The days that ``rows`` span, the last of which plays today. Without rows, the real today."""
     return day_span(rows) or DayRange(utc_today(), utc_today())

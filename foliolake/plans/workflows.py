@@ -10,20 +10,23 @@ from foliolake.days import ONE_DAY
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import workflow
-from foliolake.jobs.dimensions import ASSET_TABLE, CALENDAR_TABLE, import_calendar
-from foliolake.jobs.gold import FACT_TABLE, load_gold
+from foliolake.jobs.dimensions import import_calendar
+from foliolake.jobs.gold import load_gold
+from foliolake.jobs.ingest import import_files
 from foliolake.jobs.runs import RunStopped, stop_after
-from foliolake.jobs.silver import SILVER_TABLE, import_history
+from foliolake.jobs.silver import add_files, import_history
 from foliolake.plans.staging import (
     folder_days,
     history_of,
     lake_with_positions,
+    landed_on_time,
     parsed_mapping,
     start_watermarks_before,
 )
+from foliolake.reports.gold_quality import audit_days
 from foliolake.schemas import FACT
 from foliolake.sources.inputs import Inputs
-from foliolake.sources.lake import Lake
+from foliolake.sources.lake import ASSET_TABLE, CALENDAR_TABLE, FACT_TABLE, SILVER_TABLE, Lake
 
 
 def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +77,18 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.facts.read().join(lake.dim_asset.read(), "ticker").select(*FACT, "sector")
 
 
+def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold days that need a backfill after late files were loaded into silver alone."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    days = history_of(folder_days(inputs))
+    import_files(lake, inputs.files.where(landed_on_time()), [POSITIONS])
+    workflow.refresh(lake, parsed_mapping(inputs), today=days.end, start=days.start)
+
+    add_files(lake, inputs.files.where(~landed_on_time()), today=days.end)
+    tables = (lake.silver, lake.facts, lake.dim_asset, lake.dim_date)
+    return audit_days(*(table.read() for table in tables))
+
+
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all days but the last, then the last, and count what queries by table name find."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)

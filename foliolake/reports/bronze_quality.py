@@ -14,7 +14,7 @@ from foliolake.functions.json_text import (
     json_type,
     member,
     members,
-    parse_object,
+    parse_exactly,
     parse_value,
 )
 from foliolake.operators.daily import ACCOUNT_DAY
@@ -128,7 +128,7 @@ def embedded_date_forms(lines: DataFrame) -> DataFrame:
         .otherwise("timestamp")
     )
     return (
-        lines.withColumn("stamp", computed_once(parse_object("line", "struct<ingested_date: string>")))
+        lines.withColumn("stamp", computed_once(parse_exactly("line", "struct<ingested_date: string>")))
         .where("stamp IS NOT NULL")
         .withColumn("day", day)
         .select("file_id", "day", F.col("ingested_date").alias("folder_day"), form.alias("date_form"))

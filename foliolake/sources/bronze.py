@@ -12,6 +12,7 @@ from collections.abc import Container, Iterable
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from foliolake.sources.inputs import no_rows
 
 _LINE = schemas.BRONZE_LINE | {"ingested_date": "date"}
 _DAY_GLOBS = ("[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]", "ingested_date=????-??-??")
-_PACKED_FILE = r"batch=[^/]+/[^/]+\z"
 
 
 @dataclass(frozen=True)
@@ -85,27 +85,28 @@ class Bronze:
         Only those days' files are listed, and days without a folder are skipped. Lines of plain
         files have no dataset or line number.
         """
-        return self._scan(self.day_folders(prefix, days))
+        folders = self.day_folders(prefix, days)
+        batches = [b for folder in folders for b in filesystem.folders(self.spark, f"{folder}/batch=*")]
+        plain = [f for folder in folders for f in filesystem.files(self.spark, f"{folder}/[!._]*")]
+        lines = no_rows(self.spark, _LINE)
+        if batches:
+            lines = lines.union(self._packed_lines(self.folder(prefix), batches))
+        if plain:
+            lines = lines.union(self._plain_lines(plain))
+        return lines
 
     def read_all(self, prefixes: Iterable[str]) -> DataFrame:
-        """Every day of several datasets, in one scan."""
-        return self._scan(sorted({folder for p in prefixes for folder in self.day_folders(p)}))
+        """Every day of several datasets."""
+        datasets = map(self.read, sorted(set(prefixes)))
+        return reduce(DataFrame.union, datasets, no_rows(self.spark, _LINE))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, _LINE)
-        path = F.col("_metadata.file_path")
-        tail = F.substring_index(path, "/", -4)
-        is_packed = F.substring_index(path, "/", -2).startswith("batch=")
-        packed = F.from_json("value", schemas.ddl(schemas.BRONZE_LINE), {"mode": "FAILFAST"})
-        day = day_in_path(tail, rf"{DAY_FOLDER}/(?:{_PACKED_FILE}|[^/]+\z)")
-        return self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True).select(
-            F.inline(F.array(F.when(is_packed, packed).otherwise(self._plain_line(path)))),
-            day.alias("ingested_date"),
-        )
+    def _packed_lines(self, dataset_folder: str, batches: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ddl(_LINE | {"batch": "string"}))
+        return reader.options(basePath=dataset_folder, mode="FAILFAST").json(batches).select(*_LINE)
 
-    def _plain_line(self, path: Column) -> Column:
-        return F.struct(
+    def _plain_lines(self, files: list[str]) -> DataFrame:
+        path = F.col("_metadata.file_path")
+        return self.spark.read.text(files, lineSep="\n").select(
             F.xxhash64(path).alias("file_id"),
             F.lit(None).cast("int").alias("line_no"),
             F.lit(self.plain_account_id).cast("bigint").alias("account_id"),
@@ -113,6 +114,7 @@ class Bronze:
             self._below_root(path).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("value").alias("line"),
+            day_in_path(path, rf"/{DAY_FOLDER}/[^/]+\z").alias("ingested_date"),
         )
 
     def _below_root(self, path: Column) -> Column:

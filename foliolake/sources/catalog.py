@@ -4,6 +4,8 @@ import re
 from collections.abc import Container
 from urllib.parse import unquote
 
+from pyspark.sql import SparkSession
+
 from foliolake.schemas import ddl
 from foliolake.sources import filesystem
 from foliolake.sources.tables import PartitionedTable, PartitionValue, Table
@@ -21,6 +23,12 @@ def identifier(*parts: str) -> str:
     return ".".join(f"`{part}`" for part in parts)
 
 
+def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create a database unless it exists."""
+    statement = f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION :location"
+    spark.sql(statement, {"location": location})
+
+
 def register(
     table: Table, database: str, name: str, loaded: Container[PartitionValue] = ()
 ) -> None:

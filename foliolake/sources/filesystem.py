@@ -25,9 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob pattern. The files in them are not listed."""
-    filesystem, location = _resolve(spark, pattern)
-    matches = filesystem.globStatus(location) or []
-    return [match.getPath().toString() for match in matches if match.isDirectory()]
+    return [match.getPath().toString() for match in _glob(spark, pattern) if match.isDirectory()]
+
+
+def files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that match a glob pattern."""
+    return [match.getPath().toString() for match in _glob(spark, pattern) if match.isFile()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -57,6 +60,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, location, options)
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    filesystem, location = _resolve(spark, pattern)
+    return list(filesystem.globStatus(location) or [])
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

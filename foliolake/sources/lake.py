@@ -8,12 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolake import schemas
+from foliolake.days import DayRange
 from foliolake.sources import catalog, filesystem
 from foliolake.sources.bronze import Bronze
 from foliolake.sources.scratch import scratch_folder
 from foliolake.sources.tables import PartitionedTable, Table
 from foliolake.sources.watermark import Watermark
 
+# The names under which SQL finds the tables.
+SILVER_TABLE = "silver_positions"
+FACT_TABLE = "fact_positions"
+ASSET_TABLE = "dim_asset"
+CALENDAR_TABLE = "dim_date"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -138,19 +145,31 @@ class Lake:
         path, schema = filesystem.join(self.gold_root, name), schema | {"bucket": "int"}
         return PartitionedTable(self.spark, path, schema, ["account_id"], "bucket")
 
-    def register(self, name: str, table: Table, loaded: Container[date] = ()) -> None:
-        """Make a table, and the days just ``loaded`` into it, queryable by name."""
+    def register(self, name: str, loaded: Container[date] = ()) -> None:
+        """Make one of the four named tables queryable, with the days just ``loaded`` into it."""
         location = filesystem.qualified(self.spark, filesystem.join(self.gold_root, "catalog"))
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {catalog.identifier(self.database)} LOCATION :location",
-            {"location": location},
-        )
-        catalog.register(table, self.database, name, loaded)
+        catalog.create_database(self.spark, self.database, location)
+        catalog.register(self._named_tables[name], self.database, name, loaded)
+
+    def register_all(self) -> None:
+        """Make all stored named tables queryable, for a session whose catalog does not persist."""
+        for name, table in self._named_tables.items():
+            if table.exists():
+                self.register(name, DayRange(date.min, date.max))
 
     def by_name(self, name: str) -> DataFrame:
         """A registered table, as SQL users see it."""
         return self.spark.table(catalog.identifier(self.database, name))
 
+    @property
+    def _named_tables(self) -> dict[str, Table]:
+        return {
+            SILVER_TABLE: self.silver,
+            FACT_TABLE: self.facts,
+            ASSET_TABLE: self.dim_asset,
+            CALENDAR_TABLE: self.dim_date,
+        }
+
     def _daily(
         self, root: str, name: str, schema: schemas.Schema, sort_by: Sequence[str]
     ) -> PartitionedTable:

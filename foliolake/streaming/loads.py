@@ -1,23 +1,15 @@
 """The three stages as streams, driven by arrivals instead of a schedule and a watermark."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.days import utc_today
 from foliolake.jobs.gold import restate_days
 from foliolake.jobs.ingest import ingest
-from foliolake.jobs.silver import SILVER_TABLE
-from foliolake.operators.flatten import flatten, rejected_lines, silver_rows
-from foliolake.operators.lines import position_lines
+from foliolake.jobs.silver import add_files
 from foliolake.sources.lake import Lake
-from foliolake.sources.scratch import cached
 from foliolake.streaming.runner import Runner
 
-_LINE = ["file_id", "line_no"]
-
 
 def start_ingest(
     lake: Lake, registry: DataFrame, responses: DataFrame, runner: Runner
@@ -36,7 +28,7 @@ def start_silver(lake: Lake, files: DataFrame, runner: Runner) -> StreamingQuery
     """Flatten a stream of landed files into silver, each line once, however late it is."""
 
     def load(batch: DataFrame, _: int) -> None:
-        add_files_to_silver(lake, batch)
+        add_files(lake, batch, utc_today())
 
     return runner.start(files, load)
 
@@ -51,17 +43,7 @@ def start_refresh(
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        restate_days(lake, mapping, add_files_to_silver(lake, batch), utc_today())
+        today = utc_today()
+        restate_days(lake, mapping, add_files(lake, batch, today), today)
 
     return runner.start(files, load)
-
-
-def add_files_to_silver(lake: Lake, files: DataFrame) -> set[date]:
-    """Append the lines that silver or the quarantine lack; return the days that have such rows."""
-    with cached(flatten(position_lines(files))) as flattened:
-        lake.quarantine.insert_missing(rejected_lines(flattened), _LINE)
-        rows = silver_rows(flattened).withColumn("loaded_on", F.lit(utc_today()))
-        days = lake.silver.insert_missing(rows, _LINE)
-    if days:
-        lake.register(SILVER_TABLE, lake.silver, days)
-    return days
