@@ -14,8 +14,10 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolake import plans, schemas
-from foliolake.days import utc_today
-from foliolake.jobs import accounts, dead_letters, gold, ingest, silver, workflow
+from foliolake.days import ONE_DAY, DayRange, utc_today
+from foliolake.functions.paths import POSITIONS
+from foliolake.jobs import accounts, dead_letters, gold, ingest, positions, silver, workflow
+from foliolake.operators.account_windows import SILVER, requested_ranges
 from foliolake.reports.gold_quality import audit_days
 from foliolake.session import build_session
 from foliolake.sources.inputs import read_parquet
@@ -39,6 +41,13 @@ STREAMS = {
     "price-alerts": (price_alerts.start_price_alerts, schemas.SNAPSHOT),
 }
 
+# The jobs that bring a further table up to date from some days of silver.
+DERIVED_TABLES = {
+    "current-positions": positions.upsert_current_positions,
+    "distinct-snapshots": silver.deduplicate,
+    "holder-sketches": positions.store_holder_sketches,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Reports are printed as JSON; tables are shown, or written as Parquet."""
@@ -80,6 +89,12 @@ def _import_files(args: Arguments) -> None:
     ingest.import_dead_letters(lake, files, batch=args.batch)
 
 
+def _import_history(args: Arguments) -> None:
+    """Adopt a Parquet table of flat snapshots as days of silver."""
+    lake = _lake(args)
+    silver.import_history(lake, read_parquet(lake.spark, args.snapshots, schemas.SNAPSHOT))
+
+
 def _silver(args: Arguments) -> silver.SilverReport:
     """Load silver from bronze, from the watermark or as a backfill."""
     return silver.load_silver(_lake(args), args.today, args.start, args.end)
@@ -99,13 +114,17 @@ def _refresh(args: Arguments) -> workflow.WorkflowReport:
 
 def _replay_dead_letters(args: Arguments) -> DataFrame:
     """Return dead-lettered positions to bronze and reload their silver days."""
-    return dead_letters.replay_dead_letters(_lake(args), args.today)
+    lake = _lake(args)
+    if args.prefix != lake.positions_prefix:
+        return dead_letters.restore_dead_letters(lake.bronze, args.prefix)
+    return dead_letters.replay_dead_letters(lake, args.today)
 
 
 def _backfill_accounts(args: Arguments) -> None:
-    """Serve a table of per-account gold backfill requests."""
+    """Serve a table of per-account backfill requests: those for silver, then those for gold."""
     lake = _lake(args)
     requests = read_parquet(lake.spark, args.requests, schemas.BACKFILL_REQUEST)
+    silver.reload_ranges(lake, requested_ranges(requests, SILVER), args.today)
     accounts.serve_backfills(lake, lake.silver.read(), requests, _mapping(lake, args), args.today)
 
 
@@ -115,6 +134,23 @@ def _catch_up(args: Arguments) -> DataFrame:
     return accounts.catch_up(lake, lake.silver.read(), _mapping(lake, args), args.today)
 
 
+def _derive(args: Arguments) -> None:
+    """Bring a table that derives from silver up to date."""
+    lake = _lake(args)
+    DERIVED_TABLES[args.table](lake, lake.silver.read(_recent_days(args)))
+
+
+def _position_versions(args: Arguments) -> None:
+    """Rebuild the validity intervals of positions from all of silver."""
+    lake = _lake(args)
+    positions.rebuild_position_versions(lake, lake.silver.read())
+
+
+def _compact(args: Arguments) -> None:
+    """Merge the small files that streaming loads leave in silver."""
+    _lake(args).silver.compact(_recent_days(args))
+
+
 def _audit(args: Arguments) -> DataFrame:
     """List the days on which gold does not match silver or its dimensions."""
     lake = _lake(args)
@@ -124,7 +160,7 @@ def _audit(args: Arguments) -> DataFrame:
 
 
 def _stream(args: Arguments) -> None:
-    """Run a streaming job on the Parquet files that arrive in a folder."""
+    """Run a streaming job on the files that arrive in an inbox, or in bronze."""
     lake = _lake(args)
     start, schema = STREAMS[args.job]
     start = partial(start, lake)
@@ -132,7 +168,13 @@ def _stream(args: Arguments) -> None:
         start = partial(start, _registry(lake, args))
     elif args.job == "refresh":
         start = partial(start, _mapping(lake, args))
-    rows = read_inbox(lake.spark, args.inbox, schema, args.max_bytes_per_batch)
+
+    if args.inbox:
+        rows = read_inbox(lake.spark, args.inbox, schema, args.max_bytes_per_batch)
+    elif schema == schemas.LANDED_FILE:
+        rows = lake.bronze.watch(lake.positions_prefix, POSITIONS, args.max_bytes_per_batch)
+    else:
+        raise SystemExit("This job needs --inbox")
     start(rows, Runner(args.checkpoint, args.interval)).awaitTermination()
 
 
@@ -162,6 +204,10 @@ def _lake(args: Arguments) -> Lake:
     return replace(lake, **{zone: root for zone, root in zones.items() if root})
 
 
+def _recent_days(args: Arguments) -> DayRange:
+    return DayRange(args.since or args.today - ONE_DAY, args.today)
+
+
 def _mapping(lake: Lake, args: Arguments) -> DataFrame:
     if not args.mapping:
         raise SystemExit("This job needs --mapping")
@@ -190,6 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     window = options()
     window.add_argument("--start", help="backfill from this day; the watermark stays", **day)
     window.add_argument("--end", help="last day of the backfill; default: today", **day)
+    recent = options()
+    recent.add_argument("--since", help="first day to read; default: yesterday", **day)
     mapping = options()
     mapping.add_argument("--mapping", help="the asset mapping's JSON file")
     mapping.add_argument("--ticker-field", default=TICKER_FIELD, help="an entry's ticker field")
@@ -213,17 +261,22 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, lake, registry, batch).add_argument("--responses", required=True)
     command("import-files", _import_files, lake, batch).add_argument("--files", required=True)
+    command("import-history", _import_history, lake).add_argument("--snapshots", required=True)
     command("silver", _silver, lake, window)
     command("gold", _gold, lake, window, mapping, gaps)
     command("refresh", _refresh, lake, window, mapping, gaps)
-    command("replay-dead-letters", _replay_dead_letters, lake, table)
+    replay = command("replay-dead-letters", _replay_dead_letters, lake, table)
+    replay.add_argument("--prefix", default=Lake.positions_prefix, help="of another dataset")
     backfill = command("backfill-accounts", _backfill_accounts, lake, mapping)
     backfill.add_argument("--requests", required=True)
     command("catch-up", _catch_up, lake, mapping, table)
+    command("derive", _derive, lake, recent).add_argument("table", choices=DERIVED_TABLES)
+    command("position-versions", _position_versions, lake)
+    command("compact", _compact, lake, recent)
     command("audit", _audit, lake, table)
     stream = command("stream", _stream, lake, mapping, registry)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--inbox", required=True)
+    stream.add_argument("--inbox", help="folder of Parquet files; default: plain bronze files")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--interval", help='such as "1 minute"; default: drain the inbox and stop')
     stream.add_argument("--max-bytes-per-batch", type=int)

@@ -21,8 +21,8 @@ def constant_growth(deposits: Column, wealth: Column) -> Column:
     """
     zero = F.lit(0.0)
     growing = F.filter(deposits, lambda d: d["age"] > 0)
-    idle = F.aggregate(deposits, zero, lambda sum_, d: sum_ + (d["age"] == 0).cast("int") * d["amount"])
-    target = wealth - idle
+    fresh = F.filter(deposits, lambda d: d["age"] == 0)
+    target = wealth - F.aggregate(fresh, zero, lambda sum_, d: sum_ + d["amount"])
     terms = F.transform(
         growing,
         lambda d: F.struct(F.log(d["amount"]).alias("log_amount"), d["age"].alias("age")),

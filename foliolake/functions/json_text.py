@@ -75,3 +75,10 @@ def json_type(value: ColumnOrName) -> Column:
 def json_number(value: ColumnOrName) -> Column:
     """A JSON number as a double; null for anything else, quoted numbers included."""
     return F.when(json_type(value) == "number", finite(as_column(value).try_cast("double")))
+
+
+def json_shape(value: ColumnOrName) -> Column:
+    """A text that two values share only if they have the same members of the same JSON types."""
+    # Spark spells out the width of every number. Names in backticks are matched only to be kept.
+    number_type = r"(`[^`]*`)|: (?:BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
+    return F.regexp_replace(F.schema_of_variant(as_column(value)), number_type, "$1")

@@ -12,7 +12,6 @@ from foliolake.operators.account_windows import GOLD
 from foliolake.operators.calendar import days_of
 from foliolake.sources.lake import FACT_TABLE, Lake
 from foliolake.sources.scratch import materialize
-from foliolake.sources.tables import account_bucket
 
 
 def serve_backfills(
@@ -42,7 +41,8 @@ def catch_up(lake: Lake, snapshots: DataFrame, mapping: DataFrame, today: date)
 
     facts = account_windows.catch_up_facts(snapshots, watermarks, today)
     _merge_facts(lake, facts.withColumn("request_id", F.lit(None).cast("bigint")), mapping, today)
-    return commit_progress(lake, account_windows.load_progress(snapshots, watermarks, GOLD, today))
+    per_day = account_windows.rows_per_day(snapshots)
+    return commit_progress(lake, account_windows.load_progress(per_day, watermarks, GOLD, today))
 
 
 def commit_progress(lake: Lake, progress: DataFrame) -> DataFrame:
@@ -64,8 +64,7 @@ def commit_progress(lake: Lake, progress: DataFrame) -> DataFrame:
 
 def store_watermarks(lake: Lake, watermarks: DataFrame) -> None:
     """Insert or update marks, at most one per account and stage."""
-    bucketed = watermarks.withColumn("bucket", account_bucket())
-    lake.account_watermarks.merge(bucketed, ["account_id", "stage"])
+    lake.account_watermarks.merge(watermarks, ["account_id", "stage"])
 
 
 def _merge_facts(lake: Lake, facts: DataFrame, mapping: DataFrame, today: date) -> None:

@@ -1,4 +1,4 @@
-"""Returning dead-lettered position batches to bronze."""
+"""Returning dead-lettered batches to bronze."""
 
 import uuid
 from datetime import date
@@ -11,63 +11,83 @@ from foliolake.jobs.silver import reload_days
 from foliolake.operators.daily import ACCOUNT_DAY
 from foliolake.operators.distribution import lookup
 from foliolake.operators.lines import is_record
+from foliolake.sources.bronze import Bronze
 from foliolake.sources.lake import Lake
 from foliolake.sources.scratch import materialize
 
 _TARGET = ["account_id", "file_path"]
 
 
-def replay_dead_letters(lake: Lake, today: date) -> DataFrame:
-    """Copy dead letters to bronze unchanged and reload the silver days that gain a file.
+def restore_dead_letters(bronze: Bronze, prefix: str) -> DataFrame:
+    """Copy the dead letters of any dataset to bronze unchanged, and return one row for each.
 
-    Returns one row per dead letter. It is ``present`` if its account already has a file at the
-    target path, ``superseded`` if a later dead letter has the same target, and else ``restored``.
-    ``day_rows`` counts the account's silver rows of that day afterwards.
+    A dead letter is ``present`` if its account already has a file at the target path,
+    ``superseded`` if a later one has the same target, and else ``restored``. ``is_in_bronze`` tells
+    whether bronze now has this very file, from this call or an earlier one.
 
-    Dead letters stay where they are; a second replay finds them present and adds nothing. The
-    watermark never moves, so backfill gold for the restored days.
+    Dead letters stay where they are; a second call finds them present and adds nothing.
     """
-    prefix = lake.positions_prefix
-    dead_lines = lake.bronze.dead_letters.read(prefix)
-    letters = materialize(
-        dead_lines.groupBy("file_id", *_TARGET, "ingested_date").agg(
-            F.count_if(is_record(F.col("line"))).alias("records")
-        )
+    dead_lines = bronze.dead_letters.read(prefix)
+    letters = dead_lines.groupBy("file_id", *_TARGET, "ingested_date").agg(
+        F.count_if(is_record(F.col("line"))).alias("records")
     )
-    days = set(distinct_days(letters))
-    letters = materialize(_with_status(letters, lake.bronze.read(prefix, days)))
+    landed = bronze.read(prefix, bronze.dead_letters.days(prefix))
+    letters = materialize(_with_status(letters, landed.select("file_id", *_TARGET)))
+
+    restored = letters.where("status = 'restored'").select("file_id", *_TARGET)
+    if not restored.isEmpty():
+        lines = lookup(dead_lines, restored, restored.columns, "left_semi")
+        bronze.append(lines, prefix, f"restored-{uuid.uuid4().hex}")
+    return letters.withColumnRenamed("file_path", "target_path")
 
-    restored = letters.where("status = 'restored'")
-    restored_days = set(distinct_days(restored))
-    if restored_days:
-        files = ["file_id", *_TARGET]
-        lines = lookup(dead_lines, restored.select(*files), files, "left_semi")
-        lake.bronze.append(lines, prefix, f"restored-{uuid.uuid4().hex}")
-        reload_days(lake, restored_days, today)
+
+def replay_dead_letters(lake: Lake, today: date) -> DataFrame:
+    """Restore the dead-lettered positions and reload the silver days that gain a file.
+
+    Those include the days that an earlier replay restored and then failed to load. Returns the dead
+    letters with ``day_rows``, the silver rows of their account and day afterwards. The watermark
+    never moves, so backfill gold for the restored days.
+    """
+    letters = restore_dead_letters(lake.bronze, lake.positions_prefix)
+    days = lake.bronze.dead_letters.days(lake.positions_prefix)
+
+    file = [*ACCOUNT_DAY, "file_id"]
+    expected = letters.where("status = 'restored' OR (is_in_bronze AND records > 0)")
+    unloaded = expected.join(lake.silver.read(days).select(*file).distinct(), file, "left_anti")
+    reload_days(lake, distinct_days(unloaded), today)
 
     day_rows = lake.silver.read(days).groupBy(*ACCOUNT_DAY).agg(F.count("*").alias("day_rows"))
     return lookup(letters, day_rows, ACCOUNT_DAY, "left").select(
         "file_id",
         "account_id",
-        F.col("file_path").alias("target_path"),
+        "target_path",
         "ingested_date",
         "status",
         "records",
-        F.coalesce("day_rows", F.lit(0)).alias("day_rows"),
+        F.zeroifnull("day_rows").alias("day_rows"),
     )
 
 
-def _with_status(letters: DataFrame, bronze_lines: DataFrame) -> DataFrame:
-    targets = (
-        letters.select(*_TARGET, "file_id")
-        .unionByName(bronze_lines.select(*_TARGET), allowMissingColumns=True)
-        .groupBy(*_TARGET)
-        .agg(F.max("file_id").alias("newest"), F.expr("bool_or(file_id IS NULL) AS is_taken"))
-        .where("newest IS NOT NULL")
+def _with_status(letters: DataFrame, landed: DataFrame) -> DataFrame:
+    files = materialize(
+        letters.unionByName(landed, allowMissingColumns=True)
+        .groupBy("file_id", *_TARGET)
+        .agg(
+            F.max("ingested_date").alias("ingested_date"),
+            F.max("records").alias("records"),
+            F.expr("bool_or(records IS NULL) AS has_landed"),
+        )
+    )
+    targets = files.groupBy(*_TARGET).agg(
+        F.max("file_id").alias("newest"), F.bool_or("has_landed").alias("is_taken")
     )
     status = (
         F.when(F.col("is_taken"), "present")
         .when(F.col("file_id") < F.col("newest"), "superseded")
         .otherwise("restored")
     )
-    return lookup(letters, targets, _TARGET).select(*letters.columns, status.alias("status"))
+    return lookup(files.where("records IS NOT NULL"), targets, _TARGET).select(
+        *letters.columns,
+        status.alias("status"),
+        (F.col("has_landed") | (status == "restored")).alias("is_in_bronze"),
+    )

@@ -5,22 +5,24 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foliolake.days import distinct_days
+from foliolake.concurrency import run_together
 from foliolake.functions.aggregates import total
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import ACCOUNT, POSITIONS
 from foliolake.operators.lines import dataset_lines, dead_letter_files
-from foliolake.operators.payloads import OK, check_shapes, route, stamped_lines
+from foliolake.operators.payloads import OK, bronze_lines, check_shapes, encode, route
 from foliolake.sources.bronze import Bronze
 from foliolake.sources.lake import Lake
-from foliolake.sources.scratch import materialize
+from foliolake.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -68,42 +70,35 @@ def ingest(
     written last, so retry a run that was cut short under the same ``batch`` name.
 
     If a dataset's folder refuses the write, its lines go to ``dead-letters/``, the other datasets
-    still land, and ``BronzeWriteError`` is raised at the end.
+    still land, and ``BronzeWriteError`` is raised at the end. Dead letters reach bronze only by a
+    replay, never by a retry, so doing both lands nothing twice.
     """
     started = time.monotonic()
     batch = _batch_name(batch)
     is_rejected = F.col("verdict") != OK
-    checked = check_shapes(route(_unseen(lake, responses, batch), registry))
-    checked = materialize(checked.withColumn("payload", F.when(is_rejected, F.col("payload"))))
-
-    # Unregistered datasets share one row, so the registry bounds the size of this summary.
-    summary = (
-        checked.groupBy(F.when(F.col("prefix").isNotNull(), F.col("dataset")).alias("name"), "prefix")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(is_rejected).alias("rejected"),
-            total(F.array_size("records")).alias("records"),
+    checked = encode(check_shapes(route(_unseen(lake, responses, batch), registry)))
+
+    with cached(checked.withColumn("payload", F.when(is_rejected, F.col("payload")))) as checked:
+        counts = _counts_by_dataset(checked)
+        registered = [row for row in counts if row.dataset is not None]
+        rejected = checked.where(is_rejected).withColumnRenamed("verdict", "reason")
+        _, *outcomes = run_together(
+            lake.spark,
+            partial(lake.rejected_responses.insert_missing, rejected, ["response_id"]),
+            *(partial(_land_dataset, lake.bronze, checked, row, batch) for row in registered),
         )
-        .collect()
+        lake.receipts.insert_missing(checked.withColumn("batch", F.lit(batch)), ["response_id"])
+
+    report = IngestReport(
+        batch,
+        datasets={row.dataset: outcome for row, outcome in zip(registered, outcomes, strict=True)},
+        responses=sum(row.responses for row in counts),
+        rejected=sum(row.rejected for row in counts),
+        records=sum(row.records for row in counts),
+        duration_seconds=_seconds_since(started),
     )
-    datasets = {}
-    for row in sorted((row for row in summary if row.name is not None), key=lambda row: row.name):
-        write_started, error = time.monotonic(), None
-        if row.records:
-            lines = stamped_lines(checked.where(F.col("dataset") == row.name))
-            error = _land(lake.bronze, lines, row.prefix, _part_name(batch, row.name))
-        seconds = round(time.monotonic() - write_started, 2)
-        datasets[row.name] = DatasetReport(row.responses, row.rejected, row.records, seconds, error)
-
-    rejected = checked.where(is_rejected).withColumnRenamed("verdict", "reason")
-    lake.rejected_responses.insert_missing(rejected, ["response_id"])
-    lake.receipts.insert_missing(checked.withColumn("batch", F.lit(batch)), ["response_id"])
-
-    totals = {name: sum(row[name] for row in summary) for name in ("responses", "rejected", "records")}
-    seconds = round(time.monotonic() - started, 2)
-    report = IngestReport(batch, datasets, **totals, duration_seconds=seconds)
     logger.info("Ingested %s", report)
-    if any(outcome.error for outcome in datasets.values()):
+    if any(outcome.error for outcome in outcomes):
         raise BronzeWriteError(report)
     return report
 
@@ -139,28 +134,56 @@ def _lay_out(
 def _unseen(lake: Lake, responses: DataFrame, batch: str) -> DataFrame:
     """Each response once, unless another batch took it. Copies share their day's receipts."""
     dated = responses.withColumn("ingested_date", utc_day("fetched_at"))
-    once = dated.dropDuplicates(["response_id"])
+    # Leading with the dataset keeps its rows together, so that its write can skip all others.
+    once = dated.dropDuplicates(["dataset", "response_id"])
     if not lake.receipts.exists():
         return once
-    receipts = lake.receipts.read(set(distinct_days(dated))).where(F.col("batch") != batch)
-    return once.join(receipts, "response_id", "left_anti")
+    receipts, _ = lake.receipts.read_near(dated, "response_id")
+    taken = receipts.where(F.col("batch") != batch)
+    return once.join(taken, ["dataset", "response_id"], "left_anti")
+
+
+def _counts_by_dataset(checked: DataFrame) -> list[Row]:
+    """Unregistered datasets share one row without a name, so the registry bounds the list."""
+    name = F.when(F.col("prefix").isNotNull(), F.col("dataset"))
+    counts = checked.groupBy(name.alias("dataset"), "prefix").agg(
+        F.count("*").alias("responses"),
+        F.count_if(F.col("verdict") != OK).alias("rejected"),
+        total(F.array_size("lines")).alias("records"),
+    )
+    return sorted(counts.collect(), key=lambda row: row.dataset or "")
+
+
+def _land_dataset(bronze: Bronze, checked: DataFrame, counts: Row, batch: str) -> DatasetReport:
+    started, error = time.monotonic(), None
+    if counts.records:
+        lines = bronze_lines(checked.where(F.col("dataset") == counts.dataset))
+        error = _land(bronze, lines, counts.prefix, _part_name(batch, counts.dataset))
+    seconds = _seconds_since(started)
+    return DatasetReport(counts.responses, counts.rejected, counts.records, seconds, error)
 
 
 def _land(bronze: Bronze, lines: DataFrame, prefix: str, batch: str) -> str | None:
-    """Write lines to bronze, or else to dead letters. Return what went wrong, if anything."""
+    """Write lines to bronze, or else to dead letters. Return what went wrong, if anything.
+
+    A commit can fail between two days, and a batch can be retried. A day that one of the two
+    places has taken stays there, so no line is ever in both.
+    """
+
+    def not_taken_by(zone: Bronze) -> DataFrame:
+        return lines.where(~F.col("ingested_date").isin(zone.days_of_batch(prefix, batch)))
+
     try:
-        bronze.append(lines, prefix, batch)
+        bronze.append(not_taken_by(bronze.dead_letters), prefix, batch)
         return None
     except _WRITE_FAILURES as failure:
         reason = str(getattr(failure, "java_exception", failure)).splitlines()[0]
     logger.error("Writing %s failed, saving dead letters: %s", bronze.folder(prefix), reason)
 
-    # A commit can fail between two days. Days that made it stay, so no line is in both places.
-    try:
-        landed = bronze.days_of_batch(prefix, batch)
-    except _WRITE_FAILURES:
-        landed = []
-    bronze.dead_letters.append(lines.where(~F.col("ingested_date").isin(landed)), prefix, batch)
+    unsaved = lines
+    with suppress(*_WRITE_FAILURES):
+        unsaved = not_taken_by(bronze)
+    bronze.dead_letters.append(unsaved, prefix, batch)
     return reason
 
 
@@ -175,3 +198,7 @@ def _batch_name(batch: str | None) -> str:
 def _part_name(batch: str, dataset: str) -> str:
     """A dataset's own name within a batch, since two datasets may share one prefix."""
     return f"{batch}-{uuid.uuid5(uuid.NAMESPACE_OID, dataset).hex[:8]}"
+
+
+def _seconds_since(started: float) -> float:
+    return round(time.monotonic() - started, 2)

@@ -8,7 +8,6 @@ from foliolake.operators.current import as_positions, merge_actions, newest_posi
 from foliolake.operators.sketches import holder_sketches
 from foliolake.sources.lake import Lake
 from foliolake.sources.scratch import materialize
-from foliolake.sources.tables import account_bucket
 
 
 def upsert_current_positions(lake: Lake, snapshots: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def upsert_current_positions(lake: Lake, snapshots: DataFrame) -> DataFrame:
     table = lake.current_positions
     source = materialize(newest_positions(as_positions(snapshots)))
     actions = materialize(merge_actions(table.read(), source))
-    changes = actions.where("action != 'kept'").withColumn("bucket", account_bucket())
+    changes = actions.where("action != 'kept'")
     table.merge(changes, ["account_id", "ticker"], keep=F.col("action") != "deleted")
     return actions
 

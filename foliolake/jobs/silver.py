@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.concurrency import run_together
+from foliolake.days import DayRange, distinct_days
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs.runs import Run, StepListener, ignore_step
+from foliolake.operators.account_windows import covered_days
+from foliolake.operators.daily import ACCOUNT_DAY
 from foliolake.operators.dedup import distinct_snapshots
+from foliolake.operators.distribution import lookup
 from foliolake.operators.flatten import flatten, rejected_lines, silver_rows, unloadable_lines
 from foliolake.operators.lines import position_lines
+from foliolake.sources.inputs import no_rows
 from foliolake.sources.lake import SILVER_TABLE, Lake
-from foliolake.sources.scratch import cached
+from foliolake.sources.scratch import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,10 +30,11 @@ _LINE = ("file_id", "line_no")
 
 @dataclass(frozen=True)
 class SilverReport:
-    """The days that a load replaced, and the lines that it loaded and quarantined."""
+    """The lines that a load took and those that it quarantined, and the days with any of each."""
 
     days: list[date]
     rows: int
+    quarantined_days: list[date]
     quarantined: int
 
 
@@ -60,49 +66,61 @@ def reload_days(
     lake: Lake, days: Container[date], today: date, landed_by: date | None = None
 ) -> SilverReport:
     """Rebuild any set of silver days, and their quarantine, from their bronze folders."""
-    if not lake.bronze.day_folders(lake.positions_prefix, days):
-        return SilverReport([], 0, 0)
-    lines = lake.bronze.read(lake.positions_prefix, days)
-    lines = lines.where(F.coalesce("dataset", F.lit(POSITIONS)) == POSITIONS)
+    lines = _position_lines(lake, days)
     if landed_by is not None:
         lines = lines.where(utc_day("landed_at") <= landed_by)
 
     with cached(flatten(lines)) as flattened:
-        counts = (
-            flattened.groupBy("ingested_date")
-            .agg(F.expr("count_if(reason IS NULL) AS rows"), F.count("reason").alias("rejects"))
-            .collect()
-        )
-        report = SilverReport(
-            days=sorted(day.ingested_date for day in counts if day.rows),
-            rows=sum(day.rows for day in counts),
-            quarantined=sum(day.rejects for day in counts),
-        )
+        report = _count(flattened)
 
         def write_quarantine() -> None:
             if report.quarantined:
                 lake.quarantine.overwrite(rejected_lines(flattened))
-            lake.quarantine.overwrite_with_nothing(d.ingested_date for d in counts if not d.rejects)
+            lake.quarantine.overwrite_with_nothing(set(report.days) - set(report.quarantined_days))
 
         def write_silver() -> None:
             if report.rows:
-                lake.silver.overwrite(silver_rows(flattened).withColumn("loaded_on", F.lit(today)))
+                lake.silver.overwrite(_stored_rows(flattened, today))
                 lake.register(SILVER_TABLE, report.days)
 
         run_together(lake.spark, write_silver, write_quarantine)
     return report
 
 
+def reload_ranges(lake: Lake, ranges: DataFrame, today: date) -> SilverReport:
+    """Reload each account's days from ``start_date`` through ``end_date``, all in one pass.
+
+    The ranges may be backfill requests, or those proposed for late files. Other accounts keep their
+    rows for those days, and their lines are not parsed. No watermark moves.
+    """
+    stored = lake.bronze.days(lake.positions_prefix)
+    if not stored:
+        return SilverReport([], 0, [], 0)
+    wanted = covered_days(ranges, DayRange(stored[0], stored[-1]))
+    wanted = materialize(wanted.select(*ACCOUNT_DAY).distinct())
+    lines = lookup(_position_lines(lake, distinct_days(wanted)), wanted, ACCOUNT_DAY, "left_semi")
+
+    with cached(flatten(lines)) as flattened:
+        report = _count(flattened)
+        run_together(
+            lake.spark,
+            lambda: lake.silver.merge(_stored_rows(flattened, today), ["account_id"]),
+            lambda: lake.quarantine.merge(flattened, ["account_id"], keep=F.isnotnull("reason")),
+        )
+    if report.rows:
+        lake.register(SILVER_TABLE, report.days)
+    return report
+
+
 def add_files(lake: Lake, files: DataFrame, today: date) -> set[date]:
     """Append the lines of some landed files, without reloading their days; return those days.
 
     Lines that silver or the quarantine already has are skipped, so a repeat adds nothing.
     """
     with cached(flatten(position_lines(files))) as flattened:
-        rows = silver_rows(flattened).withColumn("loaded_on", F.lit(today))
         days, _ = run_together(
             lake.spark,
-            lambda: lake.silver.insert_missing(rows, _LINE),
+            lambda: lake.silver.insert_missing(_stored_rows(flattened, today), _LINE),
             lambda: lake.quarantine.insert_missing(rejected_lines(flattened), _LINE),
         )
     if days:
@@ -111,13 +129,12 @@ def add_files(lake: Lake, files: DataFrame, today: date) -> set[date]:
 
 
 def import_history(lake: Lake, snapshots: DataFrame) -> None:
-    """Adopt snapshots that were flattened elsewhere. They replace their days and have no lineage."""
-    lineage = {
-        name: F.lit(None).cast(data_type)
-        for name, data_type in lake.silver.schema.items()
-        if name not in snapshots.columns
-    }
-    lake.silver.overwrite(snapshots.withColumns(lineage))
+    """Adopt snapshots that were flattened elsewhere. They replace their days.
+
+    Columns that they lack are null, and rows without an account get the lake's plain one.
+    """
+    rows = no_rows(lake.spark, lake.silver.schema).unionByName(snapshots, allowMissingColumns=True)
+    lake.silver.overwrite(rows.fillna({"account_id": lake.plain_account_id}))
     lake.register(SILVER_TABLE, lake.silver.partitions())
 
 
@@ -129,3 +146,27 @@ def quarantine_files(lake: Lake, files: DataFrame) -> None:
 def deduplicate(lake: Lake, snapshots: DataFrame) -> None:
     """Write the days of ``snapshots`` without their repeats. Silver itself keeps them."""
     lake.distinct_silver.overwrite(distinct_snapshots(snapshots))
+
+
+def _position_lines(lake: Lake, days: Container[date]) -> DataFrame:
+    """The lines below the positions prefix, less those of other datasets that share it."""
+    lines = lake.bronze.read(lake.positions_prefix, days)
+    return lines.where(F.coalesce("dataset", F.lit(POSITIONS)) == POSITIONS)
+
+
+def _stored_rows(flattened: DataFrame, today: date) -> DataFrame:
+    return silver_rows(flattened).withColumn("loaded_on", F.lit(today))
+
+
+def _count(flattened: DataFrame) -> SilverReport:
+    days = sorted(
+        flattened.groupBy("ingested_date")
+        .agg(F.expr("count_if(reason IS NULL) AS rows"), F.count("reason").alias("rejects"))
+        .collect()
+    )
+    return SilverReport(
+        days=[day.ingested_date for day in days if day.rows],
+        rows=sum(day.rows for day in days),
+        quarantined_days=[day.ingested_date for day in days if day.rejects],
+        quarantined=sum(day.rejects for day in days),
+    )

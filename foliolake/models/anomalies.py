@@ -6,10 +6,10 @@ spread of each signal are learned from its earlier snapshots and blended with th
 so that a new or very steady account is not flagged for every small change.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.functions.aggregates import last_known, total
+from foliolake.functions.aggregates import total
 from foliolake.functions.dates import seconds_between
 from foliolake.functions.paths import POSITIONS
 from foliolake.models.backtest import Backtest
@@ -18,7 +18,17 @@ from foliolake.operators.distribution import lookup
 from foliolake.operators.timeline import with_neighbours
 from foliolake.sources.scratch import materialize
 
-_SNAPSHOT = ("account_id", "ingested_timestamp")
+_TIME = "ingested_timestamp"
+
+# Each signal, from the snapshot ``now``, the one ``before`` and the ``call`` that fetched it.
+SIGNALS = {
+    "size_change": "ln(now.rows / before.rows)",
+    "value_change": "now.value - before.value",
+    "cost_change": "now.cost - before.cost",
+    "hole_share": "now.holes / now.rows",
+    "unlogged_share": "(now.rows - call.records) / greatest(now.rows, call.records)",
+    "fetch_time": "asinh(call.fetch_seconds)",
+}
 
 # The behaviour of all accounts counts like this many snapshots of an account's own.
 _PRIOR_SNAPSHOTS = 10
@@ -38,70 +48,88 @@ def score_snapshots(
     """
     is_new = F.col("ingested_date") > Backtest.on_last_days(snapshots, scored_days).cutoff
     signals = materialize(_signals(snapshots, log))
-    value = F.col("value")
+    moments = F.struct(*(_moments(name).alias(name) for name in SIGNALS))
+    own = signals.where(~is_new).groupBy("account_id").agg(moments.alias("own"))
+    common = signals.where(~is_new).agg(moments).scalar()
 
-    own = (
-        signals.where(~is_new)
-        .groupBy("account_id", "signal")
-        .agg(F.count(value).alias("size"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
+    worst = F.greatest(
+        *(F.struct(_deviation(name).alias("score"), F.lit(name).alias("name")) for name in SIGNALS)
     )
-    common = own.groupBy("signal").agg(
-        *(F.try_divide(F.sum(name), F.sum("size")).alias(f"common_{name}") for name in ("sum", "squares"))
+    return (
+        lookup(signals.where(is_new), own, ["account_id"], "left")
+        .withColumn("common", common)
+        .withColumn("worst", worst)
+        .select(
+            "account_id",
+            _TIME,
+            "ingested_date",
+            "snapshot_rows",
+            "worst.score",
+            F.col("worst.name").alias("top_signal"),
+            (F.col("worst.score") > threshold).alias("is_anomaly"),
+        )
     )
-    mean, mean_square = (
-        (F.zeroifnull(name) + _PRIOR_SNAPSHOTS * F.zeroifnull(f"common_{name}"))
-        / (F.zeroifnull("size") + _PRIOR_SNAPSHOTS)
-        for name in ("sum", "squares")
+
+
+def _moments(signal: str) -> Column:
+    return F.struct(
+        F.count(signal).alias("size"),
+        F.avg(signal).alias("mean"),
+        F.avg(F.pow(signal, 2)).alias("mean_square"),
     )
-    spread = F.sqrt(F.greatest(mean_square - mean**2, F.lit(_LEAST_SPREAD**2)))
-    scored = lookup(signals.where(is_new), own, ["account_id", "signal"], "left")
+
+
+def _deviation(signal: str) -> Column:
+    """How far a signal is from its usual level, given its ``own`` and the ``common`` moments."""
+    size = F.zeroifnull(f"own.{signal}.size")
+
+    def blended(moment: str) -> Column:
+        own, common = (F.zeroifnull(f"{source}.{signal}.{moment}") for source in ("own", "common"))
+        return (size * own + _PRIOR_SNAPSHOTS * common) / (size + _PRIOR_SNAPSHOTS)
+
+    mean = blended("mean")
+    variance = F.greatest(blended("mean_square") - mean**2, F.lit(_LEAST_SPREAD**2))
+    return F.round(F.abs(F.col(signal) - mean) / F.sqrt(variance), 6)
+
+
+def _signals(snapshots: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per snapshot with a column per signal, null where it cannot be measured."""
+    states = with_neighbours(materialize(_states(snapshots)), ["account_id"], _TIME, "now")
+    states = states.selectExpr("account_id", _TIME, "now", "previous AS before")
+    events = materialize(states.unionByName(_fetches(log), allowMissingColumns=True))
+    is_its_call = seconds_between("previous.ts", _TIME) <= _LONGEST_CALL
     return (
-        lookup(scored, common, ["signal"], "left")
-        .withColumn("deviation", F.round(F.abs(value - mean) / spread, 6))
-        .groupBy(*_SNAPSHOT, "ingested_date", "snapshot_rows")
-        .agg(F.max("deviation").alias("score"), last_known("signal", "deviation").alias("top_signal"))
-        .withColumn("is_anomaly", F.col("score") > threshold)
+        with_neighbours(events, ["account_id"], _TIME, "call")
+        .where("now IS NOT NULL")
+        .withColumn("call", F.when(is_its_call, F.col("previous")))
+        .selectExpr(
+            "account_id",
+            _TIME,
+            "now.day AS ingested_date",
+            "now.rows AS snapshot_rows",
+            *(f"{formula} AS {name}" for name, formula in SIGNALS.items()),
+        )
     )
 
 
-def _signals(snapshots: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per snapshot and signal. A signal that cannot be measured has a null ``value``."""
+def _states(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot's size and totals. Totals are on a logarithmic scale that also takes 0."""
     has_hole = F.expr("ticker IS NULL OR quantity + current_price + current_value IS NULL")
     state = F.struct(
-        "ingested_timestamp",
+        _TIME,
         F.max("ingested_date").alias("day"),
         F.count("*").alias("rows"),
         F.count_if(has_hole).alias("holes"),
         F.asinh(total("current_value")).alias("value"),
         F.asinh(total("total_cost")).alias("cost"),
     )
-    states = snapshots.where("ingested_timestamp IS NOT NULL").groupBy(*_SNAPSHOT).agg(state.alias("now"))
-    calls = (
-        distinct_calls(log.where(F.col("dataset") == POSITIONS), "account_id", "ts", "records", "fetch_seconds")
-        .where("errors <= 0")
-        .select(
-            "account_id",
-            F.col("ts").alias("ingested_timestamp"),
-            F.struct("ts", "records", "fetch_seconds").alias("call"),
-        )
-    )
-    states = with_neighbours(materialize(states), ["account_id"], "ingested_timestamp", "now")
-    states = states.select(*_SNAPSHOT, "now", F.col("previous").alias("before"))
-    events = materialize(states.unionByName(calls, allowMissingColumns=True))
-    matched = with_neighbours(events, ["account_id"], "ingested_timestamp", "call").where("now IS NOT NULL")
-    is_its_call = seconds_between("previous.ts", "ingested_timestamp") <= _LONGEST_CALL
-
-    signals = {
-        "size_change": F.expr("ln(now.rows / before.rows)"),
-        "value_change": F.expr("now.value - before.value"),
-        "cost_change": F.expr("now.cost - before.cost"),
-        "hole_share": F.expr("now.holes / now.rows"),
-        "unlogged_share": F.expr("(now.rows - call.records) / greatest(now.rows, call.records)"),
-        "fetch_time": F.asinh("call.fetch_seconds"),
-    }
-    identity = [*_SNAPSHOT, "ingested_date", "snapshot_rows"]
-    return (
-        matched.withColumn("call", F.when(is_its_call, F.col("previous")))
-        .withColumns({"ingested_date": F.col("now.day"), "snapshot_rows": F.col("now.rows"), **signals})
-        .unpivot(identity, list(signals), "signal", "value")
+    return snapshots.dropna(subset=_TIME).groupBy("account_id", _TIME).agg(state.alias("now"))
+
+
+def _fetches(log: DataFrame) -> DataFrame:
+    """The successful positions calls, on the same time axis as the snapshots."""
+    details = ["ts", "records", "fetch_seconds"]
+    calls = distinct_calls(log.where(F.col("dataset") == POSITIONS), "account_id", *details)
+    return calls.where("errors <= 0").select(
+        "account_id", F.col("ts").alias(_TIME), F.struct(*details).alias("call")
     )

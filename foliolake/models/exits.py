@@ -69,7 +69,8 @@ def _features(known: DataFrame, backtest: Backtest) -> DataFrame:
     for key, name in (("account_id", "account_rate"), ("ticker", "ticker_rate")):
         rate = (F.count_if(~F.col("held_after")) + 1) / (F.count("*") + _PRIOR_DAYS)
         rates = steps.groupBy("anchor", key).agg(rate.alias(name))
-        positions = lookup(positions, rates, ["anchor", key], "left").fillna({name: 1 / _PRIOR_DAYS})
+        positions = lookup(positions, rates, ["anchor", key], "left")
+        positions = positions.fillna({name: 1 / _PRIOR_DAYS})
 
     age = F.greatest(F.datediff("anchor", utc_day("created_at")), F.lit(0))
     traits = [

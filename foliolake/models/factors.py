@@ -6,13 +6,11 @@ its eigenvectors are computed locally, and Spark projects each ticker onto them.
 """
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.columns import clip
+from foliolake.operators import kernels
 from foliolake.operators.distribution import lookup
 from foliolake.operators.prices import return_series, ticker_returns
 from foliolake.sources.inputs import no_rows
@@ -32,59 +30,45 @@ def factor_loadings(
     Returns are clipped and centred per ticker, and missing days count as 0. A factor has unit
     length and is signed so that its largest loading is positive.
     """
-    vectors = _centred_vectors(snapshots, min_days, largest_return)
-    if vectors is None:
-        return no_rows(snapshots.sparkSession, _LOADING)
-    matrix = MLUtils.convertVectorColumnsFromML(vectors.select(array_to_vector("moves").alias("row")))
-    variances, directions = np.linalg.eigh(RowMatrix(matrix).computeGramianMatrix().toArray())
-    leading = [i for i in np.argsort(-variances)[:factors] if variances[i] > _NOISE_SHARE * variances.sum()]
-    if not leading:
+    clipped = clip("daily_return", -largest_return, largest_return)
+    returns = ticker_returns(snapshots).withColumn("daily_return", clipped)
+    series = materialize(return_series(returns, min_days))
+    days = np.sort([day for (day,) in series.select(F.explode("days")).distinct().collect()])
+
+    variances, directions = np.linalg.eigh(_gram_matrix(series, days))
+    leading = np.argsort(-variances)[:factors]
+    leading = leading[variances[leading] > _NOISE_SHARE * variances.sum()]
+    if not leading.size:
         return no_rows(snapshots.sparkSession, _LOADING)
 
-    components = (
-        F.struct(
-            F.lit(rank).alias("factor"),
-            _dot(F.col("moves"), directions[:, index] / np.sqrt(variances[index])).alias("loading"),
-            F.lit(float(variances[index] / variances.sum())).alias("explained_share"),
-        )
-        for rank, index in enumerate(leading, start=1)
+    weights = directions[:, leading] / np.sqrt(variances[leading])
+    projected = series.mapInPandas(
+        lambda batches: kernels.projections(batches, days, weights),
+        "ticker string, loadings array<double>",
     )
-    loadings = vectors.select("ticker", F.inline(F.array(*components)))
+    loadings = projected.select("ticker", F.posexplode("loadings").alias("index", "loading"))
     largest = F.max(F.struct(F.abs("loading"), "loading"))["loading"]
-    signs = loadings.groupBy("factor").agg(F.signum(largest).alias("sign"))
-    signed = lookup(loadings, signs, ["factor"])
-    return signed.withColumn("loading", F.col("loading") * F.col("sign")).select(*_LOADING)
-
-
-def _centred_vectors(snapshots: DataFrame, min_days: int, largest: float) -> DataFrame | None:
-    """Per ticker, its ``moves`` on each day that any ticker has; None if there is no such day."""
-    ticker = Window.partitionBy("ticker")
-    clipped = clip("daily_return", -largest, largest)
-    # Centring on the minimum first makes a constant series exactly 0.
-    shifted = F.col("daily_return") - F.min("daily_return").over(ticker)
-    centred = (
-        ticker_returns(snapshots)
-        .withColumn("daily_return", clipped)
-        .withColumn("daily_return", shifted)
-        .withColumn("daily_return", F.col("daily_return") - F.avg("daily_return").over(ticker))
+    signs = loadings.groupBy("index").agg(F.signum(largest).alias("sign"))
+    shares = F.lit((variances[leading] / variances.sum()).tolist())
+    return lookup(loadings, signs, ["index"]).select(
+        "ticker",
+        (F.col("index") + 1).alias("factor"),
+        (F.col("loading") * F.col("sign")).alias("loading"),
+        shares[F.col("index")].alias("explained_share"),
     )
-    series = materialize(return_series(centred, min_days))
-    days = sorted(day for (day,) in series.select(F.explode("days")).distinct().collect())
-    if not days:
-        return None
-    zeros = F.map_from_arrays(_array(days, "int"), F.array_repeat(F.lit(0.0), len(days)))
-    filled = F.map_zip_with(
-        zeros, F.map_from_arrays("days", "returns"), lambda _, zero, move: F.coalesce(move, zero)
-    )
-    in_order = F.sort_array(F.map_entries(filled))["value"]
-    return series.select("ticker", in_order.alias("moves"))
-
-
-def _dot(values: Column, weights: np.ndarray) -> Column:
-    products = F.zip_with(values, _array(weights.tolist(), "double"), lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda sum_, product: sum_ + product)
 
 
-def _array(numbers: list, element_type: str) -> Column:
-    """A long array literal, passed to Spark as one text instead of one call per element."""
-    return F.split(F.lit(" ".join(map(repr, numbers))), " ").cast(f"array<{element_type}>")
+def _gram_matrix(series: DataFrame, days: np.ndarray) -> np.ndarray:
+    """For every two days, the sum over all tickers of the product of their centred returns."""
+    cells = (
+        series.mapInPandas(
+            lambda batches: kernels.gram_cells(batches, days), "i int, j int, product double"
+        )
+        .groupBy("i", "j")
+        .agg(F.sum("product").alias("product"))
+        .toArrow()
+    )
+    gram = np.zeros((len(days), len(days)))
+    i, j = cells["i"].to_numpy(), cells["j"].to_numpy()
+    gram[i, j] = gram[j, i] = cells["product"].to_numpy()
+    return gram

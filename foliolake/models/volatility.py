@@ -47,9 +47,9 @@ def _examples(snapshots: DataFrame, backtest: Backtest) -> DataFrame:
     recent = F.coalesce(F.try_divide(F.sum(recency * move), F.sum(recency)), F.avg(past))
     # The squared mean of roots is a typical move that single jumps hardly shift.
     typical = F.pow(F.avg(F.sqrt(past)), 2)
-    moves = ticker_returns(snapshots).withColumn("move", clip(F.abs("daily_return"), 0.0, LARGEST_MOVE))
     return (
-        backtest.at_each_anchor(moves)
+        backtest.at_each_anchor(ticker_returns(snapshots))
+        .withColumn("move", clip(F.abs("daily_return"), 0.0, LARGEST_MOVE))
         .groupBy("ticker", "anchor")
         .agg(
             F.count(past).alias("past_moves"),

@@ -35,17 +35,22 @@ def ranges_with_data(ranges: DataFrame, snapshots: DataFrame) -> DataFrame:
     return lookup(ranges, observed, ["account_id"]).where(has_data).drop("days")
 
 
-def winning_requests(ranges: DataFrame, available: DayRange) -> DataFrame:
-    """Per account and covered day, the newest request's id and its start as ``window_start``.
+def covered_days(ranges: DataFrame, available: DayRange) -> DataFrame:
+    """Each range once per day that it covers, as ``ingested_date``.
 
     Ranges are cut to the ``available`` days first, so one that spans centuries costs nothing.
     """
     days = days_through(
         F.greatest("start_date", F.lit(available.start)), F.least("end_date", F.lit(available.end))
     )
+    return ranges.withColumn("ingested_date", F.explode(days))
+
+
+def winning_requests(ranges: DataFrame, available: DayRange) -> DataFrame:
+    """Per account and covered day, the newest request's id and its start as ``window_start``."""
     request = F.struct("requested_at", "request_id", F.col("start_date").alias("window_start"))
     return (
-        ranges.withColumn("ingested_date", F.explode(days))
+        covered_days(ranges, available)
         .groupBy(*ACCOUNT_DAY)
         .agg(F.max(request).alias("winner"))
         .select(*ACCOUNT_DAY, "winner.request_id", "winner.window_start")
@@ -89,11 +94,15 @@ def catch_up_facts(snapshots: DataFrame, watermarks: DataFrame, today: date) ->
     return with_window_start(facts, watermarks, GOLD, today).where("ingested_date >= window_start")
 
 
+def rows_per_day(rows: DataFrame) -> DataFrame:
+    """The ``count`` of a stage's input rows per account and day."""
+    return rows.groupBy(*ACCOUNT_DAY).count()
+
+
 def load_progress(
-    rows: DataFrame, watermarks: DataFrame, stage: str, today: date | None
+    per_day: DataFrame, watermarks: DataFrame, stage: str, today: date | None
 ) -> DataFrame:
-    """Per account with input ``rows`` or a watermark: its window, and how many rows lie in it."""
-    per_day = rows.groupBy(*ACCOUNT_DAY).count()
+    """Per account with ``rows_per_day`` or a watermark: its window, and how many rows lie in it."""
     marked = watermarks.where(F.col("stage") == stage).select("account_id")
     accounts = per_day.unionByName(marked, allowMissingColumns=True)
     end = F.lit(today).cast("date")

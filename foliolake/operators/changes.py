@@ -58,7 +58,8 @@ def inferred_trades(snapshots: DataFrame) -> DataFrame:
         .where("is_complete")
         .drop("is_complete")
     )
-    steps = transitions(snapshots, snapshot_timeline(complete), _TIME, ["quantity", "current_price"])
+    timeline = snapshot_timeline(complete)
+    steps = transitions(snapshots, timeline, _TIME, ["quantity", "current_price"])
     before, after = F.col("quantity_before"), F.col("quantity_after")
     kind = (
         F.when(before == 0, "open")

@@ -44,5 +44,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge downwards has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("size"))
-    return degrees.where("is_high = 1 AND size > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

@@ -3,24 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.operators.distribution import lookup
 from foliolake.schemas import SNAPSHOT
 
+_GROUP = ("ingested_timestamp", "account_id", "ticker", "ingested_date")
+
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """One whole input row per position and snapshot, with its ``copies`` and ``variants``.
 
     The row with the fewest nulls survives, then the greatest by its columns in table order. A row
     without a ticker or a time cannot be told apart from others, so it merges only with its exact
-    copies. Both steps are aggregates that combine map-side, however many copies there are.
+    copies.
+
+    Nearly every row is alone in its group. Counting hashes of the group finds those rows, and they
+    pass untouched. A collision only sends a lone row through the comparison as well.
     """
+    rows = snapshots.select(*SNAPSHOT, F.xxhash64(*_GROUP).alias("hash"))
+    repeated = rows.groupBy("hash").count().where("count > 1")
+    alone = lookup(rows, repeated, ["hash"], "left_anti")
+    rivals = lookup(rows, repeated, ["hash"], "left_semi")
+    return alone.selectExpr(*SNAPSHOT, "1L AS copies", "1L AS variants").union(_survivors(rivals))
+
+
+def _survivors(rows: DataFrame) -> DataFrame:
+    """Both steps are aggregates that combine map-side, however many copies there are."""
     row = F.struct(*SNAPSHOT)
     filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in SNAPSHOT))
     is_anonymous = F.expr("ticker IS NULL OR ingested_timestamp IS NULL")
     return (
-        snapshots.groupBy(*SNAPSHOT)
+        rows.groupBy(*SNAPSHOT)
         .count()
         .withColumn("anonymous_row", F.when(is_anonymous, row))
-        .groupBy("ingested_timestamp", "account_id", "ticker", "ingested_date", "anonymous_row")
+        .groupBy(*_GROUP, "anonymous_row")
         .agg(
             F.max(F.struct(filled, row.alias("row"))).alias("best"),
             F.sum("count").alias("copies"),

@@ -1,6 +1,7 @@
 """Bronze position lines to flat, typed silver rows. Nothing here shuffles."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from foliolake.functions.columns import computed_once
 from foliolake.functions.json_text import parse_exactly, parse_object, parse_value
 from foliolake.functions.paths import POSITIONS, folder_day
 from foliolake.operators.distribution import use_all_cores
-from foliolake.operators.lines import is_blank, is_record, split_lines
+from foliolake.operators.lines import is_blank, is_record
 from foliolake.schemas import POSITION_FIELDS, REJECTED_LINE, SNAPSHOT, ddl
+from foliolake.sources.bronze import split_lines
 
 
 def flatten(lines: DataFrame) -> DataFrame:
@@ -22,32 +24,18 @@ def flatten(lines: DataFrame) -> DataFrame:
     read again with text leaves and typed field by field, so that a quoted number is kept and a bad
     field costs only itself. The day is always the folder's: the date inside records has drifted.
     """
-    declared = {
-        path: "double" if SNAPSHOT[name] == "double" else "string"
-        for name, path in POSITION_FIELDS.items()
-    }
-    as_text = parse_object("line", _struct_type(dict.fromkeys(declared, "string")))
-    is_rejected = F.expr("clean IS NULL AND dirty IS NULL")
+    clean, dirty, columns = _flattening()
     return (
         lines.where(~is_blank(F.col("line")))
-        .withColumn("clean", computed_once(parse_exactly("line", _struct_type(declared))))
-        .withColumn("dirty", computed_once(F.when(F.isnull("clean"), as_text)))
-        .select(
-            "file_id",
-            "line_no",
-            "account_id",
-            *map(_silver_column, POSITION_FIELDS),
-            "ingested_date",
-            F.when(is_rejected, _why_no_record()).alias("reason"),
-            F.when(is_rejected, F.col("file_path")).alias("file_path"),
-            F.when(is_rejected, _without_line_end()).alias("line"),
-        )
+        .withColumn("clean", clean)
+        .withColumn("dirty", dirty)
+        .select(*columns)
     )
 
 
 def silver_rows(flattened: DataFrame) -> DataFrame:
-    """The loadable rows of ``flatten``, with their file and line. Repeats and null tickers stay."""
-    return flattened.where("reason IS NULL").select("file_id", "line_no", *SNAPSHOT)
+    """The loadable rows of ``flatten``, with file and line. Repeats and null tickers stay."""
+    return flattened.where("reason IS NULL").selectExpr("file_id", "line_no", *SNAPSHOT)
 
 
 def rejected_lines(flattened: DataFrame) -> DataFrame:
@@ -76,6 +64,26 @@ def unloadable_lines(files: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _flattening() -> tuple[Column, Column, tuple[Column, ...]]:
+    """The expressions of ``flatten``. Building them takes longer than a small batch does."""
+    declared = {
+        path: "double" if SNAPSHOT[name] == "double" else "string"
+        for name, path in POSITION_FIELDS.items()
+    }
+    clean = parse_exactly("line", _struct_type(declared))
+    as_text = parse_object("line", _struct_type(dict.fromkeys(declared, "string")))
+    is_rejected = F.expr("clean IS NULL AND dirty IS NULL")
+    columns = (
+        *map(F.col, ("file_id", "line_no", "account_id", "ingested_date")),
+        *map(_silver_column, POSITION_FIELDS),
+        F.when(is_rejected, _why_no_record()).alias("reason"),
+        F.when(is_rejected, F.col("file_path")).alias("file_path"),
+        F.when(is_rejected, _without_line_end()).alias("line"),
+    )
+    return computed_once(clean), computed_once(F.when(F.isnull("clean"), as_text)), columns
+
+
 def _why_no_record() -> Column:
     return F.when(parse_value("line").isNull(), "invalid_json").otherwise("not_object")
 

@@ -1,7 +1,14 @@
-"""The NumPy work inside one tile. This module runs on executors and imports nothing of ours."""
+"""The matrix products that single tasks compute, on one tile or on their batches of series."""
+
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Below this share of its sum of squares, a variance has lost too many digits to cancellation.
 _WELL_CONDITIONED = 1e-4
@@ -9,7 +16,7 @@ _WELL_CONDITIONED = 1e-4
 
 def correlations(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
     """The Pearson correlation of each pair of series in a tile, over the days that both have."""
-    values = _calendar_matrix(tile)
+    values = _calendar_matrix(tile, np.unique(np.concatenate(tile["days"].to_list())))
     left, right = _sides(tile)
     known = (~np.isnan(values)).astype(float)
     centred = np.where(known > 0, values - np.nanmedian(values, axis=1, keepdims=True), 0.0)
@@ -26,7 +33,8 @@ def correlations(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
     spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
     with np.errstate(divide="ignore", invalid="ignore"):
         result = (paired_sum(centred, centred) - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
-    doubtful = (spread_x < _WELL_CONDITIONED * squares_x) | (spread_y < _WELL_CONDITIONED * squares_y)
+    doubtful = spread_x < _WELL_CONDITIONED * squares_x
+    doubtful |= spread_y < _WELL_CONDITIONED * squares_y
     for pair in np.flatnonzero(doubtful):
         result[pair] = _two_pass_correlation(values[left[i[pair]]], values[right[j[pair]]])
 
@@ -75,6 +83,25 @@ def shared_baskets(tile: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def gram_cells(batches: Iterator[pd.DataFrame], days: np.ndarray) -> Iterator[pd.DataFrame]:
+    """A task's share of the day-by-day products of centred returns, as a lower triangle."""
+    gram = np.zeros((len(days), len(days)))
+    for series in batches:
+        moves = _centred_matrix(series, days)
+        gram += moves.T @ moves
+    i, j = np.nonzero(np.tril(gram))
+    yield pd.DataFrame({"i": i, "j": j, "product": gram[i, j]})
+
+
+def projections(
+    batches: Iterator[pd.DataFrame], days: np.ndarray, weights: np.ndarray
+) -> Iterator[pd.DataFrame]:
+    """Each ticker's centred returns times a matrix of ``weights`` with one row per day."""
+    for series in batches:
+        loadings = _centred_matrix(series, days) @ weights
+        yield pd.DataFrame({"ticker": series["ticker"], "loadings": list(loadings)})
+
+
 def _sides(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the rows of each of the tile's two blocks, which may be the same one."""
     block = tile["block"]
@@ -87,15 +114,23 @@ def _pairs(tile: pd.DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
     return np.nonzero(np.triu(wanted, 1) if on_diagonal else wanted)
 
 
-def _calendar_matrix(tile: pd.DataFrame) -> np.ndarray:
-    """One row per series and one column per day, with NaN where a series has no return."""
-    days, columns = np.unique(np.concatenate(tile["days"].to_list()), return_inverse=True)
-    rows = np.repeat(np.arange(len(tile)), tile["days"].map(len))
-    matrix = np.full((len(tile), len(days)), np.nan)
-    matrix[rows, columns] = np.concatenate(tile["returns"].to_list())
+def _calendar_matrix(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    """One row per series and one column per sorted day, with NaN where a series has no return."""
+    rows = np.repeat(np.arange(len(series)), series["days"].map(len))
+    columns = np.searchsorted(days, np.concatenate(series["days"].to_list()))
+    matrix = np.full((len(series), len(days)), np.nan)
+    matrix[rows, columns] = np.concatenate(series["returns"].to_list())
     return matrix
 
 
+def _centred_matrix(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    """The same with each series' mean taken off, and with 0 where it has no return."""
+    matrix = _calendar_matrix(series, days)
+    # Taking off the minimum first makes a constant series exactly 0.
+    matrix -= np.nanmin(matrix, axis=1, keepdims=True)
+    return np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
+
+
 def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> float:
     shared = ~np.isnan(x) & ~np.isnan(y)
     x, y = x[shared], y[shared]

@@ -7,6 +7,7 @@ from foliolake.functions.columns import computed_once
 from foliolake.functions.json_text import parse_exactly, parse_value
 from foliolake.functions.paths import DEAD_LETTERS, POSITIONS, folder_day
 from foliolake.operators.distribution import use_all_cores
+from foliolake.sources.bronze import split_lines
 
 _WHITE_SPACE = " \t\r"
 
@@ -21,15 +22,6 @@ def is_record(line: Column) -> Column:
     return parse_exactly(line, "struct<_: string>").isNotNull()
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each ``body``, numbered from 1. An empty file has one blank line."""
-    return (
-        files.select("*", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no") + 1)
-        .drop("body")
-    )
-
-
 def dataset_files(files: DataFrame, dataset: str) -> DataFrame:
     """The files in real day folders of a dataset, with the folder's day as ``ingested_date``."""
     return files.withColumns(

@@ -73,26 +73,33 @@ def stamp(record: Column, timestamp_text: Column) -> Column:
     return F.map_concat(F.map_filter(record, lambda name, _: ~name.isin(*STAMPS)), stamps)
 
 
-def stamped_lines(checked: DataFrame) -> DataFrame:
-    """One bronze line per record of the accepted responses, with the ``prefix`` it goes to.
+def encode(checked: DataFrame) -> DataFrame:
+    """Turn each response's ``records`` into ``lines`` of JSON, stamped from ``fetched_at``."""
+    lines = F.transform("records", lambda record: F.to_json(stamp(record, F.col("_stamp"))))
+    return (
+        checked.withColumn("_stamp", computed_once(stamp_text("fetched_at")))
+        .withColumn("lines", lines)
+        .drop("_stamp", "records")
+    )
+
+
+def bronze_lines(encoded: DataFrame) -> DataFrame:
+    """One bronze line per record of the accepted responses.
 
-    Name, folder day and stamps all come from ``fetched_at``, so they cannot disagree around
+    Name and folder day come from ``fetched_at`` as the stamps do, so they cannot disagree around
     midnight and a retry produces the same lines.
     """
     return (
-        checked.select(
+        encoded.select(
             F.col("response_id").alias("file_id"),
             "account_id",
             "dataset",
-            "prefix",
             object_key("prefix", "dataset", "fetched_at").alias("file_path"),
             F.col("fetched_at").alias("landed_at"),
             utc_day("fetched_at").alias("ingested_date"),
-            stamp_text("fetched_at").alias("stamp"),
-            "records",
+            "lines",
         )
-        .select("*", F.posexplode("records").alias("offset", "record"))
-        .withColumn("line_no", F.col("offset") + 1)
-        .withColumn("line", F.to_json(stamp(F.col("record"), F.col("stamp"))))
-        .drop("stamp", "records", "offset", "record")
+        .select("*", F.posexplode("lines").alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no") + 1)
+        .drop("lines")
     )

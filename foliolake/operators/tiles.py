@@ -8,18 +8,12 @@ import math
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.operators import tile_kernels
-
 TILE = ("low_block", "high_block")
 _TASKS_PER_CORE = 4
 
-# The kernels travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tile_kernels)
-
 
 def block_count(items: int, per_block: int) -> int:
     """How many blocks hold that many items at about ``per_block`` each."""

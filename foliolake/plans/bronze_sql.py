@@ -4,6 +4,7 @@ from foliolake.plans.shared_sql import (
     CHECKED_RESPONSES,
     LANDED_RECORDS,
     POSITION_RECORDS,
+    folder_day,
     instant,
     number,
     record_lines,
@@ -120,3 +121,15 @@ EMBEDDED_DATE_FORMS = rf"""
            count(*) AS line_count, count(DISTINCT file_id) AS files,
            count(*) FILTER (own_day != ingested_date) AS other_day_lines
     FROM written GROUP BY ALL"""
+
+REPEATED_FILES = rf"""
+    SELECT file_id, account_id, {folder_day("file_path", "positions")} AS ingested_date, file_path,
+           first(file_id) OVER (PARTITION BY account_id, ingested_date, body
+                                ORDER BY landed_at, file_id) AS original_file_id,
+           CAST(len(regexp_extract_all(body, '[^ \t\r\n][^\n]*')) AS INTEGER) AS lines
+    FROM bronze_files WHERE ingested_date IS NOT NULL AND lines > 0
+    QUALIFY file_id != original_file_id"""
+
+PARTIAL_ENVELOPES = f"""
+    SELECT response_id, account_id, dataset, fetched_at, body ->> '$.nextPage' AS next_page
+    FROM {CHECKED_RESPONSES} WHERE declared_shape = 'items' AND next_page != ''"""

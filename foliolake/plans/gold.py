@@ -10,7 +10,7 @@ from foliolake.days import ONE_DAY, day_span
 from foliolake.jobs import accounts, dimensions, positions
 from foliolake.jobs.gold import load_gold
 from foliolake.operators import assets, calendar, facts, sketches, star
-from foliolake.operators.account_windows import GOLD, SILVER, load_progress
+from foliolake.operators.account_windows import GOLD, SILVER, load_progress, rows_per_day
 from foliolake.operators.flatten import flatten, silver_rows
 from foliolake.operators.lines import is_record, position_lines
 from foliolake.plans.staging import history_of, parsed_mapping
@@ -18,7 +18,7 @@ from foliolake.schemas import FACT
 from foliolake.sources.inputs import Inputs
 from foliolake.sources.lake import Lake
 from foliolake.sources.mapping import current_mapping
-from foliolake.sources.scratch import materialize
+from foliolake.sources.scratch import cached, materialize
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def silver_to_gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after a first run, two catch-ups and a next-day run from gold's watermark."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     days, mapping = history_of(inputs.snapshots), parsed_mapping(inputs)
-    for today in (days.start + ONE_DAY, days.end - timedelta(weeks=1), days.end - ONE_DAY, days.end):
+    first, last = days.start, days.end
+    for today in (first + ONE_DAY, last - timedelta(weeks=1), last - ONE_DAY, last):
         load_gold(lake, mapping, today, snapshots=inputs.snapshots)
     return lake.facts.read().select(*FACT, "loaded_on")
 
@@ -56,8 +57,8 @@ def same_day_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     load_gold(lake, mapping, today, start=days.start, end=today - ONE_DAY, snapshots=snapshots)
 
     def taken_before(hour: int) -> DataFrame:
-        moment = datetime.combine(today, time(hour), UTC)
-        return snapshots.where((F.col("ingested_date") < today) | (F.col("ingested_timestamp") < moment))
+        is_early = F.col("ingested_timestamp") < datetime.combine(today, time(hour), UTC)
+        return snapshots.where((F.col("ingested_date") < today) | is_early)
 
     states = []
     for run_no, visible in enumerate([taken_before(12), taken_before(15), snapshots], start=1):
@@ -80,25 +81,24 @@ def watermark_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's load window per stage, with its stored watermark before and after."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     accounts.store_watermarks(lake, inputs.watermarks)
-    stored = lake.account_watermarks.read()
-    record_lines = position_lines(inputs.files).where(is_record(F.col("line")))
-    stage_inputs = {
-        SILVER: materialize(record_lines.select("account_id", "ingested_date")),
-        GOLD: inputs.snapshots,
-    }
-    progress = (
-        load_progress(rows, stored, stage, today=span.end if (span := day_span(rows)) else None)
-        for stage, rows in stage_inputs.items()
-    )
-    return accounts.commit_progress(lake, reduce(DataFrame.unionByName, progress))
+
+    def progress(stage: str, rows: DataFrame) -> DataFrame:
+        per_day = materialize(rows_per_day(rows))
+        days = day_span(per_day)
+        today = days.end if days else None
+        return load_progress(per_day, lake.account_watermarks.read(), stage, today)
+
+    silver = progress(SILVER, position_lines(inputs.files).where(is_record(F.col("line"))))
+    return accounts.commit_progress(lake, silver.unionByName(progress(GOLD, inputs.snapshots)))
 
 
 def current_positions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the current positions from the snapshots, merge the files, and return each action."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     positions.upsert_current_positions(lake, inputs.snapshots)
-    landed = materialize(silver_rows(flatten(position_lines(inputs.files))))
-    return positions.upsert_current_positions(lake, landed).select(
+    with cached(silver_rows(flatten(position_lines(inputs.files)))) as landed:
+        actions = positions.upsert_current_positions(lake, landed)
+    return actions.select(
         "account_id", "ticker", "action", "quantity", "current_price", "current_value", "as_of"
     )
 
@@ -111,7 +111,7 @@ def position_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a holder sketch per ticker and day, and estimate weekly and all-time holders from them."""
+    """Store a holder sketch per ticker and day; estimate weekly and all-time holders from them."""
     lake = Lake.scratch(spark)
     positions.store_holder_sketches(lake, Inputs(spark, data_dir).snapshots)
     return sketches.holders_by_period(lake.holder_sketches.read())

@@ -87,7 +87,8 @@ LOAD_PROGRESS = f"""
               UNION SELECT account_id, stage FROM account_watermarks
                     WHERE stage IN ('silver', 'gold'))
         LEFT JOIN account_watermarks USING (account_id, stage)
-        LEFT JOIN (SELECT stage, max(ingested_date) AS today FROM inputs GROUP BY ALL) USING (stage))
+        LEFT JOIN (SELECT stage, max(ingested_date) AS today FROM inputs GROUP BY ALL)
+            USING (stage))
     SELECT *, if(rows_found > 0, end_date - 1, watermark_before) AS watermark_after
     FROM (SELECT windows.*,
                  count(*) FILTER (ingested_date BETWEEN start_date AND end_date) AS rows_found

@@ -45,7 +45,8 @@ TIME_WEIGHTED_RETURNS = f"""
     FROM (SELECT account_id, ingested_date, count(*) FILTER (counts) AS contributors,
                  sum(v0 * ((p1 - p0) / p0)) FILTER (counts) / sum(v0) FILTER (counts)
                      AS daily_return_pct
-          FROM (SELECT *, p0 > 0 AND v0 > 0 AND p1 IS NOT NULL AS counts FROM steps) GROUP BY ALL)"""
+          FROM (SELECT *, p0 > 0 AND v0 > 0 AND p1 IS NOT NULL AS counts FROM steps)
+          GROUP BY ALL)"""
 
 # The growth is found by bisection on its logarithm.
 MONEY_WEIGHTED_RETURNS = f"""

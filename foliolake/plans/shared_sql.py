@@ -90,7 +90,7 @@ CHECKED_RESPONSES = """(
     SELECT *, CASE WHEN prefix IS NULL THEN 'unregistered'
                    WHEN body IS NULL THEN 'invalid_json'
                    WHEN found IS NULL THEN 'wrong_shape'
-                   WHEN len(list_filter(found, lambda r: json_type(r) IS DISTINCT FROM 'OBJECT')) > 0
+                   WHEN len(list_filter(found, lambda r: json_type(r) = 'OBJECT')) < len(found)
                    THEN 'bad_record' ELSE 'ok' END AS verdict
     FROM (SELECT *, CASE
               WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')

@@ -5,12 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.days import distinct_days
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import silver
 from foliolake.jobs.dead_letters import replay_dead_letters
 from foliolake.jobs.ingest import import_dead_letters, import_files
-from foliolake.plans.staging import folder_days, history_of, lake_with_positions, landed_on_time
+from foliolake.operators.account_windows import SILVER, requested_ranges
+from foliolake.plans.staging import (
+    folder_days,
+    history_of,
+    lake_with_positions,
+    landed_days,
+    landed_on_time,
+)
 from foliolake.reports import silver_quality
 from foliolake.schemas import SNAPSHOT
 from foliolake.sources.inputs import Inputs
@@ -19,8 +25,8 @@ from foliolake.sources.lake import Lake
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all positions files into silver, and return the table."""
-    inputs = Inputs(spark, data_dir)
-    lake, days = lake_with_positions(inputs), history_of(folder_days(inputs))
+    lake = lake_with_positions(Inputs(spark, data_dir))
+    days = landed_days(lake)
     silver.load_silver(lake, today=days.end, start=days.start)
     return lake.silver.read().select(*SNAPSHOT)
 
@@ -30,9 +36,8 @@ def bronze_to_silver_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
     Files that land after their day's last load stay out, which is what backfills are for.
     """
-    inputs = Inputs(spark, data_dir)
-    lake = lake_with_positions(inputs)
-    for today in distinct_days(folder_days(inputs)):
+    lake = lake_with_positions(Inputs(spark, data_dir))
+    for today in lake.bronze.days(lake.positions_prefix):
         silver.load_silver(lake, today, landed_by=today)
     return lake.silver.read().select(*SNAPSHOT, "loaded_on")
 
@@ -58,10 +63,19 @@ def bronze_to_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read().select(*SNAPSHOT, watermark.alias("watermark"))
 
 
+def bronze_to_silver_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all accounts' silver backfill requests in one pass, and return the table."""
+    inputs = Inputs(spark, data_dir)
+    lake = lake_with_positions(inputs)
+    silver.reload_ranges(lake, requested_ranges(inputs.requests, SILVER), landed_days(lake).end)
+    return lake.silver.read().select(*SNAPSHOT)
+
+
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, replay the dead letters into it, and tell what became of each."""
     inputs = Inputs(spark, data_dir)
-    lake, days = lake_with_positions(inputs), history_of(folder_days(inputs))
+    lake = lake_with_positions(inputs)
+    days = landed_days(lake)
     import_dead_letters(lake, inputs.files, [POSITIONS])
     silver.load_silver(lake, today=days.end, start=days.start)
     return replay_dead_letters(lake, today=days.end)

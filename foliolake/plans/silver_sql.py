@@ -43,6 +43,14 @@ SILVER_AFTER_BACKFILLS = f"""
            OR ingested_date BETWEEN today - 5 AND today - 2)
     SELECT * FROM {flattened("loaded", "watermark")}"""
 
+REQUESTED_SILVER = f"""
+    WITH requested AS (
+        SELECT * FROM {POSITION_RECORDS} p
+        WHERE EXISTS (
+            SELECT 1 FROM backfill_requests r WHERE stage = 'silver' AND r.account_id = p.account_id
+            AND ingested_date BETWEEN start_date AND coalesce(end_date, {utc_day("requested_at")})))
+    SELECT * FROM {flattened("requested")}"""
+
 DEAD_LETTER_OUTCOMES = f"""
     WITH sizes AS (
         SELECT file_id, count(*) FILTER (json_type(record) = 'OBJECT') AS records

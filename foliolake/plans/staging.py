@@ -37,6 +37,12 @@ def history_of(rows: DataFrame) -> DayRange:
     return day_span(rows) or DayRange(utc_today(), utc_today())
 
 
+def landed_days(lake: Lake) -> DayRange:
+    """The same for the positions folders in a lake's bronze."""
+    days = lake.bronze.days(lake.positions_prefix) or [utc_today()]
+    return DayRange(days[0], days[-1])
+
+
 def parsed_mapping(inputs: Inputs) -> DataFrame:
     """The entries of the current mapping, parsed once for all runs."""
     return materialize(current_mapping(inputs.mappings))

@@ -88,9 +88,8 @@ def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and rows that each account's next gold run would load. No watermark moves."""
     inputs = Inputs(spark, data_dir)
     today = history_of(inputs.snapshots).end
-    return account_windows.load_progress(
-        inputs.snapshots, inputs.watermarks, account_windows.GOLD, today
-    )
+    per_day = account_windows.rows_per_day(inputs.snapshots)
+    return account_windows.load_progress(per_day, inputs.watermarks, account_windows.GOLD, today)
 
 
 def backfill_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +103,6 @@ def backfill_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lines_of_shape(inputs: Inputs, shape: str) -> DataFrame:
     routed = payloads.route(inputs.responses, inputs.registry)
     once = routed.where(F.col("declared_shape") == shape).dropDuplicates(["response_id"])
-    return payloads.stamped_lines(payloads.check_shapes(once)).selectExpr(
+    return payloads.bronze_lines(payloads.encode(payloads.check_shapes(once))).selectExpr(
         "file_id AS response_id", "line_no AS record_no", "dataset", "line"
     )

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import utc_day
+from foliolake.operators.calls import CALL
+from foliolake.operators.current import MEASURES
+from foliolake.operators.daily import POSITION
 from foliolake.operators.payloads import OK
 from foliolake.plans.staging import parsed_mapping
 from foliolake.schemas import FACT, SNAPSHOT
@@ -16,7 +19,7 @@ from foliolake.streaming.replay import deliveries_by_day, replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as a stream; count responses, rejects and lines by account, dataset, day."""
+    """Land the responses as a stream, and count the outcomes per account, dataset and day."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     replay(_responses(inputs), partial(loads.start_ingest, lake, inputs.registry))
 
@@ -64,15 +67,15 @@ def stream_failure_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live value per account from the streamed snapshots, and return the final values."""
-    lake = Lake.scratch(spark)
-    replay(_snapshots(Inputs(spark, data_dir)), partial(valuation.start_account_values, lake))
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    replay(_snapshots(inputs, *MEASURES), partial(valuation.start_account_values, lake))
     return valuation.value_table(lake).read().select(*valuation.ACCOUNT_VALUE)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on moves beyond 5% in the streamed snapshots, and return the alerts that stand."""
-    lake = Lake.scratch(spark)
-    replay(_snapshots(Inputs(spark, data_dir)), partial(price_alerts.start_price_alerts, lake))
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    replay(_snapshots(inputs, "current_price"), partial(price_alerts.start_price_alerts, lake))
     return price_alerts.alert_table(lake).read().select(*price_alerts.PRICE_ALERT)
 
 
@@ -92,8 +95,10 @@ def _files(inputs: Inputs) -> list[DataFrame]:
 
 
 def _log(inputs: Inputs) -> list[DataFrame]:
-    return deliveries_by_day(inputs.log, utc_day("ts"))
+    log = inputs.log.select(*CALL, "account_id", "ts", "errors")
+    return deliveries_by_day(log, utc_day("ts"))
 
 
-def _snapshots(inputs: Inputs) -> list[DataFrame]:
-    return deliveries_by_day(inputs.snapshots, F.col("ingested_date"))
+def _snapshots(inputs: Inputs, *measures: str) -> list[DataFrame]:
+    snapshots = inputs.snapshots.select(*POSITION, "ingested_timestamp", "ingested_date", *measures)
+    return deliveries_by_day(snapshots, F.col("ingested_date"))

@@ -57,7 +57,8 @@ NEWEST_ACCOUNT_VALUES = """
 
 PRICE_ALERTS = """
     SELECT account_id, ticker, seen_at, lag(seen_at) OVER w AS previous_at, price,
-           lag(price) OVER w AS previous_price, (price - previous_price) / previous_price AS move_pct
+           lag(price) OVER w AS previous_price,
+           (price - previous_price) / previous_price AS move_pct
     FROM (SELECT account_id, ticker, ingested_timestamp AS seen_at, max(current_price) AS price
           FROM position_snapshots
           WHERE ticker IS NOT NULL AND ingested_timestamp IS NOT NULL AND current_price IS NOT NULL

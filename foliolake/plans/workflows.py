@@ -12,18 +12,16 @@ from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import workflow
 from foliolake.jobs.dimensions import import_calendar
 from foliolake.jobs.gold import load_gold
-from foliolake.jobs.ingest import import_files
 from foliolake.jobs.runs import RunStopped, stop_after
-from foliolake.jobs.silver import add_files, import_history
+from foliolake.jobs.silver import import_history
 from foliolake.plans.staging import (
     folder_days,
     history_of,
     lake_with_positions,
-    landed_on_time,
+    landed_days,
     parsed_mapping,
     start_watermarks_before,
 )
-from foliolake.reports.gold_quality import audit_days
 from foliolake.schemas import FACT
 from foliolake.sources.inputs import Inputs
 from foliolake.sources.lake import ASSET_TABLE, CALENDAR_TABLE, FACT_TABLE, SILVER_TABLE, Lake
@@ -49,7 +47,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     lake, mapping = lake_with_positions(inputs), parsed_mapping(inputs)
-    days = history_of(folder_days(inputs))
+    days = landed_days(lake)
     start_watermarks_before(lake, days.start)
 
     for step in ("silver", "dimensions", "facts"):
@@ -65,7 +63,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the responses to the landed files, run all three stages, and return facts with sectors."""
+    """Add the responses to the landed files, run all three stages; return facts with sectors."""
     inputs = Inputs(spark, data_dir)
     prefix = inputs.prefixes().get(POSITIONS, Lake.positions_prefix)
     lake = lake_with_positions(inputs, positions_prefix=prefix)
@@ -77,18 +75,6 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.facts.read().join(lake.dim_asset.read(), "ticker").select(*FACT, "sector")
 
 
-def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold days that need a backfill after late files were loaded into silver alone."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    days = history_of(folder_days(inputs))
-    import_files(lake, inputs.files.where(landed_on_time()), [POSITIONS])
-    workflow.refresh(lake, parsed_mapping(inputs), today=days.end, start=days.start)
-
-    add_files(lake, inputs.files.where(~landed_on_time()), today=days.end)
-    tables = (lake.silver, lake.facts, lake.dim_asset, lake.dim_date)
-    return audit_days(*(table.read() for table in tables))
-
-
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all days but the last, then the last, and count what queries by table name find."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
@@ -108,7 +94,7 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
         CALENDAR_TABLE: F.lit(""),
     }
     rows = (
-        lake.by_name(name).select(F.lit(name).alias("table_name"), partition.alias("partition_name"))
+        lake.by_name(name).select(F.lit(name), partition).toDF("table_name", "partition_name")
         for name, partition in partitions.items()
     )
     everything = reduce(DataFrame.unionByName, rows)

@@ -12,7 +12,6 @@ from foliolake.plans.shared_sql import (
     flattened,
     folder_day,
     reconciled_assets,
-    utc_day,
 )
 
 FACTS_FROM_HISTORY_AND_FILES = f"""
@@ -33,17 +32,6 @@ FACTS_FROM_FILES_AND_RESPONSES = f"""
     SELECT {FACT_COLUMNS}, if(symbol IS NULL, 'Unknown', sector) AS sector
     FROM {facts("silver")} LEFT JOIN {ASSETS} USING (ticker)"""
 
-DAYS_BEHIND_SILVER = f"""
-    SELECT ingested_date, count(*) FILTER (on_time > 0) AS facts,
-           count(*) FILTER (on_time = 0) AS missing,
-           count(*) FILTER (on_time BETWEEN 1 AND in_all - 1) AS stale,
-           CAST(0 AS BIGINT) AS doubled, CAST(0 AS BIGINT) AS orphaned,
-           bool_or(on_time < in_all) AS needs_backfill
-    FROM (SELECT ingested_date, account_id, ticker, count(*) AS in_all,
-                 count(*) FILTER ({utc_day("landed_at")} <= ingested_date) AS on_time
-          FROM {flattened(POSITION_RECORDS, "landed_at")} WHERE ticker IS NOT NULL GROUP BY ALL)
-    GROUP BY ingested_date"""
-
 REGISTERED_ROW_COUNTS = f"""
     SELECT 'silver_positions' AS table_name, 'ingested_date=' || ingested_date AS partition_name,
            count(*) AS row_count

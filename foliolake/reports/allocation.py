@@ -47,7 +47,8 @@ def sector_weights(snapshots: DataFrame, mapping: DataFrame) -> DataFrame:
 def drill_down_totals(snapshots: DataFrame, mapping: DataFrame) -> DataFrame:
     """Daily totals over all accounts, then by asset type, sector and industry: depths 0 to 3."""
     levels = ["asset_type", "sector", "industry"]
-    daily = classify(daily_positions(snapshots, ["current_value", "total_cost"]), mapping, *levels)
+    measures = ["current_value", "total_cost"]
+    daily = classify(daily_positions(snapshots, measures), mapping, *levels)
     depths = [["ingested_date", *levels[:depth]] for depth in range(len(levels) + 1)]
     return (
         daily.groupingSets(depths, "ingested_date", *levels)
@@ -55,12 +56,10 @@ def drill_down_totals(snapshots: DataFrame, mapping: DataFrame) -> DataFrame:
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             F.count("*").alias("positions"),
             F.count_distinct("account_id").alias("accounts"),
-            *_totals("current_value", "total_cost"),
+            *_totals(*measures),
         )
         .fillna("All", levels)
-        .select(
-            "ingested_date", "depth", *levels, "positions", "accounts", "current_value", "total_cost"
-        )
+        .select("ingested_date", "depth", *levels, "positions", "accounts", *measures)
     )
 
 
@@ -121,9 +120,10 @@ def _totals(*measures: str) -> list[Column]:
 
 
 def _weight() -> Column:
-    return F.try_divide("current_value", F.sum("current_value").over(Window.partitionBy(*ACCOUNT_DAY)))
+    account_total = F.sum("current_value").over(Window.partitionBy(*ACCOUNT_DAY))
+    return F.try_divide("current_value", account_total)
 
 
 def _value_rank() -> Column:
-    by_value = Window.partitionBy(*ACCOUNT_DAY).orderBy(F.desc_nulls_last("current_value"), "ticker")
-    return F.row_number().over(by_value)
+    holdings = Window.partitionBy(*ACCOUNT_DAY)
+    return F.row_number().over(holdings.orderBy(F.desc_nulls_last("current_value"), "ticker"))

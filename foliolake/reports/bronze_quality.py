@@ -11,6 +11,7 @@ from foliolake.functions.coercion import coerce, is_rfc3339, to_date
 from foliolake.functions.columns import computed_once, let
 from foliolake.functions.json_text import (
     json_number,
+    json_shape,
     json_type,
     member,
     members,
@@ -97,21 +98,31 @@ def coercion_outcomes(lines: DataFrame) -> DataFrame:
 
 
 def field_inventory(lines: DataFrame) -> DataFrame:
-    """Every field path and JSON type that occurs, at any depth, and whether silver loads it."""
+    """Every field path and JSON type that occurs, at any depth, and whether silver loads it.
+
+    Records come in few shapes, so they are counted by shape and one example of each is opened.
+    """
     loaded = set(POSITION_FIELDS.values())
     loaded |= {path.partition(".")[0] for path in loaded}
-    return (
+    shapes = (
         records(lines)
-        .select("account_id", "ingested_date", _fields(F.col("record")).alias("fields"))
-        .groupBy("account_id", "ingested_date", "fields")
-        .count()
-        .select("account_id", "ingested_date", "count", F.inline(F.array_distinct("fields")))
-        .groupBy("field_path", "json_type")
+        .groupBy("account_id", json_shape("record").alias("shape"))
         .agg(
-            F.sum("count").alias("line_count"),
-            F.count_distinct("account_id").alias("accounts"),
+            F.count("*").alias("lines"),
             F.min("ingested_date").alias("first_seen"),
             F.max("ingested_date").alias("last_seen"),
+            F.any_value("record").alias("example"),
+        )
+    )
+    objects = F.regexp_count("shape", F.lit("OBJECT<"))
+    return (
+        shapes.select("*", F.inline(F.array_distinct(_fields(F.col("example"), objects))))
+        .groupBy("field_path", "json_type")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("account_id").alias("accounts"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("is_loaded", F.col("field_path").isin(sorted(loaded)))
     )
@@ -119,6 +130,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
 
 def embedded_date_forms(lines: DataFrame) -> DataFrame:
     """Per folder day, how records spell their own date and how often it names another day."""
+    stamp = parse_exactly("line", "struct<ingested_date: string>")
     written = F.col("stamp.ingested_date")
     day = F.when(written.rlike(r"(?s)\A.{10}(\z|[ T].)"), to_date(F.substring(written, 1, 10)))
     form = (
@@ -128,10 +140,11 @@ def embedded_date_forms(lines: DataFrame) -> DataFrame:
         .otherwise("timestamp")
     )
     return (
-        lines.withColumn("stamp", computed_once(parse_exactly("line", "struct<ingested_date: string>")))
+        lines.withColumn("stamp", computed_once(stamp))
         .where("stamp IS NOT NULL")
         .withColumn("day", day)
-        .select("file_id", "day", F.col("ingested_date").alias("folder_day"), form.alias("date_form"))
+        .withColumn("date_form", form)
+        .withColumnRenamed("ingested_date", "folder_day")
         .groupBy("folder_day", "date_form")
         .agg(
             F.count("*").alias("line_count"),
@@ -153,10 +166,10 @@ def closing_summary_fields(account_lines: DataFrame) -> DataFrame:
         .groupBy(*ACCOUNT_DAY)
         .agg(F.max(F.struct(name, "file_id", "line_no", "line"))["line"].alias("line"))
     )
-    value = F.col("value")
+    fields, value = members(parse_value("line")), F.col("value")
     is_text = F.col("json_type").isin("string", "boolean")
     return (
-        closing.select(*ACCOUNT_DAY, F.explode(members(parse_value("line"))).alias("field", "value"))
+        closing.select(*ACCOUNT_DAY, F.explode(fields).alias("field", "value"))
         .where(~F.col("field").isin(*STAMPS))
         .withColumn("json_type", json_type(value))
         .withColumn("number_value", json_number(value))
@@ -165,11 +178,12 @@ def closing_summary_fields(account_lines: DataFrame) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
-    """The path and type of every member of a record and of the objects nested in it.
-
-    The objects are opened level by level. A record is nested no deeper than its line has braces.
-    """
+def _fields(record: Column, depth: Column) -> Column:
+    """The path and type of every member of a record, whose objects are opened level by level."""
+    field = "field_path: string, json_type: string"
+    state_type = (
+        f"struct<found: array<struct<{field}>>, objects: array<struct<{field}, value: variant>>>"
+    )
 
     def children(parent: Column) -> Column:
         return F.transform(
@@ -182,16 +196,12 @@ def _fields(record: Column) -> Column:
         )
 
     def descend(state: Column, _: Column) -> Column:
-        return let(
-            F.flatten(F.transform(state["objects"], children)),
-            lambda level: F.struct(
-                F.concat(state["found"], F.transform(level, lambda field: field.dropFields("value"))),
-                F.filter(level, lambda field: field["json_type"] == "object"),
-            ).cast(state_type),
-        )
+        def take_in(level: Column) -> Column:
+            found = F.transform(level, lambda child: child.dropFields("value"))
+            objects = F.filter(level, lambda child: child["json_type"] == "object")
+            return F.struct(F.concat(state["found"], found), objects).cast(state_type)
+
+        return let(F.flatten(F.transform(state["objects"], children)), take_in)
 
-    field = "field_path: string, json_type: string"
-    state_type = f"struct<found: array<struct<{field}>>, objects: array<struct<{field}, value: variant>>>"
     start = F.struct(F.array(), F.array(F.struct(F.lit(None), F.lit("object"), record)))
-    levels = F.array_repeat(F.lit(0), F.regexp_count("line", F.lit(r"\{")))
-    return F.aggregate(levels, start.cast(state_type), descend)["found"]
+    return F.aggregate(F.array_repeat(F.lit(0), depth), start.cast(state_type), descend)["found"]

@@ -81,7 +81,7 @@ def deepest_drawdowns(snapshots: DataFrame) -> DataFrame:
     """Each position's deepest fall from a peak, with the days of peak, trough and recovery."""
     close, day = F.col("close_price"), F.col("ingested_date")
     earliest = -F.unix_date(day)
-    peak = F.max(F.struct(close.alias("price"), earliest, day.alias("day"))).over(position_history())
+    peak = F.max(F.struct(close.alias("price"), earliest, day.alias("day")))
     depth = F.coalesce(1 - F.try_divide(close, "peak.price"), F.lit(0.0))
     trough = F.max(F.struct(depth.alias("depth"), earliest, day.alias("day"), "peak"))
     has_fallen = F.col("trough.depth") > 0
@@ -89,7 +89,7 @@ def deepest_drawdowns(snapshots: DataFrame) -> DataFrame:
     return (
         _closes(snapshots)
         .where(close >= 0)
-        .withColumn("peak", peak)
+        .withColumn("peak", peak.over(position_history()))
         .withColumn("trough", trough.over(Window.partitionBy(*POSITION)))
         .groupBy(*POSITION)
         .agg(

@@ -80,7 +80,8 @@ def instruments(snapshots: DataFrame) -> DataFrame:
 
     Every ticker of an ISIN is linked to that ISIN's smallest one, not to all the others.
     """
-    sightings = materialize(with_ticker(snapshots).select("ticker", "isin", "account_id").distinct())
+    sightings = with_ticker(snapshots).select("ticker", "isin", "account_id")
+    sightings = materialize(sightings.distinct())
     listings = sightings.where("isin IS NOT NULL").select("ticker", "isin").distinct()
     smallest = listings.groupBy("isin").agg(F.min("ticker").alias("smallest"))
     links = lookup(listings, smallest, ["isin"]).select("ticker", "smallest")

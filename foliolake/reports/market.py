@@ -128,14 +128,16 @@ def prices_in_current_shares(snapshots: DataFrame) -> DataFrame:
         .orderBy(F.desc("ingested_date"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    previous = F.lag("adjusted_price").over(ticker_history())
+    factor = F.coalesce(F.product("split_ratio").over(later_days), F.lit(1.0))
+    price = F.col("adjusted_price")
+    previous = F.lag(price).over(ticker_history())
     return (
         closing_prices(snapshots)
         .join(splits, list(TICKER_DAY), "full")
-        .withColumn("split_factor", F.coalesce(F.product("split_ratio").over(later_days), F.lit(1.0)))
+        .withColumn("split_factor", factor)
         .where("close_price IS NOT NULL")
         .withColumn("adjusted_price", F.try_divide("close_price", "split_factor"))
-        .withColumn("adjusted_return_pct", F.try_divide(F.col("adjusted_price") - previous, previous))
+        .withColumn("adjusted_return_pct", F.try_divide(price - previous, previous))
         .drop("split_ratio")
     )
 
@@ -151,4 +153,5 @@ def exchange_rates(snapshots: DataFrame) -> DataFrame:
         .where("quantity > 0 AND current_price > 0 AND current_value > 0")
         .withColumn("implied", F.expr("try_divide(current_value, quantity * current_price)"))
     )
-    return exact_quantiles(rates, keys, "implied", {"rate": 0.5, "rate_p05": 0.05, "rate_p95": 0.95})
+    wanted = {"rate": 0.5, "rate_p05": 0.05, "rate_p95": 0.95}
+    return exact_quantiles(rates, keys, "implied", wanted)

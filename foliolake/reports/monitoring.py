@@ -252,8 +252,9 @@ def latency_quantiles(log: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
 def _with_run_start(periods: DataFrame, length: timedelta) -> DataFrame:
     """Add ``started_at``, the ``start`` of the first period in each run of adjacent ones."""
-    successors = periods.select(period_start(period_number("start", length) + 1, length).alias("start"))
-    marked = periods.join(successors.withColumn("continues", F.lit(True)), "start", "left")
+    next_start = period_start(period_number("start", length) + 1, length)
+    successors = periods.select(next_start.alias("start"), F.lit(True).alias("continues"))
+    marked = periods.join(successors, "start", "left")
     marked = marked.withColumn("opens_at", F.when(F.col("continues").isNull(), F.col("start")))
     return with_neighbours(marked, [], "start", "opens_at").select(
         *periods.columns, F.coalesce("opens_at", "previous").alias("started_at")

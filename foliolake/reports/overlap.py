@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foliolake.operators.daily import last_day_snapshots, with_ticker
 from foliolake.operators.distribution import lookup
-from foliolake.operators.tile_kernels import shared_baskets
+from foliolake.operators.kernels import shared_baskets
 from foliolake.operators.tiles import TILE, block_count, block_of, for_each_tile, to_tiles
 from foliolake.sources.scratch import materialize
 

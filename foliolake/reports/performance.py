@@ -16,6 +16,7 @@ from foliolake.operators.transitions import daily_transitions
 def daily_value(snapshots: DataFrame) -> DataFrame:
     """Each account's value, cost and profit per day, and the change since its previous day."""
     measures = ["current_value", "total_cost", "unrealized_profit_loss", "fx_impact"]
+    value = F.col("current_value")
     return (
         daily_positions(snapshots, measures)
         .groupBy(*ACCOUNT_DAY)
@@ -23,7 +24,7 @@ def daily_value(snapshots: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "unrealized_profit_loss_pct": F.try_divide("unrealized_profit_loss", "total_cost"),
-                "value_change": F.col("current_value") - F.lag("current_value").over(account_history()),
+                "value_change": value - F.lag(value).over(account_history()),
             }
         )
     )
@@ -35,17 +36,15 @@ def time_weighted_returns(snapshots: DataFrame) -> DataFrame:
     Only prices enter, so purchases and sales do not move it. Splits and exchange rates are not
     adjusted for.
     """
-    then, now = F.col("current_price_before"), F.col("current_price_after")
+    then, now = _then_and_now("current_price")
     value = F.col("current_value_before")
     weight = F.when((then > 0) & (value > 0) & now.isNotNull(), value)
+    mean_return = F.sum(weight * F.try_divide(now - then, then)) / F.sum(weight)
     growth = 1 + F.coalesce("daily_return_pct", F.lit(0.0))
     return (
         daily_transitions(snapshots, ["current_price", "current_value"])
         .groupBy(*ACCOUNT_DAY)
-        .agg(
-            F.count(weight).alias("contributors"),
-            (F.sum(weight * F.try_divide(now - then, then)) / F.sum(weight)).alias("daily_return_pct"),
-        )
+        .agg(F.count(weight).alias("contributors"), mean_return.alias("daily_return_pct"))
         .withColumn("growth_index", F.product(growth).over(account_history()))
     )
 
@@ -57,14 +56,14 @@ def money_weighted_returns(snapshots: DataFrame) -> DataFrame:
     same share of the position's previous value into cash, which then lies idle.
     """
     measures = ["total_cost", "current_value"]
-    cost0, cost1, value0, value1 = (
-        F.greatest(f"{name}_{side}", F.lit(0.0)) for name in measures for side in ("before", "after")
-    )
+    cost0, cost1 = (F.greatest(cost, F.lit(0.0)) for cost in _then_and_now("total_cost"))
+    value0, value1 = (F.greatest(value, F.lit(0.0)) for value in _then_and_now("current_value"))
+    paid_in = F.when(F.col("is_first"), value1).when(cost1 > cost0, cost1 - cost0)
     days = (
         daily_transitions(snapshots, measures)
         .groupBy(*ACCOUNT_DAY)
         .agg(
-            total(F.when(F.col("is_first"), value1).when(cost1 > cost0, cost1 - cost0)).alias("amount"),
+            total(paid_in).alias("amount"),
             total(F.when(cost1 < cost0, value0 * (cost0 - cost1) / cost0)).alias("cash"),
             F.sum(value1).alias("value"),
         )
@@ -91,9 +90,7 @@ def value_changes(snapshots: DataFrame) -> DataFrame:
     is the exchange rate. If one of its figures is not positive, its whole change is unexplained.
     """
     measures = ["current_value", "current_price", "quantity"]
-    v0, v1, p0, p1, q0, q1 = (
-        F.col(f"{name}_{side}") for name in measures for side in ("before", "after")
-    )
+    (v0, v1), (p0, p1), (q0, q1) = map(_then_and_now, measures)
     is_explained = F.least(v0, v1, p0, p1, q0, q1) > 0
     price_effect = F.when(is_explained, v0 * (F.try_divide(p1, p0) - 1))
     trade_effect = F.when(is_explained, v1 * (1 - F.try_divide(q0, q1)))
@@ -123,7 +120,8 @@ def monthly_realized_gains(snapshots: DataFrame) -> DataFrame:
     before = F.col("quantity_before")
     after = F.when(F.col("held_after"), F.col("quantity_after")).otherwise(0.0)
     share = 1 - F.try_divide(after, before)
-    cost, result = share * F.col("total_cost_before"), share * F.col("unrealized_profit_loss_before")
+    cost = share * F.col("total_cost_before")
+    result = share * F.col("unrealized_profit_loss_before")
     return (
         daily_transitions(snapshots, ["quantity", "total_cost", "unrealized_profit_loss"])
         .where((before > 0) & (after < before) & cost.isNotNull() & result.isNotNull())
@@ -135,3 +133,7 @@ def monthly_realized_gains(snapshots: DataFrame) -> DataFrame:
             total(F.when(result < 0, result)).alias("losses"),
         )
     )
+
+
+def _then_and_now(measure: str) -> tuple[Column, Column]:
+    return F.col(f"{measure}_before"), F.col(f"{measure}_after")

@@ -1,5 +1,6 @@
 """How tickers move together, and what that puts at stake."""
 
+import math
 from collections.abc import Callable
 
 import pandas as pd
@@ -10,9 +11,9 @@ from foliolake.functions.aggregates import total
 from foliolake.operators.components import with_component
 from foliolake.operators.daily import closing_positions
 from foliolake.operators.distribution import lookup
+from foliolake.operators.kernels import correlations, strong_links
 from foliolake.operators.prices import return_series, ticker_returns
 from foliolake.operators.quantiles import exact_quantiles
-from foliolake.operators.tile_kernels import correlations, strong_links
 from foliolake.operators.tiles import TILE, block_count, block_of, for_each_tile, to_tiles
 from foliolake.sources.scratch import materialize
 
@@ -98,7 +99,7 @@ def historical_value_at_risk(snapshots: DataFrame) -> DataFrame:
     """
     series = materialize(return_series(ticker_returns(snapshots)))
     scenarios = series.select(F.explode("days")).distinct().count()
-    tail = -(-scenarios // 20)
+    tail = math.ceil(scenarios / 20)
     holdings = materialize(closing_positions(snapshots, ["current_value"]).fillna(0.0))
 
     # Series travel packed and are opened only next to the account's other holdings, where the

@@ -4,8 +4,8 @@ One file per account and snapshot would mean billions of tiny files, so batches
 packed: ``PREFIX/ingested_date=DAY/batch=NAME/part-*.json``, where every JSON line holds one raw
 line, byte for byte, next to its account, file and line number.
 
-Plain files, one record per line, are read as well. They lie directly in ``PREFIX/YYYY/MM/DD/`` or
-``PREFIX/ingested_date=DAY/``, as a collector for a single account writes them.
+Plain files, one snapshot each with one record per line, are read as well. They lie directly in
+``PREFIX/YYYY/MM/DD/`` or ``PREFIX/ingested_date=DAY/``, as a collector for one account writes them.
 """
 
 from collections.abc import Container, Iterable
@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake import schemas
@@ -24,6 +24,17 @@ from foliolake.sources.inputs import no_rows
 
 _LINE = schemas.BRONZE_LINE | {"ingested_date": "date"}
 _DAY_GLOBS = ("[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]", "ingested_date=????-??-??")
+_PLAIN_FILE = rf"{DAY_FOLDER}/[^/]+\z"
+_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """One row per line of each ``body``, numbered from 1. An empty file has one blank line."""
+    return (
+        files.select("*", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no") + 1)
+        .drop("body")
+    )
 
 
 @dataclass(frozen=True)
@@ -52,7 +63,7 @@ class Bronze:
         attempt, so a retry lands nothing twice.
         """
         (
-            lines.select(*_LINE)
+            lines.selectExpr(*_LINE)
             .hint("rebalance", "ingested_date")
             .withColumn("batch", F.lit(batch))
             .write.mode("overwrite")
@@ -62,37 +73,36 @@ class Bronze:
             .json(self.folder(prefix))
         )
 
+    def days(self, prefix: str) -> list[date]:
+        """The days that have a folder, in either layout, ascending."""
+        return sorted(set(self._day_folders(prefix).values()))
+
     def days_of_batch(self, prefix: str, batch: str) -> list[date]:
         """The days for which a batch was committed. Each day's folder appears in one step."""
         pattern = filesystem.join(self.folder(prefix), "ingested_date=*", f"batch={batch}")
         found = filesystem.folders(self.spark, pattern)
         return [_day_of(folder.rpartition("/")[0]) for folder in found]
 
-    def day_folders(self, prefix: str, days: Container[date] | None = None) -> list[str]:
-        """The existing folders, in either layout, of the chosen days or of all real ones."""
-        chosen = []
-        for pattern in _DAY_GLOBS:
-            for folder in filesystem.folders(self.spark, f"{self.folder(prefix)}/{pattern}"):
-                with suppress(ValueError):
-                    day = _day_of(folder)
-                    if days is None or day in days:
-                        chosen.append(folder)
-        return chosen
-
     def read(self, prefix: str, days: Container[date] | None = None) -> DataFrame:
         """The lines of the chosen days, or of all. ``ingested_date`` is the folder's day.
 
         Only those days' files are listed, and days without a folder are skipped. Lines of plain
-        files have no dataset or line number.
+        files have no dataset.
         """
-        folders = self.day_folders(prefix, days)
-        batches = [b for folder in folders for b in filesystem.folders(self.spark, f"{folder}/batch=*")]
-        plain = [f for folder in folders for f in filesystem.files(self.spark, f"{folder}/[!._]*")]
+        packed, plain = [], []
+        for folder, day in self._day_folders(prefix).items():
+            if days is None or day in days:
+                batches = filesystem.count(self.spark, f"{folder}/batch=*")
+                if batches:
+                    packed.append(f"{folder}/batch=*")
+                if filesystem.count(self.spark, f"{folder}/[!._]*") > batches:
+                    plain.append(folder)
+
         lines = no_rows(self.spark, _LINE)
-        if batches:
-            lines = lines.union(self._packed_lines(self.folder(prefix), batches))
+        if packed:
+            lines = lines.union(self._packed_lines(prefix, packed))
         if plain:
-            lines = lines.union(self._plain_lines(plain))
+            lines = lines.union(self._plain_lines(prefix, plain))
         return lines
 
     def read_all(self, prefixes: Iterable[str]) -> DataFrame:
@@ -100,28 +110,51 @@ class Bronze:
         datasets = map(self.read, sorted(set(prefixes)))
         return reduce(DataFrame.union, datasets, no_rows(self.spark, _LINE))
 
-    def _packed_lines(self, dataset_folder: str, batches: list[str]) -> DataFrame:
+    def watch(self, prefix: str, dataset: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """The plain files that arrive below a prefix, as a stream of a dataset's landed files."""
+        reader = self.spark.readStream.format("text").options(**_WHOLE_FILES)
+        if max_bytes_per_batch is not None:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        return self._plain_files(reader.load(self.folder(prefix)), prefix, f"{dataset}/")
+
+    def _day_folders(self, prefix: str) -> dict[str, date]:
+        found = {}
+        for pattern in _DAY_GLOBS:
+            for folder in filesystem.folders(self.spark, f"{self.folder(prefix)}/{pattern}"):
+                with suppress(ValueError):
+                    found[folder] = _day_of(folder)
+        return found
+
+    def _packed_lines(self, prefix: str, batches: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl(_LINE | {"batch": "string"}))
-        return reader.options(basePath=dataset_folder, mode="FAILFAST").json(batches).select(*_LINE)
+        reader = reader.options(basePath=self.folder(prefix), mode="FAILFAST")
+        return reader.json(batches).selectExpr(*_LINE)
+
+    def _plain_lines(self, prefix: str, folders: list[str]) -> DataFrame:
+        texts = self.spark.read.format("text").options(**_WHOLE_FILES).load(folders)
+        files = self._plain_files(texts, prefix, prefix).withColumns(
+            {
+                "dataset": F.lit(None).cast("string"),
+                "ingested_date": day_in_path("file_path", _PLAIN_FILE),
+            }
+        )
+        return split_lines(files).selectExpr(*_LINE)
 
-    def _plain_lines(self, files: list[str]) -> DataFrame:
+    def _plain_files(self, texts: DataFrame, prefix: str, named_as: str) -> DataFrame:
+        """The texts that lie directly in a day folder. Spark does not open the other files."""
+        folder = filesystem.qualified(self.spark, self.folder(prefix))
+        depth = sum(1 for name in folder.split("/") if name)
         path = F.col("_metadata.file_path")
-        return self.spark.read.text(files, lineSep="\n").select(
+        below_prefix = F.regexp_replace(path, rf"\A(?:[^/]+/+){{{depth}}}", "")
+        file_path = F.concat(F.lit(named_as), below_prefix)
+        return texts.where(below_prefix.rlike(rf"\A{_PLAIN_FILE}")).select(
             F.xxhash64(path).alias("file_id"),
-            F.lit(None).cast("int").alias("line_no"),
             F.lit(self.plain_account_id).cast("bigint").alias("account_id"),
-            F.lit(None).cast("string").alias("dataset"),
-            self._below_root(path).alias("file_path"),
+            file_path.alias("file_path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("line"),
-            day_in_path(path, rf"/{DAY_FOLDER}/[^/]+\z").alias("ingested_date"),
+            F.col("value").alias("body"),
         )
 
-    def _below_root(self, path: Column) -> Column:
-        root = filesystem.qualified(self.spark, self.root)
-        depth = sum(1 for name in root.split("/") if name)
-        return F.regexp_replace(path, rf"\A(?:[^/]+/+){{{depth}}}", "")
-
 
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder[-10:].replace("/", "-"))

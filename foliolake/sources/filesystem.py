@@ -1,6 +1,7 @@
 """Folder listings and small state files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,9 +29,9 @@ def folders(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in _glob(spark, pattern) if match.isDirectory()]
 
 
-def files(spark: SparkSession, pattern: str) -> list[str]:
-    """The files that match a glob pattern."""
-    return [match.getPath().toString() for match in _glob(spark, pattern) if match.isFile()]
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    return len(_glob(spark, pattern))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -60,9 +61,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, location, options)
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     filesystem, location = _resolve(spark, pattern)
-    return list(filesystem.globStatus(location) or [])
+    return filesystem.globStatus(location) or []
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliolake import schemas
 from foliolake.days import DayRange
+from foliolake.functions.dates import utc_day
 from foliolake.sources import catalog, filesystem
 from foliolake.sources.bronze import Bronze
 from foliolake.sources.scratch import scratch_folder
@@ -24,7 +26,12 @@ CALENDAR_TABLE = "dim_date"
 
 @dataclass(frozen=True)
 class Lake:
-    """The three zones, which may lie in different buckets, and their catalog database."""
+    """The three zones, which may lie in different buckets, and their catalog database.
+
+    ``plain_account_id`` is the account of data that names none. ``account_buckets`` is the number
+    of partitions of the tables that are kept by account, and must not change once they exist. It
+    sets how much a merge rewrites, not its parallelism: many tasks write a large partition.
+    """
 
     spark: SparkSession
     bronze_root: str
@@ -33,6 +40,7 @@ class Lake:
     database: str = "portfolio"
     positions_prefix: str = "positions/"
     plain_account_id: int = 0
+    account_buckets: int = 8
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **options) -> "Lake":
@@ -140,10 +148,16 @@ class Lake:
         path = filesystem.join(self.gold_root, name)
         return PartitionedTable(self.spark, path, schema, sort_by, day)
 
+    def event_table(self, name: str, schema: schemas.Schema, time: str) -> PartitionedTable:
+        """A gold table of accounts' events, partitioned by the UTC day of their ``time``."""
+        path = filesystem.join(self.gold_root, name)
+        return PartitionedTable(self.spark, path, schema, ["account_id"], "day", utc_day(time))
+
     def account_table(self, name: str, schema: schemas.Schema) -> PartitionedTable:
-        """A gold table partitioned by ``account_bucket()`` in an extra ``bucket`` column."""
-        path, schema = filesystem.join(self.gold_root, name), schema | {"bucket": "int"}
-        return PartitionedTable(self.spark, path, schema, ["account_id"], "bucket")
+        """A gold table partitioned by a hash of the account."""
+        path = filesystem.join(self.gold_root, name)
+        bucket = F.pmod(F.xxhash64("account_id"), F.lit(self.account_buckets)).cast("int")
+        return PartitionedTable(self.spark, path, schema, ["account_id"], "bucket", bucket)
 
     def register(self, name: str, loaded: Container[date] = ()) -> None:
         """Make one of the four named tables queryable, with the days just ``loaded`` into it."""

@@ -5,7 +5,7 @@ trace. Plain Parquet has no transaction across folders: a table takes one writer
 """
 
 from collections.abc import Container, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,18 +18,9 @@ from foliolake.sources.scratch import cached
 
 PartitionValue = date | int | None
 
-ACCOUNT_BUCKETS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def account_bucket() -> Column:
-    """The partition of an account's rows in tables that are not kept by day.
-
-    It sets how much a merge rewrites, not its parallelism: many tasks write a large partition.
-    """
-    return F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_BUCKETS)).cast("int")
-
-
 @dataclass(frozen=True)
 class Table:
     """An unpartitioned table whose files are ordered by ``sort_by``."""
@@ -47,7 +38,7 @@ class Table:
         """All rows. A table that does not exist yet is empty."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        return read_parquet(self.spark, self.path, self.schema).select(*self.schema)
+        return read_parquet(self.spark, self.path, self.schema).selectExpr(*self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files."""
@@ -58,19 +49,30 @@ class Table:
         self._writer(rows).mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema).hint("rebalance").sortWithinPartitions(*self.sort_by).write
+        evenly_sized = rows.selectExpr(*self.schema).hint("rebalance", self.sort_by[0])
+        return evenly_sized.sortWithinPartitions(*self.sort_by).write
 
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
-    """A table with one folder per value of ``partition_by``, a date or an int column."""
+    """A table with one folder per value of ``partition_by``, a date or an int.
+
+    That is a column of the schema, unless a ``placement`` computes it from the other columns. Then
+    it exists only in the folder names, and neither readers nor writers see it.
+    """
 
     partition_by: str = "ingested_date"
+    placement: Column | None = field(default=None, compare=False)
 
     def partitions(self) -> dict[PartitionValue, str]:
         """The folder of each stored partition."""
         found = filesystem.folders(self.spark, filesystem.join(self.path, f"{self.partition_by}=*"))
-        return {self._value(folder.rpartition("=")[2]): folder for folder in found}
+        return {_partition_value(folder): folder for folder in found}
+
+    def touched_by(self, rows: DataFrame) -> set[PartitionValue]:
+        """The partitions that ``rows`` belong to."""
+        values = self._placed(rows).select(self.partition_by).distinct()
+        return {value for (value,) in values.collect()}
 
     def read(self, partitions: Container[PartitionValue] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Files of other partitions are not even listed."""
@@ -80,11 +82,24 @@ class PartitionedTable(Table):
         if not chosen:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*chosen).select(*self.schema)
+        return reader.parquet(*chosen).selectExpr(*self.schema)
 
-    def touched_by(self, rows: DataFrame) -> set[PartitionValue]:
-        """The partitions that ``rows`` belong to."""
-        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
+    def read_near(self, rows: DataFrame, key: str) -> tuple[DataFrame, set[PartitionValue]]:
+        """The stored rows in the partitions and the ``key`` range of ``rows``; those partitions.
+
+        Ids mostly grow with time, so the statistics of older files rule them out unread.
+        """
+        ranges = (
+            self._placed(rows)
+            .groupBy(self.partition_by)
+            .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+            .collect()
+        )
+        if not ranges:
+            return no_rows(self.spark, self.schema), set()
+        partitions = {row[self.partition_by] for row in ranges}
+        low, high = min(row.low for row in ranges), max(row.high for row in ranges)
+        return self.read(partitions).where(F.col(key).between(low, high)), partitions
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that have any of ``rows``, and leave the others alone.
@@ -105,15 +120,15 @@ class PartitionedTable(Table):
                 nothing.write.mode("overwrite").parquet(folder)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> set[PartitionValue]:
-        """Append the rows whose ``keys`` their partition lacks; return all their partitions.
+        """Append the rows whose non-null ``keys`` the table lacks; return all their partitions.
 
         Repeating the call adds nothing, even after an append that was committed only in part.
         """
-        with cached(rows.select(*self.schema)) as rows:
-            touched = self.touched_by(rows)
-            if touched:
-                self.append(rows.join(self.read(touched), list(keys), "left_anti"))
-        return touched
+        with cached(rows.selectExpr(*self.schema)) as rows:
+            stored, partitions = self.read_near(rows, keys[0])
+            if partitions:
+                self.append(rows.join(stored, list(keys), "left_anti"))
+        return partitions
 
     def merge(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace the stored rows that share ``keys`` and a partition with ``changes``.
@@ -122,32 +137,44 @@ class PartitionedTable(Table):
         Only partitions with changes are read and rewritten.
         """
         keep = F.lit(True) if keep is None else keep
-        with cached(changes):
+        with cached(self._placed(changes)) as changes:
             gains_rows = dict(changes.groupBy(self.partition_by).agg(F.bool_or(keep)).collect())
             if not gains_rows:
                 return
+            changed = changes.select(*keys, self.partition_by).distinct().hint("rebalance")
 
             def unchanged(partitions: Container[PartitionValue]) -> DataFrame:
-                changed = changes.select(*keys, self.partition_by).distinct().hint("rebalance")
-                return self.read(partitions).join(changed, changed.columns, "left_anti")
+                stored = self._placed(self.read(partitions))
+                return stored.join(changed, changed.columns, "left_anti").selectExpr(*self.schema)
 
             emptied = {value for value, gains in gains_rows.items() if not gains}
             if emptied:
                 emptied -= self.touched_by(unchanged(emptied))
-            kept = changes.where(keep).select(*self.schema)
-            self.overwrite(unchanged(gains_rows).unionByName(kept))
+            kept = changes.where(keep).selectExpr(*self.schema)
+            self.overwrite(unchanged(gains_rows).union(kept))
         self.overwrite_with_nothing(emptied)
 
+    def compact(self, partitions: Container[PartitionValue]) -> None:
+        """Rewrite partitions that many small appends have filled into evenly sized files."""
+        self.overwrite(self.read(partitions))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if self.placement is None:
+            return rows
+        return rows.withColumn(self.partition_by, self.placement)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return (
-            rows.select(*self.schema)
+            self._placed(rows.selectExpr(*self.schema))
             .hint("rebalance", self.partition_by)
             .sortWithinPartitions(self.partition_by, *self.sort_by)
             .write.partitionBy(self.partition_by)
         )
 
-    def _value(self, text: str) -> PartitionValue:
-        if text == _NULL_PARTITION:
-            return None
-        return date.fromisoformat(text) if self.schema[self.partition_by] == "date" else int(text)
+
+def _partition_value(folder: str) -> PartitionValue:
+    text = folder.rpartition("=")[2]
+    if text == _NULL_PARTITION:
+        return None
+    return int(text) if text.isdigit() else date.fromisoformat(text)

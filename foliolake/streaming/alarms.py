@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliolake.functions.dates import period_number, period_start, seconds_between, utc_day
+from foliolake.functions.dates import period_number, period_start, seconds_between
 from foliolake.operators.calls import (
     ALARM_PERIOD,
     ALARM_THRESHOLD,
@@ -16,7 +16,7 @@ from foliolake.operators.calls import (
 )
 from foliolake.operators.distribution import lookup
 from foliolake.sources.lake import Lake
-from foliolake.sources.tables import PartitionedTable, account_bucket
+from foliolake.sources.tables import PartitionedTable
 from foliolake.streaming.runner import Runner
 
 # Longer than the night between the last scheduled run of one day and the first of the next.
@@ -48,7 +48,7 @@ _CALL = {
 
 def alarm_table(lake: Lake) -> PartitionedTable:
     """One row per account and period with errors."""
-    return lake.daily_table("error_alarms", ALARM | {"day": "date"}, ["account_id"], "day")
+    return lake.event_table("error_alarms", ALARM, "window_start")
 
 
 def outage_table(lake: Lake) -> PartitionedTable:
@@ -62,16 +62,15 @@ def start_error_alarms(lake: Lake, log: DataFrame, runner: Runner) -> StreamingQ
     Calls are kept once each, by day. A batch recounts the periods that it touches from them, so a
     row that is days late, or shipped twice, gives the same alarm as a punctual one.
     """
-    seen = lake.daily_table("state/calls", _CALL | {"day": "date"}, ["account_id"], "day")
+    seen = lake.event_table("state/calls", _CALL, "ts")
     period = period_number("ts", ALARM_PERIOD).alias("period")
 
     def update(batch: DataFrame, _: int) -> None:
-        calls = distinct_calls(batch, "account_id", "ts").withColumn("day", utc_day("ts"))
-        days = seen.insert_missing(calls, CALL)
+        days = seen.insert_missing(distinct_calls(batch, "account_id", "ts"), CALL)
         touched = batch.select("account_id", period).distinct()
         recounted = (
             lookup(seen.read(days).select("*", period), touched, touched.columns, "left_semi")
-            .groupBy("account_id", "period", "day")
+            .groupBy("account_id", "period")
             .agg(
                 period_start("period", ALARM_PERIOD).alias("window_start"),
                 period_start(F.col("period") + 1, ALARM_PERIOD).alias("window_end"),
@@ -92,17 +91,18 @@ def start_outages(
 ) -> StreamingQuery:
     """Keep the outage table current from a stream of log rows.
 
-    Only failed calls, a sliver of the log, are kept. The account buckets that a batch touches are
+    Only failed calls, a sliver of the log, are kept. The accounts that fail in a batch are
     regrouped from them, so a late failure can join two outages into one.
     """
     failures = lake.account_table("state/failed_calls", _CALL)
 
     def update(batch: DataFrame, _: int) -> None:
-        failed = failed_calls(batch, "account_id", "ts").withColumn("bucket", account_bucket())
+        failed = failed_calls(batch, "account_id", "ts")
         buckets = failures.insert_missing(failed, CALL)
         if buckets:
-            regrouped = outages(failures.read(buckets), gap)
-            outage_table(lake).overwrite(regrouped.withColumn("bucket", account_bucket()))
+            accounts = failed.select("account_id").distinct()
+            history = lookup(failures.read(buckets), accounts, ["account_id"], "left_semi")
+            outage_table(lake).merge(outages(history, gap), ["account_id"])
 
     return runner.start(log, update)
 

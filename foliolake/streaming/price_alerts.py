@@ -1,29 +1,39 @@
 """Alerts for price jumps between two successive observations of a position.
 
 Rows that arrive in order need only the position's latest observation. A late row may fall between
-two old ones and change or withdraw their alert, so all observations are also kept in a journal. It
-is read only for the positions that have a late row, and not at all in a batch without one.
+two old ones and change or withdraw their alert, so every move is also kept in a journal by day. A
+move names both of its ends, so the days from the late row's own on hold all that it needs, however
+long the gap before it. The work of a batch thus grows with its lateness and not with the history.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from foliolake.concurrency import run_together
+from foliolake.days import DayRange, day_span
 from foliolake.functions.dates import utc_day
 from foliolake.operators.daily import POSITION
 from foliolake.operators.distribution import lookup
 from foliolake.operators.timeline import with_neighbours
 from foliolake.sources.lake import Lake
-from foliolake.sources.scratch import materialize
-from foliolake.sources.tables import PartitionedTable, account_bucket
+from foliolake.sources.scratch import cached, materialize
+from foliolake.sources.tables import PartitionedTable
 from foliolake.streaming.runner import Runner
 
 ALERT_THRESHOLD = 0.05
 # A move of exactly the threshold can come out a hair above it in binary, and must not alert.
 _ROUNDING_MARGIN = 1e-9
 
+_OBSERVATION = {
+    "account_id": "bigint",
+    "ticker": "string",
+    "seen_at": "timestamp",
+    "price": "double",
+}
+_MOVE = _OBSERVATION | {"previous_at": "timestamp", "previous_price": "double"}
 PRICE_ALERT = {
     "account_id": "bigint",
     "ticker": "string",
@@ -33,12 +43,11 @@ PRICE_ALERT = {
     "previous_price": "double",
     "move_pct": "double",
 }
-_OBSERVATION = {"account_id": "bigint", "ticker": "string", "seen_at": "timestamp", "price": "double"}
 
 
 def alert_table(lake: Lake) -> PartitionedTable:
     """One row per observation that moved by more than the threshold."""
-    return lake.daily_table("price_alerts", PRICE_ALERT | {"day": "date"}, ["account_id"], "day")
+    return lake.event_table("price_alerts", PRICE_ALERT, "seen_at")
 
 
 def start_price_alerts(
@@ -58,53 +67,57 @@ def update_price_alerts(lake: Lake, batch: DataFrame, threshold: float = ALERT_T
     The latest observations move last. If the batch is replayed before that, it is worked the same
     way again; if after, its rows count as late and are settled from the journal.
     """
-    journal = lake.account_table("state/price_observations", _OBSERVATION)
+    journal = lake.event_table("state/price_moves", _MOVE, "seen_at")
     latest = lake.account_table("state/latest_prices", _OBSERVATION)
-    arrived = (
-        batch.selectExpr(*POSITION, "ingested_timestamp AS seen_at", "current_price AS price")
-        .dropna()
-        .withColumn("bucket", account_bucket())
-    )
-    buckets = journal.touched_by(arrived)
+    arrived = batch.selectExpr(*POSITION, "ingested_timestamp AS seen_at", "current_price AS price")
+    arrived = arrived.dropna()
+    buckets = latest.touched_by(arrived)
     if not buckets:
         return
 
     known = latest.read(buckets)
-    context = known.unionByName(_history_of_late_positions(journal, known, arrived))
+    observations = materialize(_observations(arrived, _with_history(known, journal, arrived)))
     is_alert = (F.col("previous_price") > 0) & (F.abs("move_pct") > threshold + _ROUNDING_MARGIN)
-    # A known observation that no longer alerts may have an alert to withdraw; a new one has none.
-    changes = _moves(arrived, context).where(is_alert | F.col("was_known"))
-    alert_table(lake).merge(changes, [*POSITION, "seen_at"], keep=is_alert)
-
-    journal.append(arrived)
-    latest.overwrite(
-        known.unionByName(arrived)
-        .groupBy(*POSITION, "bucket")
-        .agg(F.max(F.struct("seen_at", "price")).alias("last"))
-        .select(*POSITION, "bucket", "last.*")
-    )
+    with cached(_changed_moves(observations)) as moves:
+        # A known observation that no longer alerts may have an alert to withdraw; a new one cannot.
+        changes = moves.where(is_alert | F.col("was_known"))
+        run_together(
+            lake.spark,
+            lambda: alert_table(lake).merge(changes, [*POSITION, "seen_at"], keep=is_alert),
+            lambda: journal.append(moves),
+        )
+    newest = observations.groupBy(*POSITION).agg(F.max("now").alias("now"))
+    latest.overwrite(newest.select(*POSITION, "now.*"))
 
 
-def _history_of_late_positions(
-    journal: PartitionedTable, known: DataFrame, arrived: DataFrame
-) -> DataFrame:
+def _with_history(known: DataFrame, journal: PartitionedTable, arrived: DataFrame) -> DataFrame:
+    """The latest observations, plus the older ones that surround any late row."""
     earliest = arrived.groupBy(*POSITION).agg(F.min("seen_at").alias("earliest"))
     late = known.join(earliest, list(POSITION)).where("earliest <= seen_at")
-    history = journal.read(journal.touched_by(late))
-    return lookup(history, late.select(*POSITION), POSITION, "left_semi")
+    late_days = day_span(late.select(utc_day("earliest").alias("day")), "day")
+    if late_days is None:
+        return known
+    moves = journal.read(DayRange(late_days.start, date.max))
+    ends = F.expr("stack(2, seen_at, price, previous_at, previous_price) AS (seen_at, price)")
+    history = lookup(moves, late.select(*POSITION), POSITION, "left_semi").select(*POSITION, ends)
+    return known.unionByName(history.dropna())
 
 
-def _moves(arrived: DataFrame, context: DataFrame) -> DataFrame:
-    """The move into each observation that is new or that directly follows a new one."""
-    observations = materialize(
+def _observations(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per position and time, with the greatest price seen then."""
+    return (
         arrived.withColumn("is_new", F.lit(True))
-        .unionByName(context.withColumn("is_new", F.lit(False)))
+        .unionByName(known.withColumn("is_new", F.lit(False)))
         .groupBy(*POSITION, "seen_at")
         .agg(
             F.expr("struct(seen_at, max(price) AS price, bool_or(is_new) AS is_new) AS now"),
             F.expr("NOT bool_and(is_new) AS was_known"),
         )
     )
+
+
+def _changed_moves(observations: DataFrame) -> DataFrame:
+    """The move into each observation that is new or that directly follows a new one."""
     return (
         with_neighbours(observations, POSITION, "seen_at", "now", timedelta(days=7))
         .where("now.is_new OR previous.is_new")
@@ -115,7 +128,6 @@ def _moves(arrived: DataFrame, context: DataFrame) -> DataFrame:
             "now.price",
             F.col("previous.price").alias("previous_price"),
             F.expr("try_divide(now.price - previous.price, previous.price) AS move_pct"),
-            utc_day("seen_at").alias("day"),
             "was_known",
         )
     )

@@ -12,7 +12,7 @@ from foliolake.operators.current import as_positions, newest_positions
 from foliolake.reports.silver_quality import MONEY_TOLERANCE
 from foliolake.schemas import CURRENT_POSITION
 from foliolake.sources.lake import Lake
-from foliolake.sources.tables import PartitionedTable, account_bucket
+from foliolake.sources.tables import PartitionedTable
 from foliolake.streaming.runner import Runner
 
 ACCOUNT_VALUE = {
@@ -52,15 +52,14 @@ def start_account_values(lake: Lake, snapshots: DataFrame, runner: Runner) -> St
     sums = [name for name, data_type in ACCOUNT_VALUE.items() if data_type == "double"]
 
     def update(batch: DataFrame, _: int) -> None:
-        arrived = as_positions(batch).withColumn("bucket", account_bucket())
+        arrived = as_positions(batch)
         buckets = newest.touched_by(arrived)
         if not buckets:
             return
-        merged = newest_positions(newest.read(buckets).unionByName(arrived))
-        newest.overwrite(merged.withColumn("bucket", account_bucket()))
+        newest.overwrite(newest_positions(newest.read(buckets).unionByName(arrived)))
         value_table(lake).overwrite(
             newest.read(buckets)
-            .groupBy("account_id", "as_of", "bucket")
+            .groupBy("account_id", "as_of")
             .agg(F.count("*").alias("positions"), *(F.sum(name).alias(name) for name in sums))
         )
 
@@ -104,11 +103,13 @@ def start_summary_matches(lake: Lake, responses: DataFrame, runner: Runner) -> S
 
 
 def reported_values(responses: DataFrame) -> DataFrame:
-    """The well-formed summaries and position lists, each with the total ``value`` that it states."""
+    """The well-formed summaries and position lists, each with the total ``value`` it states."""
+
+    def position_value(position: Column) -> Column:
+        return F.zeroifnull(json_number(member(position, "walletImpact.currentValue")))
 
     def positions_total(positions: Column) -> Column:
-        values = F.transform(positions, lambda p: json_number(member(p, "walletImpact.currentValue")))
-        total = F.aggregate(F.array_compact(values), F.lit(0.0), lambda sum_, value: sum_ + value)
+        total = F.aggregate(positions, F.lit(0.0), lambda sum_, p: sum_ + position_value(p))
         return F.when(F.forall(positions, lambda p: members(p).isNotNull()), total)
 
     dataset, payload = F.col("dataset"), parse_value("payload")

@@ -17,6 +17,7 @@ INPUT_TABLES = (
     "position_snapshots",
     "stored_calendar",
 )
+_INSTANT = pa.timestamp("us", "UTC")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -43,13 +44,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             same = same & pc.equal(left, right).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~same)[:3]
-        assert same.all(), f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+        assert same.all(), (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
 
 
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = {
-        name: column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        name: column.cast(_INSTANT) if pa.types.is_timestamp(column.type) else column
         for name, column in zip(table.column_names, table.columns, strict=True)
     }
     exact_first = sorted(columns, key=lambda name: pa.types.is_floating(columns[name].type))

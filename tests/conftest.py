@@ -1,14 +1,15 @@
 """One Spark session for all tests, and the folders of input tables that they read."""
 
 import os
+import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from foliolake.session import build_session
 from foliolake.sources.lake import Lake
 from tests import messy_tables
-
-pytest.register_assert_rewrite("tests.compare")
+from tests.compare import INPUT_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
+            # No test runs long enough to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -25,27 +30,18 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def settings(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def foreign_spark(spark):
+    """A session far from UTC in which, as on very large data, nothing is broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture
-def lake(spark):
-    return Lake.scratch(spark)
+def lake(spark, tmp_path):
+    return Lake.at(spark, str(tmp_path / "lake"), database=f"test_{uuid.uuid4().hex}")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +58,12 @@ def large_dir():
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     return messy_tables.write(tmp_path_factory.mktemp("messy"), seed=7)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, messy_dir):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        schema = pq.read_schema(f"{messy_dir}/{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
+    return str(folder)

@@ -8,20 +8,11 @@ import random
 from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from foliolake import schemas
+from tests.builders import arrow_table
 
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "boolean": pa.bool_(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
 ACCOUNTS = [-3, 0, 1, 2, 5, 2**40]
 # The last two sort one way by code point and the other way in UTF-16.
 TICKERS = ["AAA", "aaa", " AAA", "", "BBB", "CCC", "DDD", "FLAT", "￮", "\U0001f600"]
@@ -29,8 +20,10 @@ FIRST_DAY = date(2023, 12, 20)
 HISTORY_DAYS = 75
 FILE_DAYS = [date(2024, 3, day) for day in (2, 3, 5, 6, 9)]
 BROKEN_JSON = ["null", "42", '"text"', "[]", '{"a": 1', '{"a": 1} x', "{}{}", "{'a': 1}", "<html>"]
-ODD_NUMBERS = ["2.5", " 7 ", "-1e2", ".5", "", "NaN", "12d", "1,204.50", "1e999", True, None, [1], {}]
-ODD_TIMES = ["2024-02-30T10:00:00Z", "2024-03-01", "2024-03-01 24:00:00", "2024-03-01T10:00:00", 5, None]
+QUOTED_NUMBERS = ["2.5", " 7 ", "-1e2", ".5"]
+ODD_NUMBERS = [*QUOTED_NUMBERS, "", "NaN", "12d", "1,204.50", "1e999", True, None, [1], {}]
+IMPOSSIBLE_TIMES = ["2024-02-30T10:00:00Z", "2024-03-01 24:00:00"]
+ODD_TIMES = [*IMPOSSIBLE_TIMES, "2024-03-01", "2024-03-01T10:00:00", 5, None]
 
 
 def write(folder: Path, seed: int) -> str:
@@ -49,16 +42,11 @@ def write(folder: Path, seed: int) -> str:
     }
     for name, (schema, rows) in tables.items():
         rng.shuffle(rows)
-        write_table(folder / f"{name}.parquet", schema, rows)
+        records = [dict(zip(schema, row, strict=True)) for row in rows]
+        pq.write_table(arrow_table(schema, records), folder / f"{name}.parquet")
     return str(folder)
 
 
-def write_table(path: Path, schema: schemas.Schema, rows: list[tuple]) -> None:
-    arrow_schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in schema.items()])
-    records = [dict(zip(schema, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, arrow_schema), path)
-
-
 def _at(day: date, **offset) -> datetime:
     return datetime.combine(day, time(), UTC) + timedelta(**offset)
 
@@ -142,20 +130,18 @@ def _position(rng, day=None):
         kept = {name: value for name, value in fields.items() if rng.random() > 0.06}
         return _or_odd(rng, kept, ["hidden", None, [kept], 1], 0.08)
 
+    ticker = rng.choice([*TICKERS[:5], None])
+    instrument = {"ticker": ticker, "name": 'Q "\n', "isin": "X1", "currency": "GBX"}
+    amounts = ("totalCost", "currentValue", "unrealizedProfitLoss", "fxImpact")
     record = {
-        "instrument": some_of(
-            {"ticker": rng.choice([*TICKERS[:5], None]), "name": 'Q "\n', "isin": "X1", "currency": "GBX"}
-        ),
+        "instrument": some_of(instrument),
         "createdAt": _or_odd(rng, "2023-05-08T09:14:42.000+03:00", ODD_TIMES, 0.3),
         "quantity": number(),
         "quantityAvailableForTrading": number(),
         "quantityInPies": number(),
         "currentPrice": number(),
         "averagePricePaid": number(),
-        "walletImpact": some_of(
-            {"currency": "EUR"}
-            | {name: number() for name in ("totalCost", "currentValue", "unrealizedProfitLoss", "fxImpact")}
-        ),
+        "walletImpact": some_of({"currency": "EUR"} | {name: number() for name in amounts}),
     }
     if day:
         stamp = _at(day, hours=rng.choice([8, 16]), microseconds=rng.choice([0, 250]))
@@ -175,16 +161,18 @@ def _position(rng, day=None):
 
 def _summary(rng):
     invested = rng.choice([0, 3, 12.25, 12.26, "3", None])
-    return {"investedValue": invested, "margin": rng.random() < 0.5, "tags": [], "é": {}, "name": "a\tb"}
+    margin = rng.random() < 0.5
+    return {"investedValue": invested, "margin": margin, "tags": [], "é": {}, "name": "a\tb"}
 
 
 def _files(rng):
     rows = []
     for file_id in range(220):
         day, dataset = rng.choice(FILE_DAYS), rng.choice(["positions", "positions", "account"])
-        odd_folders = [f"ingested_date={day}"] * 4 + ["2024/02/30", "unsorted", f"{day:%Y/%m/%d}/more"]
-        folder = _or_odd(rng, f"{day:%Y/%m/%d}", odd_folders, 0.25)
-        path = _or_odd(rng, "", ["dead-letters/"], 0.3) + f"{dataset}/{folder}/{rng.choice('aB')}.json"
+        folder = _or_odd(rng, f"{day:%Y/%m/%d}", [f"ingested_date={day}"])
+        folder = _or_odd(rng, folder, ["2024/02/30", "unsorted", f"{folder}/more"])
+        root = _or_odd(rng, "", ["dead-letters/"], 0.3)
+        path = f"{root}{dataset}/{folder}/{rng.choice('aB')}.json"
         lines = [
             _or_odd(
                 rng,
@@ -204,13 +192,17 @@ def _responses(rng):
     rows = []
     for response_id in range(150):
         positions = [_position(rng) for _ in range(rng.randint(0, 3))]
-        bodies = {"positions": positions, "account": _summary(rng), "dividends": {"items": positions}}
+        envelope = {"items": positions, "nextPage": rng.choice([None, "", "page-2"])}
+        bodies = {"positions": positions, "account": _summary(rng), "dividends": envelope}
         dataset = _or_odd(rng, rng.choice(list(bodies)), ["watchlist", "Positions", "orders"])
         odd_bodies = [*bodies.values(), {"items": None}, {"items": {}}, {}, [{}, None], [[]]]
         body = _or_odd(rng, bodies.get(dataset, positions), odd_bodies, 0.25)
-        payload = _or_odd(rng, json.dumps(body, indent=rng.choice([None, 2])), [*BROKEN_JSON, "", None])
-        fetched_at = _at(date(2024, 3, 10), hours=rng.choice([-1, 0, 2.5]), microseconds=rng.choice([0, -1]))
-        rows.append((response_id, rng.randint(1, 15), rng.choice(ACCOUNTS[:3]), dataset, fetched_at, payload))
+        text = json.dumps(body, indent=rng.choice([None, 2]))
+        payload = _or_odd(rng, text, [*BROKEN_JSON, "", None])
+        hours, microseconds = rng.choice([-1, 0, 2.5]), rng.choice([0, -1])
+        fetched_at = _at(date(2024, 3, 10), hours=hours, microseconds=microseconds)
+        run_id, account = rng.randint(1, 15), rng.choice(ACCOUNTS[:3])
+        rows.append((response_id, run_id, account, dataset, fetched_at, payload))
     return rows
 
 
@@ -248,7 +240,8 @@ def _log(rng):
     minutes = [-5, -0.001, 0, 5, 440, 499.99, 500, 559.99, 560, 740, 800, 930, 990, 1080, 1435]
     for run_id in range(500):
         account = rng.choice([*ACCOUNTS, 1, 1, 88])
-        day = rng.choice([_day(rng.randint(-2, 12)), date(2024, 3, 29) + timedelta(rng.randint(0, 4))])
+        around_clock_change = date(2024, 3, 29) + timedelta(rng.randint(0, 4))
+        day = rng.choice([_day(rng.randint(-2, 12)), around_clock_change])
         for dataset in ("account", "positions", "other")[: rng.randint(1, 3)]:
             rows.append(
                 (
