@@ -1,9 +1,9 @@
 """Strict JSON parsing.
 
 Spark's parsers stop after the first value, so ``{"a": 1} oops`` and two records glued together
-would pass and silently lose their tail. Here the text is parsed inside a wrapper that ends with a
-seal, the hash of the text. The parser reaches the seal only if the text is exactly one value, and
-a text cannot forge the seal because it would have to contain its own hash.
+would pass and silently lose their tail. Here the text is parsed inside a wrapper,
+``{"pair": [TEXT, null], "sealed": true}``. A text with a tail either keeps the parser from reaching
+the seal or adds to the pair.
 """
 
 from pyspark.sql import Column
@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from foliolake.functions.coercion import finite
 from foliolake.functions.columns import ColumnOrName, as_column, let
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 # JSON's name for each kind of value, by the start of Spark's name for it. The rest are numbers.
 _JSON_TYPES = {
@@ -26,14 +30,15 @@ _JSON_TYPES = {
 
 def parse_exactly(text: ColumnOrName, data_type: str) -> Column:
     """``text`` as ``data_type``, or null unless it is one JSON value and every field fits."""
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(
-        wrapped,
-        f"value {data_type}, seal bigint, error string",
-        _STRICT_JSON | {"columnNameOfCorruptRecord": "error"},
-    )
-    return let(parsed, lambda p: F.when(p["error"].isNull() & (p["seal"] == seal), p["value"]))
+
+    def unwrap(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        is_alone = (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").isNull()
+        return F.when(parsed["error"].isNull() & parsed["sealed"] & is_alone, F.get(pair, 0))
+
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',null],"sealed":true}'))
+    schema = f"pair array<{data_type}>, sealed boolean, error string"
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), unwrap)
 
 
 def parse_value(text: ColumnOrName) -> Column:

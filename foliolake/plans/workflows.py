@@ -85,6 +85,7 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     load_gold(lake, mapping, today=days.end - ONE_DAY, start=days.start)
     import_history(lake, inputs.snapshots.where(is_last_day))
     load_gold(lake, mapping, today=days.end)
+    lake.register_all()
 
     day_partition = F.concat(F.lit("ingested_date="), F.col("ingested_date").cast("string"))
     partitions = {

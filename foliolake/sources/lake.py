@@ -166,10 +166,9 @@ class Lake:
         catalog.register(self._named_tables[name], self.database, name, loaded)
 
     def register_all(self) -> None:
-        """Make all stored named tables queryable, for a session whose catalog does not persist."""
-        for name, table in self._named_tables.items():
-            if table.exists():
-                self.register(name, DayRange(date.min, date.max))
+        """Make all four queryable with all their days. One that is not stored yet is empty."""
+        for name in self._named_tables:
+            self.register(name, DayRange(date.min, date.max))
 
     def by_name(self, name: str) -> DataFrame:
         """A registered table, as SQL users see it."""

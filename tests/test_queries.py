@@ -150,7 +150,7 @@ def folders(small_dir, messy_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, foreign_spark, folders):
-    """The results of all selected cases. One small query leaves most cores idle, so they overlap."""
+    """The results of all selected cases, which overlap because each leaves most cores idle."""
     sessions = {"ordinary": spark, "messy": foreign_spark}
 
     def run(query, tables):
@@ -169,5 +169,12 @@ def test_matches_sql(results, folders, query, tables):
     assert_same_rows(results[query, tables].result(), run_sql(EXPECTED[query], folders[tables]))
 
 
+def test_tables_without_rows_give_results_without_rows(spark, empty_dir):
+    queries = ready_made_queries()
+    with ThreadPoolExecutor(6) as pool:
+        counts = pool.map(lambda query: query(spark, empty_dir).count(), queries.values())
+    assert dict(zip(queries, counts, strict=True)) == dict.fromkeys(queries, 0)
+
+
 def test_no_query_is_left_unchecked():
     assert set(ready_made_queries().values()) == set(EXPECTED) | WITHOUT_SQL
