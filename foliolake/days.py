@@ -1,5 +1,6 @@
 """Ranges of calendar days, the unit in which everything is loaded."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -16,8 +17,11 @@ class DayRange:
     start: date
     end: date
 
-    def __bool__(self) -> bool:
-        return self.start <= self.end
+    def __len__(self) -> int:
+        return max(0, (self.end - self.start).days + 1)
+
+    def __iter__(self) -> Iterator[date]:
+        return (self.start + offset * ONE_DAY for offset in range(len(self)))
 
     def __contains__(self, day: object) -> bool:
         return isinstance(day, date) and self.start <= day <= self.end

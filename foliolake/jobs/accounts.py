@@ -11,7 +11,7 @@ from foliolake.operators import account_windows
 from foliolake.operators.account_windows import GOLD
 from foliolake.operators.calendar import days_of
 from foliolake.sources.lake import FACT_TABLE, Lake
-from foliolake.sources.scratch import materialize
+from foliolake.sources.scratch import cached, materialize
 
 
 def serve_backfills(
@@ -68,9 +68,9 @@ def store_watermarks(lake: Lake, watermarks: DataFrame) -> None:
 
 
 def _merge_facts(lake: Lake, facts: DataFrame, mapping: DataFrame, today: date) -> None:
-    facts = materialize(facts.withColumn("loaded_on", F.lit(today)).select(*lake.facts.schema))
-    days = day_span(facts)
-    if days:
-        dimensions.cover(lake, mapping, facts, days_of(lake.spark, days))
-        lake.facts.merge(facts, ["account_id"])
-        lake.register(FACT_TABLE, days)
+    with cached(facts.withColumn("loaded_on", F.lit(today))) as facts:
+        days = day_span(facts)
+        if days:
+            dimensions.cover(lake, mapping, facts, days_of(lake.spark, days))
+            lake.facts.merge(facts, ["account_id"])
+            lake.register(FACT_TABLE, days)

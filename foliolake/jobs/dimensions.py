@@ -37,7 +37,7 @@ def import_calendar(lake: Lake, rows: DataFrame) -> None:
     """
     missing = rows.join(lake.dim_date.read(), "date_id", "left_anti")
     if not lake.dim_date.exists() or not missing.isEmpty():
-        lake.dim_date.append(missing)
+        lake.dim_date.append(missing, rebalance=False)
     lake.register(CALENDAR_TABLE)
 
 
@@ -64,8 +64,8 @@ def _store_assets(lake: Lake, mapping: DataFrame, assets: DataFrame) -> int:
     unmapped, *_ = run_together(
         lake.spark,
         assets.where("symbol IS NULL").count,
-        lambda: lake.dim_asset.overwrite(assets),
-        lambda: lake.rejected_entries.overwrite(rejected_entries(mapping)),
+        lambda: lake.dim_asset.overwrite(assets, rebalance=False),
+        lambda: lake.rejected_entries.overwrite(rejected_entries(mapping), rebalance=False),
     )
     lake.register(ASSET_TABLE)
     if unmapped:

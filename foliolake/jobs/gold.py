@@ -1,7 +1,7 @@
 """Building the daily star schema from silver."""
 
 import logging
-from collections.abc import Container, Set
+from collections.abc import Collection, Set
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +17,9 @@ from foliolake.sources.lake import FACT_TABLE, Lake
 
 logger = logging.getLogger(__name__)
 
+# Every task holds facts of every loaded day. Up to this many, a file for each beats a shuffle.
+_FEW_DAYS = 3
+
 
 @dataclass(frozen=True)
 class GoldReport:
@@ -83,7 +86,7 @@ def restate_days(lake: Lake, mapping: DataFrame, changed: Set[date], today: date
     _replace_facts(lake, facts.withColumn("window_start", F.col("ingested_date")), restated, today)
 
 
-def _replace_facts(lake: Lake, facts: DataFrame, days: Container[date], today: date) -> None:
+def _replace_facts(lake: Lake, facts: DataFrame, days: Collection[date], today: date) -> None:
     load = {"request_id": F.lit(None).cast("bigint"), "loaded_on": F.lit(today)}
-    lake.facts.overwrite(facts.withColumns(load))
+    lake.facts.overwrite(facts.withColumns(load), rebalance=len(days) > _FEW_DAYS)
     lake.register(FACT_TABLE, days)

@@ -65,7 +65,10 @@ def load_silver(
 def reload_days(
     lake: Lake, days: Container[date], today: date, landed_by: date | None = None
 ) -> SilverReport:
-    """Rebuild any set of silver days, and their quarantine, from their bronze folders."""
+    """Rebuild any set of silver days, and their quarantine, from their bronze folders.
+
+    Bronze is laid out by day already, so no loadable row is shuffled.
+    """
     lines = _position_lines(lake, days)
     if landed_by is not None:
         lines = lines.where(utc_day("landed_at") <= landed_by)
@@ -80,7 +83,7 @@ def reload_days(
 
         def write_silver() -> None:
             if report.rows:
-                lake.silver.overwrite(_stored_rows(flattened, today))
+                lake.silver.overwrite(_stored_rows(flattened, today), rebalance=False)
                 lake.register(SILVER_TABLE, report.days)
 
         run_together(lake.spark, write_silver, write_quarantine)

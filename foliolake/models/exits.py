@@ -23,12 +23,10 @@ def predict_exits(snapshots: DataFrame, horizon: int = 14) -> DataFrame:
     Nothing after that cutoff day enters the probability. The model learns from earlier weeks whose
     outcome was known by then.
     """
-    held = with_ticker(snapshots)
+    held = materialize(with_ticker(snapshots).select(*POSITION, "ingested_date").distinct())
     backtest = Backtest.on_last_days(held, horizon)
-    known = held.where(F.col("ingested_date") <= backtest.cutoff)
-    examples = materialize(
-        _outcomes(held, backtest).join(_features(known, backtest), ["anchor", *POSITION])
-    )
+    features = _features(snapshots, held, backtest)
+    examples = materialize(_outcomes(held, backtest).join(features, ["anchor", *POSITION]))
     training, tested = examples.where(~backtest.is_tested()), examples.where(backtest.is_tested())
 
     if training.select("exited").distinct().count() == 2:
@@ -57,15 +55,15 @@ def _outcomes(held: DataFrame, backtest: Backtest) -> DataFrame:
     )
 
 
-def _features(known: DataFrame, backtest: Backtest) -> DataFrame:
+def _features(snapshots: DataFrame, held: DataFrame, backtest: Backtest) -> DataFrame:
     """What was known of each position on each anchor."""
-    days_held = known.select(*POSITION, "ingested_date").distinct()
-    steps = transitions(days_held, day_timeline(known), "ingested_date", []).where("held_before")
+    known = held.where(F.col("ingested_date") <= backtest.cutoff)
+    steps = transitions(known, day_timeline(known), "ingested_date", []).where("held_before")
     steps = backtest.at_each_anchor(steps).where("ingested_date <= anchor")
 
     columns = ["quantity", "quantity_in_pies", "total_cost", "unrealized_profit_loss", "created_at"]
-    positions = daily_positions(known.where(F.col("ingested_date").isin(backtest.anchors)), columns)
-    positions = positions.withColumnRenamed("ingested_date", "anchor")
+    on_anchors = snapshots.where(F.col("ingested_date").isin(backtest.anchors))
+    positions = daily_positions(on_anchors, columns).withColumnRenamed("ingested_date", "anchor")
     for key, name in (("account_id", "account_rate"), ("ticker", "ticker_rate")):
         rate = (F.count_if(~F.col("held_after")) + 1) / (F.count("*") + _PRIOR_DAYS)
         rates = steps.groupBy("anchor", key).agg(rate.alias(name))

@@ -36,12 +36,13 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
 def reconcile(entries: DataFrame, tickers: DataFrame) -> DataFrame:
     """The mapped assets plus a placeholder for every other ticker in ``tickers``."""
     needed = tickers.select("ticker").where("ticker IS NOT NULL").distinct()
-    unmapped = F.col("symbol").isNull()
-    defaults = {
-        name: F.when(unmapped, value).otherwise(F.col(name)) for name, value in PLACEHOLDER.items()
-    }
     assets = mapped_assets(entries).join(needed, "ticker", "full")
-    return assets.withColumns(defaults).select(*DIM_ASSET)
+    return _with_placeholders(assets).select(*DIM_ASSET)
+
+
+def with_assets(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add what the reconciled dimension would hold for each row's ticker."""
+    return _with_placeholders(lookup(rows, mapped_assets(entries), ["ticker"], "left"))
 
 
 def classify(rows: DataFrame, entries: DataFrame, *attributes: str) -> DataFrame:
@@ -49,3 +50,11 @@ def classify(rows: DataFrame, entries: DataFrame, *attributes: str) -> DataFrame
     assets = mapped_assets(entries).select("ticker", *attributes)
     defaults = {name: PLACEHOLDER[name] for name in attributes}
     return lookup(rows, assets, ["ticker"], "left").fillna(defaults)
+
+
+def _with_placeholders(assets: DataFrame) -> DataFrame:
+    unmapped = F.col("symbol").isNull()
+    defaults = {
+        name: F.when(unmapped, value).otherwise(F.col(name)) for name, value in PLACEHOLDER.items()
+    }
+    return assets.withColumns(defaults)

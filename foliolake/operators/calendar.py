@@ -1,10 +1,11 @@
 """The calendar dimension."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.days import DayRange
 from foliolake.functions.dates import date_id, days_through, is_weekend
+from foliolake.schemas import DIM_DATE
 
 
 def date_spine(ranges: DataFrame) -> DataFrame:
@@ -23,17 +24,22 @@ def days_of(spark: SparkSession, days: DayRange) -> DataFrame:
     return spark.range(1, numPartitions=1).select(every_day.alias("full_date"))
 
 
+def calendar_columns(day: str) -> dict[str, Column]:
+    """The dimension's columns for a day column, with English names and Monday as day 0."""
+    return {
+        "date_id": date_id(day),
+        "full_date": F.col(day),
+        "year": F.year(day),
+        "month": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "day": F.dayofmonth(day),
+        "day_of_week": F.weekday(day),
+        "day_name": F.date_format(day, "EEEE"),
+        "quarter": F.quarter(day),
+        "is_weekend": is_weekend(day),
+    }
+
+
 def calendar_rows(days: DataFrame) -> DataFrame:
-    """The dimension row of each ``full_date``, with English names and Monday as day 0."""
-    return days.select(
-        date_id("full_date").alias("date_id"),
-        "full_date",
-        F.year("full_date").alias("year"),
-        F.month("full_date").alias("month"),
-        F.date_format("full_date", "MMMM").alias("month_name"),
-        F.dayofmonth("full_date").alias("day"),
-        F.weekday("full_date").alias("day_of_week"),
-        F.date_format("full_date", "EEEE").alias("day_name"),
-        F.quarter("full_date").alias("quarter"),
-        is_weekend("full_date").alias("is_weekend"),
-    )
+    """The dimension row of each ``full_date``."""
+    return days.withColumns(calendar_columns("full_date")).select(*DIM_DATE)

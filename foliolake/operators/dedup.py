@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.operators.distribution import lookup
+from foliolake.operators.distribution import broadcast_if_small, lookup
 from foliolake.schemas import SNAPSHOT
 
 _GROUP = ("ingested_timestamp", "account_id", "ticker", "ingested_date")
@@ -20,7 +20,7 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     pass untouched. A collision only sends a lone row through the comparison as well.
     """
     rows = snapshots.select(*SNAPSHOT, F.xxhash64(*_GROUP).alias("hash"))
-    repeated = rows.groupBy("hash").count().where("count > 1")
+    repeated = broadcast_if_small(rows.groupBy("hash").count().where("count > 1").select("hash"))
     alone = lookup(rows, repeated, ["hash"], "left_anti")
     rivals = lookup(rows, repeated, ["hash"], "left_semi")
     return alone.selectExpr(*SNAPSHOT, "1L AS copies", "1L AS variants").union(_survivors(rivals))

@@ -1,12 +1,18 @@
 """Keeping work evenly spread when one account, ticker or day has a large share of the rows."""
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolake.sources.scratch import materialize
+
+# About what a broadcast row takes in memory on top of its values.
+_ROW_OVERHEAD_BYTES = 32
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,6 +34,19 @@ def lookup(
     return rows.join(summary, same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute and measure ``summary`` now, and mark it for a broadcast or else for a merge join.
+
+    Spark estimates a summary's size from the rows behind it. For a tiny summary of a huge table it
+    would shuffle that whole table before it found out, and after an ``explode`` it may broadcast
+    the wrong side. The limit is the session's own.
+    """
+    summary = materialize(summary)
+    row_bytes = F.octet_length(F.struct(*summary.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    size = summary.agg(F.sum(row_bytes)).first()[0] or 0
+    return summary.hint("broadcast" if size <= _broadcast_limit(summary.sparkSession) else "merge")
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores; leave a larger one unshuffled.
 
@@ -35,3 +54,9 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -1,18 +1,24 @@
 """Bronze position lines to flat, typed silver rows. Nothing here shuffles."""
 
-from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.coercion import coerce, finite, to_double
-from foliolake.functions.columns import computed_once
+from foliolake.functions.columns import computed_once, let
 from foliolake.functions.json_text import parse_exactly, parse_object, parse_value
 from foliolake.functions.paths import POSITIONS, folder_day
 from foliolake.operators.distribution import use_all_cores
 from foliolake.operators.lines import is_blank, is_record
-from foliolake.schemas import POSITION_FIELDS, REJECTED_LINE, SNAPSHOT, ddl
+from foliolake.schemas import (
+    POSITION_FIELDS,
+    POSITION_RECORD,
+    REJECTED_LINE,
+    SNAPSHOT,
+    NestedSchema,
+    ddl,
+)
 from foliolake.sources.bronze import split_lines
 
 
@@ -24,13 +30,8 @@ def flatten(lines: DataFrame) -> DataFrame:
     read again with text leaves and typed field by field, so that a quoted number is kept and a bad
     field costs only itself. The day is always the folder's: the date inside records has drifted.
     """
-    clean, dirty, columns = _flattening()
-    return (
-        lines.where(~is_blank(F.col("line")))
-        .withColumn("clean", clean)
-        .withColumn("dirty", dirty)
-        .select(*columns)
-    )
+    record, columns = _flattening()
+    return lines.where(~is_blank(F.col("line"))).withColumn("record", record).select(*columns)
 
 
 def silver_rows(flattened: DataFrame) -> DataFrame:
@@ -65,15 +66,12 @@ def unloadable_lines(files: DataFrame) -> DataFrame:
 
 
 @cache
-def _flattening() -> tuple[Column, Column, tuple[Column, ...]]:
+def _flattening() -> tuple[Column, tuple[Column, ...]]:
     """The expressions of ``flatten``. Building them takes longer than a small batch does."""
-    declared = {
-        path: "double" if SNAPSHOT[name] == "double" else "string"
-        for name, path in POSITION_FIELDS.items()
-    }
-    clean = parse_exactly("line", _struct_type(declared))
-    as_text = parse_object("line", _struct_type(dict.fromkeys(declared, "string")))
-    is_rejected = F.expr("clean IS NULL AND dirty IS NULL")
+    clean = parse_exactly("line", _struct_type(POSITION_RECORD))
+    texts = parse_object("line", _struct_type(POSITION_RECORD, leaf_type="string"))
+    repaired = let(texts, lambda record: _typed(record, POSITION_RECORD))
+    is_rejected = F.isnull("record")
     columns = (
         *map(F.col, ("file_id", "line_no", "account_id", "ingested_date")),
         *map(_silver_column, POSITION_FIELDS),
@@ -81,7 +79,28 @@ def _flattening() -> tuple[Column, Column, tuple[Column, ...]]:
         F.when(is_rejected, F.col("file_path")).alias("file_path"),
         F.when(is_rejected, _without_line_end()).alias("line"),
     )
-    return computed_once(clean), computed_once(F.when(F.isnull("clean"), as_text)), columns
+    return computed_once(F.coalesce(clean, repaired)), columns
+
+
+def _struct_type(fields: NestedSchema, leaf_type: str | None = None) -> str:
+    types = {
+        name: _struct_type(field, leaf_type) if isinstance(field, dict) else leaf_type or field
+        for name, field in fields.items()
+    }
+    return f"struct<{ddl(types)}>"
+
+
+def _typed(text: Column, field: NestedSchema | str) -> Column:
+    """A text, or a struct with text leaves, in its declared type."""
+    if isinstance(field, str):
+        return coerce(text, field)
+    children = (_typed(text[name], child).alias(name) for name, child in field.items())
+    return F.when(text.isNotNull(), F.struct(*children))
+
+
+def _silver_column(name: str) -> Column:
+    value, data_type = F.col(f"record.{POSITION_FIELDS[name]}"), SNAPSHOT[name]
+    return (finite(value) if data_type == "double" else coerce(value, data_type)).alias(name)
 
 
 def _why_no_record() -> Column:
@@ -90,22 +109,3 @@ def _why_no_record() -> Column:
 
 def _without_line_end() -> Column:
     return F.regexp_replace("line", r"\r\z", "")
-
-
-def _silver_column(name: str) -> Column:
-    clean, dirty = (F.col(f"{record}.{POSITION_FIELDS[name]}") for record in ("clean", "dirty"))
-    if SNAPSHOT[name] == "double":
-        return F.coalesce(finite(clean), to_double(dirty)).alias(name)
-    return coerce(F.coalesce(clean, dirty), SNAPSHOT[name]).alias(name)
-
-
-def _struct_type(leaves: Mapping[str, str]) -> str:
-    """The nested struct type that has a leaf of the given type at each dotted path."""
-    fields = {path: data_type for path, data_type in leaves.items() if "." not in path}
-    nested: dict[str, dict[str, str]] = {}
-    for path, data_type in leaves.items():
-        parent, _, rest = path.partition(".")
-        if rest:
-            nested.setdefault(parent, {})[rest] = data_type
-    fields |= {parent: _struct_type(children) for parent, children in nested.items()}
-    return f"struct<{ddl(fields)}>"

@@ -14,7 +14,7 @@ _WHITE_SPACE = " \t\r"
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds at most spaces, tabs and carriage returns."""
-    return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
+    return F.btrim(line, F.lit(_WHITE_SPACE)) == ""
 
 
 def is_record(line: Column) -> Column:
@@ -49,7 +49,7 @@ def dead_letter_files(files: DataFrame) -> DataFrame:
 def records(lines: DataFrame) -> DataFrame:
     """The lines that are exactly one JSON object, with that object as the variant ``record``."""
     return (
-        lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)).startswith("{"))
+        lines.where(F.btrim("line", F.lit(_WHITE_SPACE)).startswith("{"))
         .withColumn("record", computed_once(parse_value("line")))
         .where("record IS NOT NULL")
     )

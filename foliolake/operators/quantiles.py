@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.operators.distribution import lookup
+from foliolake.operators.distribution import broadcast_if_small, lookup
 
 
 def exact_quantiles(
@@ -47,7 +47,7 @@ def exact_quantiles(
         snapped = snapped.when(number >= edges[low], F.least(number, edges[low + 1]))
     quantiles = F.percentile(snapped.otherwise(edges[0]), list(probabilities.values()))
     return (
-        lookup(rows, brackets, keys, "left")
+        lookup(rows, broadcast_if_small(brackets), keys, "left")
         .groupBy(*keys)
         .agg(F.count("*").alias("observations"), quantiles.alias("quantiles"))
         .select(

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from foliolake.operators.assets import with_assets
+from foliolake.operators.calendar import calendar_columns
 from foliolake.operators.distribution import lookup
 
 DASHBOARD_COLUMNS = (
@@ -19,3 +21,8 @@ def join_dimensions(facts: DataFrame, dim_asset: DataFrame, dim_date: DataFrame)
     The asset dimension keeps no history, so a corrected mapping applies to all past days.
     """
     return lookup(lookup(facts, dim_asset, ["ticker"], "left"), dim_date, ["date_id"], "left")
+
+
+def with_dimensions(facts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The same for facts without stored dimensions, and without a pass to collect their keys."""
+    return with_assets(facts, mapping).withColumns(calendar_columns("ingested_date"))

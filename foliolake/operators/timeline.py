@@ -47,8 +47,9 @@ def with_neighbours(
     )
     inside = Window.partitionBy(*piece).orderBy(time, F.col(value).isNull())
     passed = F.count(value).over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    # A merge join costs nothing extra, since the window needs the same shuffle.
     return (
-        events.join(beyond, piece)
+        events.join(beyond.hint("merge"), piece)
         .select(
             "*",
             F.coalesce(nearest("lag", value).over(inside), "_before").alias("previous"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foliolake.days import ONE_DAY, day_span
 from foliolake.jobs import accounts, dimensions, positions
 from foliolake.jobs.gold import load_gold
-from foliolake.operators import assets, calendar, facts, sketches, star
+from foliolake.operators import facts, sketches, star
 from foliolake.operators.account_windows import GOLD, SILVER, load_progress, rows_per_day
 from foliolake.operators.flatten import flatten, silver_rows
 from foliolake.operators.lines import is_record, position_lines
@@ -130,10 +130,5 @@ def fact_positions_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's open, close and daily return, with its asset and calendar attributes."""
     inputs = Inputs(spark, data_dir)
-    snapshots = inputs.snapshots
-    days = snapshots.select(F.col("ingested_date").alias("full_date")).distinct()
-    return star.join_dimensions(
-        facts.position_facts(snapshots),
-        assets.reconcile(current_mapping(inputs.mappings), snapshots),
-        calendar.calendar_rows(days),
-    ).select(*star.DASHBOARD_COLUMNS)
+    daily, mapping = facts.position_facts(inputs.snapshots), current_mapping(inputs.mappings)
+    return star.with_dimensions(daily, mapping).select(*star.DASHBOARD_COLUMNS)

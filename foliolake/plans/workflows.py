@@ -14,6 +14,7 @@ from foliolake.jobs.dimensions import import_calendar
 from foliolake.jobs.gold import load_gold
 from foliolake.jobs.runs import RunStopped, stop_after
 from foliolake.jobs.silver import import_history
+from foliolake.operators.star import join_dimensions
 from foliolake.plans.staging import (
     folder_days,
     history_of,
@@ -72,7 +73,8 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     workflow.ingest_and_refresh(
         lake, inputs.responses, inputs.registry, parsed_mapping(inputs), days.end, start=days.start
     )
-    return lake.facts.read().join(lake.dim_asset.read(), "ticker").select(*FACT, "sector")
+    star = join_dimensions(lake.facts.read(), lake.dim_asset.read(), lake.dim_date.read())
+    return star.select(*FACT, "sector")
 
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:

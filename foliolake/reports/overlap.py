@@ -1,11 +1,12 @@
 """What portfolios have in common: tickers that are held together, and accounts that are alike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.operators.daily import last_day_snapshots, with_ticker
 from foliolake.operators.distribution import lookup
 from foliolake.operators.kernels import shared_baskets
+from foliolake.operators.similarity import pairs_in_buckets, similar_sets
 from foliolake.operators.tiles import TILE, block_count, block_of, for_each_tile, to_tiles
 from foliolake.sources.scratch import materialize
 
@@ -59,95 +60,35 @@ def similar_accounts(
     snapshots: DataFrame,
     threshold: float = 0.5,
     min_tickers: int = 5,
-    bands: int = 40,
-    hashes_per_band: int = 3,
-    per_block: int = 256,
+    miss_rate: float = 0.001,
+    per_block: int = 1024,
 ) -> DataFrame:
-    """Pairs of accounts whose sets of ever-held tickers reach a Jaccard similarity, exactly given.
+    """Pairs of accounts whose sets of ever-held tickers reach a Jaccard similarity.
 
-    Accounts with the same set are handled once. Different sets are compared only if they agree in
-    a band of MinHash values; with the defaults, a pair right at the threshold is missed once in
-    200 times, and a more similar one far less often.
+    Accounts with the same set are searched once, and always found as pairs of each other. Any other
+    pair is missed with a probability of at most ``miss_rate``. The figures are exact.
     """
     portfolios = materialize(
         with_ticker(snapshots)
         .select("account_id", "ticker")
         .distinct()
         .groupBy("account_id")
-        .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
-        .where(F.size("tickers") >= min_tickers)
-        .withColumn("set_id", F.unhex(F.sha2(F.to_json("tickers"), 256)))
+        .agg(F.sort_array(F.collect_list("ticker")).alias("items"))
+        .where(F.size("items") >= min_tickers)
     )
-    sets = portfolios.select("set_id", "tickers").distinct()
-    signatures = _band_signatures(F.col("tickers"), bands, hashes_per_band)
-    banded = materialize(sets.withColumn("signatures", signatures))
+    sets = materialize(portfolios.groupBy("items").agg(F.min("account_id").alias("id")))
+    owners = materialize(lookup(portfolios, sets, ["items"]).select("id", "account_id"))
 
-    shared = F.size(F.array_intersect("a.tickers", "b.tickers"))
-    similarity = shared / (F.size("a.tickers") + F.size("b.tickers") - shared)
-    alike = (
-        _matches_in_buckets(
-            banded.select("set_id", "tickers", F.explode("signatures").alias("bucket")),
-            "set_id",
-            similarity >= threshold,
-            per_block,
-        )
-        .select(
-            F.col("a.set_id").alias("set_a"),
-            F.col("b.set_id").alias("set_b"),
-            shared.alias("shared_tickers"),
-            similarity.alias("similarity"),
-        )
-        .distinct()
-    )
-    owners = portfolios.select("set_id", "account_id")
-    for side, account in (("set_a", "one"), ("set_b", "other")):
+    alike = similar_sets(sets, threshold, min_tickers, miss_rate, per_block)
+    for side, account in (("a", "one"), ("b", "other")):
         alike = lookup(alike.hint("rebalance"), owners.toDF(side, account), [side])
 
-    members = portfolios.selectExpr("account_id", "set_id AS bucket", "size(tickers) AS size")
-    identical = _matches_in_buckets(members, "account_id", F.lit(True), per_block).selectExpr(
-        "a.account_id AS one", "b.account_id AS other", "a.size AS shared_tickers", "1D AS similarity"
+    twins = pairs_in_buckets(owners.toDF("bucket", "id"), F.lit(True), per_block)
+    whole = portfolios.selectExpr("account_id AS one", "size(items) AS shared", "1D AS similarity")
+    identical = lookup(twins.toDF("one", "other"), whole, ["one"])
+    return identical.unionByName(alike.drop("a", "b")).select(
+        F.least("one", "other").alias("account_a"),
+        F.greatest("one", "other").alias("account_b"),
+        F.col("shared").cast("bigint").alias("shared_tickers"),
+        "similarity",
     )
-    return (
-        identical.unionByName(alike.drop("set_a", "set_b"))
-        .select(
-            F.least("one", "other").alias("account_a"),
-            F.greatest("one", "other").alias("account_b"),
-            F.col("shared_tickers").cast("bigint"),
-            "similarity",
-        )
-    )
-
-
-def _band_signatures(tickers: Column, bands: int, hashes_per_band: int) -> Column:
-    """One hash per band, over that band's MinHash values of a set."""
-
-    def signature(band: Column) -> Column:
-        def min_hash(row: Column) -> Column:
-            return F.array_min(F.transform(tickers, lambda ticker: F.xxhash64(ticker, band, row)))
-
-        return F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(hashes_per_band)), min_hash))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)), signature)
-
-
-def _matches_in_buckets(rows: DataFrame, key: str, is_match: Column, per_block: int) -> DataFrame:
-    """The rows ``a`` and ``b`` that share a ``bucket`` and match, the smaller ``key`` first.
-
-    A crowded bucket is cut into blocks and compared tile by tile in many tasks. The test is part
-    of the join, so only matches are ever emitted.
-    """
-    sizes = rows.groupBy("bucket").count().where("count > 1")
-    blocks = sizes.select("bucket", F.ceil(F.col("count") / per_block).cast("int").alias("blocks"))
-    blocked = lookup(rows, blocks, ["bucket"])
-
-    def side(name: str, own: str, other: str) -> DataFrame:
-        return blocked.select(
-            "bucket",
-            F.struct(*rows.drop("bucket").columns).alias(name),
-            block_of(key, F.col("blocks")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(other),
-        )
-
-    left, right = side("a", "block_a", "block_b"), side("b", "block_b", "block_a")
-    tiles = left.join(right.hint("shuffle_merge"), ["bucket", "block_a", "block_b"])
-    return tiles.where((F.col("a")[key] < F.col("b")[key]) & is_match).select("a", "b")

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.dates import utc_day
 from foliolake.operators.daily import ACCOUNT_DAY
-from foliolake.operators.distribution import lookup
+from foliolake.operators.distribution import broadcast_if_small, lookup
 from foliolake.operators.prices import TICKER_DAY
 from foliolake.operators.quantiles import exact_quantiles
+from foliolake.schemas import MONEY_TOLERANCE, SHARE_TOLERANCE
 from foliolake.sources.scratch import materialize
 
-# The broker gives money to the cent and shares to eight places; one unit of each may be lost.
-MONEY_TOLERANCE = 0.015
-SHARE_TOLERANCE = 0.000000015
-
 
 def consistency_scores(snapshots: DataFrame) -> DataFrame:
     """Per day and rule, how many rows were checked, how many broke it, and in how many accounts.
@@ -68,6 +65,7 @@ def outlying_prices(snapshots: DataFrame, factor: float = 20.0, min_rows: int =
         .where(F.col("size") >= min_rows)
         .where((F.col("high") > F.col("low") * factor) | (F.col("low") < F.col("high") / factor))
     )
+    suspect_days = broadcast_if_small(suspect_days.select(*TICKER_DAY))
     suspects = materialize(lookup(prices, suspect_days, TICKER_DAY, "left_semi"))
     medians = exact_quantiles(suspects, TICKER_DAY, "current_price", {"median_price": 0.5})
 

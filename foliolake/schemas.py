@@ -5,6 +5,7 @@ projects it and ``|`` extends it.
 """
 
 Schema = dict[str, str]
+NestedSchema = dict[str, "str | NestedSchema"]
 
 
 def ddl(schema: Schema) -> str:
@@ -72,6 +73,25 @@ BRONZE_LINE = {
     "line": "string",
 }
 
+# The fields of the broker's position record that silver loads. Times arrive as text.
+POSITION_RECORD = {
+    "instrument": {"ticker": "string", "name": "string", "isin": "string", "currency": "string"},
+    "createdAt": "string",
+    "quantity": "double",
+    "quantityAvailableForTrading": "double",
+    "quantityInPies": "double",
+    "currentPrice": "double",
+    "averagePricePaid": "double",
+    "walletImpact": {
+        "currency": "string",
+        "totalCost": "double",
+        "currentValue": "double",
+        "unrealizedProfitLoss": "double",
+        "fxImpact": "double",
+    },
+    "ingested_timestamp": "string",
+}
+
 RECEIPT = {
     "response_id": "bigint",
     "account_id": "bigint",
@@ -126,6 +146,10 @@ POSITION_FIELDS = {
     "ingested_timestamp": "ingested_timestamp",
 }
 
+# The broker gives money to the cent and shares to eight places; one unit of each may be lost.
+MONEY_TOLERANCE = 0.015
+SHARE_TOLERANCE = 0.000000015
+
 # Stored silver also names each row's bronze line and the run that loaded it.
 STORED_SNAPSHOT = SNAPSHOT | {"file_id": "bigint", "line_no": "int", "loaded_on": "date"}
 

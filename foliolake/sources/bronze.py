@@ -57,14 +57,13 @@ class Bronze:
         return filesystem.join(self.root, prefix)
 
     def append(self, lines: DataFrame, prefix: str, batch: str) -> None:
-        """Add a batch of lines to their day folders.
+        """Add a batch of lines to their day folders, as one file per task and day.
 
         Other batches are never touched. Writing the same ``batch`` again replaces its earlier
         attempt, so a retry lands nothing twice.
         """
         (
             lines.selectExpr(*_LINE)
-            .hint("rebalance", "ingested_date")
             .withColumn("batch", F.lit(batch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -2,6 +2,9 @@
 
 Every write goes through Spark's commit protocol, so lost executors and retried tasks leave no
 trace. Plain Parquet has no transaction across folders: a table takes one writer at a time.
+
+Writes ``rebalance`` their rows, which gives a small partition one file and spreads a large one over
+many tasks. Turn that shuffle off for rows that already lie in even tasks of few partitions each.
 """
 
 from collections.abc import Container, Iterable, Sequence
@@ -40,17 +43,19 @@ class Table:
             return no_rows(self.spark, self.schema)
         return read_parquet(self.spark, self.path, self.schema).selectExpr(*self.schema)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Add ``rows`` without touching stored files."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, rebalance).mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the content. Materialize ``rows`` first if they derive from this table."""
-        self._writer(rows).mode("overwrite").parquet(self.path)
+        self._writer(rows, rebalance).mode("overwrite").parquet(self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        evenly_sized = rows.selectExpr(*self.schema).hint("rebalance", self.sort_by[0])
-        return evenly_sized.sortWithinPartitions(*self.sort_by).write
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        rows = rows.selectExpr(*self.schema)
+        if rebalance:
+            rows = rows.hint("rebalance", self.sort_by[0])
+        return rows.sortWithinPartitions(*self.sort_by).write
 
 
 @dataclass(frozen=True)
@@ -101,12 +106,12 @@ class PartitionedTable(Table):
         low, high = min(row.low for row in ranges), max(row.high for row in ranges)
         return self.read(partitions).where(F.col(key).between(low, high)), partitions
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the partitions that have any of ``rows``, and leave the others alone.
 
         Old files are swapped out only once all new ones are written, so ``rows`` may read them.
         """
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
     def overwrite_with_nothing(self, partitions: Iterable[PartitionValue]) -> None:
@@ -163,14 +168,12 @@ class PartitionedTable(Table):
             return rows
         return rows.withColumn(self.partition_by, self.placement)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return (
-            self._placed(rows.selectExpr(*self.schema))
-            .hint("rebalance", self.partition_by)
-            .sortWithinPartitions(self.partition_by, *self.sort_by)
-            .write.partitionBy(self.partition_by)
-        )
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        rows = self._placed(rows.selectExpr(*self.schema))
+        if rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        in_order = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        return in_order.write.partitionBy(self.partition_by)
 
 
 def _partition_value(folder: str) -> PartitionValue:

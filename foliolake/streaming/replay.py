@@ -19,7 +19,7 @@ def deliveries_by_day(table: DataFrame, arrival_day: Column, count: int = 2) ->
     span = day_span(table.select(arrival_day.alias("day")), "day")
     if span is None:
         return [table]
-    elapsed = F.datediff(arrival_day, F.lit(span.start)) / ((span.end - span.start).days + 1)
+    elapsed = F.datediff(arrival_day, F.lit(span.start)) / len(span)
     return [table.where(F.zeroifnull(F.floor(elapsed * count)) == n) for n in range(count)]
 
 

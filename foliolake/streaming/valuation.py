@@ -9,8 +9,7 @@ from foliolake.functions.dates import utc_day
 from foliolake.functions.json_text import elements, json_number, member, members, parse_value
 from foliolake.functions.paths import ACCOUNT, POSITIONS
 from foliolake.operators.current import as_positions, newest_positions
-from foliolake.reports.silver_quality import MONEY_TOLERANCE
-from foliolake.schemas import CURRENT_POSITION
+from foliolake.schemas import CURRENT_POSITION, MONEY_TOLERANCE
 from foliolake.sources.lake import Lake
 from foliolake.sources.tables import PartitionedTable
 from foliolake.streaming.runner import Runner

@@ -104,3 +104,13 @@ def test_crowds_of_alike_and_identical_portfolios_are_compared_in_full(spark):
     held |= dict.fromkeys(range(80, 120), {"HOT", *"ABCDE"})
     rows = [snapshot(ticker, 1, account_id=n) for n in held for ticker in [*held[n], "HOT", None]]
     assert_finds_similar_pairs(similar_accounts(snapshots(spark, *rows), per_block=4), held)
+
+
+def test_the_pairs_that_are_hardest_to_find_are_missed_no_more_often_than_promised(spark):
+    rows = [
+        snapshot(f"{letter}{pair}", 1, account_id=2 * pair + side)
+        for pair in range(2000)
+        for side, letters in enumerate(["ABCDEF", "CDEFGH"])
+    ]
+    found = similar_accounts(snapshots(spark, *rows), miss_rate=0.05).count()
+    assert 1 - found / 2000 == pytest.approx(0.05, abs=0.015)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliolake.days import DayRange
 from foliolake.jobs.silver import import_history
-from foliolake.operators.distribution import lookup, use_all_cores
+from foliolake.operators.distribution import broadcast_if_small, lookup, use_all_cores
 from foliolake.operators.facts import facts_for_days
 from foliolake.operators.flatten import flatten, silver_rows
 from foliolake.operators.lines import dataset_lines
@@ -89,6 +89,20 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(spark, plan_of):
     assert "skew=true" in plan_of(above)
 
 
+@pytest.mark.parametrize(
+    ("keys", "width", "join"),
+    [(10, 1, "BroadcastHashJoin"), (1000, 1, "SortMergeJoin"), (10, 5000, "SortMergeJoin")],
+)
+def test_a_broadcast_follows_the_measured_size_and_not_the_estimate(
+    spark, plan_of, keys, width, join
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
+    rows = session.range(100_000).select((F.col("id") % keys).alias("key"))
+    summary = rows.distinct().withColumn("text", F.repeat(F.lit("x"), width))
+    assert join in plan_of(lookup(rows, broadcast_if_small(summary), ["key"]))
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert use_all_cores(rows) is rows
