@@ -15,7 +15,7 @@ class RunStopped(Exception):
     """A run was stopped on purpose between two of its steps."""
 
 
-def ignore_step(step: str) -> None:
+def ignore_step(_: str) -> None:
     """The listener of a run that nobody watches."""
 
 

@@ -41,7 +41,7 @@ _LONGEST_CALL = 900
 def score_snapshots(
     snapshots: DataFrame, log: DataFrame, scored_days: int = 14, threshold: float = 6.0
 ) -> DataFrame:
-    """One row per snapshot of the last ``scored_days``, judged by the days before them.
+    """One row per snapshot of the last ``scored_days``, measured against the days before.
 
     ``score`` is the greatest deviation of any signal, in units of its usual spread, and
     ``top_signal`` names that signal. Snapshots without a time cannot be placed and get no row.

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.functions.coercion import coerce, finite, to_double
+from foliolake.functions.coercion import coerce, finite
 from foliolake.functions.columns import computed_once, let
 from foliolake.functions.json_text import parse_exactly, parse_object, parse_value
 from foliolake.functions.paths import POSITIONS, folder_day

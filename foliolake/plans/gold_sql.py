@@ -142,3 +142,11 @@ FACTS_WITH_DIMENSIONS = f"""
     JOIN {reconciled_assets("position_snapshots")} USING (ticker)
     JOIN {calendar("(SELECT DISTINCT ingested_date AS full_date FROM position_snapshots)")}
          USING (date_id)"""
+
+# What the sketches estimate.
+EXACT_HOLDERS = """
+    SELECT ticker, coalesce(week, 'all') AS period, count(*) AS snapshot_rows,
+           count(DISTINCT account_id) AS holders
+    FROM (SELECT *, strftime(date_trunc('week', ingested_date), '%Y-%m-%d') AS week
+          FROM position_snapshots WHERE ticker IS NOT NULL)
+    GROUP BY ticker, ROLLUP (week) ORDER BY ALL"""

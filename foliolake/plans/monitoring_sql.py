@@ -86,3 +86,10 @@ FAILURE_STALENESS = f"""
            (epoch_us(next_snapshot_at) - epoch_us(ts)) / 1e6 AS recovery_seconds
     FROM {CALLS} LEFT JOIN times USING (account_id)
     WHERE errors > 0 GROUP BY run_id, dataset, account_id, ts"""
+
+# All the values from which the approximate quantiles are drawn.
+CALL_DURATIONS = f"""
+    SELECT {utc_day("ts")} AS log_date, dataset, split_part(phase, '_', 1) AS phase,
+           list(seconds) AS exact
+    FROM (UNPIVOT {CALLS} ON fetch_seconds, write_seconds INTO NAME phase VALUE seconds)
+    GROUP BY ALL ORDER BY ALL"""

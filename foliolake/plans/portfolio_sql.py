@@ -241,3 +241,9 @@ INFERRED_TRADES = """
                  coalesce(later.quote, earlier.quote) AS price
           FROM earlier FULL JOIN later USING (account_id, ticker, seen_at))
     WHERE quantity_before != quantity_after"""
+
+# All the values from which the approximate quantiles are drawn.
+PROFIT_RATIOS = f"""
+    SELECT ingested_date, sector, list(unrealized_profit_loss / total_cost) AS exact
+    FROM {with_sector(DAILY)} WHERE unrealized_profit_loss IS NOT NULL AND total_cost != 0
+    GROUP BY ALL ORDER BY ALL"""

@@ -7,7 +7,6 @@ from foliolake.plans.shared_sql import (
     LANDED_RECORDS,
     LAST_DAY,
     LOADED_SILVER,
-    POSITION_RECORDS,
     facts,
     flattened,
     folder_day,

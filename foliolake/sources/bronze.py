@@ -143,7 +143,8 @@ class Bronze:
         """The texts that lie directly in a day folder. Spark does not open the other files."""
         folder = filesystem.qualified(self.spark, self.folder(prefix))
         depth = sum(1 for name in folder.split("/") if name)
-        path = F.col("_metadata.file_path")
+        # Spark gives the path as a URI, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         below_prefix = F.regexp_replace(path, rf"\A(?:[^/]+/+){{{depth}}}", "")
         file_path = F.concat(F.lit(named_as), below_prefix)
         return texts.where(below_prefix.rlike(rf"\A{_PLAIN_FILE}")).select(

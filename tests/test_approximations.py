@@ -8,30 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliolake.operators.sketches import holder_sketches, holders_by_period
-from foliolake.plans import gold, market, monitoring, portfolio
-from foliolake.plans.shared_sql import CALLS, DAILY, utc_day, with_sector
+from foliolake.plans import (
+    gold,
+    gold_sql,
+    market,
+    market_sql,
+    monitoring,
+    monitoring_sql,
+    portfolio,
+    portfolio_sql,
+)
 from foliolake.reports.overlap import similar_accounts
 from tests.builders import day, snapshot, snapshots, values
 from tests.compare import run_sql
 
-HOLDERS = """
-    SELECT ticker, coalesce(week, 'all') AS period, count(*) AS snapshot_rows,
-           count(DISTINCT account_id) AS holders
-    FROM (SELECT *, strftime(date_trunc('week', ingested_date), '%Y-%m-%d') AS week
-          FROM position_snapshots WHERE ticker IS NOT NULL)
-    GROUP BY ticker, ROLLUP (week) ORDER BY ALL"""
-RATIOS = f"""
-    SELECT ingested_date, sector, list(unrealized_profit_loss / total_cost) AS exact
-    FROM {with_sector(DAILY)} WHERE unrealized_profit_loss IS NOT NULL AND total_cost != 0
-    GROUP BY ALL ORDER BY ALL"""
-DURATIONS = f"""
-    SELECT {utc_day("ts")} AS log_date, dataset, phase[:5] AS phase, list(seconds) AS exact
-    FROM (UNPIVOT {CALLS} ON fetch_seconds, write_seconds INTO NAME phase VALUE seconds)
-    GROUP BY ALL ORDER BY ALL"""
-HELD = """
-    SELECT account_id, list(DISTINCT ticker) AS tickers FROM position_snapshots
-    WHERE ticker IS NOT NULL GROUP BY ALL"""
-
 
 @pytest.fixture(params=["messy_dir", "large_dir"])
 def folder(request):
@@ -39,7 +29,7 @@ def folder(request):
 
 
 def test_holders_are_within_five_percent(spark, folder):
-    exact = run_sql(HOLDERS, folder)
+    exact = run_sql(gold_sql.EXACT_HOLDERS, folder)
     found = values(gold.approx_holders(spark, folder), *exact.column_names)
     for (*counted, estimate), row in zip(found, exact.to_pylist(), strict=True):
         *expected, holders = row.values()
@@ -72,45 +62,48 @@ def assert_ranks(report, exact, count, quantiles, tolerance):
 def test_profit_quantiles_are_real_ratios_near_their_ranks(spark, folder):
     report = portfolio.approx_pnl_quantiles(spark, folder)
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    assert_ranks(report, run_sql(RATIOS, folder), "positions", quantiles, tolerance=0.01)
+    exact = run_sql(portfolio_sql.PROFIT_RATIOS, folder)
+    assert_ranks(report, exact, "positions", quantiles, tolerance=0.01)
 
 
 def test_latency_quantiles_are_real_durations_near_their_ranks(spark, folder):
     report = monitoring.approx_latency_quantiles(spark, folder)
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99, "max_seconds": 1}
-    assert_ranks(report, run_sql(DURATIONS, folder), "calls", quantiles, tolerance=0.002)
+    exact = run_sql(monitoring_sql.CALL_DURATIONS, folder)
+    assert_ranks(report, exact, "calls", quantiles, tolerance=0.002)
 
 
-def assert_finds_similar_pairs(report, held):
-    sets = sorted((account, tickers) for account, tickers in held.items() if len(tickers) >= 5)
-    expected = {
-        (a, b, len(x & y), len(x & y) / len(x | y))
-        for (a, x), (b, y) in combinations(sets, 2)
-        if 2 * len(x & y) >= len(x | y)
-    }
+def assert_finds_nearly_all(report, expected):
     found = values(report, *report.columns)
     assert set(found) <= expected
-    assert len(set(found)) == len(found) >= 0.97 * len(expected) > 0
+    assert len(set(found)) == len(found) >= 0.99 * len(expected) > 0
 
 
 def test_similar_portfolios_are_exact_and_nearly_all_found(spark, folder):
-    held = {row["account_id"]: set(row["tickers"]) for row in run_sql(HELD, folder).to_pylist()}
-    assert_finds_similar_pairs(market.similar_portfolios(spark, folder), held)
+    pairs = run_sql(market_sql.ALL_SIMILAR_ACCOUNTS, folder).to_pylist()
+    expected = {tuple(pair.values()) for pair in pairs}
+    assert_finds_nearly_all(market.similar_portfolios(spark, folder), expected)
 
 
 def test_crowds_of_alike_and_identical_portfolios_are_compared_in_full(spark):
     rng = random.Random(5)
     held = {n: {"HOT", *rng.sample("ABCDEFGHIJKL", rng.randint(3, 9))} for n in range(80)}
     held |= dict.fromkeys(range(80, 120), {"HOT", *"ABCDE"})
+    expected = {
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(held.items(), 2)
+        if min(len(x), len(y)) >= 5 and 2 * len(x & y) >= len(x | y)
+    }
     rows = [snapshot(ticker, 1, account_id=n) for n in held for ticker in [*held[n], "HOT", None]]
-    assert_finds_similar_pairs(similar_accounts(snapshots(spark, *rows), per_block=4), held)
+    assert_finds_nearly_all(similar_accounts(snapshots(spark, *rows), per_block=4), expected)
 
 
-def test_the_pairs_that_are_hardest_to_find_are_missed_no_more_often_than_promised(spark):
+def test_the_hardest_pairs_are_missed_only_as_often_as_promised(spark):
     rows = [
         snapshot(f"{letter}{pair}", 1, account_id=2 * pair + side)
         for pair in range(2000)
         for side, letters in enumerate(["ABCDEF", "CDEFGH"])
+        for letter in letters
     ]
     found = similar_accounts(snapshots(spark, *rows), miss_rate=0.05).count()
     assert 1 - found / 2000 == pytest.approx(0.05, abs=0.015)

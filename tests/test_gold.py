@@ -14,7 +14,7 @@ from foliolake.jobs.workflow import refresh
 from foliolake.operators.calendar import calendar_rows, days_of
 from foliolake.operators.facts import position_facts
 from foliolake.reports.gold_quality import audit_days
-from foliolake.sources.lake import ASSET_TABLE, CALENDAR_TABLE, FACT_TABLE
+from foliolake.sources.lake import ASSET_TABLE, CALENDAR_TABLE, FACT_TABLE, Lake
 from tests.builders import (
     at,
     data_files,
@@ -86,6 +86,25 @@ def test_an_unreadable_mapping_changes_nothing(spark, lake):
     assert lake.gold_watermark.read() == day(0)
 
 
+def test_an_asset_dimension_lost_in_mid_overwrite_is_rebuilt_from_the_facts(spark, lake):
+    rows = snapshots(spark, snapshot("SOLD", 1), snapshot("A", 5))
+    load_gold(lake, mapping(spark), day(1), start=day(1), snapshots=rows)
+    for file in data_files(lake.dim_asset.path):
+        file.unlink()
+    load_gold(lake, mapping(spark), day(5), snapshots=rows)
+    assert values(lake.by_name(ASSET_TABLE), "ticker") == ["A", "SOLD"]
+
+
+def test_a_lake_can_be_named_by_a_uri_with_spaces(spark, lake, tmp_path):
+    root = tmp_path / "my lake"
+    land(Lake.at(spark, str(root)), "positions/2024/03/01/a b.json", position_line("A"), "[]")
+    lake = Lake.at(spark, f"file://{root}", database=lake.database)
+    for _ in range(2):
+        refresh(lake, mapping(spark), day(1))
+    assert values(lake.by_name(FACT_TABLE), "ticker") == ["A"]
+    assert values(lake.quarantine.read(), "file_path") == ["positions/2024/03/01/a b.json"]
+
+
 def test_a_run_without_snapshots_changes_nothing(spark, lake):
     yesterday = snapshots(spark, snapshot("A", 1))
     assert not load_gold(lake, mapping(spark), day(2), snapshots=yesterday).found_snapshots

@@ -12,9 +12,10 @@ from foliolake.jobs.dead_letters import replay_dead_letters, restore_dead_letter
 from foliolake.jobs.ingest import BronzeWriteError, import_dead_letters, import_files, ingest
 from foliolake.jobs.silver import load_silver
 from foliolake.operators.payloads import shape_verdicts
-from foliolake.plans import bronze, steps
+from foliolake.plans import bronze, bronze_sql, steps
 from foliolake.sources.bronze import Bronze
 from tests.builders import at, data_files, day, frame, landed_file, position_line, values
+from tests.compare import assert_same_rows, run_sql
 
 SHAPES = {"positions": "list", "account": "object", "dividends": "items", "undeclared": None}
 PREVIEWS = {
@@ -106,11 +107,8 @@ def test_every_record_survives_the_round_trip(request, foreign_spark, tables):
     folder = request.getfixturevalue(tables)
     landed = bronze.ingest(foreign_spark, folder)
     assert parsed_lines(landed) == stamped_records(folder)
-    for row in landed.collect():
-        record = json.loads(row.line)
-        assert "\n" not in row.line
-        assert (row.field_count, row.ingested_date) == (len(record), record["ingested_date"])
-        assert f"{row.ingested_date.replace('-', '/')}/{row.dataset}_" in row.object_key
+    assert not any("\n" in line for line in values(landed, "line"))
+    assert_same_rows(landed.drop("line"), run_sql(bronze_sql.LANDED_RECORD_SUMMARIES, folder))
 
 
 @pytest.mark.parametrize("shape", PREVIEWS)
