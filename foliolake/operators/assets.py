@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.operators.distribution import lookup
@@ -27,10 +27,9 @@ def mapped_assets(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """The entries that ``mapped_assets`` leaves out, as no_ticker or duplicate_ticker."""
-    reason = F.when(F.col("ticker").isNull(), "no_ticker").otherwise("duplicate_ticker")
-    kept = mapped_assets(entries).select("symbol")
-    left_out = entries.join(kept, "symbol", "left_anti")
-    return left_out.withColumn("reason", reason).select(*REJECTED_ENTRY)
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy("symbol"))
+    reason = F.when(F.isnull("ticker"), "no_ticker").when(rank > 1, "duplicate_ticker")
+    return entries.withColumn("reason", reason).where("reason IS NOT NULL").select(*REJECTED_ENTRY)
 
 
 def reconcile(entries: DataFrame, tickers: DataFrame) -> DataFrame:

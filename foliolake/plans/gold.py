@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolake.concurrency import run_together
 from foliolake.days import ONE_DAY, day_span
 from foliolake.jobs import accounts, dimensions, positions
 from foliolake.jobs.gold import load_gold
@@ -13,7 +14,7 @@ from foliolake.operators import facts, sketches, star
 from foliolake.operators.account_windows import GOLD, SILVER, load_progress, rows_per_day
 from foliolake.operators.flatten import flatten, silver_rows
 from foliolake.operators.lines import is_record, position_lines
-from foliolake.plans.staging import history_of, parsed_mapping
+from foliolake.plans.staging import history_of, no_mapping, parsed_mapping
 from foliolake.schemas import FACT
 from foliolake.sources.inputs import Inputs
 from foliolake.sources.lake import Lake
@@ -24,9 +25,13 @@ from foliolake.sources.scratch import cached, materialize
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from all snapshots in one backfill, and return the facts."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    days = history_of(inputs.snapshots)
-    dimensions.import_calendar(lake, inputs.calendar)
-    load_gold(lake, parsed_mapping(inputs), days.end, start=days.start, snapshots=inputs.snapshots)
+    days, mapping, _ = run_together(
+        spark,
+        lambda: history_of(inputs.snapshots),
+        lambda: parsed_mapping(inputs),
+        lambda: dimensions.import_calendar(lake, inputs.calendar),
+    )
+    load_gold(lake, mapping, today=days.end, start=days.start, snapshots=inputs.snapshots)
     return lake.facts.read().select(*FACT)
 
 
@@ -51,7 +56,7 @@ def silver_to_gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's facts as they stand after runs at noon, at 15:00 UTC and at the day's end."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    snapshots, mapping = inputs.snapshots, parsed_mapping(inputs)
+    snapshots, mapping = inputs.snapshots, no_mapping(spark)
     days = history_of(snapshots)
     today = days.end
     load_gold(lake, mapping, today, start=days.start, end=today - ONE_DAY, snapshots=snapshots)
@@ -73,7 +78,7 @@ def account_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     accounts.store_watermarks(lake, inputs.watermarks)
     today = history_of(inputs.snapshots).end
-    accounts.catch_up(lake, inputs.snapshots, parsed_mapping(inputs), today)
+    accounts.catch_up(lake, inputs.snapshots, no_mapping(spark), today)
     return lake.facts.read().select(*FACT, "window_start")
 
 

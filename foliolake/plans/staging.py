@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from foliolake.days import ONE_DAY, DayRange, day_span, utc_today
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import POSITIONS, folder_day
 from foliolake.jobs.ingest import import_files
 from foliolake.operators.lines import dataset_files
-from foliolake.sources.inputs import Inputs
+from foliolake.schemas import DIM_ASSET
+from foliolake.sources.inputs import Inputs, no_rows
 from foliolake.sources.lake import Lake
 from foliolake.sources.mapping import current_mapping
 from foliolake.sources.scratch import materialize
@@ -48,6 +49,11 @@ def parsed_mapping(inputs: Inputs) -> DataFrame:
     return materialize(current_mapping(inputs.mappings))
 
 
+def no_mapping(spark: SparkSession) -> DataFrame:
+    """For loads of which only the facts matter. Every ticker gets a placeholder."""
+    return no_rows(spark, DIM_ASSET)
+
+
 def start_watermarks_before(lake: Lake, day: date) -> None:
     """Make ``day`` the first one that both stages have yet to load."""
     lake.silver_watermark.write(day - ONE_DAY)

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolake.concurrency import run_together
 from foliolake.days import ONE_DAY
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import workflow
 from foliolake.jobs.dimensions import import_calendar
 from foliolake.jobs.gold import load_gold
+from foliolake.jobs.ingest import import_files
 from foliolake.jobs.runs import RunStopped, stop_after
 from foliolake.jobs.silver import import_history
 from foliolake.operators.star import join_dimensions
@@ -30,14 +32,18 @@ from foliolake.sources.lake import ASSET_TABLE, CALENDAR_TABLE, FACT_TABLE, SILV
 
 def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files into the existing silver history, build gold from it, and return the facts."""
-    inputs = Inputs(spark, data_dir)
-    lake = lake_with_positions(inputs)
-    import_history(lake, inputs.snapshots)
-    import_calendar(lake, inputs.calendar)
-    days = history_of(folder_days(inputs).union(inputs.snapshots.select("ingested_date")))
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    days, mapping, *_ = run_together(
+        spark,
+        lambda: history_of(folder_days(inputs).union(inputs.snapshots.select("ingested_date"))),
+        lambda: parsed_mapping(inputs),
+        lambda: import_files(lake, inputs.files, [POSITIONS]),
+        lambda: import_history(lake, inputs.snapshots),
+        lambda: import_calendar(lake, inputs.calendar),
+    )
     start_watermarks_before(lake, days.start)
 
-    workflow.refresh(lake, parsed_mapping(inputs), today=days.end)
+    workflow.refresh(lake, mapping, today=days.end)
     return lake.facts.read().select(*FACT)
 
 
@@ -89,16 +95,13 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     load_gold(lake, mapping, today=days.end)
     lake.register_all()
 
-    day_partition = F.concat(F.lit("ingested_date="), F.col("ingested_date").cast("string"))
-    partitions = {
-        SILVER_TABLE: day_partition,
-        FACT_TABLE: day_partition,
-        ASSET_TABLE: F.lit(""),
-        CALENDAR_TABLE: F.lit(""),
-    }
-    rows = (
-        lake.by_name(name).select(F.lit(name), partition).toDF("table_name", "partition_name")
-        for name, partition in partitions.items()
-    )
-    everything = reduce(DataFrame.unionByName, rows)
-    return everything.groupBy(*everything.columns).agg(F.count("*").alias("row_count"))
+    def row_counts(name: str) -> DataFrame:
+        table = lake.by_name(name)
+        if "ingested_date" in table.columns:
+            counts = table.groupBy(F.expr("'ingested_date=' || ingested_date")).count()
+        else:
+            counts = table.select(F.lit(""), F.count("*"))
+        return counts.select(F.lit(name), "*").toDF("table_name", "partition_name", "row_count")
+
+    names = (SILVER_TABLE, FACT_TABLE, ASSET_TABLE, CALENDAR_TABLE)
+    return reduce(DataFrame.unionByName, map(row_counts, names))

@@ -39,4 +39,4 @@ REGISTERED_ROW_COUNTS = f"""
     SELECT 'fact_positions', 'ingested_date=' || ingested_date, count(DISTINCT (account_id, ticker))
     FROM position_snapshots WHERE ticker IS NOT NULL GROUP BY ALL
     UNION ALL SELECT 'dim_asset', '', count(*) FROM {reconciled_assets("position_snapshots")}
-    UNION ALL SELECT 'dim_date', '', {LAST_DAY} - {FIRST_DAY} + 1"""
+    UNION ALL SELECT 'dim_date', '', coalesce({LAST_DAY} - {FIRST_DAY} + 1, 0)"""

@@ -1,4 +1,4 @@
-"""Every ready-made query against its statement in DuckDB SQL, on ordinary and on messy tables."""
+"""Each ready-made query against its DuckDB SQL, on ordinary, messy and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -125,7 +125,7 @@ EXPECTED = {
 }
 
 # SQL cannot state these. They are checked by round trip, by brute force or on held-out days.
-WITHOUT_SQL = {
+WITHOUT_SQL = [
     bronze.ingest,
     gold.approx_holders,
     monitoring.approx_latency_quantiles,
@@ -140,18 +140,18 @@ WITHOUT_SQL = {
     learning.position_exit_model,
     learning.volatility_forecast,
     learning.snapshot_anomaly_scores,
-}
+]
 
 
 @pytest.fixture(scope="module")
-def folders(small_dir, messy_dir):
-    return {"ordinary": small_dir, "messy": messy_dir}
+def folders(small_dir, messy_dir, empty_dir):
+    return {"ordinary": small_dir, "messy": messy_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, foreign_spark, folders):
     """The results of all selected cases, which overlap because each leaves most cores idle."""
-    sessions = {"ordinary": spark, "messy": foreign_spark}
+    sessions = {"ordinary": spark, "messy": foreign_spark, "empty": spark}
 
     def run(query, tables):
         return query(sessions[tables], folders[tables]).toArrow()
@@ -163,18 +163,16 @@ def results(request, spark, foreign_spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["ordinary", "messy"])
+@pytest.mark.parametrize("tables", ["ordinary", "messy", "empty"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_matches_sql(results, folders, query, tables):
     assert_same_rows(results[query, tables].result(), run_sql(EXPECTED[query], folders[tables]))
 
 
-def test_tables_without_rows_give_results_without_rows(spark, empty_dir):
-    queries = ready_made_queries()
-    with ThreadPoolExecutor(6) as pool:
-        counts = pool.map(lambda query: query(spark, empty_dir).count(), queries.values())
-    assert dict(zip(queries, counts, strict=True)) == dict.fromkeys(queries, 0)
+@pytest.mark.parametrize("query", WITHOUT_SQL, ids=lambda query: query.__name__)
+def test_empty_tables_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
 
 
 def test_no_query_is_left_unchecked():
-    assert set(ready_made_queries().values()) == set(EXPECTED) | WITHOUT_SQL
+    assert set(ready_made_queries().values()) == {*EXPECTED, *WITHOUT_SQL}
