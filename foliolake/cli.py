@@ -82,11 +82,12 @@ def _ingest(args: Arguments) -> ingest.IngestReport:
 
 
 def _import_files(args: Arguments) -> None:
-    """Lay a table of collected files, and its dead letters, out in bronze."""
+    """Lay a table of collected files out in bronze, and quarantine what no load will take."""
     lake = _lake(args)
     files = read_parquet(lake.spark, args.files, schemas.LANDED_FILE)
     ingest.import_files(lake, files, batch=args.batch)
     ingest.import_dead_letters(lake, files, batch=args.batch)
+    silver.quarantine_files(lake, files)
 
 
 def _import_history(args: Arguments) -> None:

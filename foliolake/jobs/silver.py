@@ -25,7 +25,7 @@ from foliolake.sources.scratch import cached, materialize
 
 logger = logging.getLogger(__name__)
 
-_LINE = ("file_id", "line_no")
+_LINE = ("file_id", "account_id", "line_no")
 
 
 @dataclass(frozen=True)

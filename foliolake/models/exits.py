@@ -58,8 +58,8 @@ def _outcomes(held: DataFrame, backtest: Backtest) -> DataFrame:
 def _features(snapshots: DataFrame, held: DataFrame, backtest: Backtest) -> DataFrame:
     """What was known of each position on each anchor."""
     known = held.where(F.col("ingested_date") <= backtest.cutoff)
-    steps = transitions(known, day_timeline(known), "ingested_date", []).where("held_before")
-    steps = backtest.at_each_anchor(steps).where("ingested_date <= anchor")
+    steps = transitions(known, day_timeline(known).hint("merge"), "ingested_date", [])
+    steps = backtest.at_each_anchor(steps.where("held_before")).where("ingested_date <= anchor")
 
     columns = ["quantity", "quantity_in_pies", "total_cost", "unrealized_profit_loss", "created_at"]
     on_anchors = snapshots.where(F.col("ingested_date").isin(backtest.anchors))

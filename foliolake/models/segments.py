@@ -12,8 +12,11 @@ from foliolake.concurrency import run_together
 from foliolake.operators.assets import classify
 from foliolake.operators.daily import closing_positions
 from foliolake.operators.distribution import lookup
+from foliolake.operators.tiles import block_count
 from foliolake.sources.scratch import materialize
 
+_ACCOUNTS_PER_TASK = 20_000
+
 
 def segment_accounts(
     snapshots: DataFrame, mapping: DataFrame, segments: int = 6, restarts: int = 4
@@ -43,7 +46,8 @@ def segment_accounts(
 def _sector_vectors(snapshots: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each account's shares of its latest positive values by sector, as ``features``.
 
-    Rows are placed and ordered by account, and shares rounded, so a seed always draws the same.
+    The data alone decides each row's task and place in it, and shares are rounded, so a seed draws
+    the same accounts on any cluster.
     """
     holdings = closing_positions(snapshots, ["current_value"]).where("current_value > 0")
     by_sector = materialize(
@@ -52,13 +56,15 @@ def _sector_vectors(snapshots: DataFrame, mapping: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("positions"), F.sum("current_value").alias("value"))
     )
     # All sectors come from one mapping document, so their list is smaller than that one row.
-    sectors = by_sector.agg(F.sort_array(F.collect_set("sector"))).first()[0]
+    sectors, accounts = by_sector.agg(
+        F.sort_array(F.collect_set("sector")), F.count_distinct("account_id")
+    ).first()
     shares = F.transform(
         F.lit(sectors).cast("array<string>"),
         lambda name: F.round(F.zeroifnull(F.try_element_at("values", name)) / F.col("total"), 12),
     )
     return (
-        by_sector.repartition(snapshots.sparkSession.sparkContext.defaultParallelism, "account_id")
+        by_sector.repartition(block_count(accounts, _ACCOUNTS_PER_TASK), "account_id")
         .groupBy("account_id")
         .agg(
             F.sum("positions").alias("positions"),

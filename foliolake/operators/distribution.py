@@ -48,12 +48,12 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; leave a larger one unshuffled.
+    """Spread a scan that would leave most cores idle; leave a larger one unshuffled.
 
     JSON compresses so well that one small Parquet split can hold minutes of parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

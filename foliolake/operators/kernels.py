@@ -67,8 +67,11 @@ def strong_links(tile: pd.DataFrame, min_days: int, threshold: float) -> pd.Data
     return pd.DataFrame({"ticker": tickers, "peer": tickers[peer], "links": links})
 
 
-def shared_baskets(tile: pd.DataFrame) -> pd.DataFrame:
-    """For each pair of tickers in a tile, the number of its accounts that hold both."""
+def shared_baskets(tile: pd.DataFrame, min_holders: int) -> pd.DataFrame:
+    """For each pair of tickers in a tile, or in one of its ``shards``, how many accounts hold both.
+
+    The counts of a whole tile are final, so those below ``min_holders`` never leave the task.
+    """
     holdings = tile.explode("tickers", ignore_index=True)
     accounts, account_ids = pd.factorize(holdings["account_id"])
     columns, tickers = pd.factorize(holdings["tickers"])
@@ -77,7 +80,7 @@ def shared_baskets(tile: pd.DataFrame) -> pd.DataFrame:
 
     left, right = _sides(holdings.drop_duplicates("tickers"))
     both = holds[left] @ holds[right].T
-    i, j = _pairs(tile, both > 0)
+    i, j = _pairs(tile, both >= (min_holders if tile["shards"].iat[0] == 1 else 1))
     return pd.DataFrame(
         {"one": tickers[left[i]], "other": tickers[right[j]], "both": both[i, j].astype(np.int64)}
     )

@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 TILE = ("low_block", "high_block")
 _TASKS_PER_CORE = 4
 
+Kernel = Callable[[pd.DataFrame], pd.DataFrame]
+
 
 def block_count(items: int, per_block: int) -> int:
     """How many blocks hold that many items at about ``per_block`` each."""
     return max(1, math.ceil(items / per_block))
 
 
+def tile_count(blocks: int) -> int:
+    """How many tiles that many blocks make, each block against itself included."""
+    return blocks * (blocks + 1) // 2
+
+
 def block_of(key: str, blocks: Column | int) -> Column:
     """The block, from 0, that a key is hashed to."""
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
@@ -36,11 +43,7 @@ def to_tiles(rows: DataFrame, partners: Column) -> DataFrame:
 
 
 def for_each_tile(
-    rows: DataFrame,
-    keys: Sequence[str],
-    tiles: int,
-    kernel: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
+    rows: DataFrame, keys: Sequence[str], tiles: int, kernel: Kernel, schema: str
 ) -> DataFrame:
     """Run ``kernel`` on the rows of each of about ``tiles`` tiles.
 
@@ -49,3 +52,13 @@ def for_each_tile(
     """
     tasks = min(tiles, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(kernel, schema)
+
+
+def over_all_tiles(
+    items: DataFrame, key: str, per_block: int, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run ``kernel`` on tiles in which every two of the materialized ``items`` meet once."""
+    blocks = block_count(items.count(), per_block)
+    blocked = items.withColumn("block", block_of(key, blocks))
+    tiled = to_tiles(blocked, F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return for_each_tile(tiled, TILE, tile_count(blocks), kernel, schema)

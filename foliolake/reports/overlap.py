@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.operators.daily import last_day_snapshots, with_ticker
-from foliolake.operators.distribution import lookup
+from foliolake.operators.distribution import broadcast_if_small, lookup
 from foliolake.operators.kernels import shared_baskets
 from foliolake.operators.similarity import pairs_in_buckets, similar_sets
-from foliolake.operators.tiles import TILE, block_count, block_of, for_each_tile, to_tiles
+from foliolake.operators.tiles import (
+    TILE,
+    block_count,
+    block_of,
+    for_each_tile,
+    tile_count,
+    to_tiles,
+)
 from foliolake.sources.scratch import materialize
 
 
@@ -15,32 +22,33 @@ def tickers_held_together(
     snapshots: DataFrame,
     min_holders: int = 2,
     tickers_per_block: int = 512,
-    accounts_per_shard: int = 20_000,
+    baskets_per_task: int = 20_000,
 ) -> DataFrame:
     """Pairs of tickers in the latest holdings of at least ``min_holders`` accounts, with lift.
 
     The counts are the product of the account-by-ticker matrix with itself, taken in tiles of two
-    ticker blocks and one shard of accounts. A basket is never expanded into its pairs, so a huge
-    one counts in full, and a ticker that everyone holds is spread over all shards.
+    ticker blocks. A basket is never expanded into its pairs, so a huge one counts in full. A tile
+    with too many baskets, as around a ticker that everyone holds, is salted into shards.
     """
     held = materialize(last_day_snapshots(snapshots).select("account_id", "ticker").distinct())
     holders = held.groupBy("ticker").count().where(F.col("count") >= min_holders)
     accounts, tickers = held.agg(F.count_distinct("account_id"), F.count_distinct("ticker")).first()
     blocks = block_count(tickers, tickers_per_block)
-    shards = block_count(accounts, accounts_per_shard)
 
-    parts = (
+    baskets = (
         lookup(held, holders, ["ticker"], "left_semi")
         .groupBy("account_id", block_of("ticker", blocks).alias("block"))
         .agg(F.collect_list("ticker").alias("tickers"))
-        .withColumn("shard", block_of("account_id", shards))
         .withColumn("own_blocks", F.expr("collect_list(block) OVER (PARTITION BY account_id)"))
     )
+    tiled = to_tiles(materialize(baskets), F.col("own_blocks")).drop("own_blocks")
+    shards = tiled.groupBy(*TILE).agg(F.ceil(F.count("*") / baskets_per_task).alias("shards"))
+    salted = lookup(tiled, broadcast_if_small(shards), TILE)
     counts = for_each_tile(
-        to_tiles(parts, F.col("own_blocks")).drop("own_blocks"),
+        salted.withColumn("shard", block_of("account_id", F.col("shards"))),
         [*TILE, "shard"],
-        shards * blocks * (blocks + 1) // 2,
-        shared_baskets,
+        block_count(accounts, baskets_per_task) * tile_count(blocks),
+        lambda tile: shared_baskets(tile, min_holders),
         "one string, other string, both bigint",
     )
     pairs = (

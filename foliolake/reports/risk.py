@@ -1,9 +1,7 @@
 """How tickers move together, and what that puts at stake."""
 
 import math
-from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from foliolake.operators.distribution import lookup
 from foliolake.operators.kernels import correlations, strong_links
 from foliolake.operators.prices import return_series, ticker_returns
 from foliolake.operators.quantiles import exact_quantiles
-from foliolake.operators.tiles import TILE, block_count, block_of, for_each_tile, to_tiles
+from foliolake.operators.tiles import over_all_tiles
 from foliolake.sources.scratch import materialize
 
 MIN_SHARED_DAYS = 20
@@ -29,8 +27,9 @@ def pairwise_correlations(
     It is null if either ticker's returns are all equal on those days.
     """
     series = materialize(return_series(ticker_returns(snapshots), min_days))
-    pairs = _over_all_tiles(
+    pairs = over_all_tiles(
         series,
+        "ticker",
         per_block,
         lambda tile: correlations(tile, min_days),
         "one string, other string, shared_days bigint, correlation double",
@@ -52,8 +51,9 @@ def correlated_groups(
     """Each ticker's group, joined by chains of correlations of at least ``threshold``."""
     series = materialize(return_series(ticker_returns(snapshots), min_days))
     links = materialize(
-        _over_all_tiles(
+        over_all_tiles(
             series,
+            "ticker",
             per_block,
             lambda tile: strong_links(tile, min_days, threshold),
             "ticker string, peer string, links bigint",
@@ -129,12 +129,3 @@ def historical_value_at_risk(snapshots: DataFrame) -> DataFrame:
             F.try_divide(total("loss"), F.lit(tail)).alias("shortfall_95"),
         )
     )
-
-
-def _over_all_tiles(
-    series: DataFrame, per_block: int, kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
-    blocks = block_count(series.count(), per_block)
-    blocked = series.withColumn("block", block_of("ticker", blocks))
-    tiled = to_tiles(blocked, F.sequence(F.lit(0), F.lit(blocks - 1)))
-    return for_each_tile(tiled, TILE, blocks * (blocks + 1) // 2, kernel, schema)

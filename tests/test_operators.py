@@ -93,7 +93,7 @@ def test_components_join_long_chains_hubs_and_cycles(spark):
         (risk.correlated_groups, {"per_block": 2}, market_sql.CORRELATED_GROUPS),
         (
             overlap.tickers_held_together,
-            {"tickers_per_block": 3, "accounts_per_shard": 2},
+            {"tickers_per_block": 3, "baskets_per_task": 4},
             market_sql.TICKERS_HELD_TOGETHER,
         ),
     ],
