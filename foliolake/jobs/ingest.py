@@ -67,14 +67,15 @@ def ingest(
     """Land responses as stamped JSON lines by dataset and UTC day, and set the bad ones aside.
 
     A response lands once: those with a receipt from another batch are skipped. Receipts are
-    written last, so retry a run that was cut short under the same ``batch`` name.
+    written last, so a run that was cut short must be retried under the same ``batch`` name. The
+    default name derives from the response ids, which makes a plain rerun such a retry.
 
     If a dataset's folder refuses the write, its lines go to ``dead-letters/``, the other datasets
     still land, and ``BronzeWriteError`` is raised at the end. Dead letters reach bronze only by a
     replay, never by a retry, so doing both lands nothing twice.
     """
     started = time.monotonic()
-    batch = _batch_name(batch)
+    batch = _batch_name(batch, responses.select("response_id"))
     is_rejected = F.col("verdict") != OK
     checked = encode(check_shapes(route(_unseen(lake, responses, batch), registry)))
 
@@ -109,8 +110,11 @@ def import_files(
     datasets: Sequence[str] = (POSITIONS, ACCOUNT),
     batch: str | None = None,
 ) -> None:
-    """Lay a table of collected files out in bronze's day folders, every line unchanged."""
-    _lay_out(lake, lake.bronze, files, datasets, _batch_name(batch))
+    """Lay a table of collected files out in bronze's day folders, every line unchanged.
+
+    Importing the same files again, or others under the same ``batch`` name, replaces them.
+    """
+    _lay_out(lake, lake.bronze, files, datasets, batch)
 
 
 def import_dead_letters(
@@ -120,12 +124,13 @@ def import_dead_letters(
     batch: str | None = None,
 ) -> None:
     """Lay the dead letters among collected files out under ``dead-letters/``."""
-    _lay_out(lake, lake.bronze.dead_letters, dead_letter_files(files), datasets, _batch_name(batch))
+    _lay_out(lake, lake.bronze.dead_letters, dead_letter_files(files), datasets, batch)
 
 
 def _lay_out(
-    lake: Lake, zone: Bronze, files: DataFrame, datasets: Sequence[str], batch: str
+    lake: Lake, zone: Bronze, files: DataFrame, datasets: Sequence[str], batch: str | None
 ) -> None:
+    batch = _batch_name(batch, files.select("file_id", "account_id", "file_path"))
     for dataset in datasets:
         prefix = lake.positions_prefix if dataset == POSITIONS else f"{dataset}/"
         zone.append(dataset_lines(files, dataset), prefix, _part_name(batch, dataset))
@@ -138,7 +143,7 @@ def _unseen(lake: Lake, responses: DataFrame, batch: str) -> DataFrame:
     once = dated.dropDuplicates(["dataset", "response_id"])
     if not lake.receipts.exists():
         return once
-    receipts, _ = lake.receipts.read_near(dated, "response_id")
+    receipts = lake.receipts.read_within(lake.receipts.extent_of(dated, "response_id"))
     taken = receipts.where(F.col("batch") != batch)
     return once.join(taken, ["dataset", "response_id"], "left_anti")
 
@@ -188,9 +193,11 @@ def _land(bronze: Bronze, lines: DataFrame, prefix: str, batch: str) -> str | No
     return reason
 
 
-def _batch_name(batch: str | None) -> str:
+def _batch_name(batch: str | None, keys: DataFrame) -> str:
+    """The given name, or else a fingerprint of the batch's keys that their order cannot change."""
     if batch is None:
-        return uuid.uuid4().hex
+        checksum = total(F.xxhash64(*keys.columns).cast("decimal(38)"))
+        return keys.agg(F.md5(checksum.cast("string"))).first()[0]
     if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
         raise ValueError(f"A batch name takes only letters, digits, _ and -, not {batch!r}")
     return batch

@@ -121,14 +121,14 @@ def add_files(lake: Lake, files: DataFrame, today: date) -> set[date]:
     Lines that silver or the quarantine already has are skipped, so a repeat adds nothing.
     """
     with cached(flatten(position_lines(files))) as flattened:
-        days, _ = run_together(
+        loaded, _ = run_together(
             lake.spark,
             lambda: lake.silver.insert_missing(_stored_rows(flattened, today), _LINE),
             lambda: lake.quarantine.insert_missing(rejected_lines(flattened), _LINE),
         )
-    if days:
-        lake.register(SILVER_TABLE, days)
-    return days
+    if loaded.partitions:
+        lake.register(SILVER_TABLE, loaded.partitions)
+    return loaded.partitions
 
 
 def import_history(lake: Lake, snapshots: DataFrame) -> None:

@@ -51,11 +51,11 @@ def bronze_to_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     days = history_of(folder_days(inputs))
     today = days.end
 
-    import_files(lake, inputs.files.where(landed_on_time()), [POSITIONS])
+    import_files(lake, inputs.files.where(landed_on_time()), [POSITIONS], batch="on-time")
     silver.load_silver(lake, today, start=days.start)
     lake.silver_watermark.write(today - timedelta(days=3))
 
-    import_files(lake, inputs.files.where(~landed_on_time()), [POSITIONS])
+    import_files(lake, inputs.files.where(~landed_on_time()), [POSITIONS], batch="late")
     silver.load_silver(lake, today, start=today - timedelta(days=5), end=today - timedelta(days=2))
     silver.load_silver(lake, today, start=today)
     silver.load_silver(lake, today, start=today - timedelta(days=1), end=today - timedelta(days=6))
@@ -76,7 +76,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lake = lake_with_positions(inputs)
     days = landed_days(lake)
-    import_dead_letters(lake, inputs.files, [POSITIONS])
+    import_dead_letters(lake, inputs.files, [POSITIONS], batch="collected")
     silver.load_silver(lake, today=days.end, start=days.start)
     return replay_dead_letters(lake, today=days.end)
 

@@ -19,7 +19,7 @@ from foliolake.sources.scratch import materialize
 def lake_with_positions(inputs: Inputs, **options) -> Lake:
     """A scratch lake whose bronze holds all positions files."""
     lake = Lake.scratch(inputs.spark, **options)
-    import_files(lake, inputs.files, [POSITIONS])
+    import_files(lake, inputs.files, [POSITIONS], batch="collected")
     return lake
 
 

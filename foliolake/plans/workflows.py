@@ -37,7 +37,7 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: history_of(folder_days(inputs).union(inputs.snapshots.select("ingested_date"))),
         lambda: parsed_mapping(inputs),
-        lambda: import_files(lake, inputs.files, [POSITIONS]),
+        lambda: import_files(lake, inputs.files, [POSITIONS], batch="collected"),
         lambda: import_history(lake, inputs.snapshots),
         lambda: import_calendar(lake, inputs.calendar),
     )

@@ -24,6 +24,16 @@ PartitionValue = date | int | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Extent:
+    """Where some rows lie: in which partitions, and between which values of a ``key`` column."""
+
+    partitions: set[PartitionValue]
+    key: str
+    low: int | None
+    high: int | None
+
+
 @dataclass(frozen=True)
 class Table:
     """An unpartitioned table whose files are ordered by ``sort_by``."""
@@ -89,22 +99,25 @@ class PartitionedTable(Table):
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*chosen).selectExpr(*self.schema)
 
-    def read_near(self, rows: DataFrame, key: str) -> tuple[DataFrame, set[PartitionValue]]:
-        """The stored rows in the partitions and the ``key`` range of ``rows``; those partitions.
-
-        Ids mostly grow with time, so the statistics of older files rule them out unread.
-        """
+    def extent_of(self, rows: DataFrame, key: str) -> Extent:
+        """The partitions that ``rows`` belong to, and the range of their non-null ``key``."""
         ranges = (
             self._placed(rows)
             .groupBy(self.partition_by)
             .agg(F.min(key).alias("low"), F.max(key).alias("high"))
             .collect()
         )
-        if not ranges:
-            return no_rows(self.spark, self.schema), set()
-        partitions = {row[self.partition_by] for row in ranges}
-        low, high = min(row.low for row in ranges), max(row.high for row in ranges)
-        return self.read(partitions).where(F.col(key).between(low, high)), partitions
+        return Extent(
+            {row[self.partition_by] for row in ranges},
+            key,
+            low=min((row.low for row in ranges), default=None),
+            high=max((row.high for row in ranges), default=None),
+        )
+
+    def read_within(self, extent: Extent) -> DataFrame:
+        """The rows in an extent. If its key grows with time, older files are skipped unread."""
+        in_range = F.col(extent.key).between(extent.low, extent.high)
+        return self.read(extent.partitions).where(in_range)
 
     def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the partitions that have any of ``rows``, and leave the others alone.
@@ -124,16 +137,17 @@ class PartitionedTable(Table):
             if value in emptied:
                 nothing.write.mode("overwrite").parquet(folder)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> set[PartitionValue]:
-        """Append the rows whose non-null ``keys`` the table lacks; return all their partitions.
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
+        """Append the rows whose non-null ``keys`` the table lacks.
 
         Repeating the call adds nothing, even after an append that was committed only in part.
+        Returns the extent of all ``rows``, new or not, by the first key.
         """
         with cached(rows.selectExpr(*self.schema)) as rows:
-            stored, partitions = self.read_near(rows, keys[0])
-            if partitions:
-                self.append(rows.join(stored, list(keys), "left_anti"))
-        return partitions
+            extent = self.extent_of(rows, keys[0])
+            if extent.partitions:
+                self.append(rows.join(self.read_within(extent), list(keys), "left_anti"))
+        return extent
 
     def merge(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace the stored rows that share ``keys`` and a partition with ``changes``.

@@ -62,14 +62,15 @@ def start_error_alarms(lake: Lake, log: DataFrame, runner: Runner) -> StreamingQ
     Calls are kept once each, by day. A batch recounts the periods that it touches from them, so a
     row that is days late, or shipped twice, gives the same alarm as a punctual one.
     """
-    seen = lake.event_table("state/calls", _CALL, "ts")
+    seen = lake.event_table("state/calls", _CALL | {"period": "bigint"}, "ts")
     period = period_number("ts", ALARM_PERIOD).alias("period")
 
     def update(batch: DataFrame, _: int) -> None:
-        days = seen.insert_missing(distinct_calls(batch, "account_id", "ts"), CALL)
+        calls = distinct_calls(batch, "account_id", "ts").select("*", period)
+        extent = seen.insert_missing(calls, ["period", *CALL])
         touched = batch.select("account_id", period).distinct()
         recounted = (
-            lookup(seen.read(days).select("*", period), touched, touched.columns, "left_semi")
+            lookup(seen.read_within(extent), touched, touched.columns, "left_semi")
             .groupBy("account_id", "period")
             .agg(
                 period_start("period", ALARM_PERIOD).alias("window_start"),
@@ -98,7 +99,7 @@ def start_outages(
 
     def update(batch: DataFrame, _: int) -> None:
         failed = failed_calls(batch, "account_id", "ts")
-        buckets = failures.insert_missing(failed, CALL)
+        buckets = failures.insert_missing(failed, CALL).partitions
         if buckets:
             accounts = failed.select("account_id").distinct()
             history = lookup(failures.read(buckets), accounts, ["account_id"], "left_semi")

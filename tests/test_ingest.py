@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from foliolake.jobs.silver import load_silver
 from foliolake.operators.payloads import shape_verdicts
 from foliolake.plans import bronze, bronze_sql, steps
 from foliolake.sources.bronze import Bronze
+from foliolake.sources.tables import PartitionedTable
 from tests.builders import at, data_files, day, frame, landed_file, position_line, values
 from tests.compare import assert_same_rows, run_sql
 
@@ -143,6 +145,17 @@ def test_neither_a_retry_nor_a_later_delivery_lands_twice(lake, responses, regis
     assert values(lake.receipts.read(), "response_id") == [1, 2, 3, 4, 5]
 
 
+def test_a_plain_rerun_repairs_a_crash_before_the_receipts(lake, responses, registry, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(PartitionedTable, "insert_missing", Mock(side_effect=OSError("power cut")))
+        ingest(lake, responses, registry)
+    assert landed_ids(lake.bronze) == [1, 1, 2]
+
+    ingest(lake, responses.repartition(3), registry)
+    assert landed_ids(lake.bronze) == [1, 1, 2]
+    assert lake.receipts.read().count() == 5
+
+
 def test_a_refused_write_is_saved_reported_and_lands_once_in_the_end(lake, responses, registry):
     obstacle = Path(lake.bronze.folder("positions/"))
     obstacle.parent.mkdir(parents=True)

@@ -60,7 +60,8 @@ def test_reading_some_days_lists_no_other_file(table):
 
 def test_insert_missing_adds_each_key_once(table, notes):
     for _ in range(2):
-        assert table.insert_missing(notes((3, "x", 2), (4, "d", 3)), ["id"]) == {day(2), day(3)}
+        extent = table.insert_missing(notes((3, "x", 2), (4, "d", 3)), ["id"])
+        assert values(table.read_within(extent), "text") == ["c", "d"]
     assert values(table.read(), "text") == ["a", "b", "c", "d"]
 
 
@@ -92,7 +93,8 @@ def test_bronze_reads_plain_and_packed_files_of_both_layouts(spark, lake):
     land(lake, "positions/2024/03/01/a.json", "one\r", "", "three")
     land(lake, "positions/ingested_date=2024-03-02/b.json", "plain")
     packed = landed_file(5, "positions/2024/03/02/c.json", 'say "é"\r')
-    import_files(lake, frame(spark, schemas.LANDED_FILE, [packed]))
+    for _ in range(2):
+        import_files(lake, frame(spark, schemas.LANDED_FILE, [packed]))
     for stray in ("2024/02/30/x.json", "2024/03/01/old/x.json", "2024/03/01/_SUCCESS", "x.json"):
         land(lake, f"positions/{stray}", "stray")
     land(lake, "positions/2024/03/09/a.json", "out of range")
