@@ -4,21 +4,19 @@ import argparse
 import inspect
 import json
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 from functools import partial
-from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from foliolake import plans, schemas
+from foliolake import schemas
 from foliolake.days import ONE_DAY, DayRange, utc_today
 from foliolake.functions.paths import POSITIONS
-from foliolake.jobs import accounts, dead_letters, gold, ingest, positions, silver, workflow
+from foliolake.jobs import accounts, dead_letters, gold, ingest, positions, repair, silver, workflow
 from foliolake.operators.account_windows import SILVER, requested_ranges
-from foliolake.reports.gold_quality import audit_days
+from foliolake.plans import ready_made_queries
 from foliolake.session import build_session
 from foliolake.sources.inputs import read_parquet
 from foliolake.sources.lake import Lake
@@ -27,7 +25,6 @@ from foliolake.streaming import alarms, loads, price_alerts, valuation
 from foliolake.streaming.runner import Runner, read_inbox
 
 Arguments = argparse.Namespace
-Query = Callable[[SparkSession, str], DataFrame]
 
 # Each streaming job and the schema of the rows that arrive in its inbox.
 STREAMS = {
@@ -63,17 +60,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.show, truncate=False)
 
 
-def ready_made_queries() -> dict[str, Query]:
-    """Every function of a session and a data folder in ``foliolake.plans``, by name."""
-    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    return {
-        name: function
-        for module in (import_module(info.name) for info in found)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
-
-
 def _ingest(args: Arguments) -> ingest.IngestReport:
     """Land API responses in bronze."""
     lake = _lake(args)
@@ -116,7 +102,7 @@ def _refresh(args: Arguments) -> workflow.WorkflowReport:
 def _replay_dead_letters(args: Arguments) -> DataFrame:
     """Return dead-lettered positions to bronze and reload their silver days."""
     lake = _lake(args)
-    if args.prefix != lake.positions_prefix:
+    if args.prefix not in (None, lake.positions_prefix):
         return dead_letters.restore_dead_letters(lake.bronze, args.prefix)
     return dead_letters.replay_dead_letters(lake, args.today)
 
@@ -154,12 +140,16 @@ def _compact(args: Arguments) -> None:
 
 def _audit(args: Arguments) -> DataFrame:
     """List the days on which gold does not match silver or its dimensions."""
-    lake = _lake(args)
-    tables = (lake.silver, lake.facts, lake.dim_asset, lake.dim_date)
-    days = audit_days(*(table.read() for table in tables))
+    days = repair.audit_gold(_lake(args), DayRange(args.since, args.today))
     return days.where("needs_backfill").orderBy("ingested_date")
 
 
+def _repair(args: Arguments) -> repair.RepairReport:
+    """Backfill the gold days that the audit lists."""
+    lake, window = _lake(args), (args.today, DayRange(args.since, args.today))
+    return repair.repair_gold(lake, _mapping(lake, args), *window, bridge_gaps=not args.consecutive)
+
+
 def _stream(args: Arguments) -> None:
     """Run a streaming job on the files that arrive in an inbox, or in bronze."""
     lake = _lake(args)
@@ -199,8 +189,14 @@ def _list(_: Arguments) -> None:
 
 
 def _lake(args: Arguments) -> Lake:
-    spark = build_session(args.master)
-    lake = Lake.at(spark, args.lake, database=args.database, plain_account_id=args.account_id)
+    lake = Lake.at(
+        build_session(args.master),
+        args.lake,
+        database=args.database,
+        positions_prefix=args.positions_prefix,
+        plain_account_id=args.account_id,
+        account_buckets=args.account_buckets,
+    )
     zones = {"bronze_root": args.bronze, "silver_root": args.silver, "gold_root": args.gold}
     return replace(lake, **{zone: root for zone, root in zones.items() if root})
 
@@ -232,6 +228,13 @@ def _parser() -> argparse.ArgumentParser:
     for zone in ("bronze", "silver", "gold"):
         lake.add_argument(f"--{zone}", help=f"root of {zone}, if not LAKE/{zone}")
     lake.add_argument("--database", default=Lake.database, help="catalog database of the tables")
+    lake.add_argument("--positions-prefix", default=Lake.positions_prefix, help="folder in bronze")
+    lake.add_argument(
+        "--account-buckets",
+        type=int,
+        default=Lake.account_buckets,
+        help="partitions of the tables kept by account; must stay the same for a lake",
+    )
     lake.add_argument("--account-id", type=int, default=0, help="account of plain bronze files")
     lake.add_argument("--today", default=utc_today(), help="default: the current UTC day", **day)
     window = options()
@@ -239,6 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     window.add_argument("--end", help="last day of the backfill; default: today", **day)
     recent = options()
     recent.add_argument("--since", help="first day to read; default: yesterday", **day)
+    history = options()
+    history.add_argument("--since", default=date.min, help="first day to read; default: all", **day)
     mapping = options()
     mapping.add_argument("--mapping", help="the asset mapping's JSON file")
     mapping.add_argument("--ticker-field", default=TICKER_FIELD, help="an entry's ticker field")
@@ -267,14 +272,15 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", _gold, lake, window, mapping, gaps)
     command("refresh", _refresh, lake, window, mapping, gaps)
     replay = command("replay-dead-letters", _replay_dead_letters, lake, table)
-    replay.add_argument("--prefix", default=Lake.positions_prefix, help="of another dataset")
+    replay.add_argument("--prefix", help="restore the dataset in this bronze folder instead")
     backfill = command("backfill-accounts", _backfill_accounts, lake, mapping)
     backfill.add_argument("--requests", required=True)
     command("catch-up", _catch_up, lake, mapping, table)
     command("derive", _derive, lake, recent).add_argument("table", choices=DERIVED_TABLES)
     command("position-versions", _position_versions, lake)
     command("compact", _compact, lake, recent)
-    command("audit", _audit, lake, table)
+    command("audit", _audit, lake, history, table)
+    command("repair", _repair, lake, history, mapping, gaps)
     stream = command("stream", _stream, lake, mapping, registry)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", help="folder of Parquet files; default: plain bronze files")

@@ -1,6 +1,6 @@
 """Ranges of calendar days, the unit in which everything is loaded."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -38,6 +38,14 @@ class DayRange:
         return DayRange(self.start - ONE_DAY, self.end)
 
 
+def unbroken_ranges(days: Iterable[date]) -> list[DayRange]:
+    """The fewest ranges that cover exactly these days, ascending."""
+    days = set(days)
+    starts = sorted(day for day in days if day - ONE_DAY not in days)
+    ends = sorted(day for day in days if day + ONE_DAY not in days)
+    return list(map(DayRange, starts, ends))
+
+
 def utc_today() -> date:
     """The current UTC day."""
     return datetime.now(UTC).date()

@@ -46,7 +46,7 @@ def replay_dead_letters(lake: Lake, today: date) -> DataFrame:
 
     Those include the days that an earlier replay restored and then failed to load. Returns the dead
     letters with ``day_rows``, the silver rows of their account and day afterwards. The watermark
-    never moves, so backfill gold for the restored days.
+    never moves, so follow it with ``repair_gold``.
     """
     letters = restore_dead_letters(lake.bronze, lake.positions_prefix)
     days = lake.bronze.dead_letters.days(lake.positions_prefix)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from foliolake.functions.paths import POSITIONS
 from foliolake.jobs.gold import GoldReport, load_gold
 from foliolake.jobs.ingest import IngestReport, ingest
 from foliolake.jobs.runs import StepListener, ignore_step
@@ -50,6 +51,9 @@ def ingest_and_refresh(
     bridge_gaps: bool = True,
 ) -> WorkflowReport:
     """Carry fresh responses through bronze and silver to the star schema."""
+    route = registry.where(registry.dataset == POSITIONS).first()
+    if route and route.prefix != lake.positions_prefix:
+        raise ValueError(f"Positions land in {route.prefix}, not in {lake.positions_prefix}")
     landed = ingest(lake, responses, registry, batch)
     loaded = refresh(lake, mapping, today, start, end, bridge_gaps=bridge_gaps)
     return WorkflowReport(loaded.silver, loaded.gold, landed)

@@ -3,3 +3,23 @@
 Those that run a job do so in a fresh scratch lake and return what they read back from it. A module
 ``NAME_sql`` beside each states the same results in DuckDB SQL, as an independent check.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """Every function in this package that takes ``spark`` and ``data_dir``, by name."""
+    modules = (import_module(info.name) for info in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -1,13 +1,15 @@
 """The command line, from files on disk to SQL by table name."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from foliolake.cli import main
-from foliolake.plans import monitoring_sql
+from foliolake.days import ONE_DAY
+from foliolake.plans import gold_sql, monitoring_sql
 from tests.builders import day, land, mapping_text, position_line, values
 from tests.compare import assert_same_rows, run_sql
 
@@ -44,7 +46,7 @@ def test_plain_files_become_a_star_schema_that_sql_can_query(lake, run, mapping_
     land(lake, "positions/2024/03/02/late.json", position_line("B"))
     run("silver", "--today", day(2))
     assert str(day(2)) in run("audit")
-    run("gold", *mapping_file, "--today", day(2))
+    run("repair", *mapping_file)
     assert values(lake.facts.read(), "ticker") == ["A", "A", "B"]
 
 
@@ -60,6 +62,39 @@ def test_a_stream_and_its_upkeep_run_on_plain_files(lake, run, tmp_path):
     assert values(lake.current_positions.read(), "ticker") == ["b"]
 
 
+def test_collected_files_are_imported_with_their_dead_letters_and_strays(lake, run, messy_dir):
+    run("import-files", "--files", f"{messy_dir}/bronze_files.parquet")
+    assert "no_folder_day" in values(lake.quarantine.read(), "reason")
+    for prefix in ("account/", "positions/"):
+        assert not lake.silver.exists()
+        assert "restored" in run("replay-dead-letters", "--prefix", prefix, "--show", 100)
+    assert lake.silver.exists()
+
+
+def test_accounts_are_backfilled_and_caught_up_from_history(lake, run, mapping_file, small_dir):
+    run("import-history", "--snapshots", f"{small_dir}/position_snapshots.parquet")
+    run("backfill-accounts", *mapping_file, "--requests", f"{small_dir}/backfill_requests.parquet")
+    requested = run_sql(gold_sql.REQUESTED_FACTS, small_dir)
+    assert_same_rows(lake.facts.read().select(*requested.column_names), requested)
+
+    today = max(lake.silver.partitions())
+    run("catch-up", *mapping_file, "--today", today)
+    assert set(values(lake.account_watermarks.read(), "last_processed_date")) == {today - ONE_DAY}
+
+    run("position-versions")
+    assert_same_rows(lake.position_versions.read(), run_sql(gold_sql.POSITION_VERSIONS, small_dir))
+
+
+def test_a_stream_lands_the_responses_in_its_inbox(lake, run, small_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{small_dir}/api_responses.parquet", inbox)
+    registry = "--registry", f"{small_dir}/endpoint_registry.parquet"
+    run("stream", "ingest", *registry, "--inbox", inbox, "--checkpoint", tmp_path / "checkpoint")
+    delivered = pq.read_table(inbox)["response_id"].unique().to_pylist()
+    assert values(lake.receipts.read(), "response_id") == sorted(delivered)
+
+
 def test_ingest_prints_its_counts(lake, run, small_dir):
     responses = "--responses", f"{small_dir}/api_responses.parquet"
     registry = "--registry", f"{small_dir}/endpoint_registry.parquet"

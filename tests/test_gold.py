@@ -9,7 +9,9 @@ from foliolake.days import DayRange
 from foliolake.jobs import accounts, dimensions
 from foliolake.jobs.gold import load_gold
 from foliolake.jobs.positions import upsert_current_positions
+from foliolake.jobs.repair import repair_gold
 from foliolake.jobs.runs import RunStopped, stop_after
+from foliolake.jobs.silver import load_silver
 from foliolake.jobs.workflow import refresh
 from foliolake.operators.calendar import calendar_rows, days_of
 from foliolake.operators.facts import position_facts
@@ -228,3 +230,20 @@ def test_the_audit_names_each_way_in_which_gold_can_be_wrong(spark):
         (day(4), 0, 0, 1, 0, True),
         (day(5), 0, 0, 0, 1, True),
     ]
+
+
+def test_a_repair_reloads_the_stale_days_and_the_day_after_each(spark, lake):
+    for n in range(1, 6):
+        land(lake, f"positions/2024/03/0{n}/a.json", position_line("A", n * 10, at(n, 8)))
+    refresh(lake, mapping(spark), day(5), start=day(1))
+    before = data_files(lake.facts.path)
+    for n in (2, 5):
+        land(lake, f"positions/2024/03/0{n}/late.json", position_line("A", n * 10 + 1, at(n, 16)))
+    load_silver(lake, day(5), start=day(1))
+
+    assert repair_gold(lake, mapping(spark), day(5)).stale_days == [day(2), day(5)]
+    facts = values(lake.facts.read(), "close_price", "price_change")
+    assert facts == [(10, None), (21, 11), (30, 9), (40, 10), (51, 11)]
+    untouched = {file.parent.name for file in before & data_files(lake.facts.path)}
+    assert untouched == {f"ingested_date={day(1)}", f"ingested_date={day(4)}"}
+    assert repair_gold(lake, mapping(spark), day(5)).backfills == []

@@ -1,6 +1,7 @@
 """Ingestion and dead letters. All payloads, corrupt ones too, are made up for the tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -12,11 +13,12 @@ from foliolake import schemas
 from foliolake.jobs.dead_letters import replay_dead_letters, restore_dead_letters
 from foliolake.jobs.ingest import BronzeWriteError, import_dead_letters, import_files, ingest
 from foliolake.jobs.silver import load_silver
+from foliolake.jobs.workflow import ingest_and_refresh
 from foliolake.operators.payloads import shape_verdicts
 from foliolake.plans import bronze, bronze_sql, steps
 from foliolake.sources.bronze import Bronze
 from foliolake.sources.tables import PartitionedTable
-from tests.builders import at, data_files, day, frame, landed_file, position_line, values
+from tests.builders import at, data_files, day, frame, landed_file, mapping, position_line, values
 from tests.compare import assert_same_rows, run_sql
 
 SHAPES = {"positions": "list", "account": "object", "dividends": "items", "undeclared": None}
@@ -156,6 +158,12 @@ def test_a_plain_rerun_repairs_a_crash_before_the_receipts(lake, responses, regi
     assert lake.receipts.read().count() == 5
 
 
+def test_a_workflow_refuses_to_land_positions_where_silver_does_not_look(lake, responses, registry):
+    lake = replace(lake, positions_prefix="elsewhere/")
+    with pytest.raises(ValueError, match="elsewhere/"):
+        ingest_and_refresh(lake, responses, registry, mapping(lake.spark), day(2))
+
+
 def test_a_refused_write_is_saved_reported_and_lands_once_in_the_end(lake, responses, registry):
     obstacle = Path(lake.bronze.folder("positions/"))
     obstacle.parent.mkdir(parents=True)

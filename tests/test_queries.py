@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from foliolake.cli import ready_made_queries
 from foliolake.plans import (
     bronze,
     bronze_sql,
@@ -19,6 +18,7 @@ from foliolake.plans import (
     monitoring_sql,
     portfolio,
     portfolio_sql,
+    ready_made_queries,
     silver,
     silver_sql,
     steps,
