@@ -94,9 +94,9 @@ def _deviation(signal: str) -> Column:
 
 def _signals(snapshots: DataFrame, log: DataFrame) -> DataFrame:
     """One row per snapshot with a column per signal, null where it cannot be measured."""
-    states = with_neighbours(materialize(_states(snapshots)), ["account_id"], _TIME, "now")
+    states = with_neighbours(_states(snapshots), ["account_id"], _TIME, "now")
     states = states.selectExpr("account_id", _TIME, "now", "previous AS before")
-    events = materialize(states.unionByName(_fetches(log), allowMissingColumns=True))
+    events = states.unionByName(_fetches(log), allowMissingColumns=True)
     is_its_call = seconds_between("previous.ts", _TIME) <= _LONGEST_CALL
     return (
         with_neighbours(events, ["account_id"], _TIME, "call")

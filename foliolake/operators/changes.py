@@ -1,14 +1,11 @@
 """Change logs recovered from repeated full snapshots."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.operators.daily import POSITION, with_ticker
 from foliolake.operators.timeline import with_neighbours
 from foliolake.operators.transitions import snapshot_timeline, transitions
-from foliolake.sources.scratch import materialize
 
 _TIME = "ingested_timestamp"
 
@@ -33,7 +30,7 @@ def position_versions(snapshots: DataFrame) -> DataFrame:
         F.col("avg_price_paid_after").alias("avg_price_paid"),
         F.struct(_TIME, "remaining").alias("change"),
     )
-    ordered = with_neighbours(materialize(changes), POSITION, _TIME, "change", timedelta(days=7))
+    ordered = with_neighbours(changes, POSITION, _TIME, "change")
     return ordered.where("held_after").select(
         *POSITION,
         F.col(_TIME).alias("valid_from"),

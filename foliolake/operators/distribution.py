@@ -19,19 +19,26 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` of them per key without sending a hot key to one task.
 
-    Nothing is broadcast by force. Spark broadcasts the summary if it is small, and otherwise
-    splits oversized partitions of ``rows`` over several tasks. It skips that split for a plain
-    join in two common cases, which this one avoids:
-
-    * The summary comes straight from an aggregate on ``keys``. Rebalancing gives it a shuffle of
-      its own, which Spark can replicate.
-    * The next step groups by ``keys`` and counts on the join's partitioning. A null-safe join
-      partitions by other expressions, so that step aggregates map-side and shuffles for itself.
+    Spark broadcasts the summary if it is small, and otherwise splits oversized partitions of
+    ``rows`` over several tasks. A plain join goes wrong in three common cases, which this avoids:
+
+    * The summary comes straight from an aggregate on ``keys``, and then nothing is split.
+      Rebalancing gives it a shuffle of its own, which Spark can replicate.
+    * The next step groups by ``keys`` and counts on the join's partitioning, with the same effect.
+      A null-safe join partitions by other expressions, so that step shuffles for itself.
+    * Spark takes the summary to be as large as its input, and broadcasts ``rows`` instead. It
+      cannot do so in a left join, so an inner one is written as a left one with a filter.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
     summary = summary.withColumnsRenamed(renamed).hint("rebalance")
-    return rows.join(summary, same_key, how).drop(*renamed.values())
+    if how == "inner":
+        joined = rows.join(summary.withColumn("_found", F.lit(True)), same_key, "left")
+        # A filter on the summary's columns alone would be optimized back into an inner join.
+        joined = joined.where(same_key.eqNullSafe(F.col("_found")))
+    else:
+        joined = rows.join(summary, same_key, how)
+    return joined.drop("_found", *renamed.values())
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:

@@ -1,25 +1,27 @@
-"""Neighbours in time for series that may be too long for one task.
+"""Neighbours in time, for series of which some may be too long for one task.
 
-A plain window sends a key's whole series through one task. Here the series is cut into spans of
-time that are ordered in parallel, and only one summary row per span crosses the cuts.
+A plain window sends a key's whole series through one task, which is right for nearly all keys. The
+long series are cut at quantiles of their times instead, so even a burst is spread evenly. Their
+pieces are ordered in parallel, and only one summary row per piece crosses the cuts.
 """
 
+import math
 from collections.abc import Sequence
-from datetime import timedelta
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.functions.dates import period_number
+from foliolake.functions.aggregates import total
+from foliolake.operators.distribution import broadcast_if_small, lookup
+from foliolake.sources.scratch import materialize
 
+ROWS_PER_PIECE = 50_000
+# Beyond this many pieces they grow instead, since the sketch that finds the cuts grows with them.
+_MOST_PIECES = 10_000
 
-def with_neighbours(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    span: timedelta = timedelta(days=1),
-) -> DataFrame:
+
+def with_neighbours(events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Add the ``previous`` and ``following`` non-null ``value`` of each event's series.
 
     ``value`` must sort as ``time`` does: it is that column, or a struct that starts with it. Events
@@ -27,34 +29,61 @@ def with_neighbours(
     this an as-of join in both directions. ``remaining`` counts the non-null values from the event
     through the end of its series.
     """
-    piece = [*keys, "_span"]
-    events = events.withColumn("_span", period_number(time, span))
+    events = materialize(events)
+    long_series = events.groupBy(*keys).count().where(F.col("count") > ROWS_PER_PIECE)
+    long_rows = long_series.agg(total("count")).first()[0]
+    if not long_rows:
+        return _within(events, keys, time, value)
+
+    long_series = broadcast_if_small(long_series.select(*keys))
+    short = lookup(events, long_series, keys, "left_anti")
+    long = lookup(events, long_series, keys, "left_semi")
+    pieces = _cut(long, time, min(math.ceil(long_rows / ROWS_PER_PIECE), _MOST_PIECES))
+    return _within(short, keys, time, value).unionByName(_across(pieces, keys, time, value))
+
+
+def _within(events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(time), F.isnotnull(value))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.select(
+        "*",
+        _nearest("lead", value).over(newest_first).alias("previous"),
+        _nearest("lag", value).over(newest_first).alias("following"),
+        F.count(value).over(so_far).alias("remaining"),
+    )
+
+
+def _cut(events: DataFrame, time: str, pieces: int) -> DataFrame:
+    """Add ``_piece``, which rises with time and takes about as many events at every value."""
+    events = events.withColumn("_micros", F.unix_micros(time).cast("double"))
+    cutter = QuantileDiscretizer(
+        numBuckets=pieces, inputCol="_micros", outputCol="_piece", relativeError=0.25 / pieces
+    )
+    return cutter.fit(events).transform(events).drop("_micros")
 
-    def nearest(function: str, column: str) -> Column:
-        return F.expr(f"{function}({column}) IGNORE NULLS")
 
-    spans = Window.partitionBy(*keys).orderBy("_span")
-    whole = spans.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _across(events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Neighbours within each piece, completed by what the other pieces of its series hold."""
+    piece = [*keys, "_piece"]
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_piece"))
     beyond = (
         events.groupBy(*piece)
         .agg(F.min(value).alias("first"), F.max(value).alias("last"), F.count(value).alias("size"))
         .select(
             *piece,
-            nearest("lag", "last").over(spans).alias("_before"),
-            nearest("lead", "first").over(spans).alias("_after"),
-            (F.sum("size").over(whole) - F.sum("size").over(spans) + F.col("size")).alias("_left"),
+            _nearest("lead", "last").over(newest_first).alias("_before"),
+            _nearest("lag", "first").over(newest_first).alias("_after"),
+            (F.sum("size").over(newest_first) - F.col("size")).alias("_later"),
         )
     )
-    inside = Window.partitionBy(*piece).orderBy(time, F.col(value).isNull())
-    passed = F.count(value).over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    # A merge join costs nothing extra, since the window needs the same shuffle.
     return (
-        events.join(beyond.hint("merge"), piece)
-        .select(
-            "*",
-            F.coalesce(nearest("lag", value).over(inside), "_before").alias("previous"),
-            F.coalesce(nearest("lead", value).over(inside), "_after").alias("following"),
-            (F.col("_left") - passed).alias("remaining"),
-        )
-        .drop("_span", "_before", "_after", "_left")
+        lookup(_within(events, piece, time, value), broadcast_if_small(beyond), piece)
+        .withColumn("previous", F.coalesce("previous", "_before"))
+        .withColumn("following", F.coalesce("following", "_after"))
+        .withColumn("remaining", F.col("remaining") + F.col("_later"))
+        .drop("_piece", "_before", "_after", "_later")
     )
+
+
+def _nearest(function: str, column: str) -> Column:
+    return F.expr(f"{function}({column}) IGNORE NULLS")

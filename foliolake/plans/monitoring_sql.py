@@ -78,14 +78,16 @@ LATE_FILE_RANGES = f"""
     GROUP BY account_id, run"""
 
 FAILURE_STALENESS = f"""
-    WITH times AS (SELECT DISTINCT account_id, ingested_timestamp AS taken FROM position_snapshots)
-    SELECT run_id, dataset, account_id, ts AS failed_at,
-           max(taken) FILTER (taken <= ts) AS last_snapshot_at,
-           min(taken) FILTER (taken > ts) AS next_snapshot_at,
-           (epoch_us(ts) - epoch_us(last_snapshot_at)) / 1e6 AS stale_seconds,
-           (epoch_us(next_snapshot_at) - epoch_us(ts)) / 1e6 AS recovery_seconds
-    FROM {CALLS} LEFT JOIN times USING (account_id)
-    WHERE errors > 0 GROUP BY run_id, dataset, account_id, ts"""
+    WITH times AS (
+        SELECT DISTINCT account_id, ingested_timestamp AS taken_at FROM position_snapshots
+        WHERE ingested_timestamp IS NOT NULL)
+    SELECT run_id, dataset, c.account_id, ts AS failed_at, b.taken_at AS last_snapshot_at,
+           a.taken_at AS next_snapshot_at,
+           (epoch_us(ts) - epoch_us(b.taken_at)) / 1e6 AS stale_seconds,
+           (epoch_us(a.taken_at) - epoch_us(ts)) / 1e6 AS recovery_seconds
+    FROM (SELECT * FROM {CALLS} WHERE errors > 0) c
+    ASOF LEFT JOIN times b ON b.account_id = c.account_id AND ts >= b.taken_at
+    ASOF LEFT JOIN times a ON a.account_id = c.account_id AND ts < a.taken_at"""
 
 # All the values from which the approximate quantiles are drawn.
 CALL_DURATIONS = f"""

@@ -150,7 +150,7 @@ def missed_snapshots(
         )
     )
     return (
-        due.join(attempts, ["account_id", "due_at"], "left")
+        due.join(attempts.hint("merge"), ["account_id", "due_at"], "left")
         .fillna({"calls": 0, "is_met": False})
         .where("NOT is_met")
         .withColumn("reason", F.when(F.col("calls") == 0, "not_run").otherwise("failed"))
@@ -255,7 +255,8 @@ def _with_run_start(periods: DataFrame, length: timedelta) -> DataFrame:
     next_start = period_start(period_number("start", length) + 1, length)
     successors = periods.select(next_start.alias("start"), F.lit(True).alias("continues"))
     marked = periods.join(successors, "start", "left")
-    marked = marked.withColumn("opens_at", F.when(F.col("continues").isNull(), F.col("start")))
-    return with_neighbours(marked, [], "start", "opens_at").select(
+    opens_at = F.when(F.col("continues").isNull(), F.col("start"))
+    marked = marked.withColumns({"opens_at": opens_at, "series": F.lit("all")})
+    return with_neighbours(marked, ["series"], "start", "opens_at").select(
         *periods.columns, F.coalesce("opens_at", "previous").alias("started_at")
     )

@@ -89,7 +89,7 @@ def similar_accounts(
 
     alike = similar_sets(sets, threshold, min_tickers, miss_rate, per_block)
     for side, account in (("a", "one"), ("b", "other")):
-        alike = lookup(alike.hint("rebalance"), owners.toDF(side, account), [side])
+        alike = alike.join(owners.toDF(side, account), side)
 
     twins = pairs_in_buckets(owners.toDF("bucket", "id"), F.lit(True), per_block)
     whole = portfolios.selectExpr("account_id AS one", "size(items) AS shared", "1D AS similarity")

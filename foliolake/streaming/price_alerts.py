@@ -6,7 +6,7 @@ move names both of its ends, so the days from the late row's own on hold all tha
 long the gap before it. The work of a batch thus grows with its lateness and not with the history.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from foliolake.operators.daily import POSITION
 from foliolake.operators.distribution import lookup
 from foliolake.operators.timeline import with_neighbours
 from foliolake.sources.lake import Lake
-from foliolake.sources.scratch import cached, materialize
+from foliolake.sources.scratch import cached
 from foliolake.sources.tables import PartitionedTable
 from foliolake.streaming.runner import Runner
 
@@ -76,18 +76,18 @@ def update_price_alerts(lake: Lake, batch: DataFrame, threshold: float = ALERT_T
         return
 
     known = latest.read(buckets)
-    observations = materialize(_observations(arrived, _with_history(known, journal, arrived)))
+    observations = _observations(arrived, _with_history(known, journal, arrived))
     is_alert = (F.col("previous_price") > 0) & (F.abs("move_pct") > threshold + _ROUNDING_MARGIN)
-    with cached(_changed_moves(observations)) as moves:
+    with cached(_moves(observations)) as moves:
+        changed = moves.where("is_changed")
         # A known observation that no longer alerts may have an alert to withdraw; a new one cannot.
-        changes = moves.where(is_alert | F.col("was_known"))
+        verdicts = changed.where(is_alert | F.col("was_known"))
         run_together(
             lake.spark,
-            lambda: alert_table(lake).merge(changes, [*POSITION, "seen_at"], keep=is_alert),
-            lambda: journal.append(moves),
+            lambda: alert_table(lake).merge(verdicts, [*POSITION, "seen_at"], keep=is_alert),
+            lambda: journal.append(changed),
         )
-    newest = observations.groupBy(*POSITION).agg(F.max("now").alias("now"))
-    latest.overwrite(newest.select(*POSITION, "now.*"))
+        latest.overwrite(moves.where("is_latest"))
 
 
 def _with_history(known: DataFrame, journal: PartitionedTable, arrived: DataFrame) -> DataFrame:
@@ -116,18 +116,16 @@ def _observations(arrived: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _changed_moves(observations: DataFrame) -> DataFrame:
-    """The move into each observation that is new or that directly follows a new one."""
-    return (
-        with_neighbours(observations, POSITION, "seen_at", "now", timedelta(days=7))
-        .where("now.is_new OR previous.is_new")
-        .select(
-            *POSITION,
-            "seen_at",
-            F.col("previous.seen_at").alias("previous_at"),
-            "now.price",
-            F.col("previous.price").alias("previous_price"),
-            F.expr("try_divide(now.price - previous.price, previous.price) AS move_pct"),
-            "was_known",
-        )
+def _moves(observations: DataFrame) -> DataFrame:
+    """The move into each observation. It is changed if either of its ends is new."""
+    return with_neighbours(observations, POSITION, "seen_at", "now").selectExpr(
+        *POSITION,
+        "seen_at",
+        "now.price",
+        "previous.seen_at AS previous_at",
+        "previous.price AS previous_price",
+        "try_divide(now.price - previous.price, previous.price) AS move_pct",
+        "was_known",
+        "now.is_new OR previous.is_new AS is_changed",
+        "following IS NULL AS is_latest",
     )

@@ -1,18 +1,17 @@
 """The distributed algorithms against brute force, with limits so small that every path is taken."""
 
 import random
-from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from foliolake.concurrency import run_together
+from foliolake.operators import timeline
 from foliolake.operators.components import with_component
 from foliolake.operators.quantiles import exact_quantiles
 from foliolake.operators.smoothing import with_exponential_average
-from foliolake.operators.timeline import with_neighbours
-from foliolake.plans import market_sql
+from foliolake.plans import gold, gold_sql, market_sql, monitoring, monitoring_sql
 from foliolake.reports import overlap, risk
 from foliolake.sources.inputs import Inputs
 from tests.builders import at, frame, values
@@ -41,7 +40,9 @@ def test_quantiles_stay_exact_when_groups_are_narrowed_by_a_coarse_sketch(spark)
         assert quantiles == pytest.approx(expected, rel=1e-12)
 
 
-def test_neighbours_are_found_across_spans_and_long_silences(spark):
+@pytest.mark.parametrize("rows_per_piece", [7, 120, 1000], ids=["all cut", "some cut", "none cut"])
+def test_neighbours_are_found_across_cuts_and_long_silences(spark, monkeypatch, rows_per_piece):
+    monkeypatch.setattr(timeline, "ROWS_PER_PIECE", rows_per_piece)
     rng = random.Random(2)
     marks = {key: sorted(rng.sample(range(300), 25)) for key in (1, 2)} | {3: []}
     events = [(key, hour, hour) for key, hours in marks.items() for hour in hours]
@@ -58,11 +59,25 @@ def test_neighbours_are_found_across_spans_and_long_silences(spark):
 
     schema = {"id": "int", "key": "int", "time": "timestamp", "mark": "timestamp"}
     rows = [(n, key, time(hour), time(mark)) for n, (key, hour, mark) in enumerate(events)]
-    found = with_neighbours(frame(spark, schema, rows), ["key"], "time", "mark", timedelta(hours=9))
+    found = timeline.with_neighbours(frame(spark, schema, rows), ["key"], "time", "mark")
     expected = [(n, *neighbours(*event)) for n, event in enumerate(events)]
     assert values(found, "id", "previous", "following", "remaining") == expected
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (gold.position_versions, gold_sql.POSITION_VERSIONS),
+        (monitoring.alarm_episodes, monitoring_sql.INCIDENTS),
+        (monitoring.staleness_at_failure, monitoring_sql.FAILURE_STALENESS),
+    ],
+    ids=["versions", "incidents", "staleness"],
+)
+def test_results_do_not_depend_on_where_series_are_cut(spark, messy_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(timeline, "ROWS_PER_PIECE", 20)
+    assert_same_rows(query(spark, messy_dir), run_sql(sql, messy_dir))
+
+
 @pytest.mark.parametrize("weight", [0.1, 0.9])
 def test_the_exponential_average_holds_over_a_series_that_would_overflow(spark, weight):
     prices = np.random.default_rng(3).lognormal(size=8000).tolist()

@@ -89,6 +89,14 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(spark, plan_of):
     assert "skew=true" in plan_of(above)
 
 
+def test_a_lookup_never_broadcasts_the_rows(spark, plan_of):
+    rows = spark.range(6).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("key"))
+    summary = rows.where("key = 1").distinct().withColumn("wide", F.lit("text"))
+    found = lookup(rows, summary, ["key"])
+    assert "BuildLeft" not in plan_of(found)
+    assert found.collect() == [(1, "text")] * 2
+
+
 @pytest.mark.parametrize(
     ("keys", "width", "join"),
     [(10, 1, "BroadcastHashJoin"), (1000, 1, "SortMergeJoin"), (10, 5000, "SortMergeJoin")],
