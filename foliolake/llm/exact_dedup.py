@@ -38,6 +38,8 @@ _STATE_STORE = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # All stores of an executor share one cache, however many partitions it serves.
     "rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition's store reserves megabytes of disk before it holds anything.
+    "rocksdb.allowFAllocate": "false",
     "rocksdb.trackTotalNumberOfRows": "false",
 }
 
