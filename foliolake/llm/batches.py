@@ -31,20 +31,23 @@ def annotate(
     columns through Python, so select the needed ones first. A value is never cut: one that is
     larger than ``slice_bytes`` just makes its slice larger.
     """
-    replaced = {name.lower() for name in added} | (set() if keep_input else {column.lower()})
-    passed = [i for i, name in enumerate(rows.columns) if name.lower() not in replaced]
+    given = [name.lower() for name in rows.columns]
+    source = given.index(column.lower())
+    replaced = {name.lower() for name in added} | (set() if keep_input else {given[source]})
+    passed = [i for i, name in enumerate(given) if name not in replaced]
     results = StructType.fromDDL(ddl(added))
     schema = StructType([*(rows.schema[i] for i in passed), *results])
     names, types = schema.names, to_arrow_schema(results).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, column, slice_bytes):
-                values = zip(compute(part[column]), types, strict=True)
+            for part in _slices(batch, source, slice_bytes):
+                values = zip(compute(part[source]), types, strict=True)
                 columns = [*(part[i] for i in passed), *(_typed(*each) for each in values)]
                 yield pa.record_batch(columns, names=names)
 
-    return rows.mapInArrow(run, schema)
+    # Columns go in by position, since Spark would take a dot in a name for a nested field.
+    return rows.toDF(*(f"_{i}" for i in range(len(given)))).mapInArrow(run, schema)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +85,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def _slices(batch: pa.RecordBatch, column: str, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: int, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     rows = batch.num_rows
     if rows > SLICE_ROWS or rows > 1 and batch[column].nbytes > slice_bytes:
         yield from _slices(batch[: rows // 2], column, slice_bytes)

@@ -3,7 +3,7 @@
 from bisect import bisect
 from dataclasses import dataclass
 
-from foliolake.llm.html_blocks import Block, Element, Page
+from foliolake.llm.html_blocks import Block, Page
 
 # Words in tags, classes, ids and roles that commonly tell what an element is for. Grouping them
 # lets a model carry what it learned about one name over to the others.

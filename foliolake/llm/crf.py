@@ -40,7 +40,7 @@ class ChainModel:
         state, path = best_1 + leave > best_0 + stay_0, []
         for pointers in reversed(backpointers):
             path.append(state)
-            state = pointers[state]
+            state = pointers[int(state)]
         return path[::-1]
 
 
