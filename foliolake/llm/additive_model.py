@@ -8,7 +8,7 @@ is the sum of one entry per table, and each entry says what a feature did to it.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -108,20 +108,30 @@ def _sums(cells: np.ndarray, shape: Term, labels: np.ndarray, predicted: np.ndar
     return np.array([np.bincount(cells, each, np.prod(shape)).reshape(shape) for each in weights])
 
 
-def _tree(sums: np.ndarray, depth: int = 2) -> np.ndarray:
-    """The Newton step of each cell's leaf, in the greedy tree over a table's sums."""
-    total = sums.reshape(2, -1).sum(axis=1, keepdims=True)
-    best, split = _gain(total)[0], None
-    for axis in range(1, sums.ndim if depth else 0):
-        left = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1).sum(2).cumsum(1)[:, :-1]
-        gains = _gain(left) + _gain(total - left)
-        if gains.max(initial=0) > best:
-            best, split = gains.max(), (axis, gains.argmax() + 1)
-    if split is None:
-        return np.full(sums.shape[1:], total[0, 0] / (total[1, 0] + _RIDGE))
-    axis, cut = split
-    sides = np.split(sums, [cut], axis)
-    return np.concatenate([_tree(side, depth - 1) for side in sides], axis - 1)
+def _tree(sums: np.ndarray) -> np.ndarray:
+    """The Newton step of each cell's leaf, in the best tree of four leaves over a table's sums."""
+    leaves = _intervals(sums, 0, sums.shape[1], 2) if sums.ndim == 2 else _quadrants(sums)
+    steps = np.zeros(sums.shape[1:])
+    for leaf in leaves:
+        steps[leaf] = sums[0][leaf].sum() / (sums[1][leaf].sum() + _RIDGE)
+    return steps
+
+
+def _intervals(sums: np.ndarray, start: int, end: int, depth: int) -> list[slice]:
+    if not depth or end - start < 2:
+        return [slice(start, end)]
+    left = sums[:, start:end].cumsum(axis=1)
+    cut = start + 1 + (_gain(left) + _gain(left[:, -1:] - left)).argmax()
+    return _intervals(sums, start, cut, depth - 1) + _intervals(sums, cut, end, depth - 1)
+
+
+def _quadrants(sums: np.ndarray) -> list[tuple[slice, ...]]:
+    """Both cuts are chosen together, since in a pure interaction neither gains anything alone."""
+    corner = sums.cumsum(axis=1).cumsum(axis=2)
+    top, left, whole = corner[:, :, -1:], corner[:, -1:], corner[:, -1:, -1:]
+    gains = sum(map(_gain, (corner, top - corner, left - corner, whole - top - left + corner)))
+    cuts = np.unravel_index(gains.argmax(), gains.shape)
+    return list(product(*((slice(cut + 1), slice(cut + 1, None)) for cut in cuts)))
 
 
 def _gain(sums: np.ndarray) -> np.ndarray:
