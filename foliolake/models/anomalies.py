@@ -4,13 +4,16 @@ A snapshot is described by a few signals: how its size, value and cost changed s
 how many of its rows have holes, and how the call that fetched it went. An account's usual level and
 spread of each signal are learned from its earlier snapshots and blended with those of all accounts,
 so that a new or very steady account is not flagged for every small change.
+
+Two faults are never normal, however often they happen: rows without a time, and a successful call
+whose snapshot did not arrive.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.aggregates import total
-from foliolake.functions.dates import seconds_between
+from foliolake.functions.dates import seconds_between, utc_day
 from foliolake.functions.paths import POSITIONS
 from foliolake.models.backtest import Backtest
 from foliolake.operators.calls import distinct_calls
@@ -29,6 +32,7 @@ SIGNALS = {
     "unlogged_share": "(now.rows - call.records) / greatest(now.rows, call.records)",
     "fetch_time": "asinh(call.fetch_seconds)",
 }
+FAULTS = {"untimed": f"{_TIME} IS NULL", "lost": "now IS NULL"}
 
 # The behaviour of all accounts counts like this many snapshots of an account's own.
 _PRIOR_SNAPSHOTS = 10
@@ -44,16 +48,23 @@ def score_snapshots(
     """One row per snapshot of the last ``scored_days``, measured against the days before.
 
     ``score`` is the greatest deviation of any signal, in units of its usual spread, and
-    ``top_signal`` names that signal. Snapshots without a time cannot be placed and get no row.
+    ``top_signal`` names that signal. An account's rows of one day that have no time are one
+    ``untimed`` snapshot. A call that fetched records and left no timed snapshot is a ``lost`` one,
+    with the call's time and no rows, unless its day is later than all snapshots.
     """
-    is_new = F.col("ingested_date") > Backtest.on_last_days(snapshots, scored_days).cutoff
-    signals = materialize(_signals(snapshots, log))
+    days_scored = F.datediff(
+        "ingested_date", F.lit(Backtest.on_last_days(snapshots, scored_days).cutoff)
+    )
+    is_new = days_scored > 0
+    signals = materialize(_signals(snapshots, log).where(days_scored <= scored_days))
     moments = F.struct(*(_moments(name).alias(name) for name in SIGNALS))
     own = signals.where(~is_new).groupBy("account_id").agg(moments.alias("own"))
     common = signals.where(~is_new).agg(moments).scalar()
 
+    scores = {name: _deviation(name) for name in SIGNALS}
+    scores |= {name: F.when(F.col(name), 1 / _LEAST_SPREAD) for name in FAULTS}
     worst = F.greatest(
-        *(F.struct(_deviation(name).alias("score"), F.lit(name).alias("name")) for name in SIGNALS)
+        *(F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in scores)
     )
     return (
         lookup(signals.where(is_new), own, ["account_id"], "left")
@@ -94,20 +105,25 @@ def _deviation(signal: str) -> Column:
 
 def _signals(snapshots: DataFrame, log: DataFrame) -> DataFrame:
     """One row per snapshot with a column per signal, null where it cannot be measured."""
-    states = with_neighbours(_states(snapshots), ["account_id"], _TIME, "now")
-    states = states.selectExpr("account_id", _TIME, "now", "previous AS before")
-    events = states.unionByName(_fetches(log), allowMissingColumns=True)
-    is_its_call = seconds_between("previous.ts", _TIME) <= _LONGEST_CALL
+    states = materialize(_states(snapshots))
+    timed = with_neighbours(states.dropna(subset=_TIME), ["account_id"], _TIME, "now")
+    timed = timed.selectExpr("account_id", _TIME, "now", "previous AS before")
+    events = timed.unionByName(_fetches(log), allowMissingColumns=True)
+    events = with_neighbours(events, ["account_id"], _TIME, "call")
+
+    its_call = F.when(seconds_between("previous.ts", _TIME) <= _LONGEST_CALL, F.col("previous"))
+    arrived = events.where("now IS NOT NULL").withColumn("call", its_call)
+    answered = arrived.select("account_id", F.col("call.ts").alias(_TIME)).distinct()
+    fetched = events.where("now IS NULL AND coalesce(call.records, 1) > 0")
     return (
-        with_neighbours(events, ["account_id"], _TIME, "call")
-        .where("now IS NOT NULL")
-        .withColumn("call", F.when(is_its_call, F.col("previous")))
-        .selectExpr(
+        arrived.unionByName(lookup(fetched, answered, answered.columns, "left_anti"))
+        .unionByName(states.where(F.isnull(_TIME)), allowMissingColumns=True)
+        .select(
             "account_id",
             _TIME,
-            "now.day AS ingested_date",
-            "now.rows AS snapshot_rows",
-            *(f"{formula} AS {name}" for name, formula in SIGNALS.items()),
+            F.coalesce("now.day", utc_day(_TIME)).alias("ingested_date"),
+            F.zeroifnull("now.rows").alias("snapshot_rows"),
+            *(F.expr(formula).alias(name) for name, formula in (SIGNALS | FAULTS).items()),
         )
     )
 
@@ -123,7 +139,9 @@ def _states(snapshots: DataFrame) -> DataFrame:
         F.asinh(total("current_value")).alias("value"),
         F.asinh(total("total_cost")).alias("cost"),
     )
-    return snapshots.dropna(subset=_TIME).groupBy("account_id", _TIME).agg(state.alias("now"))
+    day_if_untimed = F.when(F.isnull(_TIME), F.col("ingested_date")).alias("day")
+    grouped = snapshots.groupBy("account_id", _TIME, day_if_untimed)
+    return grouped.agg(state.alias("now")).drop("day")
 
 
 def _fetches(log: DataFrame) -> DataFrame:

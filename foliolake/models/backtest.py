@@ -2,25 +2,29 @@
 
 An anchor is a day from which a prediction is made: its features use the days up to it, and its
 outcome the ``horizon`` days after. The cutoff is the anchor that is tested. Training anchors lie so
-far before it that their outcomes are known by then.
+far before it that their outcomes are known by then, and go back week by week to the first day.
+
+No row is copied for every anchor. It counts towards the outcomes of the few anchors just before it,
+and towards the past of the next one, from where running totals carry it to all later ones.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foliolake.days import day_span
 
+_WEEK = 7
+
 
 @dataclass(frozen=True)
 class Backtest:
-    """A cutoff and the weekly training anchors before it."""
+    """A cutoff and all weekly training anchors before it."""
 
     cutoff: date
     horizon: int
-    training_weeks: int = 4
 
     @classmethod
     def on_last_days(cls, rows: DataFrame, horizon: int) -> "Backtest":
@@ -28,16 +32,32 @@ class Backtest:
         span = day_span(rows)
         return cls((span.end if span else date.today()) - timedelta(days=horizon), horizon)
 
-    @property
-    def anchors(self) -> list[date]:
-        """The cutoff, then the training anchors from the newest."""
-        newest = self.cutoff - timedelta(days=self.horizon)
-        return [self.cutoff, *(newest - timedelta(weeks=n) for n in range(self.training_weeks))]
-
-    def at_each_anchor(self, rows: DataFrame) -> DataFrame:
-        """Every row once per ``anchor``."""
-        return rows.withColumn("anchor", F.explode(F.lit(self.anchors)))
+    def is_anchor(self, day: Column) -> Column:
+        """Whether a day is the cutoff or a training anchor."""
+        lead = self._days_to_last_training_anchor(day)
+        return (day == self.cutoff) | ((lead >= 0) & (lead % _WEEK == 0))
 
     def is_tested(self) -> Column:
         """Whether a row's anchor is the cutoff."""
         return F.col("anchor") == self.cutoff
+
+    def as_outcomes(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``anchor`` on its own day or up to ``horizon`` days before."""
+        back = F.sequence(F.lit(0), F.lit(self.horizon))
+        days = F.transform(back, lambda n: F.date_sub("ingested_date", n))
+        return rows.withColumn("anchor", F.explode(F.filter(days, self.is_anchor)))
+
+    def as_past(self, rows: DataFrame) -> DataFrame:
+        """Each row up to the cutoff once, with the first ``anchor`` on or after its day."""
+        day = F.col("ingested_date")
+        lead = self._days_to_last_training_anchor(day)
+        anchor = F.when(lead >= 0, F.date_add(day, lead % _WEEK)).otherwise(self.cutoff)
+        return rows.where(day <= self.cutoff).withColumn("anchor", anchor)
+
+    def _days_to_last_training_anchor(self, day: Column) -> Column:
+        return F.datediff(F.lit(self.cutoff), day) - self.horizon
+
+
+def through_anchor(key: str) -> WindowSpec:
+    """A key's rows up to each anchor. For rows that are already one per key and anchor."""
+    return Window.partitionBy(key).orderBy("anchor")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.columns import clip
 from foliolake.functions.dates import utc_day
-from foliolake.models.backtest import Backtest
+from foliolake.models.backtest import Backtest, through_anchor
 from foliolake.operators.daily import POSITION, daily_positions, with_ticker
 from foliolake.operators.distribution import lookup
 from foliolake.operators.transitions import day_timeline, transitions
@@ -20,8 +20,8 @@ _PRIOR_DAYS = 200
 def predict_exits(snapshots: DataFrame, horizon: int = 14) -> DataFrame:
     """For each position held ``horizon`` days before the end: was it sold, and how likely was that?
 
-    Nothing after that cutoff day enters the probability. The model learns from earlier weeks whose
-    outcome was known by then.
+    Nothing after that cutoff day enters the probability. The model learns from all earlier weeks
+    whose outcome was known by then.
     """
     held = materialize(with_ticker(snapshots).select(*POSITION, "ingested_date").distinct())
     backtest = Backtest.on_last_days(held, horizon)
@@ -42,8 +42,7 @@ def predict_exits(snapshots: DataFrame, horizon: int = 14) -> DataFrame:
 def _outcomes(held: DataFrame, backtest: Backtest) -> DataFrame:
     """Whether each position held on an anchor is gone on its account's last day in the horizon."""
     spans = (
-        backtest.at_each_anchor(held)
-        .where(F.datediff("ingested_date", "anchor").between(0, backtest.horizon))
+        backtest.as_outcomes(held)
         .groupBy("anchor", *POSITION)
         .agg(F.min("ingested_date").alias("first_day"), F.max("ingested_date").alias("last_day"))
     )
@@ -59,16 +58,19 @@ def _features(snapshots: DataFrame, held: DataFrame, backtest: Backtest) -> Data
     """What was known of each position on each anchor."""
     known = held.where(F.col("ingested_date") <= backtest.cutoff)
     steps = transitions(known, day_timeline(known).hint("merge"), "ingested_date", [])
-    steps = backtest.at_each_anchor(steps.where("held_before")).where("ingested_date <= anchor")
+    steps = backtest.as_past(steps.where("held_before")).select("anchor", *POSITION, "held_after")
 
     columns = ["quantity", "quantity_in_pies", "total_cost", "unrealized_profit_loss", "created_at"]
-    on_anchors = snapshots.where(F.col("ingested_date").isin(backtest.anchors))
+    on_anchors = snapshots.where(backtest.is_anchor(F.col("ingested_date")))
     positions = daily_positions(on_anchors, columns).withColumnRenamed("ingested_date", "anchor")
+    # A position needs its rates even on an anchor after a week without any steps.
+    anchored = known.where(backtest.is_anchor(F.col("ingested_date")))
+    steps = steps.unionByName(anchored.withColumnRenamed("ingested_date", "anchor"), True)
     for key, name in (("account_id", "account_rate"), ("ticker", "ticker_rate")):
-        rate = (F.count_if(~F.col("held_after")) + 1) / (F.count("*") + _PRIOR_DAYS)
-        rates = steps.groupBy("anchor", key).agg(rate.alias(name))
+        weekly = F.count_if(~F.col("held_after")), F.count("held_after")
+        sales, days = (F.sum(count).over(through_anchor(key)) for count in weekly)
+        rates = steps.groupBy("anchor", key).agg(((sales + 1) / (days + _PRIOR_DAYS)).alias(name))
         positions = lookup(positions, rates, ["anchor", key], "left")
-        positions = positions.fillna({name: 1 / _PRIOR_DAYS})
 
     age = F.greatest(F.datediff("anchor", utc_day("created_at")), F.lit(0))
     traits = [

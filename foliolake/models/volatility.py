@@ -1,12 +1,12 @@
-"""How much each ticker will move per day: a linear blend of its long-run and recent moves."""
+"""How much each ticker will move per day: its past mean, corrected by a ridge regression."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.functions.aggregates import total
 from foliolake.functions.columns import clip
-from foliolake.models.backtest import Backtest
+from foliolake.models.backtest import Backtest, through_anchor
 from foliolake.operators.prices import ticker_returns
 from foliolake.sources.scratch import materialize
 
@@ -15,48 +15,68 @@ MIN_PAST_MOVES = 10
 MIN_LATER_MOVES = 5
 
 _HALF_LIFE_DAYS = 14
-_MIN_EXAMPLES = 100
+# What the correction is made of. The constant is of the size of a move, like the others.
+_FEATURES = ("recent_move - past_move", "typical_move - past_move", "past_move", "0.01D")
+# As much evidence for making no correction as two examples with a move of 1% would give.
+_RIDGE = 2e-4
 
 
 def forecast_moves(snapshots: DataFrame, horizon: int = 14) -> DataFrame:
     """Per ticker: its mean move up to ``horizon`` days before the end, after it, and as forecast.
 
     A move is an absolute daily return, capped so that a split does not count as turbulence. The
-    weights of the blend are learned from earlier weeks; with too few of those the forecast is the
-    past mean.
+    correction to the past mean is learned from all earlier weeks. It shrinks smoothly as examples
+    get fewer, down to none without any.
     """
     backtest = Backtest.on_last_days(snapshots, horizon)
-    examples = materialize(_examples(snapshots, backtest))
-    training = examples.where(~backtest.is_tested() & F.col("actual_move").isNotNull())
-    tested = examples.where(backtest.is_tested())
-
-    if training.count() >= _MIN_EXAMPLES:
-        regression = LinearRegression(labelCol="actual_move", solver="normal", regParam=1e-4)
-        tested = regression.fit(training).transform(tested)
-    else:
-        tested = tested.withColumn("prediction", F.col("past_move"))
-    forecast = F.round(clip("prediction", 0.0, LARGEST_MOVE), 9)
-    return tested.select("ticker", "past_move", "actual_move", forecast.alias("forecast_move"))
-
-
-def _examples(snapshots: DataFrame, backtest: Backtest) -> DataFrame:
-    move, ahead = F.col("move"), F.datediff("ingested_date", "anchor")
-    past = F.when(ahead <= 0, move)
-    later = F.when(ahead.between(1, backtest.horizon), move)
-    recency = F.when(ahead <= 0, F.pow(F.lit(2.0), ahead / _HALF_LIFE_DAYS))
-    recent = F.coalesce(F.try_divide(F.sum(recency * move), F.sum(recency)), F.avg(past))
-    # The squared mean of roots is a typical move that single jumps hardly shift.
-    typical = F.pow(F.avg(F.sqrt(past)), 2)
+    examples = materialize(move_examples(snapshots, backtest))
+    weights = _fit(examples.where(~backtest.is_tested() & F.col("actual_move").isNotNull()))
+    correction = sum(F.expr(name) * weight for name, weight in zip(_FEATURES, weights, strict=True))
+    forecast = F.round(clip(F.col("past_move") + correction, 0.0, LARGEST_MOVE), 9)
+    return examples.where(backtest.is_tested()).select(
+        "ticker", "past_move", "actual_move", forecast.alias("forecast_move")
+    )
+
+
+def move_examples(snapshots: DataFrame, backtest: Backtest) -> DataFrame:
+    """What was known of each ticker's moves on each anchor, and the mean of those that followed."""
+    move = F.col("move")
+    moves = ticker_returns(snapshots).withColumn(
+        "move", clip(F.abs("daily_return"), 0.0, LARGEST_MOVE)
+    )
+    # Only the ratios of these weights matter, so they serve every anchor.
+    age = F.datediff(F.lit(backtest.cutoff), "ingested_date")
+    weight = F.when(move.isNotNull(), F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS)).alias("weight")
+    past = backtest.as_past(moves).select("ticker", "anchor", "move", weight)
+    later = backtest.as_outcomes(moves).where("anchor < ingested_date")
+    # A ticker is tested even if it has not moved lately.
+    tested = moves.select("ticker", F.lit(backtest.cutoff).alias("anchor"))
+
+    def so_far(value: Column) -> Column:
+        return F.sum(value).over(through_anchor("ticker"))
+
+    count = so_far(F.count("move"))
+    mean = F.try_divide(so_far(F.sum("move")), count)
+    recent = F.try_divide(so_far(F.sum(F.col("weight") * move)), so_far(F.sum("weight")))
     return (
-        backtest.at_each_anchor(ticker_returns(snapshots))
-        .withColumn("move", clip(F.abs("daily_return"), 0.0, LARGEST_MOVE))
+        past.unionByName(later.select("ticker", "anchor", move.alias("later")), True)
+        .unionByName(tested, True)
         .groupBy("ticker", "anchor")
         .agg(
-            F.count(past).alias("past_moves"),
-            F.avg(past).alias("past_move"),
-            F.when(F.count(later) >= MIN_LATER_MOVES, F.avg(later)).alias("actual_move"),
-            F.array(F.avg(past), recent, typical).alias("features"),
+            count.alias("past_moves"),
+            mean.alias("past_move"),
+            F.coalesce(recent, mean).alias("recent_move"),
+            # The squared mean of roots is a typical move that single jumps hardly shift.
+            F.pow(F.try_divide(so_far(F.sum(F.sqrt(move))), count), 2).alias("typical_move"),
+            F.when(F.count("later") >= MIN_LATER_MOVES, F.avg("later")).alias("actual_move"),
         )
         .where(F.col("past_moves") >= MIN_PAST_MOVES)
-        .withColumn("features", array_to_vector("features"))
     )
+
+
+def _fit(examples: DataFrame) -> list[float]:
+    """Solve the normal equations, whose few sums come from one aggregate over all examples."""
+    columns = [*_FEATURES, "actual_move - past_move"]
+    products = (total(F.expr(row) * F.expr(column)) for row in _FEATURES for column in columns)
+    sums = np.reshape(examples.agg(*products).first(), (len(_FEATURES), -1))
+    return np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(sums)), sums[:, -1]).tolist()

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from foliolake import schemas
 from foliolake.days import day_span
 from foliolake.models.anomalies import score_snapshots
+from foliolake.models.backtest import Backtest
 from foliolake.models.exits import predict_exits
 from foliolake.models.sectors import suggest_sectors
-from foliolake.models.volatility import forecast_moves
+from foliolake.models.volatility import forecast_moves, move_examples
 from foliolake.plans import learning
 from foliolake.plans.portfolio_sql import RANKED_HOLDINGS
 from foliolake.plans.shared_sql import RETURNS
 from foliolake.sources.inputs import Inputs
-from tests.builders import at, frame, mapping, mapping_text, snapshot, snapshots, values
+from tests.builders import at, day, frame, mapping, mapping_text, snapshot, snapshots, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -139,6 +140,36 @@ def test_predictions_do_not_change_with_the_future(request, spark, model, outcom
     assert_same_rows(model(other_future).drop(outcome), expected)
 
 
+def test_a_long_history_trains_on_all_its_weeks_without_a_copy_of_each_row_for_each(spark):
+    history = snapshots(spark, *(snapshot("A", n, 100 + n % 3) for n in range(1, 211)))
+    backtest = Backtest.on_last_days(history, 14)
+    assert backtest.as_past(history).count() == 210 - 14
+    assert backtest.as_outcomes(history).count() <= 3 * 210
+
+    examples = values(move_examples(history, backtest), "anchor", "past_moves")
+    weekdays = [n for n in range(2, 211) if day(n).weekday() < 5]
+    anchors = [*range(21, 183, 7), 196]
+    assert examples == [(day(n), sum(each <= n for each in weekdays)) for n in anchors]
+
+
+def test_sales_in_the_oldest_weeks_still_teach_the_exit_model(spark):
+    def holding(ticker, number, in_pies):
+        return snapshot(ticker, number, quantity=1, quantity_in_pies=in_pies)
+
+    rows = [holding("KEPT", number, 0) for number in range(1, 211)]
+    rows += [holding(f"BRIEF{number}", number, 1) for number in range(1, 100)]
+    rows += [holding("NEW_IN_PIE", 196, 1), holding("NEW_DIRECT", 196, 0)]
+    risk = dict(values(predict_exits(snapshots(spark, *rows)), "ticker", "exit_probability"))
+    assert risk["NEW_IN_PIE"] > 2 * risk["NEW_DIRECT"]
+
+
+def test_a_forecast_is_fitted_from_however_few_examples(spark):
+    # The moves grow steadily, so the past mean always falls short.
+    history = snapshots(spark, *(snapshot("A", n, 1000 + n * (n % 2)) for n in range(1, 71)))
+    ((past, forecast),) = values(forecast_moves(history), "past_move", "forecast_move")
+    assert forecast > 1.2 * past
+
+
 def test_what_is_normal_for_one_account_is_an_anomaly_for_another(spark):
     def holdings(account, number):
         swings = account == 0 or (account, number) == (1, 60)
@@ -153,13 +184,15 @@ def test_what_is_normal_for_one_account_is_an_anomaly_for_another(spark):
         return run | {"ts": at(number, 7.99), "records": records, "fetch_seconds": 0.5}
 
     runs = [(account, number) for account in range(20) for number in range(1, 61)]
-    rows = [row for run in runs for row in holdings(*run)] + [snapshot("UNTIMED", 60, hour=None)]
-    log = frame(spark, schemas.INGEST_LOG, [call(*run) for run in runs + runs])
+    rows = [row for run in runs if run != (4, 52) for row in holdings(*run)]
+    rows.append(snapshot("UNTIMED", 60, hour=None))
+    log = frame(spark, schemas.INGEST_LOG, [call(*run) for run in [*runs, *runs, (5, 61)]])
     scores = score_snapshots(snapshots(spark, *rows), log).collect()
 
     flagged = {(s.account_id, s.top_signal) for s in scores if s.is_anomaly}
-    assert flagged == {(1, "value_change"), (2, "hole_share"), (3, "unlogged_share")}
-    assert len(scores) == 20 * 14
+    faults = {(1, "untimed"), (4, "lost")}
+    assert flagged == {(1, "value_change"), (2, "hole_share"), (3, "unlogged_share"), *faults}
+    assert len(scores) == 20 * 14 + 1
 
 
 def test_every_recent_snapshot_of_a_messy_feed_gets_a_finite_score(spark, messy_dir):
