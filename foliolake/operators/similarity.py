@@ -1,46 +1,33 @@
 """Finding similar sets without comparing every pair.
 
-Each band shuffles all items by a hash and puts a set in the bucket of its first few. Similar sets
-often agree on those. Sets that share only an item or two never do, however popular the items are,
-which is where plain MinHash bands would crowd most sets into a few buckets.
+Items are ordered from the rarest. Two sets with a large overlap have their two rarest shared items
+near the start of both, so only pairs of items from those starts become buckets. Popular items
+hardly ever do, and how far a start reaches follows from each set's own size. No pair is missed.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.columns import computed_once
-from foliolake.operators.distribution import broadcast_if_small, lookup, use_all_cores
+from foliolake.operators.distribution import broadcast_if_small, lookup
 from foliolake.operators.tiles import block_of
 from foliolake.sources.scratch import materialize
 
-_ITEMS_PER_BAND = 3
+_ROUNDING = 1e-9
 
 
-def similar_sets(
-    sets: DataFrame, threshold: float, min_size: int, miss_rate: float, per_block: int
-) -> DataFrame:
-    """Pairs of sets ``a`` and ``b``, with their exact Jaccard ``similarity`` and items ``shared``.
+def similar_sets(sets: DataFrame, threshold: float, min_size: int, per_block: int) -> DataFrame:
+    """All pairs of sets ``a`` and ``b`` that reach a Jaccard ``similarity``, and items ``shared``.
 
-    ``sets`` has an ``id`` and an array of at least ``min_size`` distinct ``items``. A pair that
-    reaches the threshold is missed with a probability of at most ``miss_rate``.
+    ``sets`` has an ``id`` and an array of at least ``min_size`` distinct ``items``.
     """
-    items = F.col("items")
-    summaries = materialize(
-        use_all_cores(sets).select(
-            "id",
-            F.size(items).alias("size"),
-            _mask(items).alias("mask"),
-            _buckets(items, *band_layout(threshold, min_size, miss_rate)).alias("buckets"),
-        )
-    )
     # Two sets differ in at least as many items as their sizes do, or as their masks do in bits.
     differing = F.expr("greatest(abs(a.size - b.size), bit_count(a.mask ^ b.mask))")
     sizes = F.col("a.size") + F.col("b.size")
     may_qualify = (sizes - differing) / (sizes + differing) >= threshold
-    members = summaries.select("id", "size", "mask", F.explode("buckets").alias("bucket"))
-    pairs = pairs_in_buckets(members, may_qualify, per_block).distinct()
+    is_wanted = F.expr("(a.size, a.id) < (b.size, b.id)") & may_qualify
+    members = prefix_buckets(sets, threshold, min_size)
+    pairs = pairs_in_buckets(members, is_wanted, per_block, F.col("as_smaller")).distinct()
 
     for side in ("a", "b"):
         pairs = lookup(pairs, sets.select("id", "items").toDF(side, f"items_{side}"), [side])
@@ -52,35 +39,60 @@ def similar_sets(
     )
 
 
-def band_layout(threshold: float, min_size: int, miss_rate: float) -> tuple[int, int]:
-    """How many bands of how many items the qualifying pair needs that is hardest to find."""
-    shared = math.ceil(2 * min_size * threshold / (1 + threshold) - 1e-9)
-    width = min(_ITEMS_PER_BAND, shared)
-    agreement = math.prod((shared - n) / (shared / threshold - n) for n in range(width))
-    return (math.ceil(math.log(miss_rate, 1 - agreement)) if agreement < 1 else 1), width
+def prefix_buckets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Each set in every ``bucket`` where it could first meet a similar one.
 
+    A set must share more with a larger one than with a smaller, so it meets larger ones in only a
+    few of its buckets, marked ``as_smaller``.
+    """
+    size, items, last = F.col("size"), F.col("items"), F.col("last")
+
+    def least_overlap(both_sizes: Column | int) -> Column | float:
+        return both_sizes * threshold / (1 + threshold) - _ROUNDING
 
-def pairs_in_buckets(rows: DataFrame, is_wanted: Column, per_block: int) -> DataFrame:
-    """The ids ``a`` and ``b``, the smaller first, of wanted pairs of rows that share a ``bucket``.
+    held = sets.select("id", F.explode("items").alias("item"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items")
+    ordered = lookup(held, held.groupBy("item").count(), ["item"]).groupBy("id").agg(rarest_first)
+    ordered = materialize(ordered.withColumns({"size": F.size(items), "mask": _mask(items)}))
+
+    width = 2 if least_overlap(2 * min_size) > 1 else 1
+    most_overlap = size - last - 1 + width
+    smallest_partner = F.greatest(size * threshold, F.lit(min_size))
+    first = F.explode(F.slice(items, 1, last) if width == 2 else F.array("item"))
+    return (
+        ordered.select("*", F.posexplode(items).alias("last", "item"))
+        .where(most_overlap >= least_overlap(size + smallest_partner))
+        .withColumn("as_smaller", most_overlap >= least_overlap(2 * size))
+        .withColumn("first", first)
+        .select("id", "size", "mask", "as_smaller", F.xxhash64("first", "item").alias("bucket"))
+    )
+
+
+def pairs_in_buckets(
+    rows: DataFrame, is_wanted: Column, per_block: int, may_lead: Column | str = "true"
+) -> DataFrame:
+    """The ids ``a`` and ``b`` of wanted pairs of rows that share a ``bucket``.
 
     ``is_wanted`` sees the two rows as the structs ``a`` and ``b``. It is part of the join, so other
-    pairs are never emitted. A crowded bucket is cut into blocks and compared in many tasks.
+    pairs are never emitted. Only rows that ``may_lead`` are tried as ``a``. A crowded bucket is cut
+    into blocks and compared in many tasks.
     """
     sizes = rows.groupBy("bucket").count().where("count > 1")
     blocks = sizes.select("bucket", F.ceil(F.col("count") / per_block).cast("int").alias("blocks"))
     blocked = lookup(rows, broadcast_if_small(blocks), ["bucket"])
 
-    def side(name: str, own: str, other: str) -> DataFrame:
-        return blocked.select(
+    def side(members: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        return members.select(
             "bucket",
             F.struct(*rows.drop("bucket").columns).alias(name),
             block_of("id", F.col("blocks")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(other),
         )
 
-    left, right = side("a", "block_a", "block_b"), side("b", "block_b", "block_a")
+    left = side(blocked.where(may_lead), "a", "block_a", "block_b")
+    right = side(blocked, "b", "block_b", "block_a")
     tiles = left.join(right.hint("merge"), ["bucket", "block_a", "block_b"])
-    return tiles.where(F.expr("a.id < b.id") & is_wanted).selectExpr("a.id AS a", "b.id AS b")
+    return tiles.where(is_wanted).selectExpr("a.id AS a", "b.id AS b")
 
 
 def _mask(items: Column) -> Column:
@@ -91,11 +103,3 @@ def _mask(items: Column) -> Column:
         return mask.bitwiseOR(bit)
 
     return F.aggregate(items, F.lit(0).cast("bigint"), set_bit)
-
-
-def _buckets(items: Column, bands: int, width: int) -> Column:
-    def bucket(band: Column) -> Column:
-        shuffled = F.sort_array(F.transform(items, lambda item: F.xxhash64(item, band)))
-        return F.xxhash64(F.slice(shuffled, 1, width))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)), bucket)

@@ -68,13 +68,11 @@ def similar_accounts(
     snapshots: DataFrame,
     threshold: float = 0.5,
     min_tickers: int = 5,
-    miss_rate: float = 0.001,
     per_block: int = 1024,
 ) -> DataFrame:
     """Pairs of accounts whose sets of ever-held tickers reach a Jaccard similarity.
 
-    Accounts with the same set are searched once, and always found as pairs of each other. Any other
-    pair is missed with a probability of at most ``miss_rate``. The figures are exact.
+    Accounts with the same set are searched once. No pair is missed, and the figures are exact.
     """
     portfolios = materialize(
         with_ticker(snapshots)
@@ -87,11 +85,11 @@ def similar_accounts(
     sets = materialize(portfolios.groupBy("items").agg(F.min("account_id").alias("id")))
     owners = materialize(lookup(portfolios, sets, ["items"]).select("id", "account_id"))
 
-    alike = similar_sets(sets, threshold, min_tickers, miss_rate, per_block)
+    alike = similar_sets(sets, threshold, min_tickers, per_block)
     for side, account in (("a", "one"), ("b", "other")):
         alike = alike.join(owners.toDF(side, account), side)
 
-    twins = pairs_in_buckets(owners.toDF("bucket", "id"), F.lit(True), per_block)
+    twins = pairs_in_buckets(owners.toDF("bucket", "id"), F.expr("a.id < b.id"), per_block)
     whole = portfolios.selectExpr("account_id AS one", "size(items) AS shared", "1D AS similarity")
     identical = lookup(twins.toDF("one", "other"), whole, ["one"])
     return identical.unionByName(alike.drop("a", "b")).select(

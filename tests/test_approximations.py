@@ -1,5 +1,6 @@
 """Approximate reports against exact counts, ranks and pairs."""
 
+import math
 import random
 from itertools import combinations
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foliolake.operators.similarity import prefix_buckets
 from foliolake.operators.sketches import holder_sketches, holders_by_period
 from foliolake.plans import (
     gold,
@@ -19,6 +21,7 @@ from foliolake.plans import (
     portfolio_sql,
 )
 from foliolake.reports.overlap import similar_accounts
+from foliolake.sources.inputs import Inputs
 from tests.builders import day, snapshot, snapshots, values
 from tests.compare import run_sql
 
@@ -98,12 +101,33 @@ def test_crowds_of_alike_and_identical_portfolios_are_compared_in_full(spark):
     assert_finds_nearly_all(similar_accounts(snapshots(spark, *rows), per_block=4), expected)
 
 
-def test_the_hardest_pairs_are_missed_only_as_often_as_promised(spark):
+def test_even_the_hardest_pairs_are_never_missed(spark):
     rows = [
         snapshot(f"{letter}{pair}", 1, account_id=2 * pair + side)
         for pair in range(2000)
         for side, letters in enumerate(["ABCDEF", "CDEFGH"])
         for letter in letters
     ]
-    found = similar_accounts(snapshots(spark, *rows), miss_rate=0.05).count()
-    assert 1 - found / 2000 == pytest.approx(0.05, abs=0.015)
+    assert similar_accounts(snapshots(spark, *rows)).count() == 2000
+
+
+@pytest.mark.parametrize(("threshold", "min_tickers"), [(0.5, 5), (0.3, 1), (0.8, 2), (1, 1)])
+def test_all_similar_portfolios_are_found_at_any_threshold(spark, threshold, min_tickers):
+    rng = random.Random(3)
+    held = [set(rng.sample("ABCDEFGHIJKLMN", rng.randint(1, 12))) for _ in range(70)]
+    rows = [snapshot(ticker, 1, account_id=n) for n, each in enumerate(held) for ticker in each]
+    found = similar_accounts(snapshots(spark, *rows), threshold, min_tickers)
+    assert values(found, "account_a", "account_b") == [
+        (a, b)
+        for (a, x), (b, y) in combinations(enumerate(held), 2)
+        if min(len(x), len(y)) >= min_tickers and len(x & y) / len(x | y) >= threshold
+    ]
+
+
+def test_portfolios_are_compared_far_less_often_than_there_are_pairs(spark, large_dir):
+    tickers = Inputs(spark, large_dir).snapshots.groupBy("account_id")
+    sets = tickers.agg(F.sort_array(F.collect_set("ticker")).alias("items"))
+    sets = sets.where("size(items) >= 5").groupBy("items").agg(F.min("account_id").alias("id"))
+    per_bucket = F.expr("count_if(as_smaller) * (count(*) - (count_if(as_smaller) + 1) / 2) AS n")
+    comparisons = sum(values(prefix_buckets(sets, 0.5, 5).groupBy("bucket").agg(per_bucket), "n"))
+    assert comparisons < 0.015 * math.comb(sets.count(), 2)
