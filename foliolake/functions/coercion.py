@@ -36,12 +36,17 @@ def to_date(text: ColumnOrName) -> Column:
 
 
 def to_timestamp(text: ColumnOrName) -> Column:
-    """A real ISO date and time, joined by ``T`` or a space. Without an offset it is in UTC."""
+    """A real ISO date and time, joined by ``T`` or a space.
+
+    Seconds are optional, and a time without an offset is in UTC.
+    """
     text = as_column(text)
-    local = f"{_DATE}[T ]{_TIME}"
+    local, to_the_minute = f"{_DATE}[T ]{_TIME}", f"{_DATE}[T ]{_HOUR_MINUTE}"
     return (
         F.when(_matches(text, local + _ISO_OFFSET), text)
         .when(_matches(text, local), F.concat(text, F.lit("Z")))
+        .when(_matches(text, to_the_minute + _ISO_OFFSET), F.overlay(text, F.lit(":00"), 17, 0))
+        .when(_matches(text, to_the_minute), F.concat(text, F.lit(":00Z")))
         .try_cast("timestamp")
     )
 

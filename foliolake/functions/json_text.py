@@ -2,10 +2,12 @@
 
 Spark's parsers stop after the first value, so ``{"a": 1} oops`` and two records glued together
 would pass and silently lose their tail. Here the text is parsed inside a wrapper,
-``{"pair": [TEXT, null], "sealed": true}``. A text with a tail either keeps the parser from reaching
-the seal or adds to the pair.
+``{SEAL: [TEXT, {SEAL: true}]}``, and must leave just those two elements. The seal is a random name
+that no text can know, so none can close the wrapper and forge its rest either.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
+
+# The text since the last match, skipping strings, and then a number that a variant would round.
+_INEXACT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|[\d.-]{1,38}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 # JSON's name for each kind of value, by the start of Spark's name for it. The rest are numbers.
 _JSON_TYPES = {
@@ -29,18 +38,35 @@ _JSON_TYPES = {
 
 
 def parse_exactly(text: ColumnOrName, data_type: str) -> Column:
-    """``text`` as ``data_type``, or null unless it is one JSON value and every field fits."""
+    """``text`` as a variant or struct; null unless it is one JSON value and every field fits."""
+    is_variant = data_type == "variant"
 
     def unwrap(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        is_alone = (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").isNull()
-        return F.when(parsed["error"].isNull() & parsed["sealed"] & is_alone, F.get(pair, 0))
-
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',null],"sealed":true}'))
-    schema = f"pair array<{data_type}>, sealed boolean, error string"
+        pair = parsed[_SEAL]
+        value, seal = F.get(pair, 0), F.get(pair, 1)
+        is_sealed = member(seal, _SEAL, "boolean") if is_variant else seal[_SEAL]
+        is_alone = parsed["error"].isNull() & (F.array_size(pair) == 2) & is_sealed
+        return F.when(is_alone, value if is_variant else value.dropFields(_SEAL))
+
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    element = data_type if is_variant else f"{data_type.removesuffix('>')}, {_SEAL}: boolean>"
+    schema = f"{_SEAL} array<{element}>, error string"
     return let(F.from_json(wrapped, schema, _STRICT_JSON), unwrap)
 
 
+def protect_numbers(text: ColumnOrName) -> Column:
+    """JSON text with each number that has an exponent or very many digits as a sealed string.
+
+    Such a number then keeps its value through a variant, until ``restore_numbers`` frees it.
+    """
+    return F.regexp_replace(text, _INEXACT_NUMBER, f'$1"{_SEAL}$2"')
+
+
+def restore_numbers(text: ColumnOrName) -> Column:
+    """JSON text with the numbers of ``protect_numbers`` as they were spelt."""
+    return F.regexp_replace(text, f'"{_SEAL}([^"]+)"', "$1")
+
+
 def parse_value(text: ColumnOrName) -> Column:
     """The variant that ``text`` holds, or SQL null unless it is exactly one JSON value."""
     return parse_exactly(text, "variant")
@@ -54,6 +80,11 @@ def parse_object(text: ColumnOrName, struct_type: str) -> Column:
     return parse_value(text).try_cast(struct_type)
 
 
+def is_object(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one JSON object. Its fields are checked but not built."""
+    return parse_exactly(text, "struct<_: string>").isNotNull()
+
+
 def member(value: ColumnOrName, path: str, data_type: str = "variant") -> Column:
     """The member of a variant at a dotted ``path``; SQL null if it or a parent is absent."""
     return F.try_variant_get(value, f"$.{path}", data_type)

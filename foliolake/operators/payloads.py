@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.columns import computed_once
 from foliolake.functions.dates import stamp_text, utc_day
-from foliolake.functions.json_text import elements, member, members, parse_value
+from foliolake.functions.json_text import (
+    elements,
+    member,
+    members,
+    parse_value,
+    protect_numbers,
+    restore_numbers,
+)
 from foliolake.functions.paths import object_key
 
 OK = "ok"
@@ -45,7 +52,7 @@ def check_shapes(routed: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        routed.withColumn("_value", computed_once(parse_value("payload")))
+        routed.withColumn("_value", computed_once(parse_value(protect_numbers("payload"))))
         .withColumn("_records", computed_once(F.transform(found, members)))
         .withColumn("verdict", verdict)
         .withColumn("records", F.when(F.col("verdict") == OK, records))
@@ -75,10 +82,13 @@ def stamp(record: Column, timestamp_text: Column) -> Column:
 
 def encode(checked: DataFrame) -> DataFrame:
     """Turn each response's ``records`` into ``lines`` of JSON, stamped from ``fetched_at``."""
-    lines = F.transform("records", lambda record: F.to_json(stamp(record, F.col("_stamp"))))
+
+    def line(record: Column) -> Column:
+        return restore_numbers(F.to_json(stamp(record, F.col("_stamp"))))
+
     return (
         checked.withColumn("_stamp", computed_once(stamp_text("fetched_at")))
-        .withColumn("lines", lines)
+        .withColumn("lines", F.transform("records", line))
         .drop("_stamp", "records")
     )
 

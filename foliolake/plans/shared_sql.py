@@ -36,7 +36,7 @@ def number(path: str) -> str:
 
 def instant(path: str) -> str:
     """The timestamp at a path of the JSON ``record``."""
-    text = f"(record ->> '$.{path}')"
+    text = rf"regexp_replace(record ->> '$.{path}', '^(.{{16}})($|[Z+-])', '\1:00\2')"
     clock = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
     return rf"""try_cast(CASE
         WHEN regexp_full_match({text}, '{clock}(Z|[+-]\d\d(:?\d\d)?)') THEN {text}

@@ -34,6 +34,9 @@ def test_each_timestamp_is_read_on_its_own_and_in_utc(check):
         "2024-03-05 08:00:00+00:00": at(5, 8),
         "2024-03-05T08:00:00Z": at(5, 8),
         "2024-03-05 08:00:00": at(5, 8),
+        "2024-03-05T08:00Z": at(5, 8),
+        "2024-03-05T10:00+02:00": at(5, 8),
+        "2024-03-05 08:00": at(5, 8),
         "2024-03-05 08:00:00.250113+00:00": at(5, 8).replace(microsecond=250113),
     }
     unreadable = ["junk", "2024", "2024-03-05", "2024-02-30T10:00:00Z", "2024-03-05 24:00:00"]
@@ -47,6 +50,7 @@ def test_dates_must_be_real_and_exact(check):
 
 def test_rfc3339_needs_a_t_and_an_offset(check):
     invalid = ["2024-03-05 08:00:00Z", "2024-03-05T08:00:00", "2024-02-30T08:00:00Z"]
+    invalid += ["2024-03-05T08:00Z"]
     valid = {"2024-03-05T08:00:00.5-03:30": True}
     check(coercion.is_rfc3339, valid | dict.fromkeys(invalid, False))
 
@@ -67,6 +71,25 @@ def test_a_tail_that_reads_as_a_further_member_is_not_overlooked(check):
     check(lambda text: json_text.parse_exactly(text, "struct<a: int>"), dict.fromkeys(texts))
 
 
+def test_a_text_cannot_close_the_wrapper_that_it_is_parsed_in(check):
+    tails = [',null],"x":[1', ',null],"sealed":true} junk', '],"pair":[{"a":2}', ",{}]} junk"]
+    texts = ['{"a":1}' + tail for tail in tails]
+    check(lambda text: json_text.parse_value(text).cast("string"), dict.fromkeys(texts))
+    check(lambda text: json_text.parse_exactly(text, "struct<a: int>"), dict.fromkeys(texts))
+    check(json_text.is_object, dict.fromkeys(texts, False))
+
+
+def test_protected_numbers_pass_through_a_variant_and_mend_no_broken_text(check):
+    def round_trip(text):
+        value = json_text.parse_value(json_text.protect_numbers(text))
+        return json_text.restore_numbers(F.to_json(value))
+
+    long_tail = '["' + "\\n" * 50_000 + '",' + "1," * 50_000 + "1e400]"
+    kept = ["[1e400,-2E-400]", f'{{"a":{"9" * 42}}}', r'["1e4, \" 2e4]",3e4]', long_tail]
+    broken = ["{1e400: 1}", "[01e4]", "[1e4.5]", "[+1e4]", "[1.e4]", '["a"1e4]']
+    check(round_trip, {text: text for text in kept} | dict.fromkeys(broken))
+
+
 def test_quoted_numbers_are_not_json_numbers(check):
     cases = {"2": 2.0, "2.5": 2.5, '"2.5"': None, "true": None, "1e999": None}
     check(lambda text: json_text.json_number(json_text.parse_value(text)), cases)
