@@ -15,6 +15,7 @@ from foliolake import schemas
 from foliolake.days import ONE_DAY, DayRange, utc_today
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import accounts, dead_letters, gold, ingest, positions, repair, silver, workflow
+from foliolake.jobs.mapping_gate import gate_mappings
 from foliolake.operators.account_windows import SILVER, requested_ranges
 from foliolake.plans import ready_made_queries
 from foliolake.session import build_session
@@ -71,8 +72,9 @@ def _import_files(args: Arguments) -> None:
     """Lay a table of collected files out in bronze, and quarantine what no load will take."""
     lake = _lake(args)
     files = read_parquet(lake.spark, args.files, schemas.LANDED_FILE)
-    ingest.import_files(lake, files, batch=args.batch)
-    ingest.import_dead_letters(lake, files, batch=args.batch)
+    ingest.import_files(lake, files)
+    ingest.import_dead_letters(lake, files)
+    ingest.import_stray_files(lake, files)
     silver.quarantine_files(lake, files)
 
 
@@ -84,7 +86,8 @@ def _import_history(args: Arguments) -> None:
 
 def _silver(args: Arguments) -> silver.SilverReport:
     """Load silver from bronze, from the watermark or as a backfill."""
-    return silver.load_silver(_lake(args), args.today, args.start, args.end)
+    window = args.today, args.start, args.end
+    return silver.load_silver(_lake(args), *window, find_warnings=args.warnings)
 
 
 def _gold(args: Arguments) -> gold.GoldReport:
@@ -140,16 +143,23 @@ def _compact(args: Arguments) -> None:
 
 def _audit(args: Arguments) -> DataFrame:
     """List the days on which gold does not match silver or its dimensions."""
-    days = repair.audit_gold(_lake(args), DayRange(args.since, args.today))
+    days = repair.audit_gold(_lake(args), args.since, bridge_gaps=not args.consecutive)
     return days.where("needs_backfill").orderBy("ingested_date")
 
 
 def _repair(args: Arguments) -> repair.RepairReport:
-    """Backfill the gold days that the audit lists."""
-    lake, window = _lake(args), (args.today, DayRange(args.since, args.today))
+    """Mend the facts that the audit finds wrong, and keep those that are removed."""
+    lake, window = _lake(args), (args.today, args.since)
     return repair.repair_gold(lake, _mapping(lake, args), *window, bridge_gaps=not args.consecutive)
 
 
+def _gate_mappings(args: Arguments) -> DataFrame:
+    """Write the asset dimension from the newest usable mapping upload, and report on each."""
+    lake = _lake(args)
+    uploads = read_parquet(lake.spark, args.uploads, schemas.MAPPING_UPLOAD)
+    return gate_mappings(lake, uploads, lake.silver.read(), args.ticker_field)
+
+
 def _stream(args: Arguments) -> None:
     """Run a streaming job on the files that arrive in an inbox, or in bronze."""
     lake = _lake(args)
@@ -266,9 +276,11 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("ingest", _ingest, lake, registry, batch).add_argument("--responses", required=True)
-    command("import-files", _import_files, lake, batch).add_argument("--files", required=True)
+    command("import-files", _import_files, lake).add_argument("--files", required=True)
     command("import-history", _import_history, lake).add_argument("--snapshots", required=True)
-    command("silver", _silver, lake, window)
+    command("silver", _silver, lake, window).add_argument(
+        "--warnings", action="store_true", help="list what was passed over in silver/warnings"
+    )
     command("gold", _gold, lake, window, mapping, gaps)
     command("refresh", _refresh, lake, window, mapping, gaps)
     replay = command("replay-dead-letters", _replay_dead_letters, lake, table)
@@ -279,8 +291,11 @@ def _parser() -> argparse.ArgumentParser:
     command("derive", _derive, lake, recent).add_argument("table", choices=DERIVED_TABLES)
     command("position-versions", _position_versions, lake)
     command("compact", _compact, lake, recent)
-    command("audit", _audit, lake, history, table)
+    command("audit", _audit, lake, history, gaps, table)
     command("repair", _repair, lake, history, mapping, gaps)
+    gate = command("gate-mappings", _gate_mappings, lake, table)
+    gate.add_argument("--uploads", required=True, help="Parquet table of the mapping's revisions")
+    gate.add_argument("--ticker-field", default=TICKER_FIELD, help="an entry's ticker field")
     stream = command("stream", _stream, lake, mapping, registry)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", help="folder of Parquet files; default: plain bronze files")

@@ -1,6 +1,6 @@
 """Ranges of calendar days, the unit in which everything is loaded."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -31,21 +31,13 @@ class DayRange:
 
     def covers(self, column: str = "ingested_date") -> Column:
         """The range as a filter with literal bounds, which Spark pushes into a scan."""
-        return F.col(column).between(self.start, self.end)
+        return F.col(column).between(F.expr(f"DATE '{self.start}'"), F.expr(f"DATE '{self.end}'"))
 
     def with_lookback(self) -> "DayRange":
         """The range plus the day before it, which holds the closes that returns start from."""
         return DayRange(self.start - ONE_DAY, self.end)
 
 
-def unbroken_ranges(days: Iterable[date]) -> list[DayRange]:
-    """The fewest ranges that cover exactly these days, ascending."""
-    days = set(days)
-    starts = sorted(day for day in days if day - ONE_DAY not in days)
-    ends = sorted(day for day in days if day + ONE_DAY not in days)
-    return list(map(DayRange, starts, ends))
-
-
 def utc_today() -> date:
     """The current UTC day."""
     return datetime.now(UTC).date()

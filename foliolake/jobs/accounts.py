@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.days import ONE_DAY, DayRange, day_span
-from foliolake.jobs import dimensions
+from foliolake.jobs.gold import merge_facts
 from foliolake.operators import account_windows
 from foliolake.operators.account_windows import GOLD
-from foliolake.operators.calendar import days_of
-from foliolake.sources.lake import FACT_TABLE, Lake
-from foliolake.sources.scratch import cached, materialize
+from foliolake.sources.lake import Lake
+from foliolake.sources.scratch import materialize
 
 
 def serve_backfills(
@@ -26,7 +25,7 @@ def serve_backfills(
     if available:
         ranges = account_windows.requested_ranges(requests, GOLD)
         facts = account_windows.requested_facts(snapshots, ranges, available)
-        _merge_facts(lake, facts, mapping, today)
+        merge_facts(lake, facts, mapping, today)
 
 
 def catch_up(lake: Lake, snapshots: DataFrame, mapping: DataFrame, today: date) -> DataFrame:
@@ -40,7 +39,7 @@ def catch_up(lake: Lake, snapshots: DataFrame, mapping: DataFrame, today: date)
     snapshots = snapshots.where(DayRange(earliest, today).covers())
 
     facts = account_windows.catch_up_facts(snapshots, watermarks, today)
-    _merge_facts(lake, facts.withColumn("request_id", F.lit(None).cast("bigint")), mapping, today)
+    merge_facts(lake, facts.withColumn("request_id", F.lit(None).cast("bigint")), mapping, today)
     per_day = account_windows.rows_per_day(snapshots)
     return commit_progress(lake, account_windows.load_progress(per_day, watermarks, GOLD, today))
 
@@ -65,12 +64,3 @@ def commit_progress(lake: Lake, progress: DataFrame) -> DataFrame:
 def store_watermarks(lake: Lake, watermarks: DataFrame) -> None:
     """Insert or update marks, at most one per account and stage."""
     lake.account_watermarks.merge(watermarks, ["account_id", "stage"])
-
-
-def _merge_facts(lake: Lake, facts: DataFrame, mapping: DataFrame, today: date) -> None:
-    with cached(facts.withColumn("loaded_on", F.lit(today))) as facts:
-        days = day_span(facts)
-        if days:
-            dimensions.cover(lake, mapping, facts, days_of(lake.spark, days))
-            lake.facts.merge(facts, ["account_id"])
-            lake.register(FACT_TABLE, days)

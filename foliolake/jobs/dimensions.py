@@ -20,7 +20,8 @@ def refresh_assets(lake: Lake, mapping: DataFrame, held: DataFrame | None = None
     so that a position sold long ago still joins. If the dimension is gone, as after a crash in
     the middle of its overwrite, the stored facts supply their tickers again.
 
-    The new rows are computed in full first, so an unreadable mapping changes nothing.
+    The new rows are computed in full first, so an unreadable mapping changes nothing. If they
+    equal the stored ones, nothing is written.
     """
     return _store_assets(lake, mapping, _reconciled_assets(lake, mapping, held))
 
@@ -64,8 +65,8 @@ def _store_assets(lake: Lake, mapping: DataFrame, assets: DataFrame) -> int:
     unmapped, *_ = run_together(
         lake.spark,
         assets.where("symbol IS NULL").count,
-        lambda: lake.dim_asset.overwrite(assets, rebalance=False),
-        lambda: lake.rejected_entries.overwrite(rejected_entries(mapping), rebalance=False),
+        lambda: lake.dim_asset.overwrite_if_changed(assets),
+        lambda: lake.rejected_entries.overwrite_if_changed(rejected_entries(mapping)),
     )
     lake.register(ASSET_TABLE)
     if unmapped:

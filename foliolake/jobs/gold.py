@@ -1,19 +1,23 @@
 """Building the daily star schema from silver."""
 
 import logging
-from collections.abc import Collection, Set
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.days import ONE_DAY, DayRange
+from foliolake.days import DayRange, day_span
 from foliolake.jobs import dimensions
 from foliolake.jobs.runs import Run, StepListener, ignore_step
 from foliolake.operators.calendar import days_of
+from foliolake.operators.daily import ACCOUNT_DAY
+from foliolake.operators.distribution import broadcast_if_small, lookup
 from foliolake.operators.facts import facts_for_days, position_facts
+from foliolake.sources.inputs import no_rows
 from foliolake.sources.lake import FACT_TABLE, Lake
+from foliolake.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -68,22 +72,44 @@ def load_gold(
     return GoldReport(run.days, found_snapshots=True, unmapped_tickers=unmapped)
 
 
-def restate_days(lake: Lake, mapping: DataFrame, changed: Set[date], today: date) -> None:
-    """Rebuild the facts of any set of ``changed`` silver days and of the day after each.
+def restate_accounts(lake: Lake, mapping: DataFrame, changed: DataFrame, today: date) -> None:
+    """Rebuild the facts of the ``changed`` accounts and silver days, and of the day after each.
 
     Returns here never bridge a gap, so a day's facts depend on that day and the one before alone,
-    and no other day can be affected. The watermark does not move.
+    and no other day can be affected. Other accounts' snapshots are not aggregated, and their facts
+    are carried over as they are. The watermark does not move.
     """
-    if not changed:
+
+    def shifted(*offsets: int) -> DataFrame:
+        day = F.explode(F.array(*(F.date_add("ingested_date", offset) for offset in offsets)))
+        return changed.select("account_id", day.alias("ingested_date")).distinct()
+
+    needed = broadcast_if_small(shifted(-1, 0, 1))
+    extent = lake.silver.extent_of(needed, "account_id")
+    if not extent.partitions:
         return
-    restated = changed | {day + ONE_DAY for day in changed}
-    snapshots = lake.silver.read(restated | {day - ONE_DAY for day in changed})
-    is_restated = F.col("ingested_date").isin(sorted(restated))
-    days = days_of(lake.spark, DayRange(min(restated), max(restated)))
-    dimensions.cover(lake, mapping, snapshots.where(is_restated), days)
-
-    facts = position_facts(snapshots, bridge_gaps=False).where(is_restated)
-    _replace_facts(lake, facts.withColumn("window_start", F.col("ingested_date")), restated, today)
+    snapshots = lookup(lake.silver.read_within(extent), needed, ACCOUNT_DAY, "left_semi")
+    facts = position_facts(snapshots, bridge_gaps=False)
+    facts = lookup(facts, shifted(0, 1), ACCOUNT_DAY, "left_semi")
+    load = {"window_start": F.col("ingested_date"), "request_id": F.lit(None).cast("bigint")}
+    merge_facts(lake, facts.withColumns(load), mapping, today)
+
+
+def merge_facts(lake: Lake, facts: DataFrame, mapping: DataFrame, today: date) -> None:
+    """Replace the stored facts of just the accounts and days in ``facts``, dimensions first."""
+    with cached(facts.withColumn("loaded_on", F.lit(today))) as facts:
+        days = day_span(facts)
+        if days:
+            dimensions.cover(lake, mapping, facts, days_of(lake.spark, days))
+            lake.facts.merge(facts, ["account_id"])
+            lake.register(FACT_TABLE, days)
+
+
+def import_facts(lake: Lake, facts: DataFrame) -> None:
+    """Adopt facts that were built elsewhere, as they are. They replace their days."""
+    rows = no_rows(lake.spark, lake.facts.schema).unionByName(facts, allowMissingColumns=True)
+    lake.facts.overwrite(rows)
+    lake.register(FACT_TABLE, lake.facts.partitions())
 
 
 def _replace_facts(lake: Lake, facts: DataFrame, days: Collection[date], today: date) -> None:

@@ -18,15 +18,18 @@ from foliolake.concurrency import run_together
 from foliolake.functions.aggregates import total
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import ACCOUNT, POSITIONS
-from foliolake.operators.lines import dataset_lines, dead_letter_files
+from foliolake.operators.distribution import use_all_cores
+from foliolake.operators.lines import dataset_files, dead_letter_files, stray_files
 from foliolake.operators.payloads import OK, bronze_lines, check_shapes, encode, route
-from foliolake.sources.bronze import Bronze
+from foliolake.sources.bronze import Bronze, split_lines
 from foliolake.sources.lake import Lake
 from foliolake.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
 _WRITE_FAILURES = (Py4JJavaError, PySparkException)
+_COLLECTED = (POSITIONS, ACCOUNT)
+_RESPONSE = ["dataset", "response_id"]
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,8 @@ def ingest(
 
     A response lands once: those with a receipt from another batch are skipped. Receipts are
     written last, so a run that was cut short must be retried under the same ``batch`` name. The
-    default name derives from the response ids, which makes a plain rerun such a retry.
+    default name derives from the response ids, which makes a plain rerun such a retry. A retry
+    replaces its earlier attempt, so one that lacks any of that attempt's responses is refused.
 
     If a dataset's folder refuses the write, its lines go to ``dead-letters/``, the other datasets
     still land, and ``BronzeWriteError`` is raised at the end. Dead letters reach bronze only by a
@@ -104,48 +108,44 @@ def ingest(
     return report
 
 
-def import_files(
-    lake: Lake,
-    files: DataFrame,
-    datasets: Sequence[str] = (POSITIONS, ACCOUNT),
-    batch: str | None = None,
-) -> None:
+def import_files(lake: Lake, files: DataFrame, datasets: Sequence[str] = _COLLECTED) -> None:
     """Lay a table of collected files out in bronze's day folders, every line unchanged.
 
-    Importing the same files again, or others under the same ``batch`` name, replaces them.
+    Files that bronze already holds are skipped, so a table that has grown can be imported again.
     """
-    _lay_out(lake, lake.bronze, files, datasets, batch)
+    _lay_out(lake, lake.bronze, files, datasets)
 
 
-def import_dead_letters(
-    lake: Lake,
-    files: DataFrame,
-    datasets: Sequence[str] = (POSITIONS, ACCOUNT),
-    batch: str | None = None,
-) -> None:
-    """Lay the dead letters among collected files out under ``dead-letters/``."""
-    _lay_out(lake, lake.bronze.dead_letters, dead_letter_files(files), datasets, batch)
+def import_dead_letters(lake: Lake, files: DataFrame, datasets: Sequence[str] = _COLLECTED) -> None:
+    """Lay the dead letters among collected files out under ``dead-letters/``, each once."""
+    _lay_out(lake, lake.bronze.dead_letters, dead_letter_files(files), datasets)
 
 
-def _lay_out(
-    lake: Lake, zone: Bronze, files: DataFrame, datasets: Sequence[str], batch: str | None
-) -> None:
-    batch = _batch_name(batch, files.select("file_id", "account_id", "file_path"))
+def import_stray_files(lake: Lake, files: DataFrame) -> None:
+    """Keep the collected positions files that belong to no day, each once, to be warned of."""
+    lake.stray_files.insert_missing(stray_files(files), ["file_id"])
+
+
+def _lay_out(lake: Lake, zone: Bronze, files: DataFrame, datasets: Sequence[str]) -> None:
     for dataset in datasets:
         prefix = lake.positions_prefix if dataset == POSITIONS else f"{dataset}/"
-        zone.append(dataset_lines(files, dataset), prefix, _part_name(batch, dataset))
+        chosen = dataset_files(files, dataset)
+        zone.add_files(split_lines(use_all_cores(chosen, "ingested_date")), prefix, chosen)
 
 
 def _unseen(lake: Lake, responses: DataFrame, batch: str) -> DataFrame:
     """Each response once, unless another batch took it. Copies share their day's receipts."""
     dated = responses.withColumn("ingested_date", utc_day("fetched_at"))
     # Leading with the dataset keeps its rows together, so that its write can skip all others.
-    once = dated.dropDuplicates(["dataset", "response_id"])
+    once = dated.dropDuplicates(_RESPONSE)
     if not lake.receipts.exists():
         return once
-    receipts = lake.receipts.read_within(lake.receipts.extent_of(dated, "response_id"))
-    taken = receipts.where(F.col("batch") != batch)
-    return once.join(taken, ["dataset", "response_id"], "left_anti")
+    extent = lake.receipts.extent_of(dated, "response_id")
+    landed = lake.receipts.read(extent.partitions).where(F.col("batch") == batch)
+    if not landed.join(responses, _RESPONSE, "left_anti").isEmpty():
+        raise ValueError(f"Batch {batch} holds responses that this input lacks; use another name")
+    taken = lake.receipts.read_within(extent).where(F.col("batch") != batch)
+    return once.join(taken, _RESPONSE, "left_anti")
 
 
 def _counts_by_dataset(checked: DataFrame) -> list[Row]:

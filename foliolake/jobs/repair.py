@@ -1,46 +1,98 @@
-"""Finding and reloading the gold days that no longer match silver."""
+"""Finding and mending the facts that no longer match silver."""
 
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from foliolake.days import ONE_DAY, DayRange, distinct_days, unbroken_ranges
-from foliolake.jobs.gold import GoldReport, load_gold
-from foliolake.reports.gold_quality import audit_days
-from foliolake.sources.lake import Lake
+from foliolake.concurrency import run_together
+from foliolake.days import DayRange, day_span
+from foliolake.jobs import dimensions
+from foliolake.operators.calendar import days_of
+from foliolake.operators.daily import POSITION
+from foliolake.operators.facts import position_facts
+from foliolake.reports.gold_quality import FACT_KEY, audit_days, compare_facts
+from foliolake.sources.lake import FACT_TABLE, Lake
+from foliolake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class RepairReport:
-    """The days that were wrong, and the backfills that were run for them."""
+    """The days that were wrong, and how many of their facts were mended in each way."""
 
     stale_days: list[date]
-    backfills: list[GoldReport]
+    inserted: int
+    replaced: int
+    deleted: int
 
 
-def audit_gold(lake: Lake, days: DayRange | None = None) -> DataFrame:
-    """``audit_days`` for some stored days, or for all."""
-    silver, facts = lake.silver.read(days), lake.facts.read(days)
-    return audit_days(silver, facts, lake.dim_asset.read(), lake.dim_date.read())
+def audit_gold(lake: Lake, since: date = date.min, *, bridge_gaps: bool = True) -> DataFrame:
+    """``audit_days`` for the stored days from ``since`` on. Earlier facts are taken as right."""
+    silver, facts, earlier = _split(lake, since)
+    assets, calendar = lake.dim_asset.read(), lake.dim_date.read()
+    return audit_days(silver, facts, assets, calendar, bridge_gaps, earlier)
 
 
 def repair_gold(
-    lake: Lake,
-    mapping: DataFrame,
-    today: date,
-    days: DayRange | None = None,
-    *,
-    bridge_gaps: bool = True,
+    lake: Lake, mapping: DataFrame, today: date, since: date = date.min, *, bridge_gaps: bool = True
 ) -> RepairReport:
-    """Backfill the days that the audit flags, and the day after each, whose returns start there.
+    """Make the facts from ``since`` on equal those of a fresh full load, and keep what goes.
 
-    No other day is rewritten, and the watermark does not move.
+    Returns are compared too, so a corrected close also corrects the position's next fact, however
+    far off. Both dimensions come first. Then the rows to be removed are saved and the actions are
+    logged, and only then are the days with a wrong fact rewritten. Silver and the watermarks stay.
     """
-    stale = distinct_days(audit_gold(lake, days).where("needs_backfill"))
-    following = (day + ONE_DAY for day in stale if day < today)
-    backfills = [
-        load_gold(lake, mapping, today, run.start, run.end, bridge_gaps=bridge_gaps)
-        for run in unbroken_ranges([*stale, *following])
-    ]
-    return RepairReport(stale, backfills)
+    silver, facts, earlier = _split(lake, since)
+    action = F.expr("decode(status, 'missing', 'inserted', 'orphaned', 'deleted', 'replaced')")
+    wrong = materialize(
+        compare_facts(position_facts(silver, bridge_gaps, earlier), facts)
+        .where("status != 'matching'")
+        .select(*FACT_KEY, "expected", action.alias("action"), F.expr("stored_rows AS rows_before"))
+    )
+    if days := day_span(silver):
+        dimensions.cover(lake, mapping, silver, days_of(lake.spark, days))
+
+    tally = wrong.groupBy("ingested_date", "action").count().collect()
+    stale_days = sorted({row.ingested_date for row in tally})
+    if stale_days:
+        _keep_evidence(lake, wrong, stale_days, today)
+        lake.facts.merge(_changes(wrong, today), POSITION, keep=F.col("action") != "deleted")
+        lake.register(FACT_TABLE, stale_days)
+
+    def count(action: str) -> int:
+        return sum(row["count"] for row in tally if row.action == action)
+
+    return RepairReport(stale_days, count("inserted"), count("replaced"), count("deleted"))
+
+
+def _split(lake: Lake, since: date) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Silver and the facts from a day on, and the facts before it."""
+    days = DayRange(since, date.max)
+    earlier = lake.facts.read({day for day in lake.facts.partitions() if day not in days})
+    return lake.silver.read(days), lake.facts.read(days), earlier
+
+
+def _keep_evidence(lake: Lake, wrong: DataFrame, days: list[date], today: date) -> None:
+    """Save the rows that will go, and log the actions. A retry on that day adds neither again."""
+    going = lake.facts.read(days).join(wrong, list(FACT_KEY), "left_semi")
+    keys, stamp = [*POSITION, "ingested_date", "repaired_on"], {"repaired_on": F.lit(today)}
+    saved = lake.removed_facts.read(days)
+    unsaved = going.withColumns(stamp).select(*saved.columns).exceptAll(saved)
+    run_together(
+        lake.spark,
+        lambda: lake.removed_facts.append(unsaved),
+        lambda: lake.fact_repairs.insert_missing(wrong.withColumns(stamp), [*keys, "action"]),
+    )
+
+
+def _changes(wrong: DataFrame, today: date) -> DataFrame:
+    values = [name for name in wrong.schema["expected"].dataType.names if name not in FACT_KEY]
+    return wrong.select(
+        *FACT_KEY,
+        *(f"expected.{name}" for name in values),
+        "action",
+        F.lit(None).cast("date").alias("window_start"),
+        F.lit(None).cast("bigint").alias("request_id"),
+        F.lit(today).alias("loaded_on"),
+    )

@@ -1,24 +1,29 @@
 """Loading silver from bronze, a whole day at a time."""
 
 import logging
-from collections.abc import Container
-from dataclasses import dataclass
+from collections.abc import Container, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foliolake.concurrency import run_together
 from foliolake.days import DayRange, distinct_days
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import POSITIONS
+from foliolake.jobs.ingest import import_files
 from foliolake.jobs.runs import Run, StepListener, ignore_step
 from foliolake.operators.account_windows import covered_days
 from foliolake.operators.daily import ACCOUNT_DAY
 from foliolake.operators.dedup import distinct_snapshots
 from foliolake.operators.distribution import lookup
 from foliolake.operators.flatten import flatten, rejected_lines, silver_rows, unloadable_lines
-from foliolake.operators.lines import position_lines
+from foliolake.operators.lines import dataset_files, position_lines
+from foliolake.reports.load_warnings import absent_fields, days_without_data, misplaced_files
+from foliolake.schemas import NUMERIC_FIELDS
+from foliolake.sources.bronze import IN_BRONZE
 from foliolake.sources.inputs import no_rows
 from foliolake.sources.lake import SILVER_TABLE, Lake
 from foliolake.sources.scratch import cached, materialize
@@ -26,16 +31,24 @@ from foliolake.sources.scratch import cached, materialize
 logger = logging.getLogger(__name__)
 
 _LINE = ("file_id", "account_id", "line_no")
+# A long backfill is worked off in pieces, since each piece is cached for its two writes.
+_DAYS_AT_ONCE = 7
 
 
 @dataclass(frozen=True)
 class SilverReport:
-    """The lines that a load took and those that it quarantined, and the days with any of each."""
+    """The lines that a load took and those that it quarantined, and the days with any of each.
+
+    ``empty_fields`` are the numeric fields of which no loaded record had a value, as when the
+    broker renames one. The files in ``nested_folders``, within the days' own, were not loaded.
+    """
 
     days: list[date]
     rows: int
     quarantined_days: list[date]
     quarantined: int
+    empty_fields: list[str] = field(default_factory=list)
+    nested_folders: list[str] = field(default_factory=list)
 
 
 def load_silver(
@@ -45,6 +58,7 @@ def load_silver(
     end: date | None = None,
     *,
     landed_by: date | None = None,
+    find_warnings: bool = False,
     on_step: StepListener = ignore_step,
 ) -> SilverReport:
     """Load the days after the watermark, or backfill from ``start`` through ``end``.
@@ -52,9 +66,14 @@ def load_silver(
     Each day with rows replaces its silver partition, so a rerun leaves the same rows. A run that
     finds none leaves silver and the watermark as they are. ``landed_by`` hides files that landed
     after that UTC day, to reproduce what a past run saw. The only step is ``silver``.
+
+    With ``find_warnings``, a further pass lists in ``lake.load_warnings`` each account's days
+    without data or without a numeric field, and every misplaced file. None of them fails the load.
     """
     run = Run.plan(lake.silver_watermark, today, start, end)
     report = reload_days(lake, run.days, today, landed_by)
+    if find_warnings:
+        _store_warnings(lake, run.days, landed_by)
     if report.rows:
         on_step("silver")
         run.commit()
@@ -69,25 +88,13 @@ def reload_days(
 
     Bronze is laid out by day already, so no loadable row is shuffled.
     """
-    lines = _position_lines(lake, days)
-    if landed_by is not None:
-        lines = lines.where(utc_day("landed_at") <= landed_by)
-
-    with cached(flatten(lines)) as flattened:
-        report = _count(flattened)
-
-        def write_quarantine() -> None:
-            if report.quarantined:
-                lake.quarantine.overwrite(rejected_lines(flattened))
-            lake.quarantine.overwrite_with_nothing(set(report.days) - set(report.quarantined_days))
-
-        def write_silver() -> None:
-            if report.rows:
-                lake.silver.overwrite(_stored_rows(flattened, today), rebalance=False)
-                lake.register(SILVER_TABLE, report.days)
-
-        run_together(lake.spark, write_silver, write_quarantine)
-    return report
+    stored = [day for day in lake.bronze.days(lake.positions_prefix) if day in days]
+    counts = [
+        count
+        for piece in batched(stored, _DAYS_AT_ONCE)
+        for count in _replace_days(lake, _position_lines(lake, piece, landed_by), today)
+    ]
+    return _report(counts, lake.bronze.nested_folders(lake.positions_prefix, days))
 
 
 def reload_ranges(lake: Lake, ranges: DataFrame, today: date) -> SilverReport:
@@ -104,7 +111,7 @@ def reload_ranges(lake: Lake, ranges: DataFrame, today: date) -> SilverReport:
     lines = lookup(_position_lines(lake, distinct_days(wanted)), wanted, ACCOUNT_DAY, "left_semi")
 
     with cached(flatten(lines)) as flattened:
-        report = _count(flattened)
+        report = _report(_count(flattened))
         run_together(
             lake.spark,
             lambda: lake.silver.merge(_stored_rows(flattened, today), ["account_id"]),
@@ -115,11 +122,14 @@ def reload_ranges(lake: Lake, ranges: DataFrame, today: date) -> SilverReport:
     return report
 
 
-def add_files(lake: Lake, files: DataFrame, today: date) -> set[date]:
-    """Append the lines of some landed files, without reloading their days; return those days.
+def add_files(lake: Lake, files: DataFrame, today: date) -> DataFrame:
+    """Append the lines of some landed files; return the accounts and days that they are for.
 
-    Lines that silver or the quarantine already has are skipped, so a repeat adds nothing.
+    Files from elsewhere are kept in bronze first, so that a later reload of their day finds them.
+    What bronze, silver or the quarantine already has is skipped, so a repeat adds nothing.
     """
+    if IN_BRONZE not in files.columns:
+        import_files(lake, files, [POSITIONS])
     with cached(flatten(position_lines(files))) as flattened:
         loaded, _ = run_together(
             lake.spark,
@@ -128,7 +138,7 @@ def add_files(lake: Lake, files: DataFrame, today: date) -> set[date]:
         )
     if loaded.partitions:
         lake.register(SILVER_TABLE, loaded.partitions)
-    return loaded.partitions
+    return dataset_files(files, POSITIONS).select(*ACCOUNT_DAY)
 
 
 def import_history(lake: Lake, snapshots: DataFrame) -> None:
@@ -151,9 +161,40 @@ def deduplicate(lake: Lake, snapshots: DataFrame) -> None:
     lake.distinct_silver.overwrite(distinct_snapshots(snapshots))
 
 
-def _position_lines(lake: Lake, days: Container[date]) -> DataFrame:
+def _replace_days(lake: Lake, lines: DataFrame, today: date) -> list[Row]:
+    with cached(flatten(lines)) as flattened:
+        counts = _count(flattened)
+        loaded = {day.ingested_date for day in counts if day.rows}
+        quarantined = {day.ingested_date for day in counts if day.rejects}
+
+        def write_quarantine() -> None:
+            if quarantined:
+                lake.quarantine.overwrite(rejected_lines(flattened))
+            lake.quarantine.overwrite_with_nothing(loaded - quarantined)
+
+        def write_silver() -> None:
+            if loaded:
+                lake.silver.overwrite(_stored_rows(flattened, today), rebalance=False)
+                lake.register(SILVER_TABLE, loaded)
+
+        run_together(lake.spark, write_silver, write_quarantine)
+    return counts
+
+
+def _store_warnings(lake: Lake, days: DayRange, landed_by: date | None) -> None:
+    lines, rows = _position_lines(lake, days, landed_by), lake.silver.read(days)
+    plain_files = lake.bronze.misplaced_files(lake.positions_prefix, POSITIONS, days)
+    files = misplaced_files(lake.stray_files.read().unionByName(plain_files))
+    files = files.where(F.isnull("ingested_date") | days.covers())
+    loads = days_without_data(lines, rows).union(absent_fields(lines, rows))
+    lake.load_warnings.overwrite(loads.union(files))
+
+
+def _position_lines(lake: Lake, days: Container[date], landed_by: date | None = None) -> DataFrame:
     """The lines below the positions prefix, less those of other datasets that share it."""
     lines = lake.bronze.read(lake.positions_prefix, days)
+    if landed_by is not None:
+        lines = lines.where(utc_day("landed_at") <= landed_by)
     return lines.where(F.coalesce("dataset", F.lit(POSITIONS)) == POSITIONS)
 
 
@@ -161,15 +202,26 @@ def _stored_rows(flattened: DataFrame, today: date) -> DataFrame:
     return silver_rows(flattened).withColumn("loaded_on", F.lit(today))
 
 
-def _count(flattened: DataFrame) -> SilverReport:
-    days = sorted(
-        flattened.groupBy("ingested_date")
-        .agg(F.expr("count_if(reason IS NULL) AS rows"), F.count("reason").alias("rejects"))
-        .collect()
-    )
-    return SilverReport(
+def _count(flattened: DataFrame) -> list[Row]:
+    """Per day: its rows, its rejects and the values in each numeric column."""
+    counts = ["count_if(reason IS NULL) AS rows", "count(reason) AS rejects"]
+    counts += [f"count({name}) AS {name}" for name in NUMERIC_FIELDS]
+    return sorted(flattened.groupBy("ingested_date").agg(*map(F.expr, counts)).collect())
+
+
+def _report(days: list[Row], nested_folders: Sequence[str] = ()) -> SilverReport:
+    rows = sum(day.rows for day in days)
+    empty = [path for name, path in NUMERIC_FIELDS.items() if not any(day[name] for day in days)]
+    report = SilverReport(
         days=[day.ingested_date for day in days if day.rows],
-        rows=sum(day.rows for day in days),
+        rows=rows,
         quarantined_days=[day.ingested_date for day in days if day.rejects],
         quarantined=sum(day.rejects for day in days),
+        empty_fields=empty if rows else [],
+        nested_folders=list(nested_folders),
     )
+    if report.empty_fields:
+        logger.warning("No loaded record has a value for %s", report.empty_fields)
+    if report.nested_folders:
+        logger.warning("Files in these subfolders are not loaded: %s", report.nested_folders)
+    return report

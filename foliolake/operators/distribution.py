@@ -54,13 +54,14 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return summary.hint("broadcast" if size <= _broadcast_limit(summary.sparkSession) else "merge")
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that would leave most cores idle; leave a larger one unshuffled.
 
-    JSON compresses so well that one small Parquet split can hold minutes of parsing.
+    JSON compresses so well that one small Parquet split can hold minutes of parsing. Rows with
+    equal ``keys`` stay together.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores / 2 else rows
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

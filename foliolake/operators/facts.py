@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliolake.days import DayRange
 from foliolake.functions.aggregates import first_known
 from foliolake.functions.dates import date_id
-from foliolake.operators.daily import SNAPSHOT_ORDER, daily_positions, position_history
+from foliolake.operators.daily import POSITION, SNAPSHOT_ORDER, daily_positions, position_history
 
 _CLOSING_COLUMNS = (
     "asset_currency",
@@ -62,14 +62,24 @@ def with_measures(bars: DataFrame, window_start: Column | None = None) -> DataFr
     ).drop("previous_date", "previous_close")
 
 
-def position_facts(snapshots: DataFrame, bridge_gaps: bool = True) -> DataFrame:
+def position_facts(
+    snapshots: DataFrame, bridge_gaps: bool = True, earlier_facts: DataFrame | None = None
+) -> DataFrame:
     """One fact per account, ticker and day with snapshots.
 
     With ``bridge_gaps`` a return starts from the position's previous fact however old that is, so
     it depends on how many days are loaded at once. Without, it starts from yesterday's close or is
-    null, and daily runs, backfills and streams all agree.
+    null, and daily runs, backfills and streams all agree. ``earlier_facts``, from before all the
+    snapshots, supply the closes that the first returns start from.
     """
-    bars = with_previous_close(daily_bars(snapshots))
+    bars = daily_bars(snapshots)
+    if earlier_facts is None:
+        bars = with_previous_close(bars)
+    else:
+        last = F.max(F.struct("ingested_date", "close_price")).alias("last")
+        closes = earlier_facts.groupBy(*POSITION).agg(last).select(*POSITION, "last.*")
+        bars = with_previous_close(bars.unionByName(closes, allowMissingColumns=True))
+        bars = bars.where("snapshot_rows IS NOT NULL")
     return with_measures(bars, None if bridge_gaps else F.col("ingested_date"))
 
 

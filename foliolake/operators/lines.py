@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.columns import computed_once
-from foliolake.functions.json_text import parse_exactly, parse_value
+from foliolake.functions.json_text import is_object, parse_value
 from foliolake.functions.paths import DEAD_LETTERS, POSITIONS, folder_day
 from foliolake.operators.distribution import use_all_cores
 from foliolake.sources.bronze import split_lines
@@ -18,8 +18,8 @@ def is_blank(line: Column) -> Column:
 
 
 def is_record(line: Column) -> Column:
-    """Whether a line is exactly one JSON object. Its fields are checked but not built."""
-    return parse_exactly(line, "struct<_: string>").isNotNull()
+    """Whether a line is exactly one JSON object."""
+    return is_object(line)
 
 
 def dataset_files(files: DataFrame, dataset: str) -> DataFrame:
@@ -39,6 +39,12 @@ def position_lines(files: DataFrame) -> DataFrame:
     return use_all_cores(dataset_lines(files, POSITIONS))
 
 
+def stray_files(files: DataFrame) -> DataFrame:
+    """The files below ``positions/`` that do not lie directly in a real day's folder."""
+    is_position = F.col("file_path").startswith(f"{POSITIONS}/")
+    return files.where(is_position & folder_day("file_path", POSITIONS).isNull())
+
+
 def dead_letter_files(files: DataFrame) -> DataFrame:
     """The dead letters among ``files``, each under the path that it was meant to have."""
     path = F.col("file_path")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.jobs import dimensions
+from foliolake.jobs.mapping_gate import gate_mappings
 from foliolake.operators import calendar
 from foliolake.operators.account_windows import GOLD, ranges_with_data, requested_ranges
 from foliolake.plans.staging import history_of, parsed_mapping
@@ -36,6 +37,12 @@ def dim_asset_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.dim_asset.read()
 
 
+def mapping_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each mapping upload may replace the dimension, and what it changes for whom."""
+    inputs = Inputs(spark, data_dir)
+    return gate_mappings(Lake.scratch(spark), inputs.mappings, inputs.snapshots)
+
+
 def dim_date_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar, grown by all days of the gold backfill requests that find data."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)

@@ -72,3 +72,37 @@ INSTRUMENTS = """
     JOIN (SELECT instrument, count(DISTINCT ticker) AS tickers, count(DISTINCT isin) AS isins,
                  count(DISTINCT account_id) AS accounts
           FROM seen JOIN named USING (ticker) GROUP BY ALL) USING (instrument)"""
+
+CHANGES_BY_REVISION = f"""
+    WITH documents AS (
+        SELECT revision, coalesce([json_keys(entry) FOR entry IN map_values(
+            CAST(json_extract(document, '$.assets') AS MAP(VARCHAR, JSON)))], []) AS names
+        FROM asset_mappings),
+    checks AS (
+        SELECT revision, list_contains(flatten(names), 'broker_ticker') AS accepted,
+               len(names) AS entries,
+               len([1 FOR fields IN names IF NOT list_has_all(
+                   fields, ['broker_ticker', 'name', 'sector', 'industry', 'asset_type'])])
+                   AS incomplete
+        FROM documents),
+    assets AS (
+        SELECT revision, ticker, [symbol, name, sector, industry, asset_type] AS asset
+        FROM {REVISION_ASSETS}),
+    earlier AS (
+        SELECT c.revision, ticker, asset AS old FROM checks c JOIN assets a ON a.revision = (
+            SELECT max(revision) FROM checks WHERE accepted AND revision < c.revision)),
+    pairs AS (
+        SELECT *, old IS NOT NULL AND old IS DISTINCT FROM asset AS is_altered
+        FROM assets FULL JOIN earlier USING (revision, ticker)),
+    counts AS (
+        SELECT revision, accepted, entries, incomplete, count(asset) AS tickers,
+               count(asset) FILTER (old IS NULL) AS added,
+               count(old) FILTER (asset IS NULL) AS dropped,
+               count(asset) FILTER (is_altered) AS changed
+        FROM checks LEFT JOIN pairs USING (revision) GROUP BY ALL)
+    SELECT *,
+           (SELECT count(DISTINCT ticker) FROM position_snapshots WHERE ticker NOT IN (
+                SELECT ticker FROM assets WHERE revision = c.revision)) AS unmapped,
+           (SELECT count(DISTINCT account_id) FROM position_snapshots JOIN pairs USING (ticker)
+            WHERE is_altered AND revision = c.revision) AS accounts_affected
+    FROM counts c"""

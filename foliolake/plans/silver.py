@@ -1,6 +1,6 @@
 """Loading silver, and checking what it holds."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import silver
 from foliolake.jobs.dead_letters import replay_dead_letters
-from foliolake.jobs.ingest import import_dead_letters, import_files
+from foliolake.jobs.ingest import import_dead_letters, import_files, import_stray_files
 from foliolake.operators.account_windows import SILVER, requested_ranges
 from foliolake.plans.staging import (
     folder_days,
@@ -51,11 +51,11 @@ def bronze_to_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     days = history_of(folder_days(inputs))
     today = days.end
 
-    import_files(lake, inputs.files.where(landed_on_time()), [POSITIONS], batch="on-time")
+    import_files(lake, inputs.files.where(landed_on_time()), [POSITIONS])
     silver.load_silver(lake, today, start=days.start)
     lake.silver_watermark.write(today - timedelta(days=3))
 
-    import_files(lake, inputs.files.where(~landed_on_time()), [POSITIONS], batch="late")
+    import_files(lake, inputs.files.where(~landed_on_time()), [POSITIONS])
     silver.load_silver(lake, today, start=today - timedelta(days=5), end=today - timedelta(days=2))
     silver.load_silver(lake, today, start=today)
     silver.load_silver(lake, today, start=today - timedelta(days=1), end=today - timedelta(days=6))
@@ -76,7 +76,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lake = lake_with_positions(inputs)
     days = landed_days(lake)
-    import_dead_letters(lake, inputs.files, [POSITIONS], batch="collected")
+    import_dead_letters(lake, inputs.files, [POSITIONS])
     silver.load_silver(lake, today=days.end, start=days.start)
     return replay_dead_letters(lake, today=days.end)
 
@@ -88,6 +88,15 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.quarantine.read().drop("ingested_date")
 
 
+def load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver, and return its warnings: days without data or a field, and misplaced files."""
+    inputs = Inputs(spark, data_dir)
+    lake = lake_with_positions(inputs)
+    import_stray_files(lake, inputs.files)
+    silver.load_silver(lake, landed_days(lake).end, date.min, date.max, find_warnings=True)
+    return lake.load_warnings.read()
+
+
 def snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the snapshots with one row per position and snapshot, and return the new table."""
     lake = Lake.scratch(spark)

@@ -8,7 +8,7 @@ from foliolake.plans.shared_sql import (
     folder_day,
     utc_day,
 )
-from foliolake.schemas import SNAPSHOT
+from foliolake.schemas import NUMERIC_FIELDS, SNAPSHOT
 
 _FOLDER_DAYS = f"""(
     SELECT DISTINCT {folder_day("file_path", "positions")} AS today FROM bronze_files
@@ -121,3 +121,26 @@ OUTLYING_PRICES = """
           FROM priced GROUP BY ALL HAVING count(*) >= 3) USING (ticker, ingested_date)
     WHERE current_price > 20 * median_price OR current_price < median_price / 20
     GROUP BY ALL"""
+
+_ENCLOSING_FOLDER = r"regexp_extract(file_path, '^(\w+/(\d+/\d+/\d+|[^/]*)/)[^/]*/', 1) || 'name'"
+
+WARNINGS_OF_FULL_LOAD = f"""
+    WITH files AS (
+        SELECT *, {folder_day("file_path", "positions")} AS ingested_date FROM bronze_files
+        WHERE starts_with(file_path, 'positions/')),
+    records AS MATERIALIZED {POSITION_RECORDS},
+    loads AS (
+        SELECT account_id, CAST(unnest(generate_series(
+            min(ingested_date), max(ingested_date), INTERVAL 1 DAY)) AS DATE) AS ingested_date
+        FROM files GROUP BY account_id)
+    SELECT *, 'no_data' AS kind, '' AS subject, CAST(0 AS BIGINT) AS line_count
+    FROM loads ANTI JOIN records USING (account_id, ingested_date)
+    UNION ALL
+    SELECT account_id, ingested_date, 'absent_field', path, count(*)
+    FROM records, unnest({list(NUMERIC_FIELDS.values())}) AS fields(path)
+    GROUP BY ALL HAVING count(json_type(record, '$.' || path)) = 0
+    UNION ALL
+    SELECT account_id, {folder_day(_ENCLOSING_FOLDER, "positions")} AS enclosing_day,
+           if(enclosing_day IS NULL, 'stray_file', 'nested_file'), file_path,
+           len(regexp_extract_all(body, '[^ \\t\\r\\n][^\\n]*'))
+    FROM files WHERE ingested_date IS NULL"""

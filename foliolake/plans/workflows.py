@@ -1,7 +1,8 @@
 """Several stages run end to end."""
 
 from contextlib import suppress
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,15 @@ from foliolake.days import ONE_DAY
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import workflow
+from foliolake.jobs.dead_letters import replay_dead_letters
 from foliolake.jobs.dimensions import import_calendar
-from foliolake.jobs.gold import load_gold
-from foliolake.jobs.ingest import import_files
+from foliolake.jobs.gold import import_facts, load_gold
+from foliolake.jobs.ingest import import_dead_letters, import_files
+from foliolake.jobs.repair import repair_gold
 from foliolake.jobs.runs import RunStopped, stop_after
-from foliolake.jobs.silver import import_history
+from foliolake.jobs.silver import import_history, load_silver
+from foliolake.operators.assets import reconcile
+from foliolake.operators.calendar import calendar_rows, days_of
 from foliolake.operators.star import join_dimensions
 from foliolake.plans.staging import (
     folder_days,
@@ -25,9 +30,14 @@ from foliolake.plans.staging import (
     parsed_mapping,
     start_watermarks_before,
 )
+from foliolake.reports.deliveries import lines_and_rows
+from foliolake.reports.gold_quality import FACT_KEY, audit_days
 from foliolake.schemas import FACT
 from foliolake.sources.inputs import Inputs
 from foliolake.sources.lake import ASSET_TABLE, CALENDAR_TABLE, FACT_TABLE, SILVER_TABLE, Lake
+from foliolake.sources.scratch import materialize
+from foliolake.streaming.loads import start_silver
+from foliolake.streaming.replay import deliveries_by_day, replay
 
 
 def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +47,7 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: history_of(folder_days(inputs).union(inputs.snapshots.select("ingested_date"))),
         lambda: parsed_mapping(inputs),
-        lambda: import_files(lake, inputs.files, [POSITIONS], batch="collected"),
+        lambda: import_files(lake, inputs.files, [POSITIONS]),
         lambda: import_history(lake, inputs.snapshots),
         lambda: import_calendar(lake, inputs.calendar),
     )
@@ -83,6 +93,60 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.select(*FACT, "sector")
 
 
+def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the stored facts that are missing, stale, doubled or orphaned against silver."""
+    inputs = Inputs(spark, data_dir)
+    assets = reconcile(parsed_mapping(inputs), inputs.snapshots)
+    calendar = calendar_rows(days_of(spark, history_of(inputs.snapshots)))
+    return audit_days(inputs.snapshots, inputs.facts, assets, calendar)
+
+
+def gold_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the stored facts in place; return each with what was done to it, deleted ones too."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    days, mapping, *_ = run_together(
+        spark,
+        lambda: history_of(inputs.snapshots),
+        lambda: parsed_mapping(inputs),
+        lambda: import_history(lake, inputs.snapshots),
+        lambda: import_facts(lake, inputs.facts),
+        lambda: import_calendar(lake, inputs.calendar),
+    )
+    repair_gold(lake, mapping, today=days.end)
+    facts = lake.facts.read().join(lake.fact_repairs.read(), list(FACT_KEY), "full")
+    return facts.select(*FACT, "action", "rows_before").fillna({"action": "kept", "rows_before": 1})
+
+
+def stream_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a lake from imports to a stream, and count its lines and rows after every step.
+
+    Two imports, of which the second repeats the first, are followed by a stream of all files, a
+    replay of the dead letters and a reload from bronze. Each knows only what is stored.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    today, landed_on = history_of(folder_days(inputs)).end, utc_day("landed_at")
+    reload = partial(load_silver, lake, today, date.min, date.max)
+
+    def import_through(days_ago: int) -> None:
+        import_files(lake, inputs.files.where(landed_on <= today - days_ago * ONE_DAY), [POSITIONS])
+        reload()
+
+    def stream() -> None:
+        replay(deliveries_by_day(inputs.files, landed_on), partial(start_silver, lake))
+
+    def restore() -> None:
+        import_dead_letters(lake, inputs.files, [POSITIONS])
+        replay_dead_letters(lake, today)
+
+    counts = []
+    steps = [partial(import_through, 4), partial(import_through, 2), stream, restore, reload]
+    for number, step in enumerate(steps, 1):
+        step()
+        found = lines_and_rows(lake.bronze.read(lake.positions_prefix), lake.silver.read())
+        counts.append(materialize(found.select(F.lit(number).alias("step_no"), "*")))
+    return reduce(DataFrame.union, counts)
+
+
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all days but the last, then the last, and count what queries by table name find."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)

@@ -8,7 +8,7 @@ from foliolake.functions.json_text import parse_object
 from foliolake.functions.paths import POSITIONS
 from foliolake.operators.daily import ACCOUNT_DAY
 from foliolake.operators.distribution import lookup
-from foliolake.operators.lines import dataset_files, is_blank
+from foliolake.operators.lines import dataset_files, is_blank, is_record
 from foliolake.operators.payloads import route
 from foliolake.sources.scratch import materialize
 
@@ -62,3 +62,17 @@ def partial_envelopes(
         .select("response_id", "account_id", "dataset", "fetched_at", "next_page")
         .distinct()
     )
+
+
+def lines_and_rows(lines: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per account and day: bronze's record lines, the files with any, and silver's rows.
+
+    Lines and rows are equal wherever no line was lost or loaded twice.
+    """
+    landed = (
+        lines.where(is_record(F.col("line")))
+        .groupBy(*ACCOUNT_DAY)
+        .agg(F.count_distinct("file_id").alias("files"), F.count("*").alias("bronze_lines"))
+    )
+    loaded = silver.groupBy(*ACCOUNT_DAY).agg(F.count("*").alias("silver_rows"))
+    return landed.join(loaded, list(ACCOUNT_DAY), "full").fillna(0)

@@ -1,46 +1,79 @@
 """Checks on a stored star schema."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.functions.aggregates import total
-from foliolake.operators.daily import POSITION, with_ticker
+from foliolake.operators.daily import POSITION
+from foliolake.operators.facts import position_facts
 from foliolake.operators.star import join_dimensions
+from foliolake.schemas import FACT
+
+FACT_KEY = ("ingested_date", *POSITION)
+_ROUNDING = 1e-9
+
+
+def compare_facts(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per position and day on either side, with its ``status`` and the ``expected`` fact.
+
+    The status is ``missing`` if no row is stored, ``orphaned`` if none is expected, ``doubled`` if
+    ``stored_rows`` are several, ``stale`` if any value differs beyond rounding, else ``matching``.
+    """
+    found = stored.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("stored_rows"), F.first(F.struct(*FACT)).alias("stored")
+    )
+    wanted = expected.select(*FACT_KEY, F.struct(*expected.columns).alias("expected"))
+    status = (
+        F.when(F.isnull("stored"), "missing")
+        .when(F.isnull("expected"), "orphaned")
+        .when(F.col("stored_rows") > 1, "doubled")
+        .when(reduce(operator.and_, map(_agrees, FACT)), "matching")
+        .otherwise("stale")
+    )
+    return wanted.join(found, list(FACT_KEY), "full").withColumns(
+        {"status": status, "stored_rows": F.zeroifnull("stored_rows")}
+    )
 
 
 def audit_days(
-    silver: DataFrame, facts: DataFrame, dim_asset: DataFrame, dim_date: DataFrame
+    silver: DataFrame,
+    facts: DataFrame,
+    dim_asset: DataFrame,
+    dim_date: DataFrame,
+    bridge_gaps: bool = True,
+    earlier_facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Per day, how the stored facts differ from what silver now calls for.
+    """Per day, how the stored facts differ from those of a fresh full load of silver.
 
     A silver backfill or a replay of dead letters does not rewind gold's watermark, so gold can fall
-    behind unnoticed. A fact is ``missing`` if silver has its position, ``stale`` if it was built
-    from another number of rows than silver now has, ``doubled`` if it is stored or joins twice,
-    and ``orphaned`` if a dimension lacks its key. ``needs_backfill`` marks the days with any.
+    behind unnoticed. The counts are by the status of ``compare_facts``. A fact also counts as
+    ``doubled`` if it joins twice, and as ``orphaned`` if a dimension lacks its key.
+    ``needs_backfill`` marks the days with any. The last two arguments are ``position_facts``'s.
     """
+    compared = compare_facts(position_facts(silver, bridge_gaps, earlier_facts), facts)
     joined = join_dimensions(
-        facts, dim_asset.select("ticker", "is_etf"), dim_date.select("date_id", "full_date")
-    )
-    is_orphan = F.expr("is_etf IS NULL OR full_date IS NULL AS is_orphan")
-    stored = joined.select("ingested_date", *POSITION, "snapshot_rows", is_orphan)
-    expected = with_ticker(silver).groupBy("ingested_date", *POSITION).count()
-    positions = (
-        stored.unionByName(expected, allowMissingColumns=True)
-        .groupBy("ingested_date", *POSITION)
-        .agg(
-            F.count("is_orphan").alias("facts"),
-            F.bool_or("is_orphan").alias("is_orphan"),
-            (F.max("snapshot_rows") != total("count")).alias("is_stale"),
-        )
+        compared.select(*FACT_KEY, "status", "stored_rows", "stored.date_id"),
+        dim_asset.groupBy("ticker").agg(F.count("*").alias("assets")),
+        dim_date.groupBy("date_id").agg(F.count("*").alias("dates")),
     )
+    status, is_stored = F.col("status"), F.col("stored_rows") > 0
+    joins = F.when(is_stored, F.zeroifnull(F.col("assets") * F.col("dates")))
     return (
-        positions.groupBy("ingested_date")
+        joined.groupBy("ingested_date")
         .agg(
-            F.sum("facts").alias("facts"),
-            F.count_if(F.col("facts") == 0).alias("missing"),
-            F.count_if("is_stale").alias("stale"),
-            F.count_if(F.col("facts") > 1).alias("doubled"),
-            F.count_if("is_orphan").alias("orphaned"),
+            F.sum("stored_rows").alias("facts"),
+            F.count_if(status == "missing").alias("missing"),
+            F.count_if(status == "stale").alias("stale"),
+            F.count_if((status == "doubled") | (joins > 1)).alias("doubled"),
+            F.count_if((status == "orphaned") | (joins == 0)).alias("orphaned"),
         )
         .withColumn("needs_backfill", F.expr("missing + stale + doubled + orphaned > 0"))
     )
+
+
+def _agrees(name: str) -> Column:
+    stored, expected = F.col("stored")[name], F.col("expected")[name]
+    is_close = F.abs(stored - expected) <= _ROUNDING if FACT[name] == "double" else False
+    return stored.eqNullSafe(expected) | is_close

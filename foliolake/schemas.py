@@ -145,6 +145,9 @@ POSITION_FIELDS = {
     "unrealized_profit_loss": "walletImpact.unrealizedProfitLoss",
     "ingested_timestamp": "ingested_timestamp",
 }
+NUMERIC_FIELDS = {
+    name: path for name, path in POSITION_FIELDS.items() if SNAPSHOT[name] == "double"
+}
 
 # The broker gives money to the cent and shares to eight places; one unit of each may be lost.
 MONEY_TOLERANCE = 0.015
@@ -163,6 +166,14 @@ REJECTED_LINE = {
     "ingested_date": "date",
 }
 
+LOAD_WARNING = {
+    "account_id": "bigint",
+    "ingested_date": "date",
+    "kind": "string",
+    "subject": "string",
+    "line_count": "bigint",
+}
+
 # Gold
 
 FACT = {
@@ -194,6 +205,17 @@ STORED_FACT = FACT | {
     "loaded_on": "date",
 }
 
+REMOVED_FACT = STORED_FACT | {"repaired_on": "date"}
+
+FACT_REPAIR = {
+    "account_id": "bigint",
+    "ticker": "string",
+    "ingested_date": "date",
+    "action": "string",
+    "rows_before": "bigint",
+    "repaired_on": "date",
+}
+
 DIM_ASSET = {
     "ticker": "string",
     "symbol": "string",

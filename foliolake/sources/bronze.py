@@ -1,13 +1,15 @@
 """The bronze zone: raw JSON lines in one folder per dataset and day.
 
 One file per account and snapshot would mean billions of tiny files, so batches are written
-packed: ``PREFIX/ingested_date=DAY/batch=NAME/part-*.json``, where every JSON line holds one raw
-line, byte for byte, next to its account, file and line number.
+packed: ``PREFIX/ingested_date=DAY/batch=NAME/part-*.gz``. These are compressed JSON lines that any
+JSON reader can load, and from which every raw line comes back byte for byte; see ``packed_lines``.
 
 Plain files, one snapshot each with one record per line, are read as well. They lie directly in
 ``PREFIX/YYYY/MM/DD/`` or ``PREFIX/ingested_date=DAY/``, as a collector for one account writes them.
 """
 
+import re
+import uuid
 from collections.abc import Container, Iterable
 from contextlib import suppress
 from dataclasses import dataclass, replace
@@ -21,11 +23,22 @@ from foliolake import schemas
 from foliolake.functions.paths import DAY_FOLDER, DEAD_LETTERS, day_in_path
 from foliolake.sources import filesystem
 from foliolake.sources.inputs import no_rows
+from foliolake.sources.packed_lines import pack, unpack
+
+# The column that marks a stream's files as lying in bronze already.
+IN_BRONZE = "is_in_bronze"
 
 _LINE = schemas.BRONZE_LINE | {"ingested_date": "date"}
+_FILE = ["file_id", "account_id", "file_path"]
 _DAY_GLOBS = ("[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]", "ingested_date=????-??-??")
 _PLAIN_FILE = rf"{DAY_FOLDER}/[^/]+\z"
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+# A compressed file cannot be split, so it must stay small enough for one task to read.
+_PACKED_FILES = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "100000",
+}
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -63,15 +76,35 @@ class Bronze:
         attempt, so a retry lands nothing twice.
         """
         (
-            lines.selectExpr(*_LINE)
-            .withColumn("batch", F.lit(batch))
+            lines.select(pack(), "ingested_date", F.lit(batch).alias("batch"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .options(partitionOverwriteMode="dynamic", **_PACKED_FILES)
             .partitionBy("ingested_date", "batch")
-            .json(self.folder(prefix))
+            .text(self.folder(prefix), lineSep="\n")
         )
 
+    def add_files(self, lines: DataFrame, prefix: str, files: DataFrame) -> None:
+        """Add the ``lines`` of those ``files`` that no packed batch of their day holds yet.
+
+        The new batch is named after its range of file ids. If ids grow with time, a later call thus
+        skips it unread. Calls may repeat or overlap, even after one that was committed in part.
+        """
+        ids = files.groupBy("ingested_date").agg(F.min("file_id"), F.max("file_id")).collect()
+        if not ids:
+            return
+        low, high = min(row[1] for row in ids), max(row[2] for row in ids)
+        folders = (filesystem.join(self.folder(prefix), f"ingested_date={row[0]}") for row in ids)
+        batches = [
+            batch
+            for folder in folders
+            for batch in filesystem.folders(self.spark, f"{folder}/batch=*")
+            if _may_hold(batch, low, high)
+        ]
+        if batches:
+            held = self._packed_lines(prefix, batches).where("line_no = 1").select(*_FILE)
+            lines = lines.join(held, _FILE, "left_anti")
+        self.append(lines, prefix, f"files_{low}_{high}_{uuid.uuid4().hex}")
+
     def days(self, prefix: str) -> list[date]:
         """The days that have a folder, in either layout, ascending."""
         return sorted(set(self._day_folders(prefix).values()))
@@ -114,7 +147,33 @@ class Bronze:
         reader = self.spark.readStream.format("text").options(**_WHOLE_FILES)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._plain_files(reader.load(self.folder(prefix)), prefix, f"{dataset}/")
+        files = self._plain_files(reader.load(self.folder(prefix)), prefix, f"{dataset}/")
+        return files.withColumn(IN_BRONZE, F.lit(True))
+
+    def nested_folders(self, prefix: str, days: Container[date]) -> list[str]:
+        """The subfolders of some days' folders. No read takes the files in them."""
+        return [
+            nested
+            for folder, day in self._day_folders(prefix).items()
+            if day in days
+            for nested in filesystem.folders(self.spark, f"{folder}/[!._]*")
+            if not nested.rpartition("/")[2].startswith("batch=")
+        ]
+
+    def misplaced_files(self, prefix: str, dataset: str, days: Container[date]) -> DataFrame:
+        """The plain files in those subfolders and outside all day folders, as landed files."""
+        root, day_folders = self.folder(prefix), self._day_folders(prefix)
+        paths, parents = self.nested_folders(prefix, days), [root]
+        while parents:
+            for path in filesystem.entries(self.spark, f"{parents.pop()}/[!._]*"):
+                if path not in day_folders:
+                    leads_to_day = any(folder.startswith(f"{path}/") for folder in day_folders)
+                    (parents if leads_to_day else paths).append(path)
+        if not paths:
+            return no_rows(self.spark, schemas.LANDED_FILE)
+        reader = self.spark.read.format("text").options(**_WHOLE_FILES)
+        texts = reader.load([filesystem.literal(path) for path in paths])
+        return self._plain_files(texts, prefix, f"{dataset}/", matching="")
 
     def _day_folders(self, prefix: str) -> dict[str, date]:
         found = {}
@@ -125,9 +184,9 @@ class Bronze:
         return found
 
     def _packed_lines(self, prefix: str, batches: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(_LINE | {"batch": "string"}))
-        reader = reader.options(basePath=self.folder(prefix), mode="FAILFAST")
-        return reader.json(batches).selectExpr(*_LINE)
+        reader = self.spark.read.schema("value string, ingested_date date, batch string")
+        reader = reader.option("basePath", self.folder(prefix))
+        return unpack(reader.text(batches, lineSep="\n")).selectExpr(*_LINE)
 
     def _plain_lines(self, prefix: str, folders: list[str]) -> DataFrame:
         texts = self.spark.read.format("text").options(**_WHOLE_FILES).load(folders)
@@ -139,15 +198,17 @@ class Bronze:
         )
         return split_lines(files).selectExpr(*_LINE)
 
-    def _plain_files(self, texts: DataFrame, prefix: str, named_as: str) -> DataFrame:
-        """The texts that lie directly in a day folder. Spark does not open the other files."""
+    def _plain_files(
+        self, texts: DataFrame, prefix: str, named_as: str, matching: str = _PLAIN_FILE
+    ) -> DataFrame:
+        """The texts with ``matching`` paths below the prefix. Spark does not open the others."""
         folder = filesystem.qualified(self.spark, self.folder(prefix))
         depth = sum(1 for name in folder.split("/") if name)
         # Spark gives the path as a URI, in which a plus sign stands for itself.
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         below_prefix = F.regexp_replace(path, rf"\A(?:[^/]+/+){{{depth}}}", "")
         file_path = F.concat(F.lit(named_as), below_prefix)
-        return texts.where(below_prefix.rlike(rf"\A{_PLAIN_FILE}")).select(
+        return texts.where(below_prefix.rlike(rf"\A{matching}")).select(
             F.xxhash64(path).alias("file_id"),
             F.lit(self.plain_account_id).cast("bigint").alias("account_id"),
             file_path.alias("file_path"),
@@ -156,5 +217,10 @@ class Bronze:
         )
 
 
+def _may_hold(batch: str, low: int, high: int) -> bool:
+    ids = re.search(r"/batch=files_(-?\d+)_(-?\d+)_[0-9a-f]{32}$", batch)
+    return not ids or (int(ids[1]) <= high and low <= int(ids[2]))
+
+
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder[-10:].replace("/", "-"))

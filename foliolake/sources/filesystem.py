@@ -1,5 +1,6 @@
 """Folder listings and small state files, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -29,6 +30,16 @@ def folders(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in _glob(spark, pattern) if match.isDirectory()]
 
 
+def entries(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    return [match.getPath().toString() for match in _glob(spark, pattern)]
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def count(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob pattern."""
     return len(_glob(spark, pattern))

@@ -60,6 +60,11 @@ class Inputs:
         """The calendar dimension as earlier loads left it."""
         return self._read("stored_calendar", schemas.DIM_DATE)
 
+    @property
+    def facts(self) -> DataFrame:
+        """The daily facts as earlier loads left them. Any row may be wrong or repeated."""
+        return self._read("stored_facts", schemas.FACT)
+
     def prefixes(self) -> dict[str, str]:
         """The bronze prefix of each registered dataset. The registry is configuration, not data."""
         return dict(self.registry.select("dataset", "prefix").collect())

@@ -70,6 +70,13 @@ class Lake:
         name, schema = "audit/rejected_responses", schemas.REJECTED_RESPONSE
         return self._daily(self.bronze_root, name, schema, ["response_id"])
 
+    @property
+    def stray_files(self) -> PartitionedTable:
+        """Imported positions files that lie in no day's folder, whole. No load takes them."""
+        path = filesystem.join(self.bronze_root, "audit/stray_files")
+        schema, day = schemas.LANDED_FILE, utc_day("landed_at")
+        return PartitionedTable(self.spark, path, schema, ["file_id"], "day", day)
+
     @property
     def silver(self) -> PartitionedTable:
         """One typed row per position and snapshot, repeats included."""
@@ -80,6 +87,12 @@ class Lake:
         """Bronze lines that silver cannot load, with their place and the reason."""
         return self._daily(self.silver_root, "quarantine", schemas.REJECTED_LINE, ["file_id"])
 
+    @property
+    def load_warnings(self) -> Table:
+        """What the last silver load that looked for warnings found."""
+        path = filesystem.join(self.silver_root, "warnings")
+        return Table(self.spark, path, schemas.LOAD_WARNING, ["account_id"])
+
     @property
     def distinct_silver(self) -> PartitionedTable:
         """Silver without its repeats."""
@@ -96,6 +109,16 @@ class Lake:
         """One row per account, ticker and day."""
         return self.daily_table("fact_positions", schemas.STORED_FACT, ["ticker", "account_id"])
 
+    @property
+    def removed_facts(self) -> PartitionedTable:
+        """The rows that repairs deleted or replaced."""
+        return self.daily_table("audit/removed_facts", schemas.REMOVED_FACT, ["account_id"])
+
+    @property
+    def fact_repairs(self) -> PartitionedTable:
+        """What repairs did to each fact that they touched."""
+        return self.daily_table("audit/fact_repairs", schemas.FACT_REPAIR, ["account_id"])
+
     @property
     def dim_asset(self) -> Table:
         """One row per ticker."""

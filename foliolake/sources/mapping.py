@@ -1,23 +1,27 @@
 """The hand-kept asset mapping: one multi-line JSON document with an entry per symbol."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.functions.json_text import parse_object
+from foliolake.functions.columns import computed_once, let
+from foliolake.functions.json_text import member, members, parse_object, parse_value
 
 TICKER_FIELD = "broker_ticker"
 _ATTRIBUTES = ("name", "sector", "industry", "asset_type")
+_UNREADABLE = "The asset mapping is not a JSON object with an assets object"
 
 
-def mapping_entries(documents: DataFrame, ticker_field: str = TICKER_FIELD) -> DataFrame:
+def mapping_entries(
+    documents: DataFrame, ticker_field: str = TICKER_FIELD, strict: bool = True
+) -> DataFrame:
     """One row per entry of each ``document``, next to the document's other columns.
 
-    A document that is not a JSON object with an ``assets`` object fails the job. Reading it as
-    empty would turn every asset into a placeholder.
+    If ``strict``, a document that is not a JSON object with an ``assets`` object fails the job.
+    Reading it as empty would turn every asset into a placeholder.
     """
     entry = ", ".join(f"`{field}`: string" for field in (ticker_field, *_ATTRIBUTES))
     assets = parse_object("document", f"struct<assets: map<string, struct<{entry}>>>")["assets"]
-    unreadable = F.raise_error("The asset mapping is not a JSON object with an assets object")
+    unreadable = F.raise_error(_UNREADABLE) if strict else F.lit(None)
     others = [name for name in documents.columns if name != "document"]
     return documents.select(
         *others, F.explode(F.coalesce(assets, unreadable)).alias("symbol", "entry")
@@ -36,6 +40,40 @@ def current_mapping(uploads: DataFrame, ticker_field: str = TICKER_FIELD) -> Dat
     return mapping_entries(newest.select("document"), ticker_field)
 
 
+def inspect_documents(documents: DataFrame, ticker_field: str = TICKER_FIELD) -> DataFrame:
+    """Replace each ``document`` by whether it is ``accepted``, and by counts of its entries.
+
+    It is accepted if some entry has the ticker field. An entry is ``incomplete`` if it lacks any
+    field. One that is there but null is not lacking.
+    """
+    entries, fields = F.col("document"), F.lit([ticker_field, *_ATTRIBUTES])
+    incomplete = F.filter(entries, lambda names: F.size(F.array_except(fields, names)) > 0)
+    return (
+        documents.withColumn("document", computed_once(_field_names()))
+        .withColumn("accepted", F.array_contains(F.flatten(entries), ticker_field))
+        .withColumn("entries", F.size(entries).cast("bigint"))
+        .withColumn("incomplete", F.size(incomplete).cast("bigint"))
+        .drop("document")
+    )
+
+
 def read_mapping(spark: SparkSession, path: str, ticker_field: str = TICKER_FIELD) -> DataFrame:
-    """The entries of the mapping document in a JSON file."""
-    return mapping_entries(spark.read.text(path, wholetext=True).toDF("document"), ticker_field)
+    """The entries of the mapping document in a JSON file, read anew whenever they are used.
+
+    A document with entries of which none has the ticker field fails the job.
+    """
+    is_misnamed = let(
+        _field_names(),
+        lambda entries: (F.size(entries) > 0) & ~F.array_contains(F.flatten(entries), ticker_field),
+    )
+    refusal = F.raise_error(f"No entry of the asset mapping has the field {ticker_field}")
+    documents = spark.read.text(path, wholetext=True).toDF("document")
+    checked = F.when(is_misnamed, refusal).otherwise(F.col("document"))
+    return mapping_entries(documents.select(computed_once(checked).alias("document")), ticker_field)
+
+
+def _field_names() -> Column:
+    """For each entry of a ``document``, the names of its fields."""
+    entries = F.map_values(members(member(parse_value("document"), "assets")))
+    names = F.transform(entries, lambda entry: F.coalesce(F.map_keys(members(entry)), F.array()))
+    return F.coalesce(names, F.array())

@@ -7,6 +7,7 @@ Writes ``rebalance`` their rows, which gives a small partition one file and spre
 many tasks. Turn that shuffle off for rows that already lie in even tasks of few partitions each.
 """
 
+from collections import defaultdict
 from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -61,6 +62,16 @@ class Table:
         """Replace the content. Materialize ``rows`` first if they derive from this table."""
         self._writer(rows, rebalance).mode("overwrite").parquet(self.path)
 
+    def overwrite_if_changed(self, rows: DataFrame) -> None:
+        """Replace the content of a small table, unless it is just these rows already."""
+        stored = self.read()
+        if stored.inputFiles():
+            both = rows.selectExpr(*self.schema, "1 AS sign").union(stored.selectExpr("*", "-1"))
+            surplus = both.groupBy(*self.schema).agg(F.sum("sign").alias("surplus"))
+            if surplus.where("surplus != 0").isEmpty():
+                return
+        self.overwrite(rows, rebalance=False)
+
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema)
         if rebalance:
@@ -99,6 +110,16 @@ class PartitionedTable(Table):
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*chosen).selectExpr(*self.schema)
 
+    def count_by(
+        self, column: Column, partitions: Container[PartitionValue]
+    ) -> dict[PartitionValue, dict]:
+        """The number of rows in each of some partitions, by the few values of a ``column``."""
+        counts = self._placed(self.read(partitions)).groupBy(self.partition_by, column).count()
+        found = defaultdict(dict)
+        for partition, value, count in counts.collect():
+            found[partition][value] = count
+        return dict(found)
+
     def extent_of(self, rows: DataFrame, key: str) -> Extent:
         """The partitions that ``rows`` belong to, and the range of their non-null ``key``."""
         ranges = (

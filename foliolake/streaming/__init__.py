@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Arrival order, batch boundaries and restarts never change a result.
 
 No row is too late, so there are no event-time watermarks. What has to be remembered for good is
-kept in partitioned tables, of which a batch reads only the partitions it touches, and every write
-can be repeated, so a batch that is replayed after a failure changes nothing.
+kept in tables, from which a batch takes the keys it touches and to which it adds what changed.
+Every write can be repeated, so a batch that is replayed after a failure changes nothing.
 """

@@ -14,9 +14,10 @@ from foliolake.operators.calls import (
     distinct_calls,
     failed_calls,
 )
-from foliolake.operators.distribution import lookup
+from foliolake.operators.distribution import broadcast_if_small, lookup
 from foliolake.sources.lake import Lake
 from foliolake.sources.tables import PartitionedTable
+from foliolake.streaming.changes import ChangeTable
 from foliolake.streaming.runner import Runner
 
 # Longer than the night between the last scheduled run of one day and the first of the next.
@@ -51,9 +52,9 @@ def alarm_table(lake: Lake) -> PartitionedTable:
     return lake.event_table("error_alarms", ALARM, "window_start")
 
 
-def outage_table(lake: Lake) -> PartitionedTable:
+def outage_table(lake: Lake) -> ChangeTable:
     """One row per account and outage, the still open one included."""
-    return lake.account_table("outages", OUTAGE)
+    return ChangeTable(lake.account_table("outages", OUTAGE), ["account_id", "started_at"])
 
 
 def start_error_alarms(lake: Lake, log: DataFrame, runner: Runner) -> StreamingQuery:
@@ -93,7 +94,8 @@ def start_outages(
     """Keep the outage table current from a stream of log rows.
 
     Only failed calls, a sliver of the log, are kept. The accounts that fail in a batch are
-    regrouped from them, so a late failure can join two outages into one.
+    regrouped from them, so a late failure can join two outages into one. Only the outages that this
+    changes are written.
     """
     failures = lake.account_table("state/failed_calls", _CALL)
 
@@ -101,9 +103,10 @@ def start_outages(
         failed = failed_calls(batch, "account_id", "ts")
         buckets = failures.insert_missing(failed, CALL).partitions
         if buckets:
-            accounts = failed.select("account_id").distinct()
+            table = outage_table(lake)
+            accounts = broadcast_if_small(failed.select("account_id").distinct())
             history = lookup(failures.read(buckets), accounts, ["account_id"], "left_semi")
-            outage_table(lake).merge(outages(history, gap), ["account_id"])
+            table.exchange(table.read(accounts), outages(history, gap))
 
     return runner.start(log, update)
 

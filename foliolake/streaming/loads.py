@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.days import utc_today
-from foliolake.jobs.gold import restate_days
+from foliolake.jobs.gold import restate_accounts
 from foliolake.jobs.ingest import ingest
 from foliolake.jobs.silver import add_files
 from foliolake.sources.lake import Lake
@@ -25,7 +25,7 @@ def start_ingest(
 
 
 def start_silver(lake: Lake, files: DataFrame, runner: Runner) -> StreamingQuery:
-    """Flatten a stream of landed files into silver, each line once, however late it is."""
+    """Keep a stream of landed files in bronze and silver, each line once, however late it is."""
 
     def load(batch: DataFrame, _: int) -> None:
         add_files(lake, batch, utc_today())
@@ -38,12 +38,12 @@ def start_refresh(
 ) -> StreamingQuery:
     """Keep silver and the star schema current from a stream of landed files.
 
-    A batch only says which days changed. Their facts are rebuilt from all of their silver rows, so
-    a new file never erases its day's earlier snapshots.
+    A batch only says which accounts' days changed. Their facts are rebuilt from all of their silver
+    rows, so a new file never erases its day's earlier snapshots.
     """
 
     def load(batch: DataFrame, _: int) -> None:
         today = utc_today()
-        restate_days(lake, mapping, add_files(lake, batch, today), today)
+        restate_accounts(lake, mapping, add_files(lake, batch, today), today)
 
     return runner.start(files, load)

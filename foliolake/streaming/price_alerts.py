@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.concurrency import run_together
-from foliolake.days import DayRange, day_span
+from foliolake.days import DayRange
 from foliolake.functions.dates import utc_day
 from foliolake.operators.daily import POSITION
-from foliolake.operators.distribution import lookup
+from foliolake.operators.distribution import broadcast_if_small, lookup
 from foliolake.operators.timeline import with_neighbours
 from foliolake.sources.lake import Lake
-from foliolake.sources.scratch import cached
+from foliolake.sources.scratch import cached, materialize
 from foliolake.sources.tables import PartitionedTable
+from foliolake.streaming.changes import ChangeTable
 from foliolake.streaming.runner import Runner
 
 ALERT_THRESHOLD = 0.05
@@ -45,9 +46,10 @@ PRICE_ALERT = {
 }
 
 
-def alert_table(lake: Lake) -> PartitionedTable:
+def alert_table(lake: Lake) -> ChangeTable:
     """One row per observation that moved by more than the threshold."""
-    return lake.event_table("price_alerts", PRICE_ALERT, "seen_at")
+    layout = lake.event_table("price_alerts", PRICE_ALERT, "seen_at")
+    return ChangeTable(layout, [*POSITION, "seen_at"])
 
 
 def start_price_alerts(
@@ -68,14 +70,13 @@ def update_price_alerts(lake: Lake, batch: DataFrame, threshold: float = ALERT_T
     way again; if after, its rows count as late and are settled from the journal.
     """
     journal = lake.event_table("state/price_moves", _MOVE, "seen_at")
-    latest = lake.account_table("state/latest_prices", _OBSERVATION)
+    latest = ChangeTable(lake.account_table("state/latest_prices", _OBSERVATION), POSITION)
     arrived = batch.selectExpr(*POSITION, "ingested_timestamp AS seen_at", "current_price AS price")
     arrived = arrived.dropna()
-    buckets = latest.touched_by(arrived)
-    if not buckets:
+    if arrived.isEmpty():
         return
 
-    known = latest.read(buckets)
+    known = materialize(latest.read(arrived.select(*POSITION)))
     observations = _observations(arrived, _with_history(known, journal, arrived))
     is_alert = (F.col("previous_price") > 0) & (F.abs("move_pct") > threshold + _ROUNDING_MARGIN)
     with cached(_moves(observations)) as moves:
@@ -84,22 +85,25 @@ def update_price_alerts(lake: Lake, batch: DataFrame, threshold: float = ALERT_T
         verdicts = changed.where(is_alert | F.col("was_known"))
         run_together(
             lake.spark,
-            lambda: alert_table(lake).merge(verdicts, [*POSITION, "seen_at"], keep=is_alert),
+            lambda: alert_table(lake).upsert(verdicts, keep=is_alert),
             lambda: journal.append(changed),
         )
-        latest.overwrite(moves.where("is_latest"))
+        latest.upsert(changed.where("is_latest"))
 
 
 def _with_history(known: DataFrame, journal: PartitionedTable, arrived: DataFrame) -> DataFrame:
     """The latest observations, plus the older ones that surround any late row."""
     earliest = arrived.groupBy(*POSITION).agg(F.min("seen_at").alias("earliest"))
     late = known.join(earliest, list(POSITION)).where("earliest <= seen_at")
-    late_days = day_span(late.select(utc_day("earliest").alias("day")), "day")
-    if late_days is None:
+    reach = F.min(utc_day("earliest")), F.min("account_id"), F.max("account_id")
+    since, *accounts = late.agg(*reach).first()
+    if since is None:
         return known
-    moves = journal.read(DayRange(late_days.start, date.max))
+    # The journal is sorted by account, so a few late rows skip nearly all of it unread.
+    moves = journal.read(DayRange(since, date.max)).where(F.col("account_id").between(*accounts))
+    late = broadcast_if_small(late.select(*POSITION))
     ends = F.expr("stack(2, seen_at, price, previous_at, previous_price) AS (seen_at, price)")
-    history = lookup(moves, late.select(*POSITION), POSITION, "left_semi").select(*POSITION, ends)
+    history = lookup(moves, late, POSITION, "left_semi").select(*POSITION, ends)
     return known.unionByName(history.dropna())
 
 

@@ -1,17 +1,21 @@
 """Live account values, and a check of positions against the broker's own total."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from foliolake.concurrency import run_together
 from foliolake.functions.columns import computed_once, let
-from foliolake.functions.dates import utc_day
 from foliolake.functions.json_text import elements, json_number, member, members, parse_value
 from foliolake.functions.paths import ACCOUNT, POSITIONS
 from foliolake.operators.current import as_positions, newest_positions
+from foliolake.operators.daily import POSITION
 from foliolake.schemas import CURRENT_POSITION, MONEY_TOLERANCE
 from foliolake.sources.lake import Lake
-from foliolake.sources.tables import PartitionedTable
+from foliolake.sources.scratch import materialize
+from foliolake.streaming.changes import ChangeTable
 from foliolake.streaming.runner import Runner
 
 ACCOUNT_VALUE = {
@@ -30,15 +34,19 @@ SUMMARY_MATCH = {
     "status": "string",
 }
 
+_RUN = ["run_id", "account_id"]
+_SIDES = {"summary": ACCOUNT, "positions": POSITIONS}
+
 
-def value_table(lake: Lake) -> PartitionedTable:
+def value_table(lake: Lake) -> ChangeTable:
     """One row per account, from its newest snapshot."""
-    return lake.account_table("account_values", ACCOUNT_VALUE)
+    return ChangeTable(lake.account_table("account_values", ACCOUNT_VALUE), ["account_id"])
 
 
-def match_table(lake: Lake) -> PartitionedTable:
-    """One row per run and account, under the day of its earliest response."""
-    return lake.daily_table("summary_matches", SUMMARY_MATCH | {"day": "date"}, ["run_id"], "day")
+def match_table(lake: Lake) -> ChangeTable:
+    """One row per run and account, with the ids of the two responses that count."""
+    schema = SUMMARY_MATCH | {f"{side}_id": "bigint" for side in _SIDES}
+    return ChangeTable(replace(lake.account_table("run_matches", schema), sort_by=_RUN), _RUN)
 
 
 def start_account_values(lake: Lake, snapshots: DataFrame, runner: Runner) -> StreamingQuery:
@@ -47,19 +55,20 @@ def start_account_values(lake: Lake, snapshots: DataFrame, runner: Runner) -> St
     Only the positions of an account's newest snapshot are remembered. More rows of that snapshot
     complete it, a newer one replaces it whole, and an older one changes nothing.
     """
-    newest = lake.account_table("state/newest_positions", CURRENT_POSITION)
+    state = ChangeTable(lake.account_table("state/newest_positions", CURRENT_POSITION), POSITION)
     sums = [name for name, data_type in ACCOUNT_VALUE.items() if data_type == "double"]
 
     def update(batch: DataFrame, _: int) -> None:
         arrived = as_positions(batch)
-        buckets = newest.touched_by(arrived)
-        if not buckets:
-            return
-        newest.overwrite(newest_positions(newest.read(buckets).unionByName(arrived)))
-        value_table(lake).overwrite(
-            newest.read(buckets)
-            .groupBy("account_id", "as_of")
-            .agg(F.count("*").alias("positions"), *(F.sum(name).alias(name) for name in sums))
+        known = materialize(state.read(arrived.select("account_id")))
+        newest = materialize(newest_positions(known.unionByName(arrived)))
+        totals = newest.groupBy("account_id", "as_of").agg(
+            F.count("*").alias("positions"), *(F.sum(name).alias(name) for name in sums)
+        )
+        run_together(
+            lake.spark,
+            lambda: state.exchange(known, newest),
+            lambda: value_table(lake).upsert(totals),
         )
 
     return runner.start(snapshots, update)
@@ -68,22 +77,10 @@ def start_account_values(lake: Lake, snapshots: DataFrame, runner: Runner) -> St
 def start_summary_matches(lake: Lake, responses: DataFrame, runner: Runner) -> StreamingQuery:
     """Pair each run's account summary with its positions, and say whether their values agree.
 
-    Each payload is reduced to one number before the shuffle, so the state is a few numbers per run.
-    A run shows as ``no_summary`` or ``no_positions`` until its other half arrives, however late.
+    Each payload is reduced to one number before the shuffle, and the table is the only memory. A
+    run shows as ``no_summary`` or ``no_positions`` until its other half arrives, however late.
     """
-
-    def newest(dataset: str) -> Column:
-        return F.max_by("value", F.when(F.col("dataset") == dataset, F.col("response_id")))
-
-    runs = (
-        reported_values(responses)
-        .groupBy("run_id", "account_id")
-        .agg(
-            newest(ACCOUNT).alias("summary_value"),
-            newest(POSITIONS).alias("positions_value"),
-            F.collect_set(utc_day("fetched_at")).alias("days"),
-        )
-    )
+    table = match_table(lake)
     summary, positions = F.col("summary_value"), F.col("positions_value")
     status = (
         F.when(summary.isNull(), "no_summary")
@@ -91,14 +88,19 @@ def start_summary_matches(lake: Lake, responses: DataFrame, runner: Runner) -> S
         .when(F.abs(summary - positions) < MONEY_TOLERANCE, "match")
         .otherwise("mismatch")
     )
+    offered, winning = [], []
+    for side, dataset in _SIDES.items():
+        for name, source in ((f"{side}_id", "response_id"), (f"{side}_value", "value")):
+            offered.append(F.when(F.col("dataset") == dataset, F.col(source)).alias(name))
+            winning.append(F.max_by(name, f"{side}_id").alias(name))
 
-    def update(changed: DataFrame, _: int) -> None:
-        # A run that straddles midnight may be stored under its later day, and has to leave it.
-        rows = changed.withColumn("status", status).withColumn("day", F.explode("days"))
-        is_first_day = F.col("day") == F.array_min("days")
-        match_table(lake).merge(rows, ["run_id", "account_id"], keep=is_first_day)
+    def update(batch: DataFrame, _: int) -> None:
+        arrived = materialize(reported_values(batch).select(*_RUN, *offered))
+        known = table.read(arrived.select(*_RUN))
+        runs = arrived.unionByName(known.drop("status")).groupBy(*_RUN).agg(*winning)
+        table.exchange(known, runs.withColumn("status", status))
 
-    return runner.start(runs, update)
+    return runner.start(responses, update)
 
 
 def reported_values(responses: DataFrame) -> DataFrame:

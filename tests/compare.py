@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, or with each other, regardless of row order."""
 
+from collections.abc import Sequence
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,16 @@ INPUT_TABLES = (
     "ingest_log",
     "position_snapshots",
     "stored_calendar",
+    "stored_facts",
 )
 _INSTANT = pa.timestamp("us", "UTC")
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Sequence[str] = INPUT_TABLES) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 

@@ -20,17 +20,20 @@ FIRST_DAY = date(2023, 12, 20)
 HISTORY_DAYS = 75
 FILE_DAYS = [date(2024, 3, day) for day in (2, 3, 5, 6, 9)]
 BROKEN_JSON = ["null", "42", '"text"', "[]", '{"a": 1', '{"a": 1} x', "{}{}", "{'a': 1}", "<html>"]
+BROKEN_JSON += ['{"quantity":2},null],"x":[1', '{"a":1},null],"sealed":true} junk']
+BROKEN_JSON += ['{"a":1}],"pair":[{"a":2}', '[{"a":1}],null],"x":[1']
 QUOTED_NUMBERS = ["2.5", " 7 ", "-1e2", ".5"]
 ODD_NUMBERS = [*QUOTED_NUMBERS, "", "NaN", "12d", "1,204.50", "1e999", True, None, [1], {}]
 IMPOSSIBLE_TIMES = ["2024-02-30T10:00:00Z", "2024-03-01 24:00:00"]
-ODD_TIMES = [*IMPOSSIBLE_TIMES, "2024-03-01", "2024-03-01T10:00:00", 5, None]
+ODD_TIMES = [*IMPOSSIBLE_TIMES, "2024-03-01", "2024-03-01T10:00:00", "2024-03-01T10:00Z", 5, None]
 
 
 def write(folder: Path, seed: int) -> str:
-    """Write all nine tables."""
+    """Write all ten tables."""
     rng = random.Random(seed)
+    history = _snapshots(rng)
     tables = {
-        "position_snapshots": (schemas.SNAPSHOT, _snapshots(rng)),
+        "position_snapshots": (schemas.SNAPSHOT, history),
         "bronze_files": (schemas.LANDED_FILE, _files(rng)),
         "api_responses": (schemas.RESPONSE, _with_copies(rng, _responses(rng))),
         "endpoint_registry": (schemas.REGISTRY, _registry()),
@@ -39,6 +42,7 @@ def write(folder: Path, seed: int) -> str:
         "account_watermarks": (schemas.ACCOUNT_WATERMARK, _watermarks(rng)),
         "backfill_requests": (schemas.BACKFILL_REQUEST, _requests(rng)),
         "stored_calendar": (schemas.DIM_DATE, _calendar()),
+        "stored_facts": (schemas.FACT, _facts(rng, history)),
     }
     for name, (schema, rows) in tables.items():
         rng.shuffle(rows)
@@ -122,6 +126,24 @@ def _snapshot_row(rng, ticker, price, quantity, cost):
     )
 
 
+def _facts(rng, history):
+    """Facts with only a close, some repeated or under the wrong day, and one of a day apart."""
+
+    def fact(account, ticker, day, close):
+        known = {"account_id": account, "ticker": ticker, "ingested_date": day}
+        known |= {"close_price": close, "date_id": int(f"{day:%Y%m%d}")}
+        return tuple(map(known.get, schemas.FACT))
+
+    rows = (dict(zip(schemas.SNAPSHOT, row, strict=True)) for row in rng.sample(history, 300))
+    facts = [
+        fact(row["account_id"], row["ticker"], row["ingested_date"] + delay, row["current_price"])
+        for row in rows
+        for delay in [timedelta(days=rng.choice([0, 0, 0, 1]))]
+        if row["ticker"] is not None
+    ]
+    return [*_with_copies(rng, facts), fact(1, "GONE", _day(-9), None)]
+
+
 def _position(rng, day=None):
     def number():
         return _or_odd(rng, rng.choice([0, 3, 12.25, 99.5, 1e-7]), ODD_NUMBERS)

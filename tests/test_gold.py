@@ -7,16 +7,18 @@ from pyspark.errors import PySparkException
 from foliolake import schemas
 from foliolake.days import DayRange
 from foliolake.jobs import accounts, dimensions
-from foliolake.jobs.gold import load_gold
+from foliolake.jobs.gold import import_facts, load_gold
+from foliolake.jobs.mapping_gate import gate_mappings
 from foliolake.jobs.positions import upsert_current_positions
-from foliolake.jobs.repair import repair_gold
+from foliolake.jobs.repair import audit_gold, repair_gold
 from foliolake.jobs.runs import RunStopped, stop_after
-from foliolake.jobs.silver import load_silver
+from foliolake.jobs.silver import import_history, load_silver
 from foliolake.jobs.workflow import refresh
 from foliolake.operators.calendar import calendar_rows, days_of
 from foliolake.operators.facts import position_facts
 from foliolake.reports.gold_quality import audit_days
 from foliolake.sources.lake import ASSET_TABLE, CALENDAR_TABLE, FACT_TABLE, Lake
+from foliolake.sources.mapping import read_mapping
 from tests.builders import (
     at,
     data_files,
@@ -30,6 +32,7 @@ from tests.builders import (
     snapshots,
     values,
 )
+from tests.compare import assert_same_rows
 
 
 def test_calendar_rows_cover_a_leap_day_and_start_the_week_on_monday(spark):
@@ -216,8 +219,9 @@ def test_a_newer_snapshot_replaces_the_current_positions_and_an_older_one_does_n
 def test_the_audit_names_each_way_in_which_gold_can_be_wrong(spark):
     loaded = [snapshot("A", n) for n in (1, 2, 4)] + [snapshot("ORPHAN", 5)]
     facts = position_facts(snapshots(spark, *loaded))
+    late = [snapshot("A", 1), snapshot(None, 1), snapshot("A", 2, hour=16), snapshot("A", 3)]
     audit = audit_days(
-        silver=snapshots(spark, *loaded, snapshot("A", 2), snapshot("A", 3), snapshot(None, 1)),
+        silver=snapshots(spark, *loaded, *late),
         facts=facts.union(facts.where(facts.ingested_date == day(4))),
         dim_asset=mapping(spark),
         dim_date=calendar_rows(days_of(spark, DayRange(day(1), day(5)))),
@@ -241,9 +245,83 @@ def test_a_repair_reloads_the_stale_days_and_the_day_after_each(spark, lake):
         land(lake, f"positions/2024/03/0{n}/late.json", position_line("A", n * 10 + 1, at(n, 16)))
     load_silver(lake, day(5), start=day(1))
 
-    assert repair_gold(lake, mapping(spark), day(5)).stale_days == [day(2), day(5)]
+    assert repair_gold(lake, mapping(spark), day(5)).stale_days == [day(2), day(3), day(5)]
     facts = values(lake.facts.read(), "close_price", "price_change")
     assert facts == [(10, None), (21, 11), (30, 9), (40, 10), (51, 11)]
     untouched = {file.parent.name for file in before & data_files(lake.facts.path)}
     assert untouched == {f"ingested_date={day(1)}", f"ingested_date={day(4)}"}
-    assert repair_gold(lake, mapping(spark), day(5)).backfills == []
+    assert repair_gold(lake, mapping(spark), day(5)).stale_days == []
+
+
+@pytest.mark.parametrize("since", [day(-9), day(3)])
+def test_a_corrected_price_is_noticed_and_corrects_the_next_fact_across_a_gap(spark, lake, since):
+    def load(third_day_price):
+        prices = {1: 8, 3: third_day_price, 6: 20, 9: 25}
+        import_history(lake, snapshots(spark, *(snapshot("A", *each) for each in prices.items())))
+
+    load(10)
+    load_gold(lake, mapping(spark), day(9), start=day(1))
+    load(15)
+    assert values(audit_gold(lake, since).where("stale > 0"), "ingested_date") == [day(3), day(6)]
+
+    assert repair_gold(lake, mapping(spark), day(9), since).replaced == 2
+    assert values(lake.facts.read(), "close_price", "price_change") == [
+        (8, None),
+        (15, 7),
+        (20, 5),
+        (25, 5),
+    ]
+
+
+def test_a_repair_equals_a_full_load_and_keeps_what_it_removes(spark, lake):
+    history = snapshots(spark, *(snapshot("A", n, n * 10) for n in (1, 2, 4, 5)))
+    right = position_facts(history).select(*schemas.FACT)
+    orphan = position_facts(snapshots(spark, snapshot("GONE", 7))).select(*schemas.FACT)
+    on_day = {n: right.where(right.ingested_date == day(n)) for n in (1, 2, 5)}
+    import_history(lake, history)
+    import_facts(lake, on_day[1].union(on_day[2]).union(on_day[2]).union(on_day[5]).union(orphan))
+
+    report = repair_gold(lake, mapping(spark), day(9))
+    assert (report.inserted, report.replaced, report.deleted) == (1, 1, 1)
+    assert_same_rows(lake.by_name(FACT_TABLE).select(*schemas.FACT), right)
+    assert values(lake.removed_facts.read(), "ticker") == ["A", "A", "GONE"]
+    assert audit_gold(lake).where("needs_backfill").isEmpty()
+
+    files = data_files(lake.gold_root)
+    assert repair_gold(lake, mapping(spark), day(9)).stale_days == []
+    assert data_files(lake.gold_root) == files
+    assert lake.gold_watermark.read() is None
+
+
+def test_a_mapping_file_with_a_renamed_ticker_field_changes_nothing(spark, lake, tmp_path):
+    path = tmp_path / "mapping.json"
+    path.write_text(mapping_text(A="Food").replace("broker_ticker", "code"))
+    dimensions.refresh_assets(lake, mapping(spark))
+    with pytest.raises(PySparkException, match="broker_ticker"):
+        dimensions.refresh_assets(lake, read_mapping(spark, str(path)))
+    assert values(lake.dim_asset.read(), "sector") == ["Tech"]
+
+
+def test_refused_uploads_are_reported_and_never_replace_the_dimension(spark, lake):
+    documents = [
+        mapping_text(A="Tech", B="Food"),
+        mapping_text(A="Tech").replace("broker_ticker", "code"),
+        mapping_text(A="Food", C="Food"),
+        '{"assets": {}}',
+        "not JSON",
+    ]
+    uploads = [(number, at(number), text) for number, text in enumerate(documents, 1)]
+    held = snapshots(spark, snapshot("A", 1), snapshot("B", 1), snapshot("B", 1, account_id=2))
+    report = gate_mappings(lake, frame(spark, schemas.MAPPING_UPLOAD, uploads), held)
+    assert values(report, *report.columns) == [
+        (1, True, 2, 2, 2, 2, 0, 0, 0, 0),
+        (2, False, 1, 1, 0, 0, 2, 0, 2, 2),
+        (3, True, 2, 2, 2, 1, 1, 1, 1, 2),
+        (4, False, 0, 0, 0, 0, 2, 0, 2, 1),
+        (5, False, 0, 0, 0, 0, 2, 0, 2, 1),
+    ]
+    assert values(lake.dim_asset.read(), "ticker", "sector") == [
+        ("A", "Food"),
+        ("B", "Unknown"),
+        ("C", "Food"),
+    ]

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from foliolake import schemas
 from foliolake.jobs.dead_letters import replay_dead_letters, restore_dead_letters
@@ -126,6 +127,7 @@ def test_extreme_numbers_land_as_valid_json(spark, lake, registry):
     (line,) = values(lake.bronze.read("account/"), "line")
     record = json.loads(line, parse_float=str, parse_constant=pytest.fail)
     assert (record["id"], record["exact"]) == (9007199254740993, "0.10000000000000000001")
+    assert '"huge":1e999' in line
 
 
 def test_a_run_reports_its_datasets_and_keeps_its_rejects(lake, responses, registry):
@@ -147,6 +149,25 @@ def test_neither_a_retry_nor_a_later_delivery_lands_twice(lake, responses, regis
     assert values(lake.receipts.read(), "response_id") == [1, 2, 3, 4, 5]
 
 
+def test_a_batch_name_cannot_be_reused_for_other_responses(lake, responses, registry):
+    ingest(lake, responses.where("response_id = 2"), registry, batch="daily")
+    other = responses.where("response_id = 2").withColumn("response_id", F.lit(6).cast("bigint"))
+    with pytest.raises(ValueError, match="daily"):
+        ingest(lake, other, registry, batch="daily")
+    assert landed_ids(lake.bronze) == [2]
+
+    ingest(lake, responses.union(other), registry, batch="daily")
+    assert landed_ids(lake.bronze) == [1, 1, 2, 6]
+
+
+def test_importing_a_grown_table_adds_only_its_new_files(spark, lake):
+    for ids in ([5], [5, 9], [-3, 7, 9], [-3, 5, 7, 9]):
+        files = [landed_file(n, "positions/2024/03/01/a.json", position_line("A")) for n in ids]
+        import_files(lake, frame(spark, schemas.LANDED_FILE, files))
+    load_silver(lake, day(1))
+    assert landed_ids(lake.bronze) == values(lake.silver.read(), "file_id") == [-3, 5, 7, 9]
+
+
 def test_a_plain_rerun_repairs_a_crash_before_the_receipts(lake, responses, registry, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(PartitionedTable, "insert_missing", Mock(side_effect=OSError("power cut")))

@@ -46,6 +46,7 @@ EXPECTED = {
     silver.bronze_to_silver_requests: silver_sql.REQUESTED_SILVER,
     silver.dead_letter_replay: silver_sql.DEAD_LETTER_OUTCOMES,
     silver.bronze_rejects: silver_sql.UNLOADABLE_LINES,
+    silver.load_warnings: silver_sql.WARNINGS_OF_FULL_LOAD,
     silver.snapshot_dedup: silver_sql.DISTINCT_SNAPSHOTS,
     silver.snapshot_consistency: silver_sql.CONSISTENCY_SCORES,
     silver.price_outliers: silver_sql.OUTLYING_PRICES,
@@ -62,6 +63,7 @@ EXPECTED = {
     gold.star_join: gold_sql.FACTS_WITH_DIMENSIONS,
     dimensions.dim_asset: dimensions_sql.MAPPED_ASSETS,
     dimensions.dim_asset_reconcile: dimensions_sql.RECONCILED_ASSETS,
+    dimensions.mapping_gate: dimensions_sql.CHANGES_BY_REVISION,
     dimensions.dim_date_merge: dimensions_sql.GROWN_CALENDAR,
     dimensions.unmapped_tickers: dimensions_sql.UNMAPPED_TICKERS,
     dimensions.mapping_restatement: dimensions_sql.RESTATED_VALUE,
@@ -69,6 +71,9 @@ EXPECTED = {
     workflows.refresh: workflows_sql.FACTS_FROM_HISTORY_AND_FILES,
     workflows.refresh_restart: workflows_sql.FACTS_FROM_FILES_WITH_WATERMARKS,
     workflows.responses_to_gold: workflows_sql.FACTS_FROM_FILES_AND_RESPONSES,
+    workflows.gold_audit: workflows_sql.FAULTY_FACTS_BY_DAY,
+    workflows.gold_repair: workflows_sql.REPAIRED_FACTS,
+    workflows.stream_cutover: workflows_sql.LINES_AFTER_EACH_CUTOVER_STEP,
     workflows.catalog_register: workflows_sql.REGISTERED_ROW_COUNTS,
     monitoring.run_summary: monitoring_sql.RUN_TOTALS,
     monitoring.error_rate_windows: monitoring_sql.ERROR_RATES,

@@ -131,6 +131,33 @@ def test_reloading_one_accounts_days_leaves_the_others(spark, lake):
     assert lake.silver_watermark.read() == day(1)
 
 
+def test_a_load_reports_renamed_fields_and_files_that_it_cannot_take(lake):
+    land(lake, "positions/2024/03/02/a.json", position_line("A"), '{"quantity": null}')
+    land(lake, "positions/2024/03/04/a.json", " ")
+    misplaced = ["2024/03/02/old/a.json", "2024/02/30/a.json", "2024/a[1].json", "unsorted/a.json"]
+    for path in misplaced:
+        land(lake, f"positions/{path}", position_line("B"), " ", "junk")
+
+    report = load_silver(lake, day(4), start=day(1), find_warnings=True)
+    fields = set(schemas.NUMERIC_FIELDS.values()) - {"currentPrice"}
+    assert (report.rows, set(report.empty_fields)) == (2, fields)
+    assert [folder[-14:] for folder in report.nested_folders] == ["2024/03/02/old"]
+    assert values(lake.load_warnings.read(), "kind", "subject", "ingested_date", "line_count") == [
+        *(("absent_field", path, day(2), 2) for path in sorted(fields - {"quantity"})),
+        ("nested_file", f"positions/{misplaced[0]}", day(2), 2),
+        ("no_data", "", day(3), 0),
+        ("no_data", "", day(4), 0),
+        *(("stray_file", f"positions/{path}", None, 2) for path in misplaced[1:]),
+    ]
+
+
+def test_a_long_backfill_loads_every_day(lake):
+    for number in range(1, 10):
+        land(lake, f"positions/2024/03/0{number}/a.json", position_line("A"))
+    assert load_silver(lake, day(9), start=day(1)).days == list(DayRange(day(1), day(9)))
+    assert lake.by_name(SILVER_TABLE).count() == 9
+
+
 def test_history_without_accounts_is_adopted_under_the_plain_account(spark, lake):
     lake = replace(lake, plain_account_id=7)
     import_history(lake, snapshots(spark, snapshot("A", 1)).drop("account_id"))

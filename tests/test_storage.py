@@ -1,5 +1,7 @@
 """Tables, bronze folders, watermarks, the catalog and the shared folder."""
 
+import gzip
+import json
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -109,6 +111,21 @@ def test_bronze_reads_plain_and_packed_files_of_both_layouts(spark, lake):
     ]
 
 
+def test_packed_bronze_is_plain_json_to_others_and_gives_every_line_back(spark, lake):
+    # Made up for the test: records with odd spelling, and lines that are no records.
+    records = ['{"z": 1e400,\t"a": "é\\t"}', " \t{ } \r", "{}", '{"_origin": {"line": "x"}}']
+    lines = [*records, "", " \r", '{"cut": ', "[1]", '{"_origin":\tjunk', "a\rb"]
+    file = landed_file(5, 'positions/2024/03/02/{"_origin":\t.json', *lines)
+    import_files(lake, frame(spark, schemas.LANDED_FILE, [file]))
+    stored = values(lake.bronze.read("positions/"), "line_no", "line", "file_path", "landed_at")
+    assert stored == [(number, line, *file[2:4]) for number, line in enumerate(lines, 1)]
+
+    (packed,) = data_files(lake.bronze.folder("positions/"))
+    texts = gzip.decompress(packed.read_bytes()).decode().split("\n")[:-1]
+    assert [json.loads(text).get("a") for text in texts] == ["é\t"] + [None] * (len(lines) - 1)
+    assert texts[0].endswith(records[0][1:])
+
+
 def test_a_prefix_cannot_lead_out_of_bronze(lake):
     with pytest.raises(ValueError, match="out of bronze"):
         lake.bronze.folder("../gold/")

@@ -2,14 +2,20 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from foliolake import schemas
+from foliolake.jobs.dead_letters import replay_dead_letters
+from foliolake.jobs.gold import restate_accounts
+from foliolake.jobs.ingest import import_dead_letters
+from foliolake.jobs.silver import add_files, load_silver
 from foliolake.plans import streams, streams_sql
-from foliolake.streaming import alarms, loads, price_alerts, replay
+from foliolake.streaming import alarms, changes, loads, price_alerts, replay, valuation
 from foliolake.streaming.runner import Runner, read_inbox
 from tests.builders import (
     at,
@@ -17,6 +23,7 @@ from tests.builders import (
     day,
     frame,
     land,
+    landed_file,
     mapping,
     position_line,
     snapshot,
@@ -122,6 +129,83 @@ def test_a_late_plain_file_restates_its_day_and_the_next_and_no_other(spark, lak
     ]
     untouched = {file.parent.name for file in before & data_files(lake.facts.path)}
     assert untouched == {f"ingested_date={day(1)}", f"ingested_date={day(4)}"}
+    assert load_silver(lake, day(4), start=day(1)).rows == 5
+
+
+def test_a_day_reload_keeps_the_rows_that_a_stream_brought(spark, lake):
+    def files(root, account):
+        path = f"{root}positions/2024/03/01/a.json"
+        rows = [landed_file(account, path, position_line("A"), account_id=account)]
+        return frame(spark, schemas.LANDED_FILE, rows)
+
+    replay.replay([files("", 1)], partial(loads.start_silver, lake))
+    import_dead_letters(lake, files("dead-letters/", 2))
+    replay_dead_letters(lake, day(1))
+    assert values(lake.silver.read(), "account_id") == [1, 2]
+
+
+def test_a_late_file_restates_only_its_account_and_leaves_the_assets_alone(spark, lake):
+    def arrive(today, *files):
+        rows = [
+            landed_file(n, "positions/2024/03/01/a.json", position_line("A", n), account_id=owner)
+            for n, owner in files
+        ]
+        changed = add_files(lake, frame(spark, schemas.LANDED_FILE, rows), today)
+        restate_accounts(lake, mapping(spark), changed, today)
+
+    arrive(day(1), (1, 1), (2, 2), (3, 3))
+    assets = data_files(lake.dim_asset.path)
+    arrive(day(5), (9, 2))
+    facts = values(lake.facts.read(), "account_id", "close_price", "loaded_on")
+    assert facts == [(1, 1, day(1)), (2, 9, day(5)), (3, 3, day(1))]
+    assert data_files(lake.dim_asset.path) == assets
+
+
+def price_row(account, number):
+    return snapshot("A", number, 10 * number, account_id=account)
+
+
+def failure_row(account, number):
+    call = {"run_id": 10 * account + number, "dataset": "positions", "errors": 1}
+    return call | {"account_id": account, "ts": at(1, number)}
+
+
+def response_row(account, number):
+    dataset, payload = [("account", '{"investedValue": 0}'), ("positions", "[]")][number - 1]
+    return 10 * account + number, account, account, dataset, at(1), payload
+
+
+@pytest.mark.parametrize(
+    ("start", "schema", "row"),
+    [
+        (price_alerts.start_price_alerts, schemas.SNAPSHOT, price_row),
+        (valuation.start_account_values, schemas.SNAPSHOT, price_row),
+        (alarms.start_outages, schemas.INGEST_LOG, failure_row),
+        (valuation.start_summary_matches, schemas.RESPONSE, response_row),
+    ],
+)
+def test_a_small_batch_writes_few_rows_however_many_are_stored(lake, tmp_path, start, schema, row):
+    inbox, runner = str(tmp_path / "inbox"), Runner(str(tmp_path / "checkpoint"))
+
+    def rows_written(rows):
+        before = data_files(lake.gold_root)
+        frame(lake.spark, schema, rows).write.mode("append").parquet(inbox)
+        start(lake, read_inbox(lake.spark, inbox, schema), runner).awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in data_files(lake.gold_root) - before)
+
+    assert rows_written([row(account, 1) for account in range(500)]) >= 500
+    assert 20 <= rows_written([row(account, 2) for account in range(0, 500, 25)]) <= 3 * 20
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_compaction_keeps_the_current_rows_and_revives_no_removed_one(spark, lake, monkeypatch):
+    monkeypatch.setattr(changes, "VERSIONS_BEFORE_COMPACTION", 3)
+    schema = {"account_id": "bigint", "ticker": "string", "price": "double"}
+    table = changes.ChangeTable(lake.account_table("prices", schema), ["account_id", "ticker"])
+    for change in [("A", 1), ("B", 2), ("A", None), ("B", 3), ("C", 4)]:
+        table.upsert(frame(spark, schema, [(1, *change)]), keep=F.col("price") > 0)
+    assert values(table.read(), "ticker", "price") == [("B", 3), ("C", 4)]
+    assert len(data_files(table.layout.path)) == 3
 
 
 def test_a_late_price_withdraws_an_alert_without_reading_older_days(spark, lake):
