@@ -1,5 +1,6 @@
 """Describing each leaf block of a page by its ancestors, its text and its place."""
 
+import re
 from bisect import bisect
 from dataclasses import dataclass
 
@@ -8,13 +9,15 @@ from foliolake.llm.html_blocks import Block, Page
 # Words in tags, classes, ids and roles that commonly tell what an element is for. Grouping them
 # lets a model carry what it learned about one name over to the others.
 _HINTS = {
-    "aside": "ad ads adv advert advertisement advertising adsense alert aside author banner"
-    " breadcrumb breadcrumbs button byline comment comments complementary consent contentinfo"
-    " cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr hidden label"
-    " legal login menu meta modal nav navbar navigation newsletter notice pager pagination popular"
-    " popup promo promoted promotion rail recommended related replies reply respond responses"
-    " search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser"
-    " toolbar topbar trending widget",
+    "aside": (
+        "ad ads adv advert advertisement advertising adsense alert aside author banner breadcrumb"
+        " breadcrumbs button byline comment comments complementary consent contentinfo cookie"
+        " cookies copyright dialog disclaimer discussion disqus feedback foot footer gdpr hidden"
+        " label legal login menu meta modal nav navbar navigation newsletter notice pager"
+        " pagination popular popup promo promoted promotion rail recommended related replies reply"
+        " respond responses search share sharing side sidebar signup skip social sponsor sponsored"
+        " subscribe tags teaser toolbar topbar trending widget"
+    ),
     "header": "head header masthead",
     "form": "form",
     "content": "article content entry main post prose story",
@@ -25,6 +28,14 @@ _TEXT_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody tfoot"
     " th thead tr ul".split()
 )
+# Headings of what is not the article, and phrases of notices and footers.
+_ASIDE_LABEL = re.compile(
+    r"(?i)\W*(\d+ |reader |leave a )?(comments?|responses|repl(y|ies)|advertisement|sponsored"
+    r"|related( \w+)?|most read|share( this)?|newsletter)[\W\d]*"
+)
+_SMALL_PRINT = re.compile("©|copyright|rights reserved|cookies|privacy policy|subscribe|sign up")
+_SMALL_PRINT_CHARS = 300
+_BYLINE_CHARS = 40
 _PAGE_TAGS = ("document", "html", "body")
 _NEAREST_TAGS = 12
 _NAMES_PER_BLOCK = 4
@@ -40,54 +51,52 @@ class _Context:
     container: int
 
 
+@dataclass(frozen=True)
+class _Landmarks:
+    """Where the main text is likely to be. Each range holds an element and those inside it."""
+
+    headline: int | None
+    under_headline: range
+    article: range
+    body: range
+
+
 def describe_blocks(page: Page) -> list[list[str]]:
     """The names of the features of each block."""
-    prose = [len(block.text) * (1 - block.linked) for block in page.blocks]
     within = [0.0] * len(page.elements)
-    last_inner = list(range(len(page.elements)))
-    for block, size in zip(page.blocks, prose, strict=True):
-        within[block.element] += size
+    ends = list(range(1, len(page.elements) + 1))
+    for block in page.blocks:
+        within[block.element] += _prose(block)
     for number in range(len(page.elements) - 1, 0, -1):
         parent = page.elements[number].parent
         within[parent] += within[number]
-        last_inner[parent] = max(last_inner[parent], last_inner[number])
-    contexts = _contexts(page, last_inner)
-
-    # The body is the container with the most prose of its own, outside of anything set aside.
-    own = [0.0] * len(page.elements)
-    headline = None
-    for number, (block, size) in enumerate(zip(page.blocks, prose, strict=True)):
-        context = contexts[block.element]
-        if "aside" not in context.hints and context.hints != ("header",):
-            own[context.container] += size
-            if headline is None and page.elements[block.element].tag == "h1" and size:
-                headline = number
-    body = max(range(len(own)), key=own.__getitem__)
-    story = body if headline is None else contexts[page.blocks[headline].element].container
-    while not story <= body <= last_inner[story]:
-        story = page.elements[story].parent
-    has_article = any("article" in contexts[block.element].tags for block in page.blocks)
-    has_content = any(contexts[block.element].hints == ("content",) for block in page.blocks)
+        ends[parent] = max(ends[parent], ends[number])
+    inside = [range(number, end) for number, end in enumerate(ends)]
+    contexts = _contexts(page, inside)
+    marks = _landmarks(page, contexts, inside, within)
 
     described = []
     for number, block in enumerate(page.blocks):
         element, context = page.elements[block.element], contexts[block.element]
-        place = "none" if headline is None else (number > headline) - (number < headline)
-        in_body, in_story = (each <= block.element <= last_inner[each] for each in (body, story))
-        parent, hints = page.elements[element.parent], ">".join(context.hints)
+        parent, is_link = page.elements[element.parent], block.linked > 0.5
+        is_early = marks.headline is not None and number < marks.headline
+        in_article, under_headline, in_body = (
+            block.element in each if each else None
+            for each in (marks.article, marks.under_headline, marks.body)
+        )
         described.append(
             [
                 "block",
-                f"tag={element.tag}",
-                f"parent={parent.tag}>{element.tag}",
-                *(f"ancestor={tag}" for tag in context.tags),
+                f"tag={element.tag},{is_link}",
+                f"parent={parent.tag},{is_link}",
+                *(f"ancestor={tag},{is_link}" for tag in context.tags),
                 *(f"hint={hint}" for hint in context.hints),
                 *(f"name={name}" for name in (element.names or parent.names)[:_NAMES_PER_BLOCK]),
-                f"hints={hints},{has_content}",
-                f"hinted_tag={hints},{element.tag}",
-                f"article={has_article},{'article' in context.tags}",
-                f"headline={place},{in_story}",
-                f"body={in_body},{in_story},{context.container == body},{'aside' in context.hints}",
+                f"hints={'>'.join(context.hints)}",
+                f"article={in_article}",
+                f"headline={under_headline},{is_early},{number == marks.headline}",
+                f"body={in_body},{context.container == marks.body.start}",
+                f"place={in_article},{under_headline},{in_body},{'aside' in context.hints}",
                 f"share={bisect(_SHARES, within[context.container] / max(within[0], 1))}",
                 *_text_features(block, page.title),
             ]
@@ -95,19 +104,54 @@ def describe_blocks(page: Page) -> list[list[str]]:
     return described
 
 
-def _contexts(page: Page, last_inner: list[int]) -> list[_Context]:
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.linked)
+
+
+def _landmarks(
+    page: Page, contexts: list[_Context], inside: list[range], within: list[float]
+) -> _Landmarks:
+    """The first headline and what it heads, the leading article, and the wordiest container."""
+    own, headline = [0.0] * len(page.elements), None
+    for number, block in enumerate(page.blocks):
+        context = contexts[block.element]
+        if "aside" not in context.hints and context.hints != ("header",):
+            own[context.container] += _prose(block)
+            if headline is None and page.elements[block.element].tag == "h1" and block.linked < 1:
+                headline = number
+
+    title, under_headline = 0, range(0)
+    if headline is not None:
+        title = section = page.blocks[headline].element
+        while section and within[section] - within[title] < _BYLINE_CHARS:
+            section = page.elements[section].parent
+        under_headline = inside[section]
+    articles = (
+        inside[number]
+        for number, element in enumerate(page.elements)
+        if element.tag == "article" and "aside" not in contexts[number].hints
+    )
+    article = max(articles, key=lambda each: (title in each, within[each.start]), default=range(0))
+    body = max(article or inside[0], key=own.__getitem__)
+    return _Landmarks(headline, under_headline, article, inside[body])
+
+
+def _contexts(page: Page, inside: list[range]) -> list[_Context]:
     tags = [element.tag for element in page.elements]
-    landmark = next((tags.index(tag) for tag in ("main", "h1") if tag in tags), None)
+    landmark = next((tags.index(tag) for tag in ("main", "h1") if tag in tags), 0)
+    labelled = _labelled_asides(page)
     contexts = [_Context((), (), 0)]
     for number, element in enumerate(page.elements[1:], 1):
         outer = contexts[element.parent]
         words = () if element.tag in _PAGE_TAGS else (element.tag, *element.names)
         found = {_HINT_OF_WORD.get(word) for word in words}
+        if words and number in labelled:
+            found.add("aside")
         # A wrapper like <div class="with-sidebar"> around the main text is no sidebar itself.
-        if landmark is not None and number < landmark < last_inner[number]:
+        if landmark in inside[number][1:-1]:
             found.discard("aside")
         hint = next((hint for hint in _HINTS if hint in found), None)
-        is_text = element.tag in _TEXT_TAGS or last_inner[number] == number
+        is_text = element.tag in _TEXT_TAGS or len(inside[number]) == 1
         contexts.append(
             _Context(
                 _nearest(outer.tags, element.tag),
@@ -118,6 +162,12 @@ def _contexts(page: Page, last_inner: list[int]) -> list[_Context]:
     return contexts
 
 
+def _labelled_asides(page: Page) -> set[int]:
+    """The elements whose first child says what they are, as in ``<h3>Comments</h3>``."""
+    labels = (block.element for block in page.blocks if _ASIDE_LABEL.fullmatch(block.text))
+    return {label - 1 for label in labels if label > 1 and page.elements[label].parent == label - 1}
+
+
 def _nearest(outer: tuple[str, ...], inner: str) -> tuple[str, ...]:
     return (*(each for each in outer if each != inner), inner)[-_NEAREST_TAGS:]
 
@@ -129,8 +179,8 @@ def _text_features(block: Block, title: str) -> list[str]:
         f"linked={bisect((0.01, 0.3, 0.6, 0.9), block.linked)}",
         f"is_sentence={text[-1] in '.!?'}",
     ]
-    if "©" in text:
-        features.append("copyright")
+    if len(text) < _SMALL_PRINT_CHARS and _SMALL_PRINT.search(text.lower()):
+        features.append("small_print")
     if title and (text in title or title in text):
         features.append("like_title")
     return features

@@ -6,7 +6,7 @@ and describe the labelled pages, the weights are fitted from a bounded sample of
 and extraction is one pass over all pages without a shuffle.
 """
 
-from collections import Counter
+from difflib import SequenceMatcher
 from itertools import batched
 
 import pyarrow as pa
@@ -77,10 +77,10 @@ def _label(pages: pa.StructArray) -> list[list]:
 
 
 def _align(page: Page, main_text: str) -> list[bool]:
-    """Which blocks are lines of the main text. Of equal blocks, those with fewer links go first."""
-    lines = Counter(" ".join(line.split()) for line in main_text.split("\n"))
+    """Which blocks are the main text's lines. Of equal blocks, the one amid other lines is."""
+    lines = [" ".join(line.split()) for line in main_text.split("\n")]
+    matcher = SequenceMatcher(None, [block.text for block in page.blocks], lines)
     is_main = [False] * len(page.blocks)
-    for number, block in sorted(enumerate(page.blocks), key=lambda each: each[1].linked):
-        is_main[number] = lines[block.text] > 0
-        lines[block.text] -= 1
+    for first, _, count in matcher.get_matching_blocks():
+        is_main[first : first + count] = [True] * count
     return is_main
