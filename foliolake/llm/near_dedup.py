@@ -8,23 +8,24 @@ A bucket may hold a third of the corpus, so its pairs are not listed, and it is
 1. Identical texts become one node.
 2. Each member is compared with one pivot, the member whose buckets are the most crowded. That
    settles a bucket of near copies with one comparison per member.
-3. Where a bucket still spans several groups, the shingles that each group shares with any other
-   are counted. That bounds all its similarities, and rules out texts that just share a passage.
-4. What is left is compared across groups, so the result is the same as if all pairs had been.
+3. Where a bucket still spans several groups, its members go on to an exact search by prefix and
+   position (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", WWW
+   2008). That loses none of their links, yet does not pair texts for a passage or a template that
+   they merely share, since it only looks at each text's rarest shingles.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.llm.bagminhash import Bags, band_keys, signatures
 from foliolake.llm.batches import annotate, lists
 from foliolake.llm.selection import matching, sieved, stored, text_key, unused_name, without
 from foliolake.operators.components import with_component
-from foliolake.operators.distribution import lookup
+from foliolake.operators.distribution import broadcast_if_small, lookup
 from foliolake.sources.scratch import materialize
 
 _ROUNDING = 1e-9
@@ -95,7 +96,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     groups = materialize(with_component(candidates.select("node"), "node", links, "group"))
     unsettled = materialize(_in_mixed_buckets(members.join(groups, "node")))
     if not unsettled.isEmpty():
-        pairs = _pairs_across_groups(_with_bound(unsettled, texts, similarity), similarity)
+        pairs = _pairs_across_groups(_prefixes(unsettled, texts, similarity), similarity)
         links = _verified(pairs, texts, similarity).select("group", "other_group")
         merged = with_component(groups, "group", links, "merged")
         groups = merged.select("node", F.col("merged").alias("group"))
@@ -151,34 +152,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups, with the ``least_size`` in their bucket."""
-    buckets = members.groupBy("bucket").agg(
-        F.min("size").alias("least_size"), (F.min("group") < F.max("group")).alias("is_mixed")
+    """The nodes in buckets that span several groups, with the ``least_size`` in those buckets."""
+    buckets = members.groupBy("bucket").agg(F.min("size").alias("least_size"), _is_mixed())
+    return (
+        lookup(members, buckets.where("is_mixed"), ["bucket"])
+        .groupBy("node", "group", "size")
+        .agg(F.min("least_size").alias("least_size"))
     )
-    return lookup(members, buckets.where("is_mixed").drop("is_mixed"), ["bucket"])
 
 
-def _with_bound(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``bound``, the most that a member shares with any of another group, if that can do."""
-    grouped = texts.join(members.select("node", "group").distinct(), "node").drop("node")
+def _prefixes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node in the ``bucket`` of every shingle that could be the rarest it shares in a link.
+
+    If that shingle is the rarest, the overlap is at most ``bound``: the node's weight in it and in
+    commoner ones. Shingles that no other group has do not count at all.
+    """
     bag = {"bag": "array<struct<shingle: bigint, weight: bigint>>"}
-    unions = (
-        annotate(grouped, "text", similarity.bags, bag)
-        .select("group", F.inline("bag"))
-        .groupBy("shingle", "group")
-        .agg(F.max("weight").alias("weight"))
+    shingles = annotate(stored(texts.join(nodes, "node")), "text", similarity.bags, bag)
+    shingles = shingles.select(*nodes.columns, F.inline("bag"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), _is_mixed())
+    shared = broadcast_if_small(shared.where("is_mixed").drop("is_mixed"))
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    least_partner = F.greatest("least_size", F.col("size") * similarity.threshold)
+    return materialize(
+        lookup(sieved(shingles, shared, F.col("shingle")), shared, ["shingle"])
+        .withColumn("bound", F.sum("weight").over(commonest_first))
+        .where(similarity.suffices(F.col("bound"), F.col("size") + least_partner))
+        .select(F.col("shingle").alias("bucket"), "node", "group", "size", "bound")
     )
-    private = (
-        unions.groupBy("shingle")
-        .agg(F.count("*").alias("groups"), F.min("group"), -F.min("weight"))
-        .where("groups = 1")
-        .drop("shingle", "groups")
-    )
-    shared = unions.select("group", "weight").union(private).groupBy("group").sum("weight")
-    bounded = lookup(members, shared.toDF("group", "bound"), ["group"])
-    bounded = bounded.withColumn("bound", F.least("bound", "size"))
-    hopeful = similarity.suffices(F.col("bound"), F.col("size") + F.col("least_size"))
-    return materialize(bounded.where(hopeful).select("bucket", "node", "group", "size", "bound"))
+
+
+def _is_mixed() -> Column:
+    return (F.min("group") < F.max("group")).alias("is_mixed")
 
 
 def _pairs_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
