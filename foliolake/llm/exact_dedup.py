@@ -73,19 +73,20 @@ class Deduplicator:
         parent, name = posixpath.split(self.source.rstrip("/"))
         # As a pattern the path may also name a single file, which a file stream refuses otherwise.
         pattern = posixpath.join(parent, f"{{{name}}}")
-        sightings = (
+        document = F.struct("doc_id", _locator()).alias("document")
+        arrivals = (
             read_inbox(self.spark, pattern, _TEXTS, self.max_bytes_per_batch)
-            .select("doc_id", _locator(), self.digest(normalised("text")).alias("digest"))
+            .select(document, self.digest(normalised("text")).alias("digest"))
             # Both branches below read this one shuffle, so that each text is hashed only once.
-            .repartition("locator")
+            .repartition("document")
         )
         # A batch has one time, which its replay repeats, so the earliest batch wins for good.
         state = (
-            sightings.withColumn("seen_at", F.current_timestamp())
+            arrivals.withColumn("seen_at", F.current_timestamp())
             .groupBy("digest")
-            .agg(F.min(F.struct("seen_at", "doc_id", "locator")).alias("first"))
+            .agg(F.min(F.struct("seen_at", "document"))["document"].alias("first"))
         )
-        events = sightings.unionByName(state, allowMissingColumns=True)
+        events = arrivals.unionByName(state, allowMissingColumns=True)
         with _state_on_disk(self.spark):
             return Runner(self._path("checkpoint"), interval).start(events, self._record)
 
@@ -126,7 +127,7 @@ class Deduplicator:
         """Check a batch's hits and store its sightings. A replay replaces what it stored before."""
         with cached(events):
             firsts = events.where("first IS NOT NULL").select("digest", "first")
-            sightings = events.where("first IS NULL").drop("first")
+            sightings = events.where("first IS NULL").select("document.*", "digest")
             sightings = materialize(lookup(sightings, firsts, ["digest"]))
         hits = sightings.where("locator != first.locator")
         hits = hits.select("locator", F.col("first.locator").alias("first_locator"))
@@ -144,10 +145,11 @@ class Deduplicator:
         rows = read_parquet(self.spark, self.source, _TEXTS).select(_locator(), "text")
         rows = rows.where(F.col("locator.file").isin(files))
         texts = sieved(rows, wanted, F.col("locator")).withColumn("text", normalised("text"))
-        texts = materialize(texts).hint("merge")
-        own = hits.join(texts, "locator")
-        both = lookup(own, texts.toDF("first_locator", "first_text"), ["first_locator"], "left")
-        differing = both.where(~F.col("text").eqNullSafe(F.col("first_text")))
+        texts, both = materialize(texts), hits
+        for locator, text in (("locator", "text"), ("first_locator", "first_text")):
+            side = sieved(texts, hits.select(locator), F.col("locator")).toDF(locator, text)
+            both = lookup(both, side.hint("merge"), [locator], "left")
+        differing = both.where("NOT text <=> first_text")
         return differing.select("locator", F.col("text").alias("colliding_text"))
 
     def _sightings(self) -> DataFrame:
