@@ -54,8 +54,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, storing each result in the shared folder."""
+    """Apply the stages to the documents in ``sf_dir``. What a filter keeps is stored first."""
+    *filters, last = (stage for _, stage in STAGES)
     docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
+    for stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
