@@ -10,13 +10,16 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.sources.scratch import materialize, scratch_folder
 
-# The filter is a table of at most this many 64-bit words. A key sets four bits in one of them.
-FILTER_WORDS = 1 << 21
+# The filter has at most this many 64-bit words, or 32 MB. A key sets four bits in one of them.
+FILTER_WORDS = 1 << 22
+_FEWEST_WORDS = 1 << 14
+_KEYS_PER_WORD = 4
 _BIT_SHIFTS = (0, 6, 12, 18)
 _WORD_SHIFT = 24
 
@@ -43,7 +46,7 @@ def text_key(text: str = "text") -> Column:
 
 def sieved(rows: DataFrame, keys: DataFrame, on: Column) -> DataFrame:
     """All ``rows`` for which ``on`` is in the first column of ``keys``, and a few others."""
-    return _sieve(rows, _filter_words(keys), on, "left_semi")
+    return rows.where(_might_be_in(on, keys))
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[Column]) -> DataFrame:
@@ -54,17 +57,18 @@ def matching(rows: DataFrame, keys: DataFrame, on: Sequence[Column]) -> DataFram
 def without(rows: DataFrame, keys: DataFrame, on: Sequence[Column]) -> DataFrame:
     """The ``rows`` for which ``on`` gives no row of ``keys``. Null equals null."""
     keys = materialize(keys)
-    words = _filter_words(keys)
-    suspects = _sieve(rows, words, on[0], "left_semi")
-    return _sieve(rows, words, on[0], "left_anti").union(_join(suspects, keys, on, "left_anti"))
+    is_suspect = _might_be_in(on[0], keys)
+    return rows.where(~is_suspect).union(_join(rows.where(is_suspect), keys, on, "left_anti"))
 
 
 def bloom_filter(hashes: DataFrame) -> np.ndarray:
-    """The filter of a column of 64-bit hashes as an array for tasks, of at most 16 MB."""
-    size = min(FILTER_WORDS, 1 << hashes.count().bit_length())
-    words = _set_bits(hashes, hashes[0], size).toArrow()
+    """The filter of a column of 64-bit hashes, as an array of at most ``FILTER_WORDS``."""
+    wanted = max(_FEWEST_WORDS, 1 << (hashes.count() // _KEYS_PER_WORD).bit_length())
+    size = min(wanted, FILTER_WORDS)
+    word, mask = _place(hashes[0], size)
+    words = hashes.groupBy(word).agg(F.bit_or(mask)).toArrow()
     bits = np.zeros(size, np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    bits[words[0].to_numpy()] = words[1].to_numpy()
     return bits.view(np.uint64)
 
 
@@ -75,14 +79,13 @@ def might_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return reduce(operator.and_, probes) & np.uint64(1) > 0
 
 
-def _filter_words(keys: DataFrame) -> DataFrame:
-    """The filter of the first key column alone, so that no text is hashed just to be let go."""
-    return _set_bits(keys, F.xxhash64(keys[0]), FILTER_WORDS)
-
-
-def _set_bits(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
-    word, mask = _place(hashed, size)
-    return rows.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+def _might_be_in(value: Column, keys: DataFrame) -> Column:
+    """Only the first key column is used, so that no text is hashed just to be let go."""
+    bits = bloom_filter(keys.select(F.xxhash64(keys[0]))).view(np.int64)
+    # As a subquery the array reaches all tasks, and is not spelt out in every printed plan.
+    words = keys.sparkSession.createDataFrame(pa.table({"bits": [bits]})).scalar()
+    word, mask = _place(F.xxhash64(value.cast(keys.schema[0].dataType)), len(bits))
+    return F.get(words, word).bitwiseAND(mask) == mask
 
 
 def _place(hashed: Column, size: int) -> tuple[Column, Column]:
@@ -90,14 +93,7 @@ def _place(hashed: Column, size: int) -> tuple[Column, Column]:
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
     bits = (F.call_function("shiftleft", one, place) for place in places)
     mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
-    return F.shiftright(hashed, _WORD_SHIFT).bitwiseAND(size - 1), mask
-
-
-def _sieve(rows: DataFrame, words: DataFrame, on: Column, how: str) -> DataFrame:
-    word, mask = _place(F.xxhash64(on), FILTER_WORDS)
-    number, bits = unused_name(rows, "word"), unused_name(rows, "bits")
-    passes = (F.col(number) == word) & (F.col(bits).bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words.toDF(number, bits)), passes, how)
+    return F.shiftright(hashed, _WORD_SHIFT).bitwiseAND(size - 1).cast("int"), mask
 
 
 def _join(rows: DataFrame, keys: DataFrame, on: Sequence[Column], how: str) -> DataFrame:
