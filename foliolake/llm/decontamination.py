@@ -56,11 +56,11 @@ def find_contamination(
 
     keyed = documents.select("doc_id", text_key().alias("text_key"), "text")
     winnowed = stored(annotate(keyed, "text", winnow, _WINNOWED))
-    seeds = winnowed.select(*_DOCUMENT, F.inline("seeds"))
+    seeds = winnowed.select("text_key", F.inline("seeds")).distinct()
     candidates = _extend(lookup(seeds, fingerprints, ["fingerprint"], "left_semi"))
     matches = lookup(candidates, items, ["fingerprint", "size", "words"])
 
-    hits = lookup(winnowed.drop("seeds"), _merge(matches), _DOCUMENT, "left")
+    hits = lookup(winnowed.drop("seeds"), _merge(matches), ["text_key"], "left")
     return hits.select(
         *_DOCUMENT,
         "n_words",
@@ -140,17 +140,17 @@ def _extend(seeds: DataFrame) -> DataFrame:
 
 
 def _merge(matches: DataFrame) -> DataFrame:
-    """Join each document's matching windows into spans. No group is larger than one document's."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    """Join each text's matching windows into spans, once however many copies the text has."""
+    in_order = Window.partitionBy("text_key").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_span = F.col("start") > F.coalesce(reached, F.lit(-1))
     return (
-        matches.select(*_DOCUMENT, "item_id", "start", F.expr("start + size AS end"))
+        matches.select("text_key", "item_id", "start", F.expr("start + size AS end"))
         .withColumn("opening", F.when(opens_span, F.col("start")))
         .withColumn("start", F.max("opening").over(in_order))
-        .groupBy(*_DOCUMENT, "start")
+        .groupBy("text_key", "start")
         .agg(F.max("end").alias("end"), F.collect_set("item_id").alias("item_ids"))
-        .groupBy(*_DOCUMENT)
+        .groupBy("text_key")
         .agg(
             F.sum(F.col("end") - F.col("start")).alias("n_hit"),
             F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
