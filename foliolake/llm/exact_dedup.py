@@ -73,13 +73,11 @@ class Deduplicator:
         parent, name = posixpath.split(self.source.rstrip("/"))
         # As a pattern the path may also name a single file, which a file stream refuses otherwise.
         pattern = posixpath.join(parent, f"{{{name}}}")
-        document = F.struct("doc_id", _locator()).alias("document")
-        arrivals = (
-            read_inbox(self.spark, pattern, _TEXTS, self.max_bytes_per_batch)
-            .select(document, self.digest(normalised("text")).alias("digest"))
-            # Both branches below read this one shuffle, so that each text is hashed only once.
-            .repartition("document")
-        )
+        texts = read_inbox(self.spark, pattern, _TEXTS, self.max_bytes_per_batch)
+        document = F.struct("doc_id", _locator(texts)).alias("document")
+        digest = self.digest(normalised("text")).alias("digest")
+        # Both branches below read this one shuffle, so that each text is hashed only once.
+        arrivals = texts.select(document, digest).repartition("document")
         # A batch has one time, which its replay repeats, so the earliest batch wins for good.
         state = (
             arrivals.withColumn("seen_at", F.current_timestamp())
@@ -121,7 +119,8 @@ class Deduplicator:
     def distinct_documents(self) -> DataFrame:
         """The kept rows of the source, with all their columns. Call ``catch_up`` first."""
         copies = self.groups().where("NOT kept").select("locator")
-        return without(self.spark.read.parquet(self.source), copies, [_locator()])
+        documents = self.spark.read.parquet(self.source)
+        return without(documents, copies, [_locator(documents)])
 
     def _record(self, events: DataFrame, batch_id: int) -> None:
         """Check a batch's hits and store its sightings. A replay replaces what it stored before."""
@@ -142,8 +141,8 @@ class Deduplicator:
         """The hits whose text differs from the first one's. That text then names their group."""
         wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator"))
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        rows = read_parquet(self.spark, self.source, _TEXTS).select(_locator(), "text")
-        rows = rows.where(F.col("locator.file").isin(files))
+        rows = read_parquet(self.spark, self.source, _TEXTS)
+        rows = rows.select(_locator(rows), "text").where(F.col("locator.file").isin(files))
         texts = sieved(rows, wanted, F.col("locator")).withColumn("text", normalised("text"))
         texts, both = materialize(texts), hits
         for locator, text in (("locator", "text"), ("first_locator", "first_text")):
@@ -188,9 +187,9 @@ def _table_path(rows: DataFrame) -> str | None:
     return next((path for path in spellings if rows.sameSemantics(read(path))), None)
 
 
-def _locator() -> Column:
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return F.struct(file.alias("file"), row.alias("row")).alias("locator")
+def _locator(scan: DataFrame) -> Column:
+    place = scan.metadataColumn("_metadata")
+    return F.struct(place.file_path.alias("file"), place.row_index.alias("row")).alias("locator")
 
 
 @contextmanager

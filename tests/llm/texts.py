@@ -19,7 +19,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "\0", "!?", "😀 é 中文", "x" * 20_000, "m
 # Names that the operators use for their own columns, in another case or needing quotes too.
 CLASHING = (
     "word bits key_0 text_key locator digest first rejected _rejected node group size bucket"
-    " Score seeds count kept start a.b"
+    " Score seeds count kept start a.b _metadata"
 ).split()
 
 
