@@ -13,6 +13,8 @@ from foliolake.schemas import Schema, ddl
 # Working arrays take dozens of times the text's size, so slices are much smaller than batches.
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 4096
+# Several copies of a batch lie outside the executor's heap, where Spark does not account for them.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Compute = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -29,8 +31,11 @@ def annotate(
 
     Other columns pass through, except that an added one replaces its namesake. Spark cannot prune
     columns through Python, so select the needed ones first. A value is never cut: one that is
-    larger than ``slice_bytes`` just makes its slice larger.
+    larger than ``slice_bytes`` just makes its slice larger. A session that has not chosen a size
+    for its Arrow batches is given a small one.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES[0], None) is None:
+        rows.sparkSession.conf.set(*_BATCH_BYTES)
     given = [name.lower() for name in rows.columns]
     source = given.index(column.lower())
     replaced = {name.lower() for name in added} | (set() if keep_input else {given[source]})
