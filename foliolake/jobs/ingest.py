@@ -163,7 +163,7 @@ def _land_dataset(bronze: Bronze, checked: DataFrame, counts: Row, batch: str) -
     started, error = time.monotonic(), None
     if counts.records:
         lines = bronze_lines(checked.where(F.col("dataset") == counts.dataset))
-        lines = lines.hint("rebalance", "ingested_date")
+        lines = lines.hint("rebalance", "ingested_date").withColumn("is_record", F.lit(True))
         error = _land(bronze, lines, counts.prefix, _part_name(batch, counts.dataset))
     seconds = _seconds_since(started)
     return DatasetReport(counts.responses, counts.rejected, counts.records, seconds, error)

@@ -18,7 +18,7 @@ from foliolake.jobs.runs import Run, StepListener, ignore_step
 from foliolake.operators.account_windows import covered_days
 from foliolake.operators.daily import ACCOUNT_DAY
 from foliolake.operators.dedup import distinct_snapshots
-from foliolake.operators.distribution import lookup
+from foliolake.operators.distribution import lookup, use_all_cores
 from foliolake.operators.flatten import flatten, rejected_lines, silver_rows, unloadable_lines
 from foliolake.operators.lines import dataset_files, position_lines
 from foliolake.reports.load_warnings import absent_fields, days_without_data, misplaced_files
@@ -86,7 +86,7 @@ def reload_days(
 ) -> SilverReport:
     """Rebuild any set of silver days, and their quarantine, from their bronze folders.
 
-    Bronze is laid out by day already, so no loadable row is shuffled.
+    Bronze is laid out by day already, so no loadable row is shuffled, except in a tiny load.
     """
     stored = [day for day in lake.bronze.days(lake.positions_prefix) if day in days]
     counts = [
@@ -162,7 +162,7 @@ def deduplicate(lake: Lake, snapshots: DataFrame) -> None:
 
 
 def _replace_days(lake: Lake, lines: DataFrame, today: date) -> list[Row]:
-    with cached(flatten(lines)) as flattened:
+    with cached(flatten(use_all_cores(lines))) as flattened:
         counts = _count(flattened)
         loaded = {day.ingested_date for day in counts if day.rows}
         quarantined = {day.ingested_date for day in counts if day.rejects}

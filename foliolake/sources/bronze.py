@@ -76,7 +76,7 @@ class Bronze:
         attempt, so a retry lands nothing twice.
         """
         (
-            lines.select(pack(), "ingested_date", F.lit(batch).alias("batch"))
+            lines.select(pack(lines), "ingested_date", F.lit(batch).alias("batch"))
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", **_PACKED_FILES)
             .partitionBy("ingested_date", "batch")
@@ -186,7 +186,7 @@ class Bronze:
     def _packed_lines(self, prefix: str, batches: list[str]) -> DataFrame:
         reader = self.spark.read.schema("value string, ingested_date date, batch string")
         reader = reader.option("basePath", self.folder(prefix))
-        return unpack(reader.text(batches, lineSep="\n")).selectExpr(*_LINE)
+        return unpack(reader.text(batches, lineSep="\n"), "ingested_date")
 
     def _plain_lines(self, prefix: str, folders: list[str]) -> DataFrame:
         texts = self.spark.read.format("text").options(**_WHOLE_FILES).load(folders)

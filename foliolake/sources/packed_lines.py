@@ -8,6 +8,8 @@ only gains a first member that tells its origin, set off by a tab::
 Any other line, blank or corrupt, is kept as the text ``line`` inside its origin.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,32 +18,44 @@ from foliolake.functions.json_text import is_object
 from foliolake.schemas import BRONZE_LINE, ddl
 
 _START = '{"_origin":'
+_SOURCE = [name for name in BRONZE_LINE if name != "line"]
 _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
 
 
-def pack() -> Column:
-    """The packed text of a row with the columns of ``BRONZE_LINE``."""
-    line, source = F.col("line"), [name for name in BRONZE_LINE if name != "line"]
+def pack(lines: DataFrame) -> Column:
+    """The packed text of rows with the columns of ``BRONZE_LINE``.
+
+    Lines are parsed to tell records from the rest, unless they say so in a column ``is_record``.
+    """
+    return _packing("is_record" in lines.columns)
+
+
+def unpack(packed: DataFrame, *others: str) -> DataFrame:
+    """The columns of ``BRONZE_LINE`` from each packed ``value``, with the line as it was."""
+    origin, columns = _unpacking()
+    return packed.withColumn("origin", origin).select(*columns, *others)
+
+
+@cache
+def _packing(is_marked: bool) -> Column:
+    line = F.col("line")
 
     def origin(extra: Column) -> Column:
-        return F.concat(F.lit(_START), F.to_json(F.struct(*source, extra), _OPTIONS), F.lit("\t"))
+        return F.concat(F.lit(_START), F.to_json(F.struct(*_SOURCE, extra), _OPTIONS), F.lit("\t"))
 
     indent = F.nullif(F.substring_index(line, "{", 1), F.lit("")).alias("indent")
     comma = F.when(line.rlike(r"\A\s*\{\s*\}"), " ").otherwise(",")
     record = F.concat(origin(indent), comma, F.substr(line, F.instr(line, "{") + 1))
-    return F.when(is_object(line), record).otherwise(F.concat(origin(line), F.lit("}")))
+    is_record = F.col("is_record") if is_marked else is_object(line)
+    return F.when(is_record, record).otherwise(F.concat(origin(line), F.lit("}")))
 
 
-def unpack(packed: DataFrame) -> DataFrame:
-    """Replace each packed ``value`` by the columns of ``BRONZE_LINE``, with the line as it was."""
+@cache
+def _unpacking() -> tuple[Column, tuple[Column, ...]]:
     head = F.substring_index("value", "\t", 1)
     schema = ddl(BRONZE_LINE | {"indent": "string"})
     origin = F.from_json(F.substring_index(head, _START, -1), schema, _OPTIONS)
     members = F.substr("value", F.length(head) + 3)
-    record = F.concat_ws("", "origin.indent", F.lit("{"), members)
-    return (
-        packed.withColumn("origin", computed_once(origin))
-        .withColumns({name: F.col("origin")[name] for name in BRONZE_LINE})
-        .withColumn("line", F.coalesce("line", record))
-        .drop("value", "origin")
-    )
+    line = F.coalesce("origin.line", F.concat_ws("", "origin.indent", F.lit("{"), members))
+    source = (F.col(f"origin.{name}") for name in _SOURCE)
+    return computed_once(origin), (*source, line.alias("line"))
