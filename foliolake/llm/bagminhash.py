@@ -60,6 +60,16 @@ class Bags:
         """Each bag's total weight."""
         return np.diff(offsets_of(self.weights)[self.offsets])
 
+    def parities(self, words: int) -> np.ndarray:
+        """For each bag, some 64-bit words in which every occurrence of a shingle has flipped a bit.
+
+        Two bags differ in at least as many occurrences as their words do in bits.
+        """
+        bit = (self.shingles % np.uint64(64 * words)).view(np.int64)
+        cells = owners(np.diff(self.offsets)) * 64 * words + bit
+        flips = np.bincount(cells[self.weights % 2 == 1], minlength=len(self) * 64 * words)
+        return np.packbits(flips % 2 == 1).view(np.int64).reshape(len(self), words)
+
     def overlaps(self, others: "Bags") -> np.ndarray:
         """The sum of the lesser weights, for each bag and the other bag in the same place."""
         shared = np.zeros(len(self), np.int64)

@@ -32,6 +32,7 @@ _ROUNDING = 1e-9
 _DOCUMENT = ["doc_id", "text_key"]
 # Crowded buckets are cut into pieces of about this many members before they are compared.
 _PIECE_MEMBERS = 256
+_MASK_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,11 @@ class Similarity:
         columns = [bags.shingles.view(np.int64), bags.weights]
         return [lists(pa.StructArray.from_arrays(columns, ["shingle", "weight"]), bags.offsets)]
 
+    def masks(self, texts: pa.Array) -> list:
+        """Each text's parity bits."""
+        words = Bags.of(texts, self.shingle_words).parities(_MASK_WORDS)
+        return [lists(words.ravel(), np.arange(len(words) + 1) * _MASK_WORDS)]
+
     def are_similar(self, pairs: pa.StructArray) -> list:
         """Whether the two texts of each pair reach the threshold."""
         left, right = (Bags.of(texts, self.shingle_words) for texts in pairs.flatten())
@@ -168,8 +174,9 @@ def _prefixes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     commoner ones. Shingles that no other group has do not count at all.
     """
     bag = {"bag": "array<struct<shingle: bigint, weight: bigint>>"}
-    shingles = annotate(stored(texts.join(nodes, "node")), "text", similarity.bags, bag)
-    shingles = shingles.select(*nodes.columns, F.inline("bag"))
+    texts = stored(texts.join(nodes, "node"))
+    masks = annotate(texts, "text", similarity.masks, {"mask": "array<long>"})
+    shingles = annotate(texts, "text", similarity.bags, bag).select(*nodes.columns, F.inline("bag"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), _is_mixed())
     shared = broadcast_if_small(shared.where("is_mixed").drop("is_mixed"))
 
@@ -180,6 +187,7 @@ def _prefixes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .withColumn("bound", F.sum("weight").over(commonest_first))
         .where(similarity.suffices(F.col("bound"), F.col("size") + least_partner))
         .select(F.col("shingle").alias("bucket"), "node", "group", "size", "bound")
+        .join(masks.select("node", "mask").hint("merge"), "node")
     )
 
 
@@ -188,7 +196,7 @@ def _is_mixed() -> Column:
 
 
 def _pairs_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Members of one bucket and different groups whose bounds allow a link.
+    """Members of one bucket and different groups whose bounds and masks allow a link.
 
     Only members outside a bucket's largest group look for partners, so no work is spent within
     that group. They visit each piece of the bucket, which spreads it over many tasks.
@@ -210,9 +218,11 @@ def _pairs_across_groups(members: DataFrame, similarity: Similarity) -> DataFram
         "bucket",
         F.pmod(F.xxhash64("node"), "pieces").alias("piece"),
         F.col("node").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("group", "size", "bound")),
+        *(F.col(name).alias(f"other_{name}") for name in ("group", "size", "bound", "mask")),
     )
-    possible = similarity.suffices(F.least("bound", "other_bound"), F.expr("size + other_size"))
+    sizes = F.expr("size + other_size")
+    differing = sum(F.expr(f"bit_count(mask[{i}] ^ other_mask[{i}])") for i in range(_MASK_WORDS))
+    possible = similarity.suffices(F.least("bound", "other_bound", (sizes - differing) / 2), sizes)
     return (
         seekers.join(partners.hint("merge"), ["bucket", "piece"])
         .where(possible & F.expr("other_group = largest OR other_group < group"))

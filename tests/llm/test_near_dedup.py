@@ -51,6 +51,8 @@ def test_sizes_and_overlaps_are_those_of_multisets(pairs):
     left, right = (Bags.of(pa.array(side, pa.string()), 5) for side in zip(*pairs, strict=True))
     assert left.sizes().tolist() == [bag(a).total() for a, _ in pairs]
     assert left.overlaps(right).tolist() == [(bag(a) & bag(b)).total() for a, b in pairs]
+    flipped = np.bitwise_count((left.parities(2) ^ right.parities(2)).view(np.uint64)).sum(axis=1)
+    assert (flipped <= left.sizes() + right.sizes() - 2 * left.overlaps(right)).all()
 
 
 @pytest.mark.parametrize(
