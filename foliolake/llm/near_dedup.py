@@ -138,8 +138,8 @@ def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch the ``text`` of each ``node``. The texts of other documents stay where they are."""
     wanted = nodes.select(*_DOCUMENT, "node")
     rows = sieved(documents.select("doc_id", "text"), wanted, F.col("doc_id"))
-    rows = lookup(rows.withColumn("text_key", text_key()), wanted, _DOCUMENT)
-    return stored(rows.select("node", "text").dropDuplicates(["node"]))
+    texts = rows.select(text_key().alias("text_key"), "text").dropDuplicates(["text_key"])
+    return stored(texts.join(wanted.hint("merge"), "text_key").select("node", "text"))
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
@@ -151,7 +151,10 @@ def _pairs_with_pivots(members: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose texts are similar. Either may be in most pairs."""
-    both = lookup(lookup(pairs, texts, ["node"]), texts.toDF("other", "other_text"), ["other"])
+    both = pairs = materialize(pairs)
+    for node, text in (("node", "text"), ("other", "other_text")):
+        side = sieved(texts, pairs.select(node), F.col("node")).toDF(node, text)
+        both = lookup(both, side, [node])
     both = both.select(*pairs.columns, F.struct("text", "other_text").alias("texts"))
     judged = annotate(both, "texts", similarity.are_similar, {"similar": "boolean"})
     return judged.where("similar").drop("similar")
