@@ -38,7 +38,12 @@ _MATCHER = {
 }
 # Each stretch of a text is compressed apart, or a long text would become its own dictionary.
 _STRETCH_BYTES = 512
+# Zstandard stores a block as it is unless it saves some bytes, so a few words would have the same
+# size in all languages. A run of spaces after each stretch saves those bytes for all of them alike.
+_PADDED = b" %b" + b" " * 32
 _EXCERPT_CHARS = 2048
+# Sizes are rounded to whole bytes, so a lead of one says nothing.
+_LEAST_LEAD_BYTES = 2
 # The lead in bytes over the runner-up that gives a score of one half.
 _EVEN_ODDS_BYTES = 4
 
@@ -72,7 +77,7 @@ class LanguageModel:
             np.where(has_letters, np.array(languages, object)[best], UNDETERMINED),
             lead / (lead + _EVEN_ODDS_BYTES),
             margin,
-            ~has_letters | (margin < self.min_margin),
+            (lead < _LEAST_LEAD_BYTES) | (margin < self.min_margin),
         ]
 
 
@@ -149,7 +154,7 @@ def _compressed_sizes(texts: list[bytes], sample: bytes) -> list[int]:
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=matcher).compress
 
     def size(text: bytes) -> int:
-        starts = range(0, len(text), _STRETCH_BYTES)
-        return sum(len(compress(text[start : start + _STRETCH_BYTES])) for start in starts)
+        stretches = (text[at : at + _STRETCH_BYTES] for at in range(0, len(text), _STRETCH_BYTES))
+        return sum(len(compress(_PADDED % stretch)) for stretch in stretches)
 
     return list(map(size, texts))

@@ -54,6 +54,18 @@ def test_a_narrow_margin_rejects_but_still_names_a_language(spark, examples):
     assert foreign.score < 0.5 < min(north.score, south.score)
 
 
+def test_sentences_of_a_few_words_are_identified_and_kept(spark, large_dir):
+    corpus = Corpus(spark, large_dir).documents
+    model = fit_languages(corpus.where(~is_held_out()))
+    sentence = F.array_join(F.slice(F.split("text", r"\s+"), 20, 5), " ").alias("sentence")
+    whole = identify_languages(corpus.where(is_held_out()).select("lang", "text", sentence), model)
+    unmixed = whole.where("margin > 0.15 AND sentence RLIKE '( .+){4}'")
+    found = identify_languages(unmixed.selectExpr("lang", "sentence AS text"), model).toPandas()
+    assert len(found) > 500
+    assert (found.lang_pred == found.lang).mean() > 0.97
+    assert found.rejected.mean() < 0.03
+
+
 def test_the_whole_text_counts_and_its_case_does_not(spark, examples):
     chance = random.Random(3)
     text = f"{prose(chance, 5000, 'north')} {prose(chance, 50_000, 'south').upper()}"
