@@ -15,6 +15,7 @@ from foliolake import schemas
 from foliolake.days import ONE_DAY, DayRange, utc_today
 from foliolake.functions.paths import POSITIONS
 from foliolake.jobs import accounts, dead_letters, gold, ingest, positions, repair, silver, workflow
+from foliolake.jobs.compaction import pack_collected_files, pack_plain_files
 from foliolake.jobs.mapping_gate import gate_mappings
 from foliolake.operators.account_windows import SILVER, requested_ranges
 from foliolake.plans import ready_made_queries
@@ -141,6 +142,15 @@ def _compact(args: Arguments) -> None:
     _lake(args).silver.compact(_recent_days(args))
 
 
+def _pack_bronze(args: Arguments) -> DataFrame:
+    """Pack the small files of finished days, and list which originals are stored in full."""
+    lake = _lake(args)
+    if not args.files:
+        return pack_plain_files(lake, args.today)
+    files = read_parquet(lake.spark, args.files, schemas.LANDED_FILE)
+    return pack_collected_files(lake, files, args.today)
+
+
 def _audit(args: Arguments) -> DataFrame:
     """List the days on which gold does not match silver or its dimensions."""
     days = repair.audit_gold(_lake(args), args.since, bridge_gaps=not args.consecutive)
@@ -291,6 +301,8 @@ def _parser() -> argparse.ArgumentParser:
     command("derive", _derive, lake, recent).add_argument("table", choices=DERIVED_TABLES)
     command("position-versions", _position_versions, lake)
     command("compact", _compact, lake, recent)
+    pack = command("pack-bronze", _pack_bronze, lake, table)
+    pack.add_argument("--files", help="table of collected files; default: plain bronze files")
     command("audit", _audit, lake, history, gaps, table)
     command("repair", _repair, lake, history, mapping, gaps)
     gate = command("gate-mappings", _gate_mappings, lake, table)

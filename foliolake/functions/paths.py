@@ -11,6 +11,8 @@ from foliolake.functions.dates import utc_clock_text
 
 POSITIONS = "positions"
 ACCOUNT = "account"
+# The datasets that collectors write as files.
+COLLECTED = (POSITIONS, ACCOUNT)
 DEAD_LETTERS = "dead-letters/"
 
 # The two spellings of a day folder: 2024/03/28 and ingested_date=2024-03-28.

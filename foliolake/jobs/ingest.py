@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from foliolake.concurrency import run_together
 from foliolake.functions.aggregates import total
 from foliolake.functions.dates import utc_day
-from foliolake.functions.paths import ACCOUNT, POSITIONS
+from foliolake.functions.paths import COLLECTED
 from foliolake.operators.distribution import use_all_cores
 from foliolake.operators.lines import dataset_files, dead_letter_files, stray_files
 from foliolake.operators.payloads import OK, bronze_lines, check_shapes, encode, route
@@ -28,7 +28,6 @@ from foliolake.sources.scratch import cached
 logger = logging.getLogger(__name__)
 
 _WRITE_FAILURES = (Py4JJavaError, PySparkException)
-_COLLECTED = (POSITIONS, ACCOUNT)
 _RESPONSE = ["dataset", "response_id"]
 
 
@@ -108,7 +107,7 @@ def ingest(
     return report
 
 
-def import_files(lake: Lake, files: DataFrame, datasets: Sequence[str] = _COLLECTED) -> None:
+def import_files(lake: Lake, files: DataFrame, datasets: Sequence[str] = COLLECTED) -> None:
     """Lay a table of collected files out in bronze's day folders, every line unchanged.
 
     Files that bronze already holds are skipped, so a table that has grown can be imported again.
@@ -116,7 +115,7 @@ def import_files(lake: Lake, files: DataFrame, datasets: Sequence[str] = _COLLEC
     _lay_out(lake, lake.bronze, files, datasets)
 
 
-def import_dead_letters(lake: Lake, files: DataFrame, datasets: Sequence[str] = _COLLECTED) -> None:
+def import_dead_letters(lake: Lake, files: DataFrame, datasets: Sequence[str] = COLLECTED) -> None:
     """Lay the dead letters among collected files out under ``dead-letters/``, each once."""
     _lay_out(lake, lake.bronze.dead_letters, dead_letter_files(files), datasets)
 
@@ -128,8 +127,7 @@ def import_stray_files(lake: Lake, files: DataFrame) -> None:
 
 def _lay_out(lake: Lake, zone: Bronze, files: DataFrame, datasets: Sequence[str]) -> None:
     for dataset in datasets:
-        prefix = lake.positions_prefix if dataset == POSITIONS else f"{dataset}/"
-        chosen = dataset_files(files, dataset)
+        prefix, chosen = lake.prefix_of(dataset), dataset_files(files, dataset)
         zone.add_files(split_lines(use_all_cores(chosen, "ingested_date")), prefix, chosen)
 
 

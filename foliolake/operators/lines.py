@@ -12,9 +12,14 @@ from foliolake.sources.bronze import split_lines
 _WHITE_SPACE = " \t\r"
 
 
+def trimmed(line: Column) -> Column:
+    """A line without the spaces, tabs and carriage returns at its ends."""
+    return F.btrim(line, F.lit(_WHITE_SPACE))
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line holds at most spaces, tabs and carriage returns."""
-    return F.btrim(line, F.lit(_WHITE_SPACE)) == ""
+    return trimmed(line) == ""
 
 
 def is_record(line: Column) -> Column:
@@ -55,7 +60,7 @@ def dead_letter_files(files: DataFrame) -> DataFrame:
 def records(lines: DataFrame) -> DataFrame:
     """The lines that are exactly one JSON object, with that object as the variant ``record``."""
     return (
-        lines.where(F.btrim("line", F.lit(_WHITE_SPACE)).startswith("{"))
+        lines.where(trimmed(F.col("line")).startswith("{"))
         .withColumn("record", computed_once(parse_value("line")))
         .where("record IS NOT NULL")
     )

@@ -3,6 +3,7 @@
 from foliolake.plans.shared_sql import (
     CHECKED_RESPONSES,
     LANDED_RECORDS,
+    LINES,
     POSITION_RECORDS,
     folder_day,
     instant,
@@ -130,6 +131,19 @@ REPEATED_FILES = rf"""
     FROM bronze_files WHERE ingested_date IS NOT NULL AND lines > 0
     QUALIFY file_id != original_file_id"""
 
+PLACES_OF_LINES_AFTER_PACKING = f"""
+    WITH dated AS (
+        SELECT *, coalesce({folder_day("file_path", "positions")},
+                           {folder_day("file_path", "account")}) AS folder_day,
+               trim(line, ' ' || chr(9) || chr(13)) AS text
+        FROM {LINES})
+    SELECT file_id, line_no, account_id, split_part(file_path, '/', 1) AS dataset, file_path,
+           folder_day,
+           CASE WHEN folder_day = (SELECT max(folder_day) FROM dated) THEN 'loose'
+                WHEN json_type(record) = 'OBJECT' THEN 'packed' ELSE 'quarantined' END AS place,
+           text AS line
+    FROM dated WHERE folder_day IS NOT NULL AND text != ''"""
+
 PARTIAL_ENVELOPES = f"""
     SELECT response_id, account_id, dataset, fetched_at, body ->> '$.nextPage' AS next_page
     FROM {CHECKED_RESPONSES} WHERE declared_shape = 'items' AND next_page != ''"""

@@ -72,6 +72,7 @@ BRONZE_LINE = {
     "landed_at": "timestamp",
     "line": "string",
 }
+DATED_LINE = BRONZE_LINE | {"ingested_date": "date"}
 
 # The fields of the broker's position record that silver loads. Times arrive as text.
 POSITION_RECORD = {

@@ -27,9 +27,9 @@ from foliolake.sources.packed_lines import pack, unpack
 
 # The column that marks a stream's files as lying in bronze already.
 IN_BRONZE = "is_in_bronze"
+# The columns that tell which file a line came from.
+FILE = ["file_id", "account_id", "file_path"]
 
-_LINE = schemas.BRONZE_LINE | {"ingested_date": "date"}
-_FILE = ["file_id", "account_id", "file_path"]
 _DAY_GLOBS = ("[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]", "ingested_date=????-??-??")
 _PLAIN_FILE = rf"{DAY_FOLDER}/[^/]+\z"
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
@@ -83,11 +83,14 @@ class Bronze:
             .text(self.folder(prefix), lineSep="\n")
         )
 
-    def add_files(self, lines: DataFrame, prefix: str, files: DataFrame) -> None:
+    def add_files(
+        self, lines: DataFrame, prefix: str, files: DataFrame, *, rebalance: bool = False
+    ) -> None:
         """Add the ``lines`` of those ``files`` that no packed batch of their day holds yet.
 
         The new batch is named after its range of file ids. If ids grow with time, a later call thus
         skips it unread. Calls may repeat or overlap, even after one that was committed in part.
+        With ``rebalance``, a shuffle gathers each day's lines into few files.
         """
         ids = files.groupBy("ingested_date").agg(F.min("file_id"), F.max("file_id")).collect()
         if not ids:
@@ -101,8 +104,10 @@ class Bronze:
             if _may_hold(batch, low, high)
         ]
         if batches:
-            held = self._packed_lines(prefix, batches).where("line_no = 1").select(*_FILE)
-            lines = lines.join(held, _FILE, "left_anti")
+            held = self._packed_lines(prefix, batches).where("line_no = 1").select(*FILE)
+            lines = lines.join(held, FILE, "left_anti")
+        if rebalance:
+            lines = lines.hint("rebalance", "ingested_date")
         self.append(lines, prefix, f"files_{low}_{high}_{uuid.uuid4().hex}")
 
     def days(self, prefix: str) -> list[date]:
@@ -119,35 +124,41 @@ class Bronze:
         """The lines of the chosen days, or of all. ``ingested_date`` is the folder's day.
 
         Only those days' files are listed, and days without a folder are skipped. Lines of plain
-        files have no dataset.
+        files have no dataset, and a plain file that has been packed counts only once.
         """
-        packed, plain = [], []
-        for folder, day in self._day_folders(prefix).items():
-            if days is None or day in days:
-                batches = filesystem.count(self.spark, f"{folder}/batch=*")
-                if batches:
-                    packed.append(f"{folder}/batch=*")
-                if filesystem.count(self.spark, f"{folder}/[!._]*") > batches:
-                    plain.append(folder)
-
-        lines = no_rows(self.spark, _LINE)
+        packed, plain = self._contents(prefix, days)
+        lines = no_rows(self.spark, schemas.DATED_LINE)
         if packed:
-            lines = lines.union(self._packed_lines(prefix, packed))
+            lines = lines.union(self._packed_lines(prefix, [f"{day}/batch=*" for day in packed]))
         if plain:
-            lines = lines.union(self._plain_lines(prefix, plain))
+            files = self._not_held_in(packed, self._files_in(plain, prefix), prefix)
+            files = files.withColumn("dataset", F.lit(None).cast("string"))
+            lines = lines.union(split_lines(files).select(*schemas.DATED_LINE))
         return lines
 
+    def plain_files(self, prefix: str, days: Container[date]) -> DataFrame:
+        """Some days' plain files, packed since or not, as landed files with ``ingested_date``."""
+        _, plain = self._contents(prefix, days)
+        if not plain:
+            return no_rows(self.spark, schemas.LANDED_FILE | {"ingested_date": "date"})
+        return self._files_in(plain, prefix)
+
+    def not_yet_packed(self, files: DataFrame, prefix: str, days: Container[date]) -> DataFrame:
+        """Those of some days' plain ``files`` that ``add_files`` has not taken in."""
+        packed, _ = self._contents(prefix, days)
+        return self._not_held_in(packed, files, prefix)
+
     def read_all(self, prefixes: Iterable[str]) -> DataFrame:
         """Every day of several datasets."""
         datasets = map(self.read, sorted(set(prefixes)))
-        return reduce(DataFrame.union, datasets, no_rows(self.spark, _LINE))
+        return reduce(DataFrame.union, datasets, no_rows(self.spark, schemas.DATED_LINE))
 
     def watch(self, prefix: str, dataset: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The plain files that arrive below a prefix, as a stream of a dataset's landed files."""
         reader = self.spark.readStream.format("text").options(**_WHOLE_FILES)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        files = self._plain_files(reader.load(self.folder(prefix)), prefix, f"{dataset}/")
+        files = self._as_landed(reader.load(self.folder(prefix)), prefix, f"{dataset}/")
         return files.withColumn(IN_BRONZE, F.lit(True))
 
     def nested_folders(self, prefix: str, days: Container[date]) -> list[str]:
@@ -173,7 +184,7 @@ class Bronze:
             return no_rows(self.spark, schemas.LANDED_FILE)
         reader = self.spark.read.format("text").options(**_WHOLE_FILES)
         texts = reader.load([filesystem.literal(path) for path in paths])
-        return self._plain_files(texts, prefix, f"{dataset}/", matching="")
+        return self._as_landed(texts, prefix, f"{dataset}/", matching="")
 
     def _day_folders(self, prefix: str) -> dict[str, date]:
         found = {}
@@ -188,17 +199,33 @@ class Bronze:
         reader = reader.option("basePath", self.folder(prefix))
         return unpack(reader.text(batches, lineSep="\n"), "ingested_date")
 
-    def _plain_lines(self, prefix: str, folders: list[str]) -> DataFrame:
+    def _contents(self, prefix: str, days: Container[date] | None) -> tuple[list[str], list[str]]:
+        """The day folders that hold packed batches, and those that hold anything else."""
+        packed, plain = [], []
+        for folder, day in self._day_folders(prefix).items():
+            if days is None or day in days:
+                batches = filesystem.count(self.spark, f"{folder}/batch=*")
+                if batches:
+                    packed.append(folder)
+                if filesystem.count(self.spark, f"{folder}/[!._]*") > batches:
+                    plain.append(folder)
+        return packed, plain
+
+    def _not_held_in(self, folders: list[str], files: DataFrame, prefix: str) -> DataFrame:
+        """A plain file's id changes when the lake is moved, so it is recognised by its path."""
+        patterns = (f"{folder}/batch=files_*" for folder in folders)
+        batches = [pattern for pattern in patterns if filesystem.count(self.spark, pattern)]
+        if not batches:
+            return files
+        held = self._packed_lines(prefix, batches).where("line_no = 1")
+        return files.join(held, ["account_id", "file_path"], "left_anti")
+
+    def _files_in(self, folders: list[str], prefix: str) -> DataFrame:
         texts = self.spark.read.format("text").options(**_WHOLE_FILES).load(folders)
-        files = self._plain_files(texts, prefix, prefix).withColumns(
-            {
-                "dataset": F.lit(None).cast("string"),
-                "ingested_date": day_in_path("file_path", _PLAIN_FILE),
-            }
-        )
-        return split_lines(files).selectExpr(*_LINE)
+        files = self._as_landed(texts, prefix, prefix)
+        return files.withColumn("ingested_date", day_in_path("file_path", _PLAIN_FILE))
 
-    def _plain_files(
+    def _as_landed(
         self, texts: DataFrame, prefix: str, named_as: str, matching: str = _PLAIN_FILE
     ) -> DataFrame:
         """The texts with ``matching`` paths below the prefix. Spark does not open the others."""

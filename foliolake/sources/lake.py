@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foliolake import schemas
 from foliolake.days import DayRange
 from foliolake.functions.dates import utc_day
+from foliolake.functions.paths import POSITIONS
 from foliolake.sources import catalog, filesystem
 from foliolake.sources.bronze import Bronze
 from foliolake.sources.scratch import scratch_folder
@@ -59,6 +60,15 @@ class Lake:
         """Raw lines by dataset and day."""
         return Bronze(self.spark, self.bronze_root, self.plain_account_id)
 
+    def prefix_of(self, dataset: str) -> str:
+        """The bronze folder of a collected dataset."""
+        return self.positions_prefix if dataset == POSITIONS else f"{dataset}/"
+
+    @property
+    def bronze_quarantine(self) -> PartitionedTable:
+        """The lines that compaction left out because they are no records, as they came."""
+        return self._daily(self.bronze_root, "audit/quarantine", schemas.DATED_LINE, ["file_id"])
+
     @property
     def receipts(self) -> PartitionedTable:
         """One row per response ever ingested, by which repeated deliveries are recognised."""

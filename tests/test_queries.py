@@ -32,6 +32,7 @@ from tests.compare import assert_same_rows, run_sql
 
 EXPECTED = {
     bronze.ingest_dead_letter: bronze_sql.RECORD_LOCATIONS_DURING_OUTAGE,
+    bronze.bronze_compaction: bronze_sql.PLACES_OF_LINES_AFTER_PACKING,
     bronze.payload_shape_check: bronze_sql.SHAPE_VERDICTS,
     bronze.account_summary_fields: bronze_sql.CLOSING_SUMMARY_FIELDS,
     bronze.contract_check: bronze_sql.SCHEMA_VIOLATIONS,
