@@ -76,6 +76,7 @@ class _Reader(HTMLParser):
         self.page = Page("", [Element("document", (), 0)], [])
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
+        self._open_in_unseen: Counter[str] = Counter()
         self._unseen = self._linked = 0
         self._in_link = False
         self._parts: list[str] = []
@@ -87,7 +88,9 @@ class _Reader(HTMLParser):
             self._in_link = "href" in dict(attrs)
         elif tag in _UNSEEN:
             self._push(Element(tag, (), self._open[-1]))
-        elif tag not in _INLINE and tag != "head" and not self._unseen:
+        elif self._unseen:
+            self._open_in_unseen[tag] += 1
+        elif tag not in _INLINE and tag != "head":
             self.end_block()
             if tag not in _VOID:
                 for ended in ("p", *_ENDED_BY.get(tag, ())):
@@ -98,10 +101,10 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
+        elif self._open_in_unseen[tag]:
+            self._open_in_unseen[tag] -= 1
         elif self._open_tags[tag]:
             if tag not in _UNSEEN:
-                if self._unseen:
-                    return
                 self.end_block()
             while self._pop() != tag:
                 pass
@@ -132,6 +135,8 @@ class _Reader(HTMLParser):
         tag = self.page.elements[self._open.pop()].tag
         self._open_tags[tag] -= 1
         self._unseen -= tag in _UNSEEN
+        if not self._unseen:
+            self._open_in_unseen.clear()
         self._in_link &= tag not in ("li", "nav", "td", "div")
         return tag
 

@@ -110,3 +110,18 @@ def test_odd_and_repeated_pages_keep_their_rows_and_all_their_blocks(spark, mode
     assert values(found, "text", "main_text") == sorted((text, text) for _, text in pages)
     assert extract_main_text(rows.limit(0), model).isEmpty()
     assert set(values(extract_main_text(rows, fit_extractor(rows.limit(0))), "text")) == {""}
+
+
+@pytest.mark.parametrize(
+    "embedded",
+    [
+        "<video src=a.mp4>No player",
+        "<select><option>One<option>Two",
+        "<object><div>No plug-in</div>Get one",
+        "<svg><path d=M0><text>Logo",
+        "<canvas><div>Never closed</canvas>",
+    ],
+)
+def test_embedded_content_left_open_ends_with_its_parent(embedded):
+    page = parse_page(f"<div>Before{embedded}</div>After<p>The story.</p>")
+    assert [block.text for block in page.blocks] == ["Before", "After", "The story."]
