@@ -11,6 +11,9 @@ its text exactly if every two neighbours are the encoding of theirs (Berglund an
 backpointer before it, and the one path left has the ids that SentencePiece gives.
 """
 
+from collections.abc import Callable
+from functools import lru_cache
+
 import numpy as np
 
 from foliolake.llm.batches import offsets_of
@@ -19,6 +22,8 @@ from foliolake.llm.words import GOLDEN
 
 _MEMO_BITS = 20
 _WORDS_AT_ONCE = 8192
+_LONG_WORD = 1024
+_PIECES_PER_STRETCH = 16
 
 
 class Segmenter:
@@ -32,7 +37,12 @@ class Segmenter:
         """The ids of the words that lie between ``offsets``, and the offsets around each one's."""
         ending_at = np.full(len(characters), -1, np.int32)
         lengths = np.diff(offsets)
-        by_length = np.argsort(lengths, kind="stable")
+        is_long = (lengths > _LONG_WORD) & self.vocabulary.by_merges
+        search = lru_cache(1024)(self._best_path)
+        for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long], strict=True):
+            ending_at[start:end] = self._path_by_stretches(characters[start:end], search)
+
+        by_length = np.argsort(lengths, kind="stable")[: np.count_nonzero(~is_long)]
         for group in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
             for first in range(0, len(group), _WORDS_AT_ONCE):
                 starts = offsets[group[first : first + _WORDS_AT_ONCE]]
@@ -40,6 +50,29 @@ class Segmenter:
                 ending_at[places] = self._best_paths(characters[places])
         return self._spell(characters, offsets, ending_at)
 
+    def _path_by_stretches(
+        self, word: np.ndarray, search: Callable[[bytes], np.ndarray]
+    ) -> np.ndarray:
+        """The BPE path of a long word, which is mostly a run whose stretches repeat.
+
+        Each stretch starts at a piece of the one before. If it finds that piece again, every two
+        neighbours in the joined path stay apart. If not, the word is searched as a whole.
+        """
+        path, start = np.full(len(word), -1), 0
+        while True:
+            end = start + _PIECES_PER_STRETCH * self.vocabulary.longest
+            found = search(word[start:end].tobytes())
+            ends = np.flatnonzero(found >= 0)
+            if start and found[ends[0]] != path[start + ends[0]]:
+                return self._best_path(word.tobytes())
+            path[start:end] = found
+            if end >= len(word):
+                return path
+            start += ends[len(ends) * 3 // 4] + 1
+
+    def _best_path(self, code_points: bytes) -> np.ndarray:
+        return self._best_paths(np.frombuffer(code_points, np.uint32)[:, None])[:, 0]
+
     def _best_paths(self, words: np.ndarray) -> np.ndarray:
         """For each place in equally long words, the best path's piece that ends there, or -1."""
         vocabulary = self.vocabulary

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from functools import cache
 
 import pyarrow as pa
@@ -47,6 +48,28 @@ def test_glued_pieces_and_runs_with_tied_merges_get_the_ids_of_the_library(segme
     assert encode(segmenter, pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_very_long_words_get_the_ids_of_the_library_quickly(segmenter, library):
+    chance = random.Random(4)
+    texts = [f"a{unit * count}h" for unit in ("x", " ", "-=", "the") for count in (1100, 2047)]
+    texts += ["".join(chance.choices("eatn", k=1500)), "x" * 1_000_000]
+    started = time.process_time()
+    encoded = encode(segmenter, pa.array(texts))
+    assert time.process_time() - started < 10
+    assert encoded.to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("length", [1100, 1101])
+def test_the_end_of_a_long_word_can_decide_how_it_begins(length):
+    # In this made-up vocabulary later pairs merge first, so a word is paired off from its end.
+    word = "".join(map(chr, range(0x4E00, 0x4E00 + length)))
+    pieces = [" ", *word, *(word[at : at + 2] for at in range(length - 1))]
+    entries = [(piece, float(rank), NORMAL) for rank, piece in enumerate(pieces)]
+    entries += [(f"<0x{value:02X}>", 0.0, BYTE) for value in range(256)]
+    (ids,) = encode(Segmenter(PieceVocabulary(entries, True)), pa.array([word])).to_pylist()
+    pairs = [word[at : at + 2] for at in range(length % 2, length, 2)]
+    assert [pieces[number] for number in ids] == [" ", *word[: length % 2], *pairs]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text(" \n\0▁<s>th😀"), min_size=1, max_size=5))
 def test_any_text_comes_back_exactly(segmenter, library, texts):
