@@ -31,11 +31,13 @@ _TEXT_TAGS = frozenset(
 # Headings of what is not the article, and phrases of notices and footers.
 _ASIDE_LABEL = re.compile(
     r"(?i)\W*(\d+ |reader |leave a )?(comments?|responses|repl(y|ies)|advertisement|sponsored"
-    r"|related( \w+)?|most read|share( this)?|newsletter)[\W\d]*"
+    r"|related( \w++)?|most read|share( this)?|newsletter)[\W\d]*"
 )
 _SMALL_PRINT = re.compile("©|copyright|rights reserved|cookies|privacy policy|subscribe|sign up")
 _SMALL_PRINT_CHARS = 300
 _BYLINE_CHARS = 40
+# A longer title is no headline, but a tag left open or stuffed with keywords.
+_TITLE_CHARS = 1000
 _PAGE_TAGS = ("document", "html", "body")
 _NEAREST_TAGS = 12
 _NAMES_PER_BLOCK = 4
@@ -181,6 +183,6 @@ def _text_features(block: Block, title: str) -> list[str]:
     ]
     if len(text) < _SMALL_PRINT_CHARS and _SMALL_PRINT.search(text.lower()):
         features.append("small_print")
-    if title and (text in title or title in text):
+    if 0 < len(title) < _TITLE_CHARS and (text in title or title in text):
         features.append("like_title")
     return features

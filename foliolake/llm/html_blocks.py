@@ -25,6 +25,8 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read some thousands as a number.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -61,8 +63,9 @@ class Page:
 def parse_page(html: str | None) -> Page:
     """Read any text as HTML. Elements left open end with their parent, and stray end tags pass."""
     reader = _Reader()
+    html = _LONG_REFERENCE.sub(r"&#\1", html or "")
     # Browsers take a marked section for a comment, where this parser would reject unknown ones.
-    reader.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     if reader.rawdata.startswith("<"):
         reader.rawdata = ""
     reader.close()

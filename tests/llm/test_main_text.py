@@ -1,6 +1,7 @@
 """Leaf blocks, the random field and main-text extraction. All pages are made up for the tests."""
 
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -125,3 +126,19 @@ def test_odd_and_repeated_pages_keep_their_rows_and_all_their_blocks(spark, mode
 def test_embedded_content_left_open_ends_with_its_parent(embedded):
     page = parse_page(f"<div>Before{embedded}</div>After<p>The story.</p>")
     assert [block.text for block in page.blocks] == ["Before", "After", "The story."]
+
+
+def test_character_references_of_any_length_are_decoded():
+    page = parse_page(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#128512;")
+    assert page.blocks[0].text == "A \N{REPLACEMENT CHARACTER} 😀"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [f"<title>{'t ' * 250_000}</title>{'<p>xy z' * 50_000}", f"<p>Related {'1' * 200_000}_ x"],
+    ids=["title", "label"],
+)
+def test_a_huge_title_or_label_does_not_take_quadratic_time(html):
+    started = time.process_time()
+    assert len(describe_blocks(parse_page(html))) == html.count("<p>")
+    assert time.process_time() - started < 5
