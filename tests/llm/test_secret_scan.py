@@ -43,7 +43,7 @@ def test_known_forms_match_their_plain_patterns(spark, tmp_path):
 
     def expected(text):
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, length) in enumerate(PLAIN_FORMS)
             for match in re.finditer(pattern, text)
             if len(match[1]) >= length
@@ -57,6 +57,16 @@ def test_known_forms_match_their_plain_patterns(spark, tmp_path):
     assert all(any(row[column] for row in rows) for column in (1, 2, 3))
 
 
+def test_the_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    texts = [f'😀 token = "{"ab12" * 6}"', f"AKIA{'A1' * 8} passwd:hunter22", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = ["assign:2:35,hex:11:35", "access:0:20,assign:21:36", ""]
+    assert values(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (number, each, hashlib.sha256(each.encode()).hexdigest())
+        for number, each in enumerate(spans)
+    ]
+
+
 @pytest.mark.parametrize("alphabet", [string.ascii_letters, string.ascii_lowercase])
 def test_nearly_all_random_keys_are_found_without_any_keyword(scanner, alphabet):
     chance = random.Random(9)
