@@ -158,7 +158,7 @@ def quarantine_files(lake: Lake, files: DataFrame) -> None:
 
 def deduplicate(lake: Lake, snapshots: DataFrame) -> None:
     """Write the days of ``snapshots`` without their repeats. Silver itself keeps them."""
-    lake.distinct_silver.overwrite(distinct_snapshots(snapshots))
+    lake.distinct_silver.overwrite(distinct_snapshots(snapshots), rebalance=False)
 
 
 def _replace_days(lake: Lake, lines: DataFrame, today: date) -> list[Row]:

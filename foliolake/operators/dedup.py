@@ -1,12 +1,12 @@
 """Removing repeats from silver, so that sums over it count nothing twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.operators.distribution import broadcast_if_small, lookup
+from foliolake.operators.distribution import tasks_to_sort
 from foliolake.schemas import SNAPSHOT
 
-_GROUP = ("ingested_timestamp", "account_id", "ticker", "ingested_date")
+_GROUP = ("ingested_date", "account_id", "ticker", "ingested_timestamp")
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -16,30 +16,23 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     without a ticker or a time cannot be told apart from others, so it merges only with its exact
     copies.
 
-    Nearly every row is alone in its group. Counting hashes of the group finds those rows, and they
-    pass untouched. A collision only sends a lone row through the comparison as well.
+    Rows are shuffled once, into even ranges of their groups, which splits a large day or account.
+    They come out ordered by day and account, ready to be written without another shuffle.
     """
-    rows = snapshots.select(*SNAPSHOT, F.xxhash64(*_GROUP).alias("hash"))
-    repeated = broadcast_if_small(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    alone = lookup(rows, repeated, ["hash"], "left_anti")
-    rivals = lookup(rows, repeated, ["hash"], "left_semi")
-    return alone.selectExpr(*SNAPSHOT, "1L AS copies", "1L AS variants").union(_survivors(rivals))
-
-
-def _survivors(rows: DataFrame) -> DataFrame:
-    """Both steps are aggregates that combine map-side, however many copies there are."""
-    row = F.struct(*SNAPSHOT)
-    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in SNAPSHOT))
+    rows = snapshots.select(*SNAPSHOT)
+    compared = [name for name in SNAPSHOT if name not in _GROUP]
+    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in compared))
     is_anonymous = F.expr("ticker IS NULL OR ingested_timestamp IS NULL")
+    best_last = Window.partitionBy(*_GROUP, "anonymous_row").orderBy("filled", *compared)
     return (
-        rows.groupBy(*SNAPSHOT)
-        .count()
-        .withColumn("anonymous_row", F.when(is_anonymous, row))
-        .groupBy(*_GROUP, "anonymous_row")
-        .agg(
-            F.max(F.struct(filled, row.alias("row"))).alias("best"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("variants"),
+        rows.repartitionByRange(tasks_to_sort(rows), *_GROUP)
+        .withColumns({"anonymous_row": F.when(is_anonymous, F.struct(*compared)), "filled": filled})
+        .select(
+            *SNAPSHOT,
+            F.row_number().over(best_last).cast("bigint").alias("copies"),
+            F.dense_rank().over(best_last).cast("bigint").alias("variants"),
+            F.lead("filled").over(best_last).isNull().alias("is_best"),
         )
-        .select("best.row.*", "copies", "variants")
+        .where("is_best")
+        .drop("is_best")
     )

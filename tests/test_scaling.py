@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from foliolake.days import DayRange
 from foliolake.jobs.silver import import_history
+from foliolake.operators.dedup import distinct_snapshots
 from foliolake.operators.distribution import broadcast_if_small, lookup, use_all_cores
 from foliolake.operators.facts import facts_for_days
 from foliolake.operators.flatten import flatten, silver_rows
 from foliolake.operators.lines import dataset_lines
 from foliolake.plans import bronze, gold, market, monitoring, portfolio
 from foliolake.sources.inputs import Inputs
-from tests.builders import day, snapshot, snapshots
+from tests.builders import day, snapshot, snapshots, values
 
 UNSCALABLE = (
     "BatchEvalPython",
@@ -67,6 +68,18 @@ def test_a_gold_load_reads_only_its_days_and_columns_and_aggregates_first(spark,
     assert nodes == ["Window [", "Exchange", "Aggregate", "Exchange", "Aggregate", "FileScan"]
 
 
+def test_removing_repeats_shuffles_the_rows_once(foreign_spark, plan_of):
+    rows = [snapshot(ticker, 1, price) for ticker in ("A", None) for price in (2, None, 3, 2)]
+    distinct = distinct_snapshots(snapshots(foreign_spark, *rows))
+    assert re.findall(r"Exchange|Sort \[|Join", plan_of(distinct)) == ["Sort [", "Exchange"]
+    assert values(distinct, "ticker", "current_price", "copies", "variants") == [
+        (None, None, 1, 1),
+        (None, 2, 2, 1),
+        (None, 3, 1, 1),
+        ("A", 3, 4, 3),
+    ]
+
+
 def test_flattening_neither_shuffles_nor_parses_once_per_column(spark, small_dir, plan_of):
     rows = flatten(dataset_lines(Inputs(spark, small_dir).files, "positions"))
     assert "Exchange" not in plan_of(silver_rows(rows))
