@@ -13,7 +13,7 @@ from foliolake.jobs import dimensions
 from foliolake.jobs.runs import Run, StepListener, ignore_step
 from foliolake.operators.calendar import days_of
 from foliolake.operators.daily import ACCOUNT_DAY
-from foliolake.operators.distribution import broadcast_if_small, lookup
+from foliolake.operators.distribution import broadcast_if_small, lookup, spread_for_writing
 from foliolake.operators.facts import facts_for_days, position_facts
 from foliolake.sources.inputs import no_rows
 from foliolake.sources.lake import FACT_TABLE, Lake
@@ -108,7 +108,8 @@ def merge_facts(lake: Lake, facts: DataFrame, mapping: DataFrame, today: date) -
 def import_facts(lake: Lake, facts: DataFrame) -> None:
     """Adopt facts that were built elsewhere, as they are. They replace their days."""
     rows = no_rows(lake.spark, lake.facts.schema).unionByName(facts, allowMissingColumns=True)
-    lake.facts.overwrite(rows)
+    rows = spread_for_writing(rows.select(*lake.facts.schema), lake.facts.partition_by)
+    lake.facts.overwrite(rows, rebalance=False)
     lake.register(FACT_TABLE, lake.facts.partitions())
 
 

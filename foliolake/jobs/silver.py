@@ -18,7 +18,7 @@ from foliolake.jobs.runs import Run, StepListener, ignore_step
 from foliolake.operators.account_windows import covered_days
 from foliolake.operators.daily import ACCOUNT_DAY
 from foliolake.operators.dedup import distinct_snapshots
-from foliolake.operators.distribution import lookup, use_all_cores
+from foliolake.operators.distribution import lookup, spread_for_writing, use_all_cores
 from foliolake.operators.flatten import flatten, rejected_lines, silver_rows, unloadable_lines
 from foliolake.operators.lines import dataset_files, position_lines
 from foliolake.reports.load_warnings import absent_fields, days_without_data, misplaced_files
@@ -147,7 +147,8 @@ def import_history(lake: Lake, snapshots: DataFrame) -> None:
     Columns that they lack are null, and rows without an account get the lake's plain one.
     """
     rows = no_rows(lake.spark, lake.silver.schema).unionByName(snapshots, allowMissingColumns=True)
-    lake.silver.overwrite(rows.fillna({"account_id": lake.plain_account_id}))
+    rows = rows.select(*lake.silver.schema).fillna({"account_id": lake.plain_account_id})
+    lake.silver.overwrite(spread_for_writing(rows, lake.silver.partition_by), rebalance=False)
     lake.register(SILVER_TABLE, lake.silver.partitions())
 
 

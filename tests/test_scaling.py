@@ -14,7 +14,8 @@ from foliolake.operators.flatten import flatten, silver_rows
 from foliolake.operators.lines import dataset_lines
 from foliolake.plans import bronze, gold, market, monitoring, portfolio
 from foliolake.sources.inputs import Inputs
-from tests.builders import day, snapshot, snapshots, values
+from foliolake.sources.tables import PartitionedTable
+from tests.builders import data_files, day, snapshot, snapshots, values
 
 UNSCALABLE = (
     "BatchEvalPython",
@@ -68,6 +69,25 @@ def test_a_gold_load_reads_only_its_days_and_columns_and_aggregates_first(spark,
     assert nodes == ["Window [", "Exchange", "Aggregate", "Exchange", "Aggregate", "FileScan"]
 
 
+@pytest.mark.parametrize(("count", "shuffles", "files"), [(120_000, False, 8), (120, True, 4)])
+def test_an_imported_history_is_shuffled_only_to_avoid_tiny_files(
+    spark, lake, plan_of, monkeypatch, count, shuffles, files
+):
+    overwrite, shuffled = PartitionedTable.overwrite, []
+
+    def watched(table, rows, *, rebalance=True):
+        shuffled.append(rebalance or "Exchange" in plan_of(rows))
+        overwrite(table, rows, rebalance=rebalance)
+
+    monkeypatch.setattr(PartitionedTable, "overwrite", watched)
+    days = F.date_add(F.lit(day(1)), (F.col("id") % 4).cast("int")).alias("ingested_date")
+    history = spark.range(count, numPartitions=2).select(F.col("id").alias("account_id"), days)
+    import_history(lake, history)
+    assert shuffled == [shuffles]
+    assert len(data_files(lake.silver.path)) == files
+    assert values(lake.silver.read(), *history.columns) == values(history, *history.columns)
+
+
 def test_removing_repeats_shuffles_the_rows_once(foreign_spark, plan_of):
     rows = [snapshot(ticker, 1, price) for ticker in ("A", None) for price in (2, None, 3, 2)]
     distinct = distinct_snapshots(snapshots(foreign_spark, *rows))
