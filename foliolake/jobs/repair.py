@@ -12,7 +12,7 @@ from foliolake.jobs import dimensions
 from foliolake.operators.calendar import days_of
 from foliolake.operators.daily import POSITION
 from foliolake.operators.facts import position_facts
-from foliolake.reports.gold_quality import FACT_KEY, audit_days, compare_facts
+from foliolake.reports.gold_quality import FACT_KEY, audit_days, compare_facts, side_by_side
 from foliolake.sources.lake import FACT_TABLE, Lake
 from foliolake.sources.scratch import materialize
 
@@ -45,18 +45,22 @@ def repair_gold(
     """
     silver, facts, earlier = _split(lake, since)
     action = F.expr("decode(status, 'missing', 'inserted', 'orphaned', 'deleted', 'replaced')")
-    wrong = materialize(
-        compare_facts(position_facts(silver, bridge_gaps, earlier), facts)
+    snapshots, facts = side_by_side(silver, facts)
+    copies = materialize(
+        compare_facts(position_facts(snapshots, bridge_gaps, earlier), facts, every_copy=True)
         .where("status != 'matching'")
-        .select(*FACT_KEY, "expected", action.alias("action"), F.expr("stored_rows AS rows_before"))
+        .withColumns({"action": action, "rows_before": F.col("stored_rows")})
+        .drop("status", "stored_rows")
     )
+    wrong = copies.where("copy = 1")
+    going = copies.where("stored IS NOT NULL").select("stored.*")
     if days := day_span(silver):
         dimensions.cover(lake, mapping, silver, days_of(lake.spark, days))
 
     tally = wrong.groupBy("ingested_date", "action").count().collect()
     stale_days = sorted({row.ingested_date for row in tally})
     if stale_days:
-        _keep_evidence(lake, wrong, stale_days, today)
+        _keep_evidence(lake, wrong, going, stale_days, today)
         lake.facts.merge(_changes(wrong, today), POSITION, keep=F.col("action") != "deleted")
         lake.register(FACT_TABLE, stale_days)
 
@@ -73,9 +77,10 @@ def _split(lake: Lake, since: date) -> tuple[DataFrame, DataFrame, DataFrame]:
     return lake.silver.read(days), lake.facts.read(days), earlier
 
 
-def _keep_evidence(lake: Lake, wrong: DataFrame, days: list[date], today: date) -> None:
+def _keep_evidence(
+    lake: Lake, wrong: DataFrame, going: DataFrame, days: list[date], today: date
+) -> None:
     """Save the rows that will go, and log the actions. A retry on that day adds neither again."""
-    going = lake.facts.read(days).join(wrong, list(FACT_KEY), "left_semi")
     keys, stamp = [*POSITION, "ingested_date", "repaired_on"], {"repaired_on": F.lit(today)}
     saved = lake.removed_facts.read(days)
     unsaved = going.withColumns(stamp).select(*saved.columns).exceptAll(saved)

@@ -3,10 +3,12 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliolake.functions.columns import computed_once
 from foliolake.operators.daily import POSITION
+from foliolake.operators.distribution import tasks_to_sort
 from foliolake.operators.facts import position_facts
 from foliolake.operators.star import join_dimensions
 from foliolake.schemas import FACT
@@ -15,15 +17,23 @@ FACT_KEY = ("ingested_date", *POSITION)
 _ROUNDING = 1e-9
 
 
-def compare_facts(expected: DataFrame, stored: DataFrame) -> DataFrame:
+def side_by_side(silver: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with each position in the same task.
+
+    Closing the days, finding previous closes and ``compare_facts`` then need no further shuffle.
+    """
+    tasks = max(tasks_to_sort(silver), tasks_to_sort(facts))
+    return silver.repartition(tasks, *POSITION), facts.repartition(tasks, *POSITION)
+
+
+def compare_facts(expected: DataFrame, stored: DataFrame, *, every_copy: bool = False) -> DataFrame:
     """One row per position and day on either side, with its ``status`` and the ``expected`` fact.
 
     The status is ``missing`` if no row is stored, ``orphaned`` if none is expected, ``doubled`` if
     ``stored_rows`` are several, ``stale`` if any value differs beyond rounding, else ``matching``.
+    With ``every_copy``, a doubled fact comes once for each ``stored`` row, numbered by ``copy``.
     """
-    found = stored.groupBy(*FACT_KEY).agg(
-        F.count("*").alias("stored_rows"), F.first(F.struct(*FACT)).alias("stored")
-    )
+    found = stored.select(*FACT_KEY, F.struct(*stored.columns).alias("stored"))
     wanted = expected.select(*FACT_KEY, F.struct(*expected.columns).alias("expected"))
     status = (
         F.when(F.isnull("stored"), "missing")
@@ -32,8 +42,21 @@ def compare_facts(expected: DataFrame, stored: DataFrame) -> DataFrame:
         .when(reduce(operator.and_, map(_agrees, FACT)), "matching")
         .otherwise("stale")
     )
-    return wanted.join(found, list(FACT_KEY), "full").withColumns(
-        {"status": status, "stored_rows": F.zeroifnull("stored_rows")}
+    # A join would shuffle both sides by its whole key, even if they lie by position already.
+    stored_first = Window.partitionBy(*POSITION, "ingested_date").orderBy("is_expected")
+    fact = stored_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        wanted.unionByName(found, allowMissingColumns=True)
+        .withColumn("is_expected", F.isnull("stored"))
+        .select(
+            *FACT_KEY,
+            F.first("expected", ignorenulls=True).over(fact).alias("expected"),
+            F.count("stored").over(fact).alias("stored_rows"),
+            "stored",
+            F.row_number().over(stored_first).alias("copy"),
+        )
+        .where("copy = 1 OR stored IS NOT NULL" if every_copy else "copy = 1")
+        .withColumn("status", computed_once(status))
     )
 
 
@@ -52,6 +75,7 @@ def audit_days(
     ``doubled`` if it joins twice, and as ``orphaned`` if a dimension lacks its key.
     ``needs_backfill`` marks the days with any. The last two arguments are ``position_facts``'s.
     """
+    silver, facts = side_by_side(silver, facts)
     compared = compare_facts(position_facts(silver, bridge_gaps, earlier_facts), facts)
     joined = join_dimensions(
         compared.select(*FACT_KEY, "status", "stored_rows", "stored.date_id"),

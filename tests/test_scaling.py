@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliolake.days import DayRange
+from foliolake.jobs import repair
+from foliolake.jobs.gold import import_facts
 from foliolake.jobs.silver import import_history
 from foliolake.operators.dedup import distinct_snapshots
 from foliolake.operators.distribution import broadcast_if_small, lookup, use_all_cores
-from foliolake.operators.facts import facts_for_days
+from foliolake.operators.facts import facts_for_days, position_facts
 from foliolake.operators.flatten import flatten, silver_rows
 from foliolake.operators.lines import dataset_lines
 from foliolake.plans import bronze, gold, market, monitoring, portfolio
 from foliolake.sources.inputs import Inputs
 from foliolake.sources.tables import PartitionedTable
-from tests.builders import data_files, day, snapshot, snapshots, values
+from tests.builders import data_files, day, mapping, snapshot, snapshots, values
 
 UNSCALABLE = (
     "BatchEvalPython",
@@ -88,6 +90,25 @@ def test_an_imported_history_is_shuffled_only_to_avoid_tiny_files(
     assert values(lake.silver.read(), *history.columns) == values(history, *history.columns)
 
 
+def test_a_repair_compares_after_one_shuffle_of_each_table(spark, lake, plan_of, monkeypatch):
+    import_history(lake, snapshots(spark, snapshot("A", 1, 5), snapshot("A", 2, 6)))
+    stale, other = (position_facts(snapshots(spark, snapshot("A", 1, price))) for price in (3, 4))
+    import_facts(lake, stale.union(stale).union(other))
+    materialize, plans = repair.materialize, []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(repair, "materialize", watched)
+    repair.repair_gold(lake, mapping(spark), today=day(2))
+    assert [plan.count("Exchange") for plan in plans] == [2]
+    assert values(lake.facts.read(), "close_price") == [5, 6]
+    assert values(lake.removed_facts.read(), "close_price") == [3, 3, 4]
+    log = values(lake.fact_repairs.read(), "action", "rows_before")
+    assert log == [("inserted", 0), ("replaced", 3)]
+
+
 def test_removing_repeats_shuffles_the_rows_once(foreign_spark, plan_of):
     rows = [snapshot(ticker, 1, price) for ticker in ("A", None) for price in (2, None, 3, 2)]
     distinct = distinct_snapshots(snapshots(foreign_spark, *rows))
