@@ -15,6 +15,7 @@ from foliolake.operators.facts import facts_for_days, position_facts
 from foliolake.operators.flatten import flatten, silver_rows
 from foliolake.operators.lines import dataset_lines
 from foliolake.plans import bronze, gold, market, monitoring, portfolio
+from foliolake.sources.bronze import Bronze
 from foliolake.sources.inputs import Inputs
 from foliolake.sources.tables import PartitionedTable
 from tests.builders import data_files, day, mapping, snapshot, snapshots, values
@@ -121,6 +122,26 @@ def test_removing_repeats_shuffles_the_rows_once(foreign_spark, plan_of):
     ]
 
 
+def test_tiny_packed_files_do_not_crowd_the_large_ones_into_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    zone = Bronze(session, str(tmp_path))
+    for batch, count, files in (("large", 32_000, 4), ("late", 12, 12)):
+        lines = session.range(count, numPartitions=files).selectExpr(
+            "id AS file_id",
+            "1 AS line_no",
+            "1L AS account_id",
+            "'positions' AS dataset",
+            "'a.json' AS file_path",
+            "timestamp_seconds(0) AS landed_at",
+            "sha2(string(id), 256) AS line",
+            "DATE '2024-03-01' AS ingested_date",
+        )
+        zone.append(lines, "positions/", batch)
+    per_task = values(zone.read("positions/").groupBy(F.spark_partition_id()).count(), "count")
+    assert (sum(per_task), max(per_task)) == (32_012, 8_000)
+
+
 def test_flattening_neither_shuffles_nor_parses_once_per_column(spark, small_dir, plan_of):
     rows = flatten(dataset_lines(Inputs(spark, small_dir).files, "positions"))
     assert "Exchange" not in plan_of(silver_rows(rows))
