@@ -19,7 +19,7 @@ from foliolake.functions.aggregates import total
 from foliolake.functions.dates import utc_day
 from foliolake.functions.paths import COLLECTED
 from foliolake.operators.distribution import use_all_cores
-from foliolake.operators.lines import dataset_files, dead_letter_files, stray_files
+from foliolake.operators.lines import dataset_files, dead_letter_files, marked_lines, stray_files
 from foliolake.operators.payloads import OK, bronze_lines, check_shapes, encode, route
 from foliolake.sources.bronze import Bronze, split_lines
 from foliolake.sources.lake import Lake
@@ -107,12 +107,23 @@ def ingest(
     return report
 
 
-def import_files(lake: Lake, files: DataFrame, datasets: Sequence[str] = COLLECTED) -> None:
+def import_files(
+    lake: Lake,
+    files: DataFrame,
+    datasets: Sequence[str] = COLLECTED,
+    *,
+    listing: DataFrame | None = None,
+    rejects: DataFrame | None = None,
+) -> None:
     """Lay a table of collected files out in bronze's day folders, every line unchanged.
 
     Files that bronze already holds are skipped, so a table that has grown can be imported again.
+
+    A caller that has read the files can pass on what it found, which is then not worked out again:
+    a ``listing`` of them without their bodies, and as ``rejects`` all their non-blank lines that
+    are no records.
     """
-    _lay_out(lake, lake.bronze, files, datasets)
+    _lay_out(lake, lake.bronze, files, datasets, listing, rejects)
 
 
 def import_dead_letters(lake: Lake, files: DataFrame, datasets: Sequence[str] = COLLECTED) -> None:
@@ -125,10 +136,19 @@ def import_stray_files(lake: Lake, files: DataFrame) -> None:
     lake.stray_files.insert_missing(stray_files(files), ["file_id"])
 
 
-def _lay_out(lake: Lake, zone: Bronze, files: DataFrame, datasets: Sequence[str]) -> None:
+def _lay_out(
+    lake: Lake,
+    zone: Bronze,
+    files: DataFrame,
+    datasets: Sequence[str],
+    listing: DataFrame | None = None,
+    rejects: DataFrame | None = None,
+) -> None:
+    listing = files if listing is None else listing
     for dataset in datasets:
-        prefix, chosen = lake.prefix_of(dataset), dataset_files(files, dataset)
-        zone.add_files(split_lines(use_all_cores(chosen, "ingested_date")), prefix, chosen)
+        chosen = use_all_cores(dataset_files(files, dataset), "ingested_date")
+        lines = split_lines(chosen) if rejects is None else marked_lines(chosen, rejects)
+        zone.add_files(lines, lake.prefix_of(dataset), dataset_files(listing, dataset))
 
 
 def _unseen(lake: Lake, responses: DataFrame, batch: str) -> DataFrame:

@@ -18,12 +18,17 @@ from foliolake.jobs.runs import Run, StepListener, ignore_step
 from foliolake.operators.account_windows import covered_days
 from foliolake.operators.daily import ACCOUNT_DAY
 from foliolake.operators.dedup import distinct_snapshots
-from foliolake.operators.distribution import lookup, spread_for_writing, use_all_cores
+from foliolake.operators.distribution import (
+    is_ready_for_writing,
+    lookup,
+    spread_for_writing,
+    use_all_cores,
+)
 from foliolake.operators.flatten import flatten, rejected_lines, silver_rows, unloadable_lines
 from foliolake.operators.lines import dataset_files, position_lines
 from foliolake.reports.load_warnings import absent_fields, days_without_data, misplaced_files
 from foliolake.schemas import NUMERIC_FIELDS
-from foliolake.sources.bronze import IN_BRONZE
+from foliolake.sources.bronze import FILE, IN_BRONZE
 from foliolake.sources.inputs import no_rows
 from foliolake.sources.lake import SILVER_TABLE, Lake
 from foliolake.sources.scratch import cached, materialize
@@ -128,17 +133,21 @@ def add_files(lake: Lake, files: DataFrame, today: date) -> DataFrame:
     Files from elsewhere are kept in bronze first, so that a later reload of their day finds them.
     What bronze, silver or the quarantine already has is skipped, so a repeat adds nothing.
     """
-    if IN_BRONZE not in files.columns:
-        import_files(lake, files, [POSITIONS])
+    # Every action on a stream's batch reads all its bodies, whichever columns it asks for.
+    listing = materialize(dataset_files(files, POSITIONS).select(*FILE, "ingested_date"))
     with cached(flatten(position_lines(files))) as flattened:
+        rows, rejects = _stored_rows(flattened, today), rejected_lines(flattened)
+        rebalance = not is_ready_for_writing(rows, lake.silver.partition_by)
+        if IN_BRONZE not in files.columns:
+            import_files(lake, files, [POSITIONS], listing=listing, rejects=rejects)
         loaded, _ = run_together(
             lake.spark,
-            lambda: lake.silver.insert_missing(_stored_rows(flattened, today), _LINE),
-            lambda: lake.quarantine.insert_missing(rejected_lines(flattened), _LINE),
+            lambda: lake.silver.insert_missing(rows, _LINE, cache=False, rebalance=rebalance),
+            lambda: lake.quarantine.insert_missing(rejects, _LINE),
         )
     if loaded.partitions:
         lake.register(SILVER_TABLE, loaded.partitions)
-    return dataset_files(files, POSITIONS).select(*ACCOUNT_DAY)
+    return listing.select(*ACCOUNT_DAY)
 
 
 def import_history(lake: Lake, snapshots: DataFrame) -> None:

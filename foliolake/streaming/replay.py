@@ -13,6 +13,9 @@ from foliolake.streaming.runner import Runner, read_inbox
 
 StreamingJob = Callable[[DataFrame, Runner], StreamingQuery]
 
+# One task reads a whole row group, and at Parquet's usual size that holds a gigabyte of JSON.
+_ROW_GROUP_BYTES = 1 << 21
+
 
 def deliveries_by_day(table: DataFrame, arrival_day: Column, count: int = 2) -> list[DataFrame]:
     """All rows of ``table`` in ``count`` deliveries that cover equal stretches of time."""
@@ -32,5 +35,5 @@ def replay(deliveries: list[DataFrame], job: StreamingJob) -> None:
     folder = scratch_folder(spark)
     inbox, runner = filesystem.join(folder, "inbox"), Runner(filesystem.join(folder, "checkpoint"))
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
+        delivery.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
         job(read_inbox(spark, inbox, schema), runner).awaitTermination()
